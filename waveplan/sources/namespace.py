@@ -53,13 +53,15 @@ class Namespace(Store):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the rows, then switch the catalog's table over to them."""
+        published = self._is_published(table, rows)
         stored = super().replace(table, rows)
-        self._point(table, stored)
+        self._point(table, stored, published)
         return stored
 
     def publish(self, table: str) -> str:
         """Point the catalog at a table that is already stored, and return its name in SQL."""
-        self._point(table, self.read(table))
+        stored = self.read(table)
+        self._point(table, stored, self._is_published(table, stored))
         return self.qualified(table)
 
     def create_view(self, view: str, select: str, temporary: bool = False, comment: str = "") -> DataFrame:
@@ -73,16 +75,21 @@ class Namespace(Store):
         self.spark.sql(f"CREATE OR REPLACE {kind} {name} COMMENT {sql_text(comment)} AS {select}")
         return self.spark.table(name)
 
-    def _point(self, table: str, stored: DataFrame) -> None:
-        self.create()
+    def _is_published(self, table: str, rows: DataFrame) -> bool:
+        name = self.qualified(table)
+        published = self.spark.catalog.tableExists(name)
+        if published and self.spark.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"The catalog already has a table {name} with other columns")
+        return published
+
+    def _point(self, table: str, stored: DataFrame, published: bool) -> None:
         name, location = self.qualified(table), sql_text(self.newest_version(table))
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet LOCATION {location}")
-        elif self.spark.table(name).dtypes == stored.dtypes:
+        if published:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             self.spark.catalog.refreshTable(name)
         else:
-            raise ValueError(f"The catalog already has a table {name} with other columns")
+            self.create()
+            self.spark.sql(f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet LOCATION {location}")
 
 
 def sql_text(text: str) -> str:

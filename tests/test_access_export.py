@@ -29,7 +29,10 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
             *(None, "", " ", "null", "7", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD + " x", GOOD + GOOD),
             *(f"{GOOD},{GOOD}", GOOD + '],"end":0}', GOOD.replace('"', "'"), GOOD[:-1] + ",}", GOOD[:-1] + ',"n":NaN}'),
         ],
-        "no_query_id": ["{}", GOOD.replace("query_id", "QUERY_ID"), *(changed(query_id=v) for v in (None, "", 7, ["q"]))],
+        "no_query_id": [
+            *("{}", GOOD.replace("query_id", "QUERY_ID")),
+            *(changed(query_id=value) for value in (None, "", 7, ["q"])),
+        ],
         "bad_time": [changed(query_start_time=value, base_objects_accessed=4) for value in bad_times],
         "bad_objects": [changed(base_objects_accessed=v) for v in (4, "[]", "", {}, [1], ["x"], [[]], [{}, True])],
         None: [GOOD, f" \n{GOOD}\t", GOOD[:-1] + ',"n":1,"n":2}', changed(base_objects_accessed=None, user_name=None)],
@@ -53,7 +56,7 @@ def test_times_become_utc_with_their_fraction(spark):
 
 def test_members_are_reduced_but_not_changed(spark):
     objects = [{"objectName": " é\"", "id": 1, "objectDomain": 7}, None, {}, {"objectName": {"b": 1.0, "a": [True]}}]
-    payloads = [changed(user_name=False, base_objects_accessed=objects), changed(user_name="", base_objects_accessed=[])]
+    payloads = [changed(user_name=user, base_objects_accessed=listed) for user, listed in ((False, objects), ("", []))]
     reduced = [
         {"objectDomain": "7", "objectName": ' é"'},
         None,

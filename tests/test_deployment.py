@@ -22,6 +22,8 @@ from waveplan.sources.tables import SourceError, check_tables, read_table
 
 
 class StoppingWriter:
+    calls_model = False
+
     def rationale(self):
         return F.when(F.col("total_queries_90d") > 0, F.raise_error(F.col("model_name"))).otherwise("")
 
@@ -40,7 +42,7 @@ def test_a_rerun_replaces_everything_and_the_views_follow(spark, source):
 
     summary = dict(rows_of(deployment.deploy_migration_plan(spark, source, target=target)))
     assert (summary["Schema"], summary["Total Models Analyzed"], summary["Wave 1 Models"]) == (target.schema, "2", "0")
-    by_model = deployment.migration_scoring(spark, source, target=target, classifier=ModelClassifier(DRY_RUN_CLASSIFIER))
+    by_model = deployment.migration_scoring(spark, source, PINNED, target, ModelClassifier(DRY_RUN_CLASSIFIER))
     assert rows_of(by_model.select("risk_level")) == [("LOW",)] * 2
 
     add_file(source, "access_history", [access("q2", "D.S.C")])
@@ -100,7 +102,8 @@ def test_catalog_sources_may_hold_json_text_zoned_times_and_decimals(spark, mess
     account = Namespace(spark, str(tmp_path), "ACCOUNT", "LOGS")
     for table, converted in conversions.items():
         rows = read_table(spark, messy, table)
-        account.replace(table, rows.selectExpr(*(f"{converted.get(c, c)} AS {c.upper()}" for c in rows.columns), "1 AS x"))
+        columns = [f"{converted.get(name, name)} AS {name.upper()}" for name in rows.columns]
+        account.replace(table, rows.selectExpr(*columns, "1 AS unrelated"))
         assert_same_rows(rows_of(read_table(spark, "catalog:account_logs", table)), rows_of(rows))
     check_tables(spark, "catalog:account_logs", PLAN_SOURCES)
 

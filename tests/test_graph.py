@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.warehouse import NOW, access, frame
 from waveplan import Settings
-from waveplan.operators import co_access, communities, graph, lineage
+from waveplan.operators import co_access, communities, graph, lineage, skew
 from waveplan.operators.access import accesses
 
 
@@ -90,8 +90,9 @@ def test_depth_has_no_limit(spark, depth):
     assert dict(rows_of(graph.depths(links_of(spark, list(pairwise(chain)))))) == dict(zip(chain, range(depth + 1)))
 
 
-def test_a_hub_never_has_its_sources_paired_with_its_dependents(spark):
+def test_a_hub_never_has_its_sources_paired_with_its_dependents(spark, monkeypatch):
     """Pairing them would take 2.5 billion rows."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5000)
     pairs = [pair for n in range(50_000) for pair in ((f"IN{n}", "HUB"), ("HUB", f"OUT{n}"))] + [("OUT0", "END")]
     per_depth = graph.depths(links_of(spark, pairs)).groupBy("depth").count()
     assert dict(rows_of(per_depth)) == {0: 50_000, 1: 1, 2: 50_000, 3: 1}
@@ -142,6 +143,6 @@ def test_cutover_batches_recover_teams_that_share_only_a_hub(spark):
     members = defaultdict(list)
     for row in batches:
         members[row.batch_id].append(row.full_name)
-    assert all((row.batch_id, row.batch_size) == (min(members[row.batch_id]), len(members[row.batch_id])) for row in batches)
+    assert {(row.batch_id, row.batch_size) for row in batches} == {(min(each), len(each)) for each in members.values()}
     found = [sorted(name for name in batch if name != "D.CORE.CALENDAR") for batch in members.values()]
     assert sorted(filter(None, found)) == sorted([*teams, ["D.S.LONER"]])

@@ -37,7 +37,8 @@ def test_after_an_upsert_the_table_is_current(spark, messy, store):
 
 
 def test_weekly_runs_follow_daylight_saving_time():
-    assert history.weekly_runs(date(2024, 3, 4), date(2024, 3, 17)) == [datetime(2024, 3, 4, 14), datetime(2024, 3, 11, 13)]
+    runs = history.weekly_runs(date(2024, 3, 4), date(2024, 3, 17))
+    assert runs == [datetime(2024, 3, 4, 14), datetime(2024, 3, 11, 13)]
 
 
 def test_a_backfill_goes_on_with_the_missing_weeks_and_redoes_only_what_it_is_told(spark, tmp_path, store):

@@ -114,7 +114,8 @@ def test_the_percentile_is_exact(spark):
 
 
 def test_exact_halves_round_away_from_zero(spark):
-    cases = {(23, 40, 2): 0.58, (-23, 40, 2): -0.58, (5, 2, 0): 3, (1, 20000, 4): 0.0001, (1, 3, 2): 0.33, (1, 0, 2): None}
+    cases = {(23, 40, 2): 0.58, (-23, 40, 2): -0.58, (5, 2, 0): 3, (1, 20000, 4): 0.0001}
+    cases |= {(1, 3, 2): 0.33, (1, 0, 2): None}
     ratios = (rounded_ratio(F.lit(total), F.lit(count), places) for total, count, places in cases)
     assert tuple(spark.range(1).select(*ratios).first()) == tuple(cases.values())
 
@@ -151,4 +152,5 @@ def test_apportioned_costs_add_up(spark):
     log = [access("q1", "D.S.A", "D.S.B", "D.S.B"), access("q1", "D.S.C"), access("q2", "D.S.A"), access("q3", "D.S.X")]
     queries = frame(spark, "query_history", [query("q1", 90, None)] * 2 + [query("q2", 5, 7)])
     shares = usage.apportioned_costs(accesses(frame(spark, "access_history", log), SETTINGS), queries)
-    assert sorted(rows_of(shares.drop("object_type"))) == [("D.S.A", 2, 35, 7), ("D.S.B", 1, 30, 0), ("D.S.C", 1, 30, 0)]
+    expected = [("D.S.A", 2, 35, 7), ("D.S.B", 1, 30, 0), ("D.S.C", 1, 30, 0)]
+    assert sorted(rows_of(shares.drop("object_type"))) == expected

@@ -1,14 +1,17 @@
 """The shape of the plans, and the helpers that keep hot keys spread out."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.warehouse import access, frame
 from waveplan.operators import skew
-from waveplan.plans import figures, questions, reports
+from waveplan.operators.access import with_query_date
+from waveplan.plans import figures, measures, questions, reports, streams
 from waveplan.plans.inputs import PINNED, fresh_metrics
 
 AS_ON_LARGE_DATA = {
@@ -35,6 +38,17 @@ def test_the_metrics_read_only_what_they_need_and_stay_in_the_jvm(spark, messy,
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", plan)
 
 
+def test_days_before_the_window_are_not_read_from_a_partitioned_log(spark, tmp_path):
+    log = tmp_path / "access_history.parquet"
+    rows = [access("old", "D.S.T", start=datetime(2023, 5, 1)), access("edge", "D.S.T", start=PINNED.window_start)]
+    with_query_date(frame(spark, "access_history", rows)).write.partitionBy("query_date").parquet(str(log))
+    assert streams.stream_last_use(spark, str(tmp_path)).first().first_used_at == datetime(2023, 5, 1)
+
+    for file in log.glob("query_date=2023-05-01/*.parquet"):
+        file.write_bytes(b"deliberately corrupted for the test")
+    assert rows_of(measures.object_access(spark, str(tmp_path)).select("query_id")) == [("edge",)]
+
+
 def test_a_question_skips_the_measures_that_it_does_not_show(spark, messy, plan_of):
     assert not re.search("collect_list|Window|bytes_scanned", plan_of(questions.migrate_first(spark, messy)))
     assert "query_history" not in plan_of(figures.migration_wave(spark, messy))
@@ -45,11 +59,12 @@ def test_a_top_report_does_not_sort_the_plan(spark, sample, deployed, plan_of):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan and "users_list" not in plan
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, conf):
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, conf, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     conf(AS_ON_LARGE_DATA)
     rows = spark.range(6000).selectExpr("if(id % 2 = 0, 0, id % 101) AS key", "id")
     lookup = rows.where("key < 100").groupBy("key").agg(F.count("*").alias("rows"), F.max("id").alias("value"))
-    joined = skew.salted_join(rows, lookup, "key", "rows", rows_per_salt=100)
+    joined = skew.salted_join(rows, lookup.drop("rows"), "key", skew.heavy_keys(lookup, "key", "rows"))
     assert_same_rows(rows_of(joined), rows_of(rows.join(lookup.drop("rows"), "key")))
     assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
 

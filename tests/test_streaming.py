@@ -39,7 +39,7 @@ class StoppingStore(Store):
     def replace(self, table, rows):
         return self._stop_after(table, super().replace(table, rows))
 
-    def replace_parts(self, table, rows, part, names):
+    def replace_parts(self, table, rows, part, names=()):
         return self._stop_after(table, super().replace_parts(table, rows, part, names))
 
     def _stop_after(self, table, written):
@@ -96,7 +96,8 @@ def test_an_access_waits_for_its_query_until_the_query_log_has_moved_on(spark, t
 
     assert deliver() == ([("never", False), ("on", False), ("past", False)], 3)
     final = [("never", False), ("on", True), ("past", False)]
-    assert deliver(query("on", loaded_at=limit), query("past", loaded_at=limit + timedelta(microseconds=1))) == (final, 2)
+    too_late = query("past", loaded_at=limit + timedelta(microseconds=1))
+    assert deliver(query("on", loaded_at=limit), too_late) == (final, 2)
     assert deliver(query("other", loaded_at=NOW + timedelta(days=30))) == (final, 0)
 
 

@@ -11,9 +11,10 @@ from waveplan.settings import DEPRECATE, WAVE_1, WAVE_2, WAVE_3, WAVES, WaveRule
 
 
 def weighted_sum(*terms: tuple[Column, float]) -> Column:
-    """The sum of whole numbers times their weights, worked out in decimals and given to 2 places."""
-    total = sum(count * F.lit(Decimal(str(weight))) for count, weight in terms)
-    return F.round(total, 2).cast("double")
+    """The exact sum of whole numbers times their weights, to 2 places."""
+    hundredths = [(count.cast("long"), Decimal(str(weight)) * 100) for count, weight in terms]
+    total = sum(count * (weight if weight % 1 else int(weight)) for count, weight in hundredths)
+    return F.round(total).cast("double") / 100
 
 
 def criticality(weights: Weights) -> Column:

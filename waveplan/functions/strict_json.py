@@ -5,42 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def with_json_object(rows: DataFrame, text: str, members: str, result: str) -> DataFrame:
-    """Add ``result``: the ``members`` (as DDL) of the JSON object in column ``text``.
+def with_json_object(rows: DataFrame, result: str, text: Column, members: str) -> DataFrame:
+    """Add ``result``: the ``members`` (as DDL) of the JSON object in ``text``.
 
-    It is null unless the text is exactly one well-formed object. ``from_json`` alone would ignore
-    whatever follows the first value, and can salvage the start of a broken one. So the text is
-    parsed inside an envelope that ends in the text's own checksum, and counts only if the parser
-    gets that far.
+    It is null unless the text is exactly one well-formed object whose members fit their types.
+    ``from_json`` alone would ignore whatever follows the first value. So the text is parsed inside
+    an envelope that ends in the text's own checksum, and counts only if the parser gets that far.
     """
     checksum = F.xxhash64(text)
     envelope = F.concat(F.lit('{"body":['), text, F.lit('],"end":'), checksum.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"body array<struct<{members}>>, end bigint", STANDARD_JSON)
-    body = F.col(result)["body"]
-    whole = (F.col(result)["end"] == checksum) & (F.size(body) == 1)
+    parsed = F.from_json(envelope, f"body array<struct<{members}>>, end bigint, broken string", OPTIONS)
+    found = F.col(result)
+    whole = found["broken"].isNull() & (found["end"] == checksum) & (F.size(found["body"]) == 1)
     # Behind a generator, Catalyst cannot copy the parse into every filter and field that uses it.
     parsed_once = rows.withColumn(result, F.explode(F.array(parsed)))
-    return parsed_once.withColumn(result, F.when(whole, F.get(body, 0)))
+    return parsed_once.withColumn(result, F.when(whole, F.get(found["body"], 0)))
 
 
 def json_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other JSON value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def json_array(value: Column) -> Column:
-    """The entries of a variant that holds a JSON array; null for any other JSON value."""
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def is_json_null(value: Column) -> Column:
-    """Whether a variant is absent or holds JSON's null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def is_json_object(value: Column) -> Column:
-    """Whether a variant holds a JSON object."""
-    return F.schema_of_variant(value).startswith("OBJECT")

@@ -20,9 +20,9 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def between(time: str, first: datetime | None, last: datetime | None) -> Column:
-    """Whether a time lies in a span, ends included. The span of no rows, from None to None, is empty."""
-    return F.lit(False) if first is None else F.col(time).between(moment(first), moment(last))
+def day_of(time: Column | str) -> Column:
+    """The UTC date of a time. Spark skips Parquet data by a filter on a date, but not on a zoneless time."""
+    return (F.col(time) if isinstance(time, str) else time).cast("date")
 
 
 def days_since(time: Column | str, run_time: datetime) -> Column:

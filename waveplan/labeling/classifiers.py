@@ -28,11 +28,11 @@ LABEL_LIMITS = {
 class Classifier(Protocol):
     """Labels the rows of the metrics table.
 
-    It speaks SQL so that the scoring view can hold it. One that ``needs_python`` exists only within
-    a session, and so does a view that uses it.
+    It speaks SQL so that the scoring view can hold it. One that ``calls_model`` does so through a
+    Python function that exists only within a session, and so does a view that uses it.
     """
 
-    needs_python: ClassVar[bool]
+    calls_model: ClassVar[bool]
 
     def label_sql(self, spark: SparkSession, kind: str) -> str:
         """An expression over the metrics' columns that gives the impact or risk label, or null."""
@@ -41,7 +41,7 @@ class Classifier(Protocol):
 class RuleClassifier:
     """Labels by `LABEL_LIMITS`. It works offline, and makes no claim to agree with a language model."""
 
-    needs_python: ClassVar[bool] = False
+    calls_model: ClassVar[bool] = False
 
     def label_sql(self, spark: SparkSession, kind: str) -> str:
         cases = (
@@ -56,7 +56,7 @@ class ModelClassifier:
     """Asks a language model, which is to choose among `LABELS` and reply like ``{"labels": ["LOW"]}``."""
 
     model: LanguageModel
-    needs_python: ClassVar[bool] = True
+    calls_model: ClassVar[bool] = True
 
     def label_sql(self, spark: SparkSession, kind: str) -> str:
         function = f"classify_{kind}_{uuid.uuid4().hex}"

@@ -11,28 +11,31 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveplan.labeling.prompts import PROMPT_FIGURES, Figure, classifier_prompt_sql, figure_sql
+from waveplan.labeling.prompts import PROMPT_FIGURES, Figure, figure_sql
 from waveplan.labeling.replies import valid_replies
 from waveplan.session import cut_lineage
 from waveplan.sources.store import Store
 
 MODELS = "label_models"
-MODELS_SCHEMA = "label_kind string, label string, intercept double, weights map<string, double>"
+MODELS_SCHEMA = pa.schema(
+    {"label_kind": pa.string(), "label": pa.string(), "intercept": pa.float64(), "weights": pa.list_(pa.float64())}
+)
 
-FIGURES = {figure.caption: figure for figures in PROMPT_FIGURES.values() for figure in figures}
+FIGURES = [figure for figures in PROMPT_FIGURES.values() for figure in figures]
 
 
 class LabelScore(NamedTuple):
-    """A linear score over the features named by caption. The label with the highest score wins."""
+    """A linear score with one weight for each of `FIGURES`. The label with the highest score wins."""
 
     label: str
     intercept: float
-    weights: Mapping[str, float]
+    weights: Sequence[float]
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,12 @@ class LearnedClassifier:
     """The trained models, by kind of label. A kind without one gets null labels."""
 
     scores: Mapping[str, Sequence[LabelScore]]
-    needs_python: ClassVar[bool] = False
+    calls_model: ClassVar[bool] = False
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``label_kind``, ``prompt`` and ``label``. Equal rows become one weight."""
-        features = F.array(*(F.expr(_feature_sql("prompt", figure)) for figure in FIGURES.values()))
-        counted = cut_lineage(examples.groupBy("label_kind", "label", features.alias("features")).count())
+        counted = cut_lineage(_with_features(examples).groupBy("label_kind", "label", "features").count())
         kinds = counted.groupBy("label_kind").agg(F.sort_array(F.collect_set("label"))).collect()
         return cls({kind: _fit(counted.where(F.col("label_kind") == kind), labels) for kind, labels in kinds})
 
@@ -54,30 +56,32 @@ class LearnedClassifier:
     def load(cls, store: Store) -> Self:
         """The models that were last saved."""
         scores: dict[str, list[LabelScore]] = {}
-        for kind, *score in store.read(MODELS, MODELS_SCHEMA).collect():
+        for kind, *score in store.read(MODELS).collect():
             scores.setdefault(kind, []).append(LabelScore(*score))
         return cls(scores)
 
     def save(self, store: Store) -> None:
         """Store the models, one row per kind and label."""
-        rows = [(kind, *score) for kind, scores in self.scores.items() for score in scores]
-        store.replace(MODELS, store.spark.createDataFrame(rows, MODELS_SCHEMA).repartition(1))
+        rows = [{"label_kind": kind, **score._asdict()} for kind, scores in self.scores.items() for score in scores]
+        store.replace(MODELS, store.spark.createDataFrame(pa.Table.from_pylist(rows, MODELS_SCHEMA)).coalesce(1))
 
     def label_sql(self, spark: SparkSession, kind: str) -> str:
-        return self._label_sql(kind, classifier_prompt_sql(kind))
+        shown = PROMPT_FIGURES[kind]
+        return self._label_sql(kind, [_feature_sql(f.column if f in shown else "0", f) for f in FIGURES])
 
     def predict(self, prompts: DataFrame) -> DataFrame:
         """Add ``predicted_label`` to rows of ``label_kind`` and ``prompt``."""
-        per_kind = (
-            F.when(F.col("label_kind") == kind, F.expr(self._label_sql(kind, "prompt"))) for kind in self.scores
-        )
-        return prompts.withColumn("predicted_label", F.coalesce(*per_kind, F.lit(None).cast("string")))
+        features = [f"features[{place}]" for place in range(len(FIGURES))]
+        label = F.lit(None).cast("string")
+        for kind in self.scores:
+            label = F.when(F.col("label_kind") == kind, F.expr(self._label_sql(kind, features))).otherwise(label)
+        return _with_features(prompts).withColumn("predicted_label", label).drop("features")
 
-    def _label_sql(self, kind: str, prompt: str) -> str:
+    def _label_sql(self, kind: str, features: Sequence[str]) -> str:
         candidates = []
         for label, intercept, weights in self.scores.get(kind, ()):
-            terms = [f"{weights[name]!r}D * {_feature_sql(prompt, FIGURES[name])}" for name in sorted(weights)]
-            candidates.append(f"struct({' + '.join([f'{intercept!r}D', *terms])} AS score, '{label}' AS label)")
+            terms = "".join(f" + {weight!r}D * {feature}" for weight, feature in zip(weights, features) if weight)
+            candidates.append(f"struct({intercept!r}D{terms} AS score, '{label}' AS label)")
         return f"array_max(array({', '.join(candidates)})).label" if candidates else "CAST(NULL AS STRING)"
 
 
@@ -94,15 +98,20 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _feature_sql(prompt: str, figure: Figure) -> str:
-    """A figure on a logarithmic scale, the error rate taken in percent; 0 if the prompt lacks it."""
+def _feature_sql(value: str, figure: Figure) -> str:
+    """A figure on a logarithmic scale, the error rate taken in percent; 0 if it is missing."""
     scale = 100 if figure.column == "error_rate" else 1
-    return f"log1p({scale} * greatest({figure_sql(prompt, figure)}, 0))"
+    return f"log1p({scale} * greatest(CAST({value} AS DOUBLE), 0))"
+
+
+def _with_features(prompts: DataFrame) -> DataFrame:
+    features = (F.expr(_feature_sql(figure_sql("prompt", figure), figure)) for figure in FIGURES)
+    return prompts.withColumn("features", F.array(*features))
 
 
 def _fit(counted: DataFrame, labels: Sequence[str]) -> list[LabelScore]:
     if len(labels) == 1:
-        return [LabelScore(labels[0], 0.0, {})]
+        return [LabelScore(labels[0], 0.0, [0.0] * len(FIGURES))]
     training = counted.select(
         array_to_vector(F.col("features")).alias("features"),
         (F.array_position(F.lit(list(labels)), F.col("label")) - 1).cast("double").alias("label"),
@@ -110,8 +119,5 @@ def _fit(counted: DataFrame, labels: Sequence[str]) -> list[LabelScore]:
     )
     learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
     model = learner.fit(training)
-    fitted = zip(labels, model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist())
-    return [
-        LabelScore(label, intercept, {name: weight for name, weight in zip(FIGURES, weights) if weight})
-        for label, intercept, weights in fitted
-    ]
+    intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+    return list(map(LabelScore, labels, intercepts.tolist(), weights.tolist()))

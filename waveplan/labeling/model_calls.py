@@ -11,9 +11,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.settings import LABELS
@@ -56,17 +56,17 @@ class LanguageModel:
         Catalyst is told that answers vary, so it never evaluates one twice within a query.
         """
 
-        def answer_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def answer_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = self.connect()
             with ThreadPoolExecutor(self.calls_per_task) as pool:
                 for prompts in batches:
-                    calls = batched(prompts.dropna().unique(), self.batch_size)
+                    calls = batched(prompts.drop_null().unique().to_pylist(), self.batch_size)
                     answers = {}
                     for answered in pool.map(lambda call: self.ask(model, call, read_reply), calls):
                         answers.update(answered)
-                    yield prompts.map(answers.get)
+                    yield pa.array(map(answers.get, prompts.to_pylist()), pa.string())
 
-        return F.pandas_udf(answer_all, "string").asNondeterministic()
+        return F.arrow_udf(answer_all, "string").asNondeterministic()
 
     def ask(self, model: Model, prompts: Sequence[str], read_reply: ReplyReader) -> dict[str, str]:
         """The usable answers to one batch of prompts.
@@ -96,6 +96,13 @@ class LanguageModel:
         return answers
 
 
+def spread_calls(rows: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores. Spark sizes tasks by bytes, and would give one task days of calls."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks)
+
+
 def read_label(reply: str) -> str | None:
     """The label in a reply such as ``{"labels": ["LOW"]}``, if it is a known one."""
     try:

@@ -75,8 +75,9 @@ def figure_sql(prompt: str, figure: Figure) -> str:
 
     The last occurrence counts, because the model's name comes first and may hold anything.
     """
-    rest = f"substring_index({prompt}, '{FIGURE_SEPARATOR}{figure.caption}: ', -1)"
-    return f"CAST(try_cast(substring_index({rest}, '{FIGURE_SEPARATOR}', 1) AS DECIMAL(38, 4)) AS DOUBLE)"
+    caption = f"'{FIGURE_SEPARATOR}{figure.caption}: '"
+    number = f"substring_index(substring_index({prompt}, {caption}, -1), '{FIGURE_SEPARATOR}', 1)"
+    return f"if(contains({prompt}, {caption}), try_cast({number} AS DECIMAL(38, 4)), NULL)"
 
 
 def is_labelled() -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ TEMPLATE = (
 class RationaleWriter(Protocol):
     """Explains the rows of the scoring view."""
 
+    calls_model: ClassVar[bool]
+
     def rationale(self) -> Column:
         """One or two sentences about a scored model; null if one of its labels is."""
 
@@ -34,6 +36,8 @@ class RationaleWriter(Protocol):
 class TemplateWriter:
     """Fills in `TEMPLATE`. It works offline."""
 
+    calls_model: ClassVar[bool] = False
+
     def rationale(self) -> Column:
         reasons = F.create_map(*(F.lit(text) for entry in WAVE_REASONS.items() for text in entry))
         text = F.format_string(
@@ -56,6 +60,7 @@ class ModelWriter:
     """Asks a language model. Where it never answers, the template stands in, so the plan stays whole."""
 
     model: LanguageModel
+    calls_model: ClassVar[bool] = True
 
     def rationale(self) -> Column:
         return F.coalesce(self.model.as_udf(read_prose)(rationale_prompt()), BY_TEMPLATE.rationale())

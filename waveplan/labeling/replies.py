@@ -11,12 +11,17 @@ from waveplan.operators.metrics import MODEL, MODEL_NAME
 from waveplan.operators.skew import with_previous
 from waveplan.settings import LABELS
 
+# Nearly every reply has this form, white space aside, and then needs no JSON parser.
+_USUAL_REPLY = r"[ \t\r\n]*+".join([r"\A", r"\{", '"labels"', ":", r"\[", r'"(\w++)"', r"\]", r"\}", r"\z"])
+
 
 def with_labels(replies: DataFrame) -> DataFrame:
     """Add ``label``, the first entry of a reply's ``labels`` if that is text, and ``is_valid``."""
-    parsed = with_json_object(replies, "reply", "labels variant", "answer")
-    label = json_string(F.try_variant_get("answer.labels", "$[0]", "variant"))
-    labelled = parsed.withColumn("label", label).drop("answer")
+    usual = F.nullif(F.regexp_extract("reply", _USUAL_REPLY, 1), F.lit(""))
+    unusual = F.when(F.isnull("label"), F.col("reply"))
+    parsed = with_json_object(replies.withColumn("label", usual), "answer", unusual, "labels variant")
+    first_entry = json_string(F.try_variant_get("answer.labels", "$[0]", "variant"))
+    labelled = parsed.withColumn("label", F.coalesce("label", first_entry)).drop("answer")
     return labelled.withColumn("is_valid", F.coalesce(F.col("label").isin(*LABELS), F.lit(False)))
 
 

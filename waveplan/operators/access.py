@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions import names
-from waveplan.functions.times import moment
+from waveplan.functions.times import day_of, moment
 from waveplan.settings import Settings
+from waveplan.sources.tables import QUERY_DATE
 
 OBJECT = ["object_path", "object_type"]
 OBJECT_COLUMNS = ["database_name", "schema_name", "object_name", "object_type"]
@@ -36,6 +37,18 @@ def in_window(window_start: datetime | None) -> Column:
     return start.isNotNull() if window_start is None else start >= moment(window_start)
 
 
+def within_window(rows: DataFrame, window_start: datetime | None) -> DataFrame:
+    """The rows `in_window`. If they have a `QUERY_DATE`, the scan skips earlier days."""
+    if window_start and QUERY_DATE in rows.columns:
+        rows = rows.where(F.col(QUERY_DATE) >= window_start.date())
+    return rows.where(in_window(window_start))
+
+
+def with_query_date(rows: DataFrame, name: str = QUERY_DATE) -> DataFrame:
+    """Add the UTC date on which each query started."""
+    return rows.withColumn(name, day_of("query_start_time"))
+
+
 def is_system_user(user_names: Sequence[str]) -> Column:
     """Whether the user is one of the named accounts."""
     return F.col("user_name").isin(*user_names) if user_names else F.lit(False)
@@ -97,7 +110,7 @@ def flatten(access_log: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def counted_entries(access_log: DataFrame, settings: Settings) -> DataFrame:
     """The listed objects whose time, user and kind count, whatever their name."""
-    counted = access_log.where(in_window(settings.window_start) & is_counted_user(settings))
+    counted = within_window(access_log, settings.window_start).where(is_counted_user(settings))
     return flatten(counted).where(is_model(settings.domains))
 
 

@@ -12,6 +12,7 @@ from waveplan.functions.times import seconds_between
 from waveplan.operators import access
 from waveplan.operators.access import OBJECT
 from waveplan.operators.lists import joined
+from waveplan.operators.skew import splittable
 from waveplan.settings import Settings
 from waveplan.sources.tables import ACCESS_HISTORY, QUERY_HISTORY
 
@@ -116,7 +117,7 @@ def unqueried_objects(accesses: DataFrame, links: DataFrame) -> DataFrame:
     """The objects of the dependency graph that no identified query read, with their neighbours."""
     identified = accesses.where(F.isnotnull("query_id"))
     queried = access.with_full_name(identified).select("full_name").distinct()
-    marked = links.join(queried, F.col("dependent") == F.col("full_name"), "left").select(
+    marked = links.join(splittable(queried), F.col("dependent") == F.col("full_name"), "left").select(
         "source", "dependent", F.isnotnull("full_name").alias("dependent_is_queried")
     )
     ends = marked.unpivot("dependent_is_queried", ["source", "dependent"], "end", "full_name")

@@ -7,28 +7,37 @@ from pyspark.sql import functions as F
 
 from waveplan.operators import graph
 from waveplan.operators.access import with_full_name
-from waveplan.session import write_and_reread
+from waveplan.operators.graph import ENDS
+from waveplan.operators.skew import splittable
+from waveplan.session import cut_lineage, write_and_reread
 
-ENDS = ["source", "dependent"]
+VOLUMES = ("source_volume", "dependent_volume")
 
 
 def cutover_batches(
-    accesses: DataFrame, links: DataFrame, link_weight: int = 2, min_pull: float = 0.1
+    accesses: DataFrame, links: DataFrame, link_weight: int = 2, min_pull: float = 0.1, passes: int = 4
 ) -> DataFrame:
     """Every object that is read or linked, with its batch's first name and size.
 
     Objects are tied by the queries that read both, and by a link as by ``link_weight`` queries. In
     each pass every batch joins the neighbour it is most strongly tied to, beyond what their traffic
-    would give by chance (the gain in modularity). Merging ends when no such excess is above
-    ``min_pull`` of the smaller batch's ties. A calendar table that everybody reads has no excess
+    would give by chance (the gain in modularity). Merging ends after ``passes``, or when no such
+    excess is above ``min_pull`` of the smaller batch's ties. A calendar table that everybody reads has no excess
     with anyone, so it does not glue the whole warehouse into one batch.
     """
     ties = write_and_reread(_ties(accesses, links, link_weight))
-    total = 2 * (ties.agg(F.sum("weight")).first()[0] or 1)
-    merges = [graph.nodes(ties).withColumn("group", F.col("node"))]
-    while not (partners := write_and_reread(_best_partners(ties, total, min_pull))).isEmpty():
-        merges.append(_follow(partners))
-        ties = write_and_reread(_contract(ties, merges[-1]))
+    ends = ties.select(F.explode(F.array(*ENDS)).alias("node"), "weight")
+    alone = ends.groupBy("node", F.col("node").alias("group")).agg(F.sum("weight").cast("double").alias("volume"))
+    merges = [write_and_reread(alone)]
+    total = merges[0].agg(F.sum("volume")).first()[0] or 1.0
+    for number in range(passes):
+        ties = _between_batches(ties, merges[-1])
+        if number:
+            ties = write_and_reread(ties.groupBy(*ENDS, *VOLUMES).agg(F.sum("weight").alias("weight")))
+        partners = cut_lineage(_best_partners(ties, total, min_pull))
+        if partners.isEmpty():
+            break
+        merges.append(write_and_reread(_merge(merges[-1], partners)))
     return graph.name_groups(graph.final_groups(merges), "batch")
 
 
@@ -46,35 +55,34 @@ def _ties(accesses: DataFrame, links: DataFrame, link_weight: int) -> DataFrame:
         F.coalesce("next", "full_name").alias("dependent"),
         F.isnotnull("next").cast("long").alias("weight"),
     )
-    return _summed(read_together.unionByName(links.withColumn("weight", F.lit(link_weight))))
+    pair = (F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("dependent"))
+    linked = links.withColumn("weight", F.lit(link_weight))
+    return read_together.unionByName(linked).groupBy(*pair).agg(F.sum("weight").alias("weight"))
 
 
-def _best_partners(ties: DataFrame, total: int, min_pull: float) -> DataFrame:
-    ends = ties.select(F.explode(F.array(*ENDS)).alias("node"), "weight")
-    volumes = ends.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
-    one, other = F.col("source_volume"), F.col("dependent_volume")
+def _between_batches(ties: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ties whose ends lie in two batches, with those as ends. A volume is all of a batch's ties."""
+    labelled = graph.label_ends(ties, batches.withColumn("batch", F.struct("group", "volume")), "batch")
+    first, second = F.least("source_batch", "dependent_batch"), F.greatest("source_batch", "dependent_batch")
+    relabelled = labelled.select(first["group"], second["group"], first["volume"], second["volume"], "weight")
+    return relabelled.toDF(*ENDS, *VOLUMES, "weight").where(F.col("source") != F.col("dependent"))
+
+
+def _best_partners(ties: DataFrame, total: float, min_pull: float) -> DataFrame:
+    one, other = map(F.col, VOLUMES)
     excess = F.col("weight") - one * other / total
-    between = graph.label_ends(ties.where(F.col("source") != F.col("dependent")), volumes, "volume")
-    pulling = between.where(excess > min_pull * F.least(one, other))
     offers = [F.struct(F.col(a).alias("node"), F.col(b).alias("partner")) for a, b in (ENDS, ENDS[::-1])]
+    offered = ties.where(excess > min_pull * F.least(one, other)).select("*", F.inline(F.array(*offers)))
     strength = F.struct(excess / F.sqrt(one * other), F.xxhash64(*ENDS), "partner")
-    offered = pulling.select("*", F.inline(F.array(*offers)))
     return offered.groupBy("node").agg(F.max(strength)["partner"].alias("partner"))
 
 
-def _follow(partners: DataFrame) -> DataFrame:
-    """Chains of best partners end in a pair that chose each other. Go four steps towards it."""
-    two_steps = partners.toDF("node", "near").join(partners.toDF("near", "far"), "near").select("node", "near", "far")
-    four_steps = two_steps.select("node", F.col("far").alias("via")).join(two_steps.toDF("via", "near", "far"), "via")
-    return four_steps.select("node", F.least("near", "far").alias("group"))
-
-
-def _contract(ties: DataFrame, merged: DataFrame) -> DataFrame:
-    for end in ENDS:
-        ties = ties.join(merged.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
-    return _summed(ties)
-
-
-def _summed(ties: DataFrame) -> DataFrame:
-    pair = (F.least(*ENDS).alias("source"), F.greatest(*ENDS).alias("dependent"))
-    return ties.groupBy(*pair).agg(F.sum("weight").alias("weight"))
+def _merge(batches: DataFrame, partners: DataFrame) -> DataFrame:
+    """Chains of best partners end in a pair that chose each other. Each batch goes four steps towards it."""
+    two = partners.toDF("node", "near").join(partners.toDF("near", "far"), "near").select("node", "near", "far")
+    four = two.select("node", F.col("far").alias("via")).join(two.toDF("via", "near", "far"), "via")
+    before = batches.select(F.col("group").alias("node"), "volume").distinct()
+    group = F.coalesce(F.least("near", "far"), "node").alias("group")
+    after = cut_lineage(before.join(four, "node", "left").select("node", group, "volume"))
+    volumes = after.groupBy("group").agg(F.sum("volume").alias("volume"))
+    return after.drop("volume").join(splittable(volumes), "group")

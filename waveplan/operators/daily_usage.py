@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.operators.access import OBJECT, split_path
+from waveplan.operators.access import OBJECT, split_path, with_query_date
 from waveplan.sources.store import Store
 
 DAILY_USAGE = "daily_usage"
@@ -18,11 +17,6 @@ DAILY_USAGE_SCHEMA = """
 DELIVERED = "daily_usage_accesses"
 
 
-def with_usage_date(accesses: DataFrame) -> DataFrame:
-    """Add the UTC date on which each query started."""
-    return accesses.withColumn("usage_date", F.col("query_start_time").cast("date"))
-
-
 def daily_usage(dated: DataFrame) -> DataFrame:
     """Accesses, distinct queries, distinct users and last use per day and object."""
     totals = dated.groupBy("usage_date", *OBJECT).agg(
@@ -41,10 +35,10 @@ def merge_delivery(accesses: DataFrame, delivery: str, store: Store) -> None:
     touches are worked out again from them. Other days are not rewritten. A delivery that comes
     again under its name replaces itself.
     """
-    dated = with_usage_date(accesses).select("usage_date", *OBJECT, "user_name", "query_id", "query_start_time")
+    dated = with_query_date(accesses.select(*OBJECT, "user_name", "query_id", "query_start_time"), "usage_date")
     days = days_in(store.append(DELIVERED, dated.sortWithinPartitions("usage_date"), delivery))
     fresh = daily_usage(store.read(DELIVERED, dated.schema).where(F.col("usage_date").isin(days)))
-    replace_days(store, DAILY_USAGE, fresh, "usage_date", days)
+    replace_days(store, DAILY_USAGE, fresh, "usage_date")
 
 
 def stored_usage(store: Store) -> DataFrame:
@@ -52,12 +46,11 @@ def stored_usage(store: Store) -> DataFrame:
     return store.read(DAILY_USAGE, DAILY_USAGE_SCHEMA)
 
 
-def days_in(dated: DataFrame) -> list[date]:
-    """The distinct values of ``usage_date``; the calendar bounds their number."""
-    return [row.usage_date for row in dated.select("usage_date").distinct().collect()]
+def days_in(rows: DataFrame, day_column: str = "usage_date") -> list[date]:
+    """The distinct days of the rows; the calendar bounds their number."""
+    return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
-def replace_days(store: Store, table: str, rows: DataFrame, day_column: str, days: Collection[date]) -> None:
-    """Replace some days of a table that has one part per day. A large day is split over several files."""
-    day = F.col(day_column).cast("date").cast("string")
-    store.replace_parts(table, rows.hint("rebalance", day_column), day, [day.isoformat() for day in days])
+def replace_days(store: Store, table: str, rows: DataFrame, day_column: str) -> None:
+    """In a table with one part per day, replace the days of the rows. A large day gets several files."""
+    store.replace_parts(table, rows.hint("rebalance", day_column), F.col(day_column).cast("date").cast("string"))

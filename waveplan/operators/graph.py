@@ -1,28 +1,34 @@
 """Graph algorithms over *links*: rows of ``source`` and ``dependent``, followed in that direction.
 
-There is no limit on depth. Each pass is an equi-join and an aggregation whose result is kept in the
-shared folder, so plans stay short and a lost executor costs one pass at most. Both sides of every
-join are plain stored tables, which lets adaptive execution split the partition of a hub.
+There is no limit on depth. A pass is a few equi-joins and aggregations whose result is kept in the
+shared folder, so plans stay short and a lost executor costs one pass at most. The links of a hub are
+salted, or joined in a way that lets adaptive execution split them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import batched, count, repeat
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waveplan.operators import skew
 from waveplan.session import cut_lineage, write_and_reread
 
-# Strides stop doubling when the next one would take more than this many rows per link to work out.
-MAX_STRIDE_GROWTH = 4
+ENDS = ("source", "dependent")
+
+# A stride is doubled only if working that out takes at most so many rows per link, or so many in all.
+STRIDE_ROWS_PER_LINK = 4
+STRIDE_ROWS_IN_ANY_CASE = 1_000_000
+STRIDES_PER_PASS = 5
 
 
 def nodes(links: DataFrame) -> DataFrame:
     """Every ``node`` at either end of a link."""
-    return links.select(F.explode(F.array("source", "dependent")).alias("node")).distinct()
+    return links.select(F.explode(F.array(*ENDS)).alias("node")).distinct()
 
 
 def reverse(links: DataFrame) -> DataFrame:
@@ -30,6 +36,13 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.select(F.col("dependent").alias("source"), F.col("source").alias("dependent"))
 
 
+def label_ends(links: DataFrame, labels: DataFrame, label: str, how: str = "inner") -> DataFrame:
+    """Add the ``label`` of each end's ``node``, as ``source_<label>`` and ``dependent_<label>``."""
+    for end in ENDS:
+        links = links.join(labels.select("node", label).toDF(end, f"{end}_{label}"), end, how)
+    return links
+
+
 def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``origin`` with every ``node`` it leads to and the fewest ``hops``; itself at 0 hops.
 
@@ -43,8 +56,7 @@ def least_reaching(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``node``: the least ``label`` among the labelled nodes that lead to it, itself included."""
 
     def keep_least(rows: DataFrame) -> DataFrame:
-        least = rows.groupBy("node").agg(F.min(F.struct("label", "hops")).alias("least"))
-        return least.select("node", "least.*")
+        return rows.groupBy("node").agg(F.min(F.struct("label", "hops")).alias("least")).select("node", "least.*")
 
     return _spread(labels, links, keep_least).drop("hops")
 
@@ -58,22 +70,18 @@ def depths(links: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Per ``node``: a ``group`` that it shares with exactly the nodes linked to it in any direction.
 
-    In each pass every node merges into the first of its neighbours, or itself, in a fresh
-    pseudo-random order. The graph shrinks by a steady factor, whatever its diameter (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    In each pass every node merges into the first node within two links of it, in a fresh
+    pseudo-random order. The graph shrinks by a steady factor, whatever its diameter (Łącki, Mirrokni
+    and Włodarczyk, "Connected components at scale via local contractions", 2018).
     """
     merges = []
     links = write_and_reread(links)
-    for step in count():
-        ends = F.explode(F.array("source", "dependent")).alias("node")
-        first = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("id")) for end in links.columns))
-        merged = links.select(ends, first.alias("first")).groupBy("node").agg(F.min("first")["id"].alias("group"))
-        merges.append(merged)
-        between = label_ends(links, merged, "group").where(F.col("source_group") != F.col("dependent_group"))
-        pair = ("source_group", "dependent_group")
-        links = write_and_reread(
-            between.select(F.least(*pair).alias("source"), F.greatest(*pair).alias("dependent")).distinct()
-        )
+    groups = [f"{end}_group" for end in ENDS]
+    for seed in count():
+        near = skew.splittable(_first_around(links, ENDS, seed))
+        merges.append(cut_lineage(_first_around(label_ends(links, near, "group"), groups, seed)))
+        between = label_ends(links, merges[-1], "group").where(F.col(groups[0]) != F.col(groups[1]))
+        links = write_and_reread(between.select(F.least(*groups), F.greatest(*groups)).toDF(*ENDS).distinct())
         if links.isEmpty():
             return final_groups(merges)
 
@@ -85,111 +93,142 @@ def final_groups(merges: Sequence[DataFrame]) -> DataFrame:
     """
     groups = merges[-1]
     for earlier in reversed(merges[:-1]):
-        onward = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = earlier.join(onward, "group", "left").select("node", F.coalesce("final", "group").alias("group"))
+        onward = earlier.join(groups.select("node", "group").toDF("group", "final"), "group", "left")
+        groups = onward.select("node", F.coalesce("final", "group").alias("group"))
     return groups
 
 
 def cyclic_groups(links: DataFrame) -> DataFrame:
     """Per ``node`` on a cycle: a ``group`` that it shares with the nodes it both reaches and is reached by.
 
-    Nodes that no cycle leads to, or that lead to none, are set aside first. Each remaining node then
-    learns the least label that reaches it and the least that it reaches. Where the two agree, it
-    lies in that label's group; a link whose ends differ in either lies on no cycle and is dropped.
+    Each node learns the least label that reaches it and the least that it reaches. Where the two
+    agree, it lies in that label's group. A link whose ends differ in either lies on no cycle and is
+    dropped, and the rest is labelled again.
     """
-    links = cut_lineage(links)
-    endless = depths(_both_ways(links)).where(F.isnull("depth"))
-    core = endless.groupBy(F.col("node.id").alias("node")).count().where(F.col("count") == 2)
-    links = write_and_reread(label_ends(links, core, "count").select("source", "dependent"))
-    found = []
-    while not (found and links.isEmpty()):
+    links = cut_lineage(label_ends(links, _between_cycles(links), "suspect").select(*ENDS))
+    found = [links.limit(0).toDF("node", "group")]
+    while not links.isEmpty():
         doubled = _both_ways(links)
         labels = nodes(doubled).withColumn("label", F.struct(F.xxhash64("node.id"), "node.id"))
-        sides = least_reaching(labels, doubled).groupBy(F.col("node.id").alias("node"))
-        least = sides.agg(
-            F.struct(
-                F.max(F.when(F.col("node.forward"), F.col("label.id"))).alias("above"),
-                F.max(F.when(~F.col("node.forward"), F.col("label.id"))).alias("below"),
-            ).alias("least")
-        )
+        forward, label = F.col("node.forward"), F.col("label.id")
+        both = F.struct(F.max(F.when(forward, label)).alias("above"), F.max(F.when(~forward, label)).alias("below"))
+        least = least_reaching(labels, doubled).groupBy(F.col("node.id").alias("node")).agg(both.alias("least"))
         alike = write_and_reread(
-            label_ends(links, least, "least")
+            label_ends(links, cut_lineage(least), "least")
             .where(F.col("source_least") == F.col("dependent_least"))
-            .select("source", "dependent", "source_least.*")
+            .select(*ENDS, "source_least.*")
         )
         settled = F.col("above") == F.col("below")
-        found.append(alike.where(settled).select(F.col("source").alias("node"), F.col("above").alias("group")))
-        links = alike.where(~settled).select("source", "dependent")
+        found.append(alike.where(settled).select("source", "above").toDF("node", "group"))
+        links = alike.where(~settled).select(*ENDS)
     return reduce(DataFrame.unionByName, found).distinct()
 
 
 def name_groups(members: DataFrame, prefix: str) -> DataFrame:
     """Turn ``node`` and ``group`` into ``full_name``, ``<prefix>_id`` (the first member) and ``<prefix>_size``."""
     members = cut_lineage(members)
-    groups = members.groupBy("group").agg(
-        F.min("node").alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size")
-    )
-    return members.join(cut_lineage(groups), "group").drop("group").withColumnRenamed("node", "full_name")
+    groups = members.groupBy("group").agg(F.min("node").alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size"))
+    return members.join(skew.splittable(groups), "group").drop("group").withColumnRenamed("node", "full_name")
 
 
 def _spread(seeds: DataFrame, links: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Carry the rows of ``seeds`` along the links, counting ``hops``, until nothing new arrives.
+    """Carry the rows of ``seeds`` from their ``node`` along the links, counting ``hops``.
+
+    At each stride a row both stays and moves on, so that all walks of up to ``radius`` links get
+    tried, and ``keep_best`` reduces the rows that meet at a node. Long strides go first, while
+    the rows are still few.
 
-    ``keep_best`` reduces the rows that meet at a node. After a pass, all walks of up to ``radius``
-    links have been tried, and only the rows from the last stride's worth of them go on. Final hop
-    counts leave no gaps, so a gap means that they are all in; what lies beyond it keeps growing
-    around a cycle, and gets null hops.
+    Final hop counts leave no gaps. So at the first gap they are all in, and whatever lies beyond it
+    is going around a cycle for ever, and gets null hops.
     """
+    hops, carried = F.col("hops"), seeds.drop("node").columns
     best, radius = seeds.withColumn("hops", F.lit(0).cast("long")), 0
-    hops = F.col("hops")
-    for length, walks in _strides(links):
-        moved = best.where(hops > radius - length).join(walks, F.col("node") == F.col("source"))
-        arrived = moved.withColumns({"node": F.col("dependent"), "hops": hops + length})
-        best = cut_lineage(keep_best(best.unionByName(arrived.select(*best.columns))))
-        radius += length
-        at_edge, before_edge = best.agg(F.count_if(hops == radius), F.count_if(hops == radius - 1)).first()
-        if not (at_edge and before_edge):
+    for strides in batched(_strides(links), STRIDES_PER_PASS):
+        for stride in reversed(strides):
+            onward = F.struct(F.col("dependent").alias("node"), (hops + stride.length).alias("hops"))
+            moved = stride.follow(best).select(*carried, F.inline(F.array(F.struct("node", hops), onward)))
+            best = keep_best(moved.where(F.isnotnull("node")))
+            radius += stride.length
+        best = cut_lineage(best)
+        if not all(best.agg(F.count_if(hops == radius), F.count_if(hops == radius - 1)).first()):
             return best.withColumn("hops", F.when(hops < radius, hops))
+    return best
 
 
-def _strides(links: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Endless lengths 1, 2, 4, ..., each with the pairs of nodes that a walk of that length joins.
+class _Stride(NamedTuple):
+    """The pairs of nodes that a walk of some length joins, and the nodes where very many of them start."""
 
-    Doubling covers a chain of depth d in log d passes. Through a hub with many links both in and
+    length: int
+    walks: DataFrame
+    hubs: DataFrame | None
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """Add to each row every ``dependent`` that a walk from its ``node`` ends in, or null."""
+        walks = self.walks.withColumnRenamed("source", "node")
+        if self.hubs is None:
+            return rows.join(walks, "node", "left")
+        return skew.salted_join(walks, rows, "node", self.hubs, "right")
+
+
+def _strides(links: DataFrame) -> Iterator[_Stride]:
+    """Strides of length 1, 2, 4, ..., for as long as there are such walks.
+
+    Doubling covers a chain of depth d in log d strides. Through a hub with many links both in and
     out it would pair them all, so its cost is counted first, and if that is too high the last
     stride is repeated instead.
     """
     length, walks = 1, cut_lineage(links)
-    budget = None
-    while True:
-        yield length, walks
-        ends = walks.unpivot([], ["source", "dependent"], "end", "node")
-        degrees = ends.groupBy("node").agg(
-            F.count_if(F.col("end") == "source").alias("out"), F.count_if(F.col("end") != "source").alias("in")
-        )
-        size, cost = degrees.agg(F.sum("out"), F.sum(F.col("in").cast("double") * F.col("out"))).first()
-        budget = budget or (size or 0) * MAX_STRIDE_GROWTH
-        if (cost or 0) > budget:
+    size = walks.count()
+    budget = max(size * STRIDE_ROWS_PER_LINK, STRIDE_ROWS_IN_ANY_CASE)
+    while size:
+        cost, hubs = (size**2, None) if size**2 <= STRIDE_ROWS_IN_ANY_CASE else _doubling_cost_and_hubs(walks)
+        if cost > budget:
+            yield from repeat(_Stride(length, walks, hubs))
+        yield _Stride(length, walks, hubs)
+        length, walks = 2 * length, cut_lineage(_doubled(walks))
+        size = walks.count()
+
+
+def _doubling_cost_and_hubs(walks: DataFrame) -> tuple[float, DataFrame | None]:
+    degrees = _degrees(walks)
+    cost, widest = degrees.agg(F.sum(F.col("ending").cast("double") * F.col("starting")), F.max("starting")).first()
+    return cost, cut_lineage(skew.heavy_keys(degrees, "node", "starting")) if widest > skew.ROWS_PER_SALT else None
+
+
+def _degrees(walks: DataFrame) -> DataFrame:
+    starts = F.col("end") == "source"
+    ends = walks.unpivot([], ENDS, "end", "node")
+    return ends.groupBy("node").agg(F.count_if(starts).alias("starting"), F.count_if(~starts).alias("ending"))
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    halves = walks.withColumnRenamed("dependent", "via").join(walks.withColumnRenamed("source", "via"), "via")
+    return halves.select(*ENDS).distinct()
+
+
+def _between_cycles(links: DataFrame) -> DataFrame:
+    """A superset of the nodes on cycles, and usually a tight one: ever longer walks start and end in them."""
+    suspects, remaining = nodes(links), None
+    for stride in _strides(links):
+        suspects = cut_lineage(_degrees(stride.walks).where(F.least("starting", "ending") > 0))
+        before, remaining = remaining, suspects.count()
+        if remaining == before:
             break
-        halves = walks.withColumnRenamed("dependent", "via").join(walks.withColumnRenamed("source", "via"), "via")
-        length, walks = 2 * length, cut_lineage(halves.drop("via").distinct())
-    while True:
-        yield length, walks
+    return suspects.select("node", F.lit(True).alias("suspect"))
+
+
+def _first_around(links: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """Per ``node``: as ``group``, the first of the ``names`` on its links, in an order set by the seed."""
+    first = F.least(*(F.struct(F.xxhash64(name, F.lit(seed)), F.col(name).alias("name")) for name in names))
+    ends = links.select(F.explode(F.array(*ENDS)).alias("node"), first.alias("first"))
+    return ends.groupBy("node").agg(F.min("first")["name"].alias("group"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """The graph and, apart from it, its reverse, so that one traversal serves both directions."""
 
     def side(rows: DataFrame, forward: bool) -> DataFrame:
-        return rows.select(
-            *(F.struct(F.col(end).alias("id"), F.lit(forward).alias("forward")).alias(end) for end in rows.columns)
-        )
+        tagged = (F.struct(F.col(end).alias("id"), F.lit(forward).alias("forward")) for end in ENDS)
+        return rows.select(*tagged).toDF(*ENDS)
 
     return side(links, True).unionByName(side(reverse(links), False))
-
-
-def label_ends(links: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The links whose two ends have a ``label``, with it as ``source_<label>`` and ``dependent_<label>``."""
-    for end in ("source", "dependent"):
-        links = links.join(labels.select(F.col("node").alias(end), F.col(label).alias(f"{end}_{label}")), end)
-    return links

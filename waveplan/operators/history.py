@@ -73,9 +73,10 @@ def scores_at(
     per_run = (
         F.struct(moment(run).alias("scored_at"), f"traffic_{n}.*", f"audience_{n}.*") for n, run in enumerate(runs)
     )
-    models = used_models(objects.select(*OBJECT, "downstream_object_count", F.inline(F.array(*per_run))))
+    named = split_path(objects, "model_name")
+    models = used_models(named.select(*MODEL, "downstream_object_count", F.inline(F.array(*per_run))))
     rated = models.withColumn("error_rate", error_rate(F.col("failures"), F.col("paired_rows")))
-    return split_path(rated, "model_name").select(
+    return rated.select(
         "scored_at",
         *MODEL,
         "total_queries_90d",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +41,18 @@ def predict_idle(accesses: DataFrame, cut: datetime, horizon_days: int) -> DataF
         array_to_vector(F.col("earlier.features")).alias("features"),
         F.col("earlier.went_idle").cast("double").alias("label"),
     )
-    current = objects.where("now.was_used").withColumn("features", array_to_vector(F.col("now.features")))
+    probability = _fit(training, F.col("now.features")).alias("idle_probability")
+    return objects.where("now.was_used").select(*OBJECT, "prior_queries", "now.went_idle", probability)
 
+
+def _fit(training: DataFrame, features: Column) -> Column:
+    """A logistic regression as an expression over the features, or the base rate if an outcome is missing."""
     examples, idle = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < idle < examples:
-        current = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((idle + 1) / (examples + 2))
-    return current.select(*OBJECT, "prior_queries", "now.went_idle", probability.alias("idle_probability"))
+    if idle in (0, examples):
+        return F.lit((idle + 1) / (examples + 2))
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+    weights = model.coefficients.toArray().tolist()
+    return 1 / (1 + F.exp(-sum((features[n] * weight for n, weight in enumerate(weights)), model.intercept)))
 
 
 def _is_history(age: Column, days: int = HISTORY_DAYS) -> Column:

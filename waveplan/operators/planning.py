@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waveplan.functions.scoring import wave_sql
 from waveplan.functions.times import moment
 from waveplan.labeling.classifiers import BY_RULE, Classifier
+from waveplan.labeling.model_calls import spread_calls
 from waveplan.labeling.prompts import LABEL_KINDS
 from waveplan.labeling.rationales import BY_TEMPLATE, RationaleWriter
 from waveplan.operators.metrics import METRICS_TABLE, MODEL, used_models
@@ -40,6 +41,12 @@ def labels_sql(spark: SparkSession, classifier: Classifier, kinds: Sequence[str]
     return [f"{classifier.label_sql(spark, kind)} AS {kind}_level" for kind in kinds]
 
 
+def labels(metrics: DataFrame, classifier: Classifier, kinds: Sequence[str] = LABEL_KINDS) -> DataFrame:
+    """Each model's name and type with its labels."""
+    rows = spread_calls(metrics) if classifier.calls_model else metrics
+    return rows.selectExpr(*MODEL, *labels_sql(metrics.sparkSession, classifier, kinds))
+
+
 def score(metrics: DataFrame, classifier: Classifier, rules: WaveRules) -> DataFrame:
     """Add ``impact_level``, ``risk_level`` and ``migration_wave``. Labels never affect the wave."""
     carried = [name for name in CARRIED_COLUMNS if name in metrics.columns]
@@ -65,6 +72,8 @@ def plan(
     writer: RationaleWriter = BY_TEMPLATE,
 ) -> DataFrame:
     """`score` and then `explain`, as of the run time."""
+    if classifier.calls_model or writer.calls_model:
+        metrics = spread_calls(metrics)
     return explain(score(metrics, classifier, settings.waves), writer, settings.run_time)
 
 

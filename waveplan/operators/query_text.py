@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_NAME_CHARACTER = r"\p{L}0-9_$"
-_RUN = rf"[{_NAME_CHARACTER}]++"
-_TABLE_REFERENCE = rf"(?:\A|[^{_NAME_CHARACTER}])(?i:FROM|JOIN)[ \t\r\n]++({_RUN}\.{_RUN}\.{_RUN})"
+from waveplan.session import use_all_cores
+
+# The letter beyond U+FFFF adds nothing to the class, but makes Java look behind by whole code points.
+_NAME_CHARACTER = "[\\p{L}0-9_$\U00020000]"
+_RUN = f"{_NAME_CHARACTER}++"
+# FROM or JOIN, not after a name character. Starting on the initial lets the search skip ahead fast.
+_KEYWORD = f"[FfJj](?<!{_NAME_CHARACTER}.)(?i:(?<=F)ROM|(?<=J)OIN)"
+_TABLE_REFERENCE = rf"{_KEYWORD}[ \t\r\n]++({_RUN}\.{_RUN}\.{_RUN})"
 
 
 def access_log_from_text(query_log: DataFrame) -> DataFrame:
@@ -18,9 +23,9 @@ def access_log_from_text(query_log: DataFrame) -> DataFrame:
     shuffle that removes repeated rows.
     """
     found = F.regexp_extract_all(F.coalesce("query_text", F.lit("")), F.lit(_TABLE_REFERENCE), 1)
-    names = F.sort_array(F.array_distinct(F.transform(found, lambda name: F.upper(name))))
-    objects = F.transform(
-        "names", lambda name: F.struct(F.lit("Table").alias("objectDomain"), name.alias("objectName"))
-    )
-    queries = query_log.select("query_id", "query_start_time", "user_name", names.alias("names")).distinct()
-    return queries.withColumn("base_objects_accessed", objects).drop("names")
+    upper_cased = F.array_remove(F.split(F.upper(F.array_join(found, " ")), " "), "")
+    names = F.sort_array(F.array_distinct(upper_cased)).alias("objectName")
+    domains = F.array_repeat(F.lit("Table"), F.size("objectName")).alias("objectDomain")
+    copied = ["query_id", "query_start_time", "user_name"]
+    queries = use_all_cores(query_log).select(*copied, names).distinct()
+    return queries.select(*copied, F.arrays_zip(domains, "objectName").alias("base_objects_accessed"))

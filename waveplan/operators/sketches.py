@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.operators.access import OBJECT
+from waveplan.operators.access import OBJECT, with_query_date
 from waveplan.operators.usage import ELAPSED, PERCENTILE, paired_reads
 
 # HyperLogLog with 2^13 registers: at most 8 KB, a standard error near 1%, and small counts all but exact.
@@ -29,7 +29,7 @@ def approximate_counts(accesses: DataFrame) -> DataFrame:
 
 def daily_summaries(accesses: DataFrame) -> DataFrame:
     """Per object and day: its accesses, and sketches of its queries and users."""
-    return accesses.groupBy(F.col("query_start_time").cast("date").alias("usage_date"), *OBJECT).agg(
+    return with_query_date(accesses, "usage_date").groupBy("usage_date", *OBJECT).agg(
         F.count("*").alias("accesses"),
         _distinct_sketch("query_id").alias("query_sketch"),
         _distinct_sketch("user_name").alias("user_sketch"),

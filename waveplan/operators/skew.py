@@ -14,30 +14,34 @@ MAX_SALTED_KEYS = 20_000
 BANDS_PER_DOUBLING = 64
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, row_count: str, rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """Inner join with a table that has one row per key and, in ``row_count``, the key's rows.
-
-    Each heavy key is spread over as many tasks as its rows call for. Only the list of heavy keys is
-    broadcast, and it has at most `MAX_SALTED_KEYS` entries. A key that misses the list is joined
-    unsalted, and holds less than that fraction of the rows.
+def splittable(grouped: DataFrame) -> DataFrame:
+    """An aggregate, made fit to be joined on its own key with a side that may be skewed.
+
+    Adaptive execution splits a hot partition only if both sides come straight out of a shuffle.
+    """
+    return grouped.hint("rebalance")
+
+
+def heavy_keys(counts: DataFrame, key: str, row_count: str) -> DataFrame:
+    """The keys with too many rows for one task, each with the number of ``salts`` that it needs.
+
+    There are at most `MAX_SALTED_KEYS`; a key that misses the list has less than that fraction of the rows.
+    """
+    heaviest = counts.where(F.col(row_count) > ROWS_PER_SALT).orderBy(F.desc(row_count), key).limit(MAX_SALTED_KEYS)
+    return heaviest.select(key, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("salts"))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on a key, spreading the rows of `heavy_keys` over many tasks, even if they are all copies.
+
+    Only the bounded list of heavy keys is broadcast. Their lookup rows are repeated for each salt,
+    so a right join may also give such a row as unmatched.
     """
-    lookup = cut_lineage(lookup)
-    heavy = (
-        lookup.where(F.col(row_count) > rows_per_salt)
-        .orderBy(F.desc(row_count), key)
-        .limit(MAX_SALTED_KEYS)
-        .select(key, F.ceil(F.col(row_count) / rows_per_salt).alias("salts"))
-    )
     salts = F.coalesce("salts", F.lit(1))
-    spread = rows.join(F.broadcast(heavy), key, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
-    copied = lookup.join(F.broadcast(heavy), key, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return spread.drop("salts").join(copied.drop("salts", row_count), [key, "salt"]).drop("salt")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    spread = rows.join(F.broadcast(heavy), key, "left").withColumn("salt", salt)
+    copied = lookup.join(F.broadcast(heavy), key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:

@@ -119,7 +119,7 @@ def performance(paired: DataFrame, percentile: bool = True) -> DataFrame:
 
 def error_rate(failures: Column, rows: Column) -> Column:
     """Failed rows over all paired rows. One of unknown status counts as a success."""
-    return rounded_ratio(failures, rows, 4)
+    return F.when(failures == 0, 0.0).otherwise(rounded_ratio(failures, rows, 4))
 
 
 def query_metrics(

@@ -14,9 +14,11 @@ from waveplan.functions.scoring import earliest_wave, wave_at, wave_position, wa
 from waveplan.functions.times import days_since
 from waveplan.operators.access import OBJECT, with_full_name
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
+from waveplan.operators.graph import label_ends
 from waveplan.operators.metrics import MODEL_NAME
-from waveplan.operators.skew import salted_join
+from waveplan.operators.skew import heavy_keys, salted_join
 from waveplan.operators.usage import query_counts
+from waveplan.session import write_and_reread
 from waveplan.settings import WAVES, Settings
 
 
@@ -59,9 +61,14 @@ def object_waves(plan: DataFrame, accesses: DataFrame) -> DataFrame:
 def user_exposure(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     """Per user and wave of a `schedule`: what the user reads there, and the object they read most."""
     group = ["user_name", "migration_wave"]
+    reads = (
+        with_full_name(accesses)
+        .groupBy("full_name", "user_name", "query_id")
+        .agg(F.isnotnull("query_id").cast("long").alias("identified"), F.max("query_start_time").alias("last_used_at"))
+    )
     # Objects and queries are counted side by side, so that the log is joined only once.
     items = (
-        _scheduled_reads(accesses, waves)
+        _with_wave(reads, waves)
         .groupingSets([[*group, "full_name"], [*group, "query_id"]], *group, "full_name", "query_id")
         .agg(F.sum("identified").alias("reads"), F.max("last_used_at").alias("last_used_at"))
     )
@@ -77,7 +84,7 @@ def user_exposure(accesses: DataFrame, waves: DataFrame) -> DataFrame:
 def query_coverage(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     """Per wave of a `schedule`: whom it touches, and which queries it completes or leaves split."""
     identified = with_full_name(accesses.where(F.isnotnull("query_id")))
-    reads = salted_join(identified.select("full_name", "user_name", "query_id"), waves, "full_name", "accesses")
+    reads = _with_wave(identified.select("full_name", "user_name", "query_id"), waves)
     # Each query and each user comes down to the set of waves it touches, held as bits.
     touched = (
         reads.withColumn("wave", wave_position("migration_wave"))
@@ -110,11 +117,8 @@ def query_coverage(accesses: DataFrame, waves: DataFrame) -> DataFrame:
 
 def order_conflicts(waves: DataFrame, links: DataFrame) -> DataFrame:
     """The links whose dependent is planned, while its source moves later or is not planned at all."""
-
-    def waves_of(end: str) -> DataFrame:
-        return waves.select(F.col("full_name").alias(end), F.col("migration_wave").alias(f"{end}_wave"))
-
-    both = links.join(waves_of("dependent"), "dependent").join(waves_of("source"), "source", "left")
+    planned = write_and_reread(waves.select("full_name", "migration_wave").toDF("node", "wave"))
+    both = label_ends(links, planned, "wave", "left").where(F.isnotnull("dependent_wave"))
     too_late = F.isnull("source_wave") | (wave_position("source_wave") > wave_position("dependent_wave"))
     return both.where(too_late).select(
         F.col("dependent").alias("dependent_name"),
@@ -124,11 +128,7 @@ def order_conflicts(waves: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _scheduled_reads(accesses: DataFrame, waves: DataFrame) -> DataFrame:
-    reads = (
-        with_full_name(accesses)
-        .groupBy("full_name", "user_name", "query_id")
-        .agg(F.max("query_start_time").alias("last_used_at"))
-    )
-    scheduled = salted_join(reads, waves, "full_name", "accesses")
-    return scheduled.withColumn("identified", F.isnotnull("query_id").cast("long"))
+def _with_wave(reads: DataFrame, waves: DataFrame) -> DataFrame:
+    """The schedule is stored first, so that Spark broadcasts it only if its measured size allows."""
+    waves = write_and_reread(waves)
+    return salted_join(reads, waves.drop("accesses"), "full_name", heavy_keys(waves, "full_name", "accesses"))

@@ -42,8 +42,8 @@ def deploy_migration_plan(
     metrics = model_usage_metrics(spark, source, settings, target)
     log.info("Stored %s with %d models", target.qualified(METRICS_TABLE), metrics.count())
 
-    scoring = migration_scoring(spark, source, settings, target, classifier)
-    plan = target.replace(PLAN_TABLE, planning.explain(scoring, writer, settings.run_time))
+    migration_scoring(spark, source, settings, target, classifier)
+    plan = target.replace(PLAN_TABLE, planning.plan(metrics, settings, classifier, writer))
     log.info("Stored %s with %s", target.qualified(PLAN_TABLE), checks.wave_counts(plan).first().asDict())
 
     definition = named_metrics.breakdown_sql(target.qualified(PLAN_TABLE))
@@ -73,7 +73,7 @@ def migration_scoring(
         target = Namespace.scratch(spark)
         model_usage_metrics(spark, source, settings, target)
     definition = planning.scoring_sql(spark, target.publish(METRICS_TABLE), classifier, settings.waves)
-    return target.create_view(SCORING_VIEW, definition, temporary=classifier.needs_python)
+    return target.create_view(SCORING_VIEW, definition, temporary=classifier.calls_model)
 
 
 def migration_plan(

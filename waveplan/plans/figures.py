@@ -122,16 +122,14 @@ def classify_impact(
     spark: SparkSession, source: str, settings: Settings = PINNED, classifier: Classifier = BY_RULE
 ) -> DataFrame:
     """Label each model's impact."""
-    label = planning.labels_sql(spark, classifier, ["impact"])
-    return current_metrics(spark, source, settings, None).selectExpr(*MODEL, *label)
+    return planning.labels(current_metrics(spark, source, settings, None), classifier, ["impact"])
 
 
 def classify_risk(
     spark: SparkSession, source: str, settings: Settings = PINNED, classifier: Classifier = BY_RULE
 ) -> DataFrame:
     """Label each model's risk."""
-    label = planning.labels_sql(spark, classifier, ["risk"])
-    return current_metrics(spark, source, settings, None).selectExpr(*MODEL, *label)
+    return planning.labels(current_metrics(spark, source, settings, None), classifier, ["risk"])
 
 
 def plan_totals(

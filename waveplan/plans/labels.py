@@ -44,7 +44,7 @@ def rule_based_labels(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Label impact and risk by fixed rules, as is done when no language model is supplied."""
-    return current_metrics(spark, source, settings, target).selectExpr(*MODEL, *planning.labels_sql(spark, BY_RULE))
+    return planning.labels(current_metrics(spark, source, settings, target), BY_RULE)
 
 
 def classify_impact_and_risk(
@@ -58,8 +58,7 @@ def classify_impact_and_risk(
 
     A label is null if no attempt brought a valid reply. The default model is an offline stand-in.
     """
-    metrics = current_metrics(spark, source, settings, target)
-    labelled = metrics.selectExpr(*MODEL, *planning.labels_sql(spark, ModelClassifier(model)))
+    labelled = planning.labels(current_metrics(spark, source, settings, target), ModelClassifier(model))
     return (target or Store.scratch(spark)).replace(LABELS_TABLE, labelled)
 
 
@@ -87,8 +86,8 @@ def generate_rationale(
 
     The default model is an offline stand-in.
     """
-    scoring = planning.score(current_metrics(spark, source, settings, target), classifier, settings.waves)
-    explained = planning.explain(scoring, ModelWriter(model), settings.run_time)
+    metrics = current_metrics(spark, source, settings, target)
+    explained = planning.plan(metrics, settings, classifier, ModelWriter(model))
     rationales = explained.select(*MODEL, *LEVELS, "migration_wave", "migration_rationale")
     return (target or Store.scratch(spark)).replace(RATIONALES_TABLE, rationales)
 

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Results do not depend on any of these; they only affect speed and disk use.
 RECOMMENDED_CONF = {
@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A writer option that leaves _SUCCESS behind even on a cluster that has turned this off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+ROWS_PER_ROW_GROUP = 250_000
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``conf``."""
@@ -50,6 +54,20 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/waveplan-{uuid.uuid4().hex}"
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Even out a small input before costly work on each row; a large one is left as it is.
+
+    A file cannot be split below a row group, so a small table may otherwise all go to one task.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores else scanned
+
+
+def write_parquet(writer: DataFrameWriter, folder: str) -> None:
+    """Write files that later scans can split, and mark the folder once they are complete."""
+    writer.options(**MARK_SUCCESS, **{"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP}).parquet(folder)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they survive lost executors."""
     context = rows.sparkSession.sparkContext
@@ -65,5 +83,5 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     that estimate is squared on every pass, until multiplying it takes longer than the job.
     """
     folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    write_parquet(rows.write, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

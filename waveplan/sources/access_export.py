@@ -8,14 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.functions.strict_json import (
-    is_json_null,
-    is_json_object,
-    json_array,
-    json_string,
-    with_json_object,
-)
+from waveplan.functions.strict_json import json_string, with_json_object
 from waveplan.functions.times import parse_instant
+from waveplan.session import use_all_cores
 from waveplan.sources.merges import insert_new
 from waveplan.sources.store import Store
 from waveplan.sources.tables import ACCESSED_OBJECTS
@@ -26,35 +21,35 @@ MERGED_LOG = "access_log"
 
 RECORD_COLUMNS = ["query_id", "query_start_time", "user_name", "base_objects_accessed"]
 
-# A variant keeps a member's JSON type, which decides whether the line is accepted.
-_MEMBERS = "query_id variant, query_start_time variant, user_name string, base_objects_accessed variant"
+# Any JSON value fits these three members. The variant tells whether the id was written as a string.
+_HEAD = "query_id variant, query_start_time string, user_name string"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the record's four columns, which are null on a rejected line."""
-    parsed = with_json_object(lines, "payload", _MEMBERS, "record").withColumns(
+    """Add ``reject_reason`` and the record's four columns, which are null on a rejected line.
+
+    Only a line that does not fit the declared schema is parsed a second time, without its objects,
+    to find out what is wrong with it.
+    """
+    payload, misfit = F.col("payload"), F.isnull("record")
+    members = f"{_HEAD}, base_objects_accessed {ACCESSED_OBJECTS}"
+    parsed = with_json_object(use_all_cores(lines), "record", payload, members)
+    parsed = with_json_object(parsed, "head", F.when(misfit, payload), _HEAD).withColumns(
         {
-            "query_id": json_string(F.col("record.query_id")),
-            "query_start_time": parse_instant(json_string(F.col("record.query_start_time"))),
+            "query_id": json_string(F.coalesce("record.query_id", "head.query_id")),
+            "query_start_time": parse_instant(F.coalesce("record.query_start_time", "head.query_start_time")),
+            "user_name": F.col("record.user_name"),
+            "base_objects_accessed": F.col("record.base_objects_accessed"),
         }
     )
-    objects = F.col("record.base_objects_accessed")
-    only_objects = F.forall(json_array(objects), lambda entry: is_json_null(entry) | is_json_object(entry))
     reason = (
-        F.when(F.col("record").isNull(), "bad_json")
+        F.when(misfit & F.isnull("head"), "bad_json")
         .when(F.coalesce("query_id", F.lit("")) == "", "no_query_id")
-        .when(F.col("query_start_time").isNull(), "bad_time")
-        .when(~is_json_null(objects) & ~F.coalesce(only_objects, F.lit(False)), "bad_objects")
-    )
-    typed = F.from_json("payload", f"base_objects_accessed {ACCESSED_OBJECTS}")
-    values = [F.col("query_id"), F.col("query_start_time"), F.col("record.user_name")]
-    values.append(typed["base_objects_accessed"])
-    usable = F.col("reject_reason").isNull()
-    return parsed.withColumn("reject_reason", reason).select(
-        *lines.columns,
-        "reject_reason",
-        *(F.when(usable, value).alias(name) for name, value in zip(RECORD_COLUMNS, values)),
+        .when(F.isnull("query_start_time"), "bad_time")
+        .when(misfit, "bad_objects")
     )
+    record = (F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in RECORD_COLUMNS)
+    return parsed.withColumn("reject_reason", reason).select(*lines.columns, "reject_reason", *record)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -106,6 +101,5 @@ def merge_into_log(access_log: DataFrame, records: DataFrame, store: Store) -> D
         .agg(F.min_by(F.struct(*RECORD_COLUMNS[1:], "line_id"), "line_id").alias("first"))
         .select("query_id", "first.*", F.lit("export").alias("origin"))
     )
-    has_id = F.col("query_id").isNotNull()
-    insert_new(store, MERGED_LOG, first_lines.select(*logged.columns), ["query_id"], within=has_id)
+    insert_new(store, MERGED_LOG, first_lines.select(*logged.columns), ["query_id"])
     return store.read(MERGED_LOG, logged.schema)

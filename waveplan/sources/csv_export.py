@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveplan.sources.store import Store, marked
+from waveplan.session import MARK_SUCCESS
+from waveplan.sources.store import Store
 
 EXPORT = "migration_plan_csv"
 
@@ -31,7 +32,7 @@ def write_export(plan: DataFrame, store: Store) -> str:
     """
     folder = store.new_version(EXPORT)
     by_wave = plan.withColumn("wave", F.translate("migration_wave", " ", "_"))
-    marked(by_wave.write).partitionBy("wave").options(**DIALECT).csv(folder)
+    by_wave.write.partitionBy("wave").options(**DIALECT, **MARK_SUCCESS).csv(folder)
     return folder
 
 

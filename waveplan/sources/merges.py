@@ -14,20 +14,14 @@ INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others; null equals null."""
-    taken = others.select(*(F.col(key).alias(f"taken_{key}") for key in keys))
+    taken = others.select(*(F.col(key).alias(f"taken_{key}") for key in keys)).distinct()
     return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys], "left_anti")
 
 
-def insert_new(
-    store: Store, table: str, rows: DataFrame, keys: Sequence[str], within: Column | None = None
-) -> None:
-    """Append the rows whose key the table lacks.
-
-    ``within`` is a condition on the key that all the rows meet. Stored files outside it are skipped.
-    """
+def insert_new(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the rows whose key the table lacks."""
     if store.exists(table):
-        stored = store.read(table, rows.schema)
-        rows = without_keys_of(rows, stored if within is None else stored.where(within), keys)
+        rows = without_keys_of(rows, store.read(table, rows.schema), keys)
     store.append(table, rows)
 
 

@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Collection
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveplan.session import new_folder
+from waveplan.session import new_folder, write_parquet
 
 
 class MissingTableError(LookupError):
@@ -49,7 +49,7 @@ class Store:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return it as read back."""
         folder = self.new_version(table)
-        marked(rows.write).parquet(folder)
+        write_parquet(rows.write, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
@@ -61,10 +61,10 @@ class Store:
         folder = self.replace_parts(table, rows, F.lit(part), [part])
         return self.spark.read.schema(rows.schema).parquet(f"{folder}/part={part}")
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, names: Collection[str]) -> str:
-        """Replace the named parts all at once; ``part`` says which of them each row goes to.
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, names: Collection[str] = ()) -> str:
+        """Replace, all at once, the parts that ``part`` sends rows to, and return the version's folder.
 
-        A part that gets no rows becomes empty. Returns the new version's folder.
+        The parts in ``names`` are replaced even if they get no rows.
         """
         folder = self.new_version(table)
         for name in names:
@@ -72,7 +72,7 @@ class Store:
                 raise ValueError(f"A part is named with letters, digits, '-' and '_', not {name!r}")
             files, path = self._locate(f"{folder}/part={name}")
             files.mkdirs(path)
-        marked(rows.withColumn("part", part).write).mode("append").partitionBy("part").parquet(folder)
+        write_parquet(rows.withColumn("part", part).write.mode("append").partitionBy("part"), folder)
         return folder
 
     def parts(self, table: str) -> dict[str, str]:
@@ -114,8 +114,3 @@ class Store:
         """Hadoop's file system and path for a name, so that any storage Spark can write to works."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def marked(writer: DataFrameWriter) -> DataFrameWriter:
-    """The writer, set to leave ``_SUCCESS`` behind even on a cluster that has turned this off."""
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -2,6 +2,9 @@
 
 A *source* says where they are: a folder that holds ``<table>.parquet`` as a file or a folder of
 files, or ``catalog:<schema>`` for tables and views in the session's catalog.
+
+A long access log should be partitioned by ``query_date``, the UTC date of the query's start. Days
+before the window are then not read at all.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType, TimestampType
 
 from waveplan.functions.times import EPOCH, moment
 
@@ -42,6 +45,7 @@ SCHEMAS = {
         schema_name string, model_name string, prompt string, reply string""",
 }
 
+QUERY_DATE = "query_date"
 CATALOG_PREFIX = "catalog:"
 
 
@@ -50,7 +54,7 @@ class SourceError(ValueError):
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """An input table with exactly its declared columns."""
+    """An input table with its declared columns, followed by those that it is partitioned by."""
     if source.startswith(CATALOG_PREFIX):
         return _conform(spark.table(_catalog_name(source, table)), table)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
@@ -66,7 +70,7 @@ def stream_table(
     if source.startswith(CATALOG_PREFIX):
         return _conform(reader.table(_catalog_name(source, table)), table)
     # A plain path would have to be a folder; as a pattern it may be a single file too.
-    return reader.schema(SCHEMAS[table]).parquet(f"{source}/{{{table}.parquet}}")
+    return reader.schema(SCHEMAS[table]).parquet(f"{source}/{{{table}.parquet}}", recursiveFileLookup=True)
 
 
 def deliveries(log: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
@@ -123,6 +127,8 @@ def _catalog_name(source: str, table: str) -> str:
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     """Connectors deliver arrays as JSON text, times with a zone and counts as decimals."""
     declared = StructType.fromDDL(SCHEMAS[table])
+    if QUERY_DATE in map(str.lower, rows.columns):
+        declared.add(QUERY_DATE, DateType())
     rows = rows.select(*declared.names)
     return rows.select(*(_convert(*pair).alias(pair[1].name) for pair in zip(rows.schema, declared)))
 

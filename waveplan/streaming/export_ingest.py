@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waveplan.functions.times import between
-from waveplan.operators.access import ACCESS_COLUMNS, accesses, split_path
+from waveplan.operators.access import ACCESS_COLUMNS, accesses, split_path, with_query_date
+from waveplan.operators.daily_usage import days_in
 from waveplan.settings import Settings
 from waveplan.sources.access_export import accepted, screened
-from waveplan.sources.merges import insert_new
 from waveplan.sources.store import Store
+from waveplan.sources.tables import QUERY_DATE
 from waveplan.streaming import micro_batches
 
 EXPORTED = "exported_accesses"
@@ -24,15 +24,17 @@ def ingest(line_stream: DataFrame, settings: Settings, store: Store, every: str
     """Append the accesses that the table lacks, and quarantine each rejected line once.
 
     A copy may come any time later, so the table itself is the memory of what was seen; no state
-    grows beside it. Only files that overlap a batch's start times are compared.
+    grows beside it. Only the stored days that a batch has accesses for are compared.
     """
-    key = ["query_id", *(name for name in ACCESS_COLUMNS if name != "query_id")]
 
     def update(lines: DataFrame, _name: str) -> None:
         with screened(lines, store) as parsed:
-            found = split_path(accesses(accepted(parsed), settings)).select(*ACCESS_COLUMNS)
-            first, last = found.agg(F.min("query_start_time"), F.max("query_start_time")).first()
-            insert_new(store, EXPORTED, found.distinct(), key, between("query_start_time", first, last))
+            found = with_query_date(split_path(accesses(accepted(parsed), settings)).select(*ACCESS_COLUMNS))
+            new = found.distinct()
+            if store.exists(EXPORTED):
+                same_days = F.col(QUERY_DATE).isin(days_in(found, QUERY_DATE))
+                new = new.subtract(store.read(EXPORTED, found.schema).where(same_days))
+            store.append(EXPORTED, new.sortWithinPartitions(QUERY_DATE))
 
     return micro_batches.start(line_stream, store, EXPORTED, update, every)
 

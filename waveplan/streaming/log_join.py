@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waveplan.functions.times import between, moment
+from waveplan.functions.times import day_of, moment
 from waveplan.operators.access import ACCESS_COLUMNS, accesses, split_path
 from waveplan.operators.usage import COST_COLUMNS, join_costs
 from waveplan.settings import Settings
@@ -43,8 +43,9 @@ def join_logs(
     query log has moved on by more than ``patience``. A watermarked join would instead drop late
     files, and hold back the last unmatched accesses until later rows came.
     """
-    arriving = accesses(access_stream, settings).select(*ACCESS)
-    both = arriving.unionByName(query_stream.select("query_id", "loaded_at", *OUTCOME), allowMissingColumns=True)
+    reads = accesses(access_stream, settings).select(*ACCESS)
+    outcomes = query_stream.select("query_id", "loaded_at", *OUTCOME, day_of("loaded_at").alias("outcome_day"))
+    both = reads.unionByName(outcomes, allowMissingColumns=True)
     is_access = F.isnotnull("object_path")
 
     def update(batch: DataFrame, name: str) -> None:
@@ -57,11 +58,11 @@ def join_logs(
             arrived = arrived.unionByName(waiting, allowMissingColumns=True)
         loaded_at = F.col("loaded_at")
         first, last, query_progress = arrived.agg(
-            F.min(F.when(is_access, loaded_at - tolerance)),
-            F.max(F.when(is_access, loaded_at + tolerance)),
+            F.min(F.when(is_access, day_of(loaded_at - tolerance))),
+            F.max(F.when(is_access, day_of(loaded_at + tolerance))),
             F.max(F.when(~is_access, loaded_at)),
         ).first()
-        queries = store.read(ARRIVED, both.schema).where(~is_access & between("loaded_at", first, last))
+        queries = store.read(ARRIVED, both.schema).where(F.col("outcome_day").between(first, last))
         joined = attach_outcomes(arrived.where(is_access).select(*ACCESS), queries, tolerance)
         may_match = ~F.col("matched") & F.isnotnull("query_id") & loaded_at.isNotNull()
         if query_progress:

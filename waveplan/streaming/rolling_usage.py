@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waveplan.functions.names import piece
-from waveplan.operators.access import accesses
-from waveplan.operators.daily_usage import days_in, replace_days, with_usage_date
+from waveplan.operators.access import accesses, with_query_date
+from waveplan.operators.daily_usage import days_in, replace_days
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
 from waveplan.streaming import micro_batches
@@ -36,11 +36,11 @@ def track(access_stream: DataFrame, settings: Settings, store: Store, every: str
         covered = {start + timedelta(days=n) for start in starts for n in range(WINDOW_DAYS)}
         windows = _windows(store.read(USER_DAYS, totals.schema).where(F.col("usage_date").isin(covered)))
         touched = windows.where(F.col("window_start").cast("date").isin(starts))
-        replace_days(store, ROLLING, touched, "window_start", starts)
+        replace_days(store, ROLLING, touched, "window_start")
 
-    arriving = with_usage_date(accesses(access_stream, settings)).select(
-        "usage_date", "user_name", "query_start_time", F.substring_index("object_path", ".", 2).alias("schema_path")
-    )
+    schema_path = F.substring_index("object_path", ".", 2).alias("schema_path")
+    reads = accesses(access_stream, settings).select("user_name", "query_start_time", schema_path)
+    arriving = with_query_date(reads, "usage_date")
     return micro_batches.start(arriving, store, ROLLING, update, every)
 
 
@@ -53,13 +53,14 @@ def _windows(user_days: DataFrame) -> DataFrame:
     """A user counts in a window on their first day in it, so no shuffle carries a user seven times."""
     day_before = F.lag("usage_date").over(Window.partitionBy("user_name", "schema_path").orderBy("usage_date"))
     start = F.date_sub("usage_date", "back")
+    first_day_in_window = F.isnull("seen_before") | (F.col("seen_before") < start)
     windows = (
         user_days.withColumn("seen_before", day_before)
         .withColumn("back", F.explode(F.lit(list(range(WINDOW_DAYS)))))
         .groupBy(start.alias("start"), "schema_path")
         .agg(
             F.sum("accesses").alias("accesses"),
-            F.count(F.when(F.isnull("seen_before") | (F.col("seen_before") < start), F.col("user_name"))).alias("users"),
+            F.count(F.when(first_day_in_window, F.col("user_name"))).alias("users"),
             F.max("last_used_at").alias("last_used_at"),
         )
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waveplan.operators.access import OBJECT, accesses, in_window
+from waveplan.operators.access import OBJECT, accesses, with_query_date, within_window
 from waveplan.operators.metrics import METRICS_TABLE, model_metrics
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
@@ -18,7 +18,7 @@ from waveplan.streaming import micro_batches
 ARRIVED = "arrived_accesses"
 ARRIVED_SCHEMA = """
     object_path string, object_type string, user_name string, query_id string,
-    query_start_time timestamp_ntz"""
+    query_start_time timestamp_ntz, query_date date"""
 
 
 def maintain_metrics(
@@ -41,12 +41,12 @@ def maintain_metrics(
         refresh_metrics(source, settings.but(run_time=clock()) if clock else settings, store)
 
     arriving = accesses(access_stream, settings).select(*OBJECT, "user_name", "query_id", "query_start_time")
-    return micro_batches.start(arriving, store, METRICS_TABLE, update, every)
+    return micro_batches.start(with_query_date(arriving), store, METRICS_TABLE, update, every)
 
 
 def refresh_metrics(source: str, settings: Settings, store: Store) -> DataFrame:
     """Replace the metrics from the kept accesses that are still within the window."""
-    current = store.read(ARRIVED, ARRIVED_SCHEMA).where(in_window(settings.window_start))
+    current = within_window(store.read(ARRIVED, ARRIVED_SCHEMA), settings.window_start)
     query_log = read_table(store.spark, source, QUERY_HISTORY)
     dependencies = read_table(store.spark, source, OBJECT_DEPENDENCIES)
     return store.replace(METRICS_TABLE, model_metrics(current, query_log, dependencies, settings))

@@ -1,6 +1,6 @@
 """Merges and backfills touch only what they must, and can be repeated."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from tests.comparing import assert_matches_sql, rows_of
 from tests.warehouse import access, add_file, frame, write_tables
@@ -37,8 +37,10 @@ def test_after_an_upsert_the_table_is_current(spark, messy, store):
 
 
 def test_weekly_runs_follow_daylight_saving_time():
-    runs = history.weekly_runs(date(2024, 3, 4), date(2024, 3, 17))
-    assert runs == [datetime(2024, 3, 4, 14), datetime(2024, 3, 11, 13)]
+    runs = [datetime(2024, 2, 26, 14), datetime(2024, 3, 4, 14), datetime(2024, 3, 11, 13)]
+    assert history.last_weekly_runs(datetime(2024, 3, 11, 13), 2) == runs[1:]
+    assert history.last_weekly_runs(datetime(2024, 3, 11, 12, 59), 2) == runs[:2]
+    assert history.last_weekly_runs(datetime(2024, 3, 17), 3) == runs
 
 
 def test_a_backfill_goes_on_with_the_missing_weeks_and_redoes_only_what_it_is_told(spark, tmp_path, store):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveplan.operators import graph
 from waveplan.operators.access import with_full_name
-from waveplan.operators.graph import ENDS
+from waveplan.operators.components import final_groups, name_groups
+from waveplan.operators.graph import ENDS, label_ends
 from waveplan.operators.skew import splittable
 from waveplan.session import cut_lineage, write_and_reread
 
@@ -22,8 +22,8 @@ def cutover_batches(
     Objects are tied by the queries that read both, and by a link as by ``link_weight`` queries. In
     each pass every batch joins the neighbour it is most strongly tied to, beyond what their traffic
     would give by chance (the gain in modularity). Merging ends after ``passes``, or when no such
-    excess is above ``min_pull`` of the smaller batch's ties. A calendar table that everybody reads has no excess
-    with anyone, so it does not glue the whole warehouse into one batch.
+    excess is above ``min_pull`` of the smaller batch's ties. A calendar table that everybody reads
+    has no excess with anyone, so it does not glue the whole warehouse into one batch.
     """
     ties = write_and_reread(_ties(accesses, links, link_weight))
     ends = ties.select(F.explode(F.array(*ENDS)).alias("node"), "weight")
@@ -38,7 +38,7 @@ def cutover_batches(
         if partners.isEmpty():
             break
         merges.append(write_and_reread(_merge(merges[-1], partners)))
-    return graph.name_groups(graph.final_groups(merges), "batch")
+    return name_groups(final_groups(merges), "batch")
 
 
 def _ties(accesses: DataFrame, links: DataFrame, link_weight: int) -> DataFrame:
@@ -62,7 +62,7 @@ def _ties(accesses: DataFrame, links: DataFrame, link_weight: int) -> DataFrame:
 
 def _between_batches(ties: DataFrame, batches: DataFrame) -> DataFrame:
     """The ties whose ends lie in two batches, with those as ends. A volume is all of a batch's ties."""
-    labelled = graph.label_ends(ties, batches.withColumn("batch", F.struct("group", "volume")), "batch")
+    labelled = label_ends(ties, batches.withColumn("batch", F.struct("group", "volume")), "batch")
     first, second = F.least("source_batch", "dependent_batch"), F.greatest("source_batch", "dependent_batch")
     relabelled = labelled.select(first["group"], second["group"], first["volume"], second["volume"], "weight")
     return relabelled.toDF(*ENDS, *VOLUMES, "weight").where(F.col("source") != F.col("dependent"))

@@ -32,8 +32,8 @@ def merge_delivery(accesses: DataFrame, delivery: str, store: Store) -> None:
     """Merge the accesses of one named delivery into the stored table.
 
     Distinct counts cannot be added up, so the accesses are kept too, and the days that the delivery
-    touches are worked out again from them. Other days are not rewritten. A delivery that comes
-    again under its name replaces itself.
+    touches are worked out again from them. Other days are not rewritten. Replaying a delivery
+    under its name changes nothing.
     """
     dated = with_query_date(accesses.select(*OBJECT, "user_name", "query_id", "query_start_time"), "usage_date")
     days = days_in(store.append(DELIVERED, dated.sortWithinPartitions("usage_date"), delivery))

@@ -1,4 +1,4 @@
-"""Graph algorithms over *links*: rows of ``source`` and ``dependent``, followed in that direction.
+"""Traversals of *links*: rows of ``source`` and ``dependent``, followed in that direction.
 
 There is no limit on depth. A pass is a few equi-joins and aggregations whose result is kept in the
 shared folder, so plans stay short and a lost executor costs one pass at most. The links of a hub are
@@ -7,16 +7,15 @@ salted, or joined in a way that lets adaptive execution split them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import batched, count, repeat
+from collections.abc import Callable, Iterator
+from itertools import batched, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators import skew
-from waveplan.session import cut_lineage, write_and_reread
+from waveplan.session import cut_lineage
 
 ENDS = ("source", "dependent")
 
@@ -67,68 +66,15 @@ def depths(links: DataFrame) -> DataFrame:
     return longest.withColumnRenamed("hops", "depth")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Per ``node``: a ``group`` that it shares with exactly the nodes linked to it in any direction.
-
-    In each pass every node merges into the first node within two links of it, in a fresh
-    pseudo-random order. The graph shrinks by a steady factor, whatever its diameter (Łącki, Mirrokni
-    and Włodarczyk, "Connected components at scale via local contractions", 2018).
-    """
-    merges = []
-    links = write_and_reread(links)
-    groups = [f"{end}_group" for end in ENDS]
-    for seed in count():
-        near = skew.splittable(_first_around(links, ENDS, seed))
-        merges.append(cut_lineage(_first_around(label_ends(links, near, "group"), groups, seed)))
-        between = label_ends(links, merges[-1], "group").where(F.col(groups[0]) != F.col(groups[1]))
-        links = write_and_reread(between.select(F.least(*groups), F.greatest(*groups)).toDF(*ENDS).distinct())
-        if links.isEmpty():
-            return final_groups(merges)
-
-
-def final_groups(merges: Sequence[DataFrame]) -> DataFrame:
-    """Where successive merges of ``node`` into ``group`` lead; a node that a merge omits stays as it is.
-
-    They are joined from the last and smallest backwards, so the first and largest is shuffled once.
-    """
-    groups = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        onward = earlier.join(groups.select("node", "group").toDF("group", "final"), "group", "left")
-        groups = onward.select("node", F.coalesce("final", "group").alias("group"))
-    return groups
-
-
-def cyclic_groups(links: DataFrame) -> DataFrame:
-    """Per ``node`` on a cycle: a ``group`` that it shares with the nodes it both reaches and is reached by.
-
-    Each node learns the least label that reaches it and the least that it reaches. Where the two
-    agree, it lies in that label's group. A link whose ends differ in either lies on no cycle and is
-    dropped, and the rest is labelled again.
-    """
-    links = cut_lineage(label_ends(links, _between_cycles(links), "suspect").select(*ENDS))
-    found = [links.limit(0).toDF("node", "group")]
-    while not links.isEmpty():
-        doubled = _both_ways(links)
-        labels = nodes(doubled).withColumn("label", F.struct(F.xxhash64("node.id"), "node.id"))
-        forward, label = F.col("node.forward"), F.col("label.id")
-        both = F.struct(F.max(F.when(forward, label)).alias("above"), F.max(F.when(~forward, label)).alias("below"))
-        least = least_reaching(labels, doubled).groupBy(F.col("node.id").alias("node")).agg(both.alias("least"))
-        alike = write_and_reread(
-            label_ends(links, cut_lineage(least), "least")
-            .where(F.col("source_least") == F.col("dependent_least"))
-            .select(*ENDS, "source_least.*")
-        )
-        settled = F.col("above") == F.col("below")
-        found.append(alike.where(settled).select("source", "above").toDF("node", "group"))
-        links = alike.where(~settled).select(*ENDS)
-    return reduce(DataFrame.unionByName, found).distinct()
-
-
-def name_groups(members: DataFrame, prefix: str) -> DataFrame:
-    """Turn ``node`` and ``group`` into ``full_name``, ``<prefix>_id`` (the first member) and ``<prefix>_size``."""
-    members = cut_lineage(members)
-    groups = members.groupBy("group").agg(F.min("node").alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size"))
-    return members.join(skew.splittable(groups), "group").drop("group").withColumnRenamed("node", "full_name")
+def between_cycles(links: DataFrame) -> DataFrame:
+    """Every ``node`` on a cycle, and usually few others: those in which ever longer walks start and end."""
+    suspects, remaining = nodes(links), None
+    for stride in _strides(links):
+        suspects = cut_lineage(_degrees(stride.walks).where(F.least("starting", "ending") > 0).select("node"))
+        before, remaining = remaining, suspects.count()
+        if remaining == before:
+            break
+    return suspects
 
 
 def _spread(seeds: DataFrame, links: DataFrame, keep_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -181,7 +127,7 @@ def _strides(links: DataFrame) -> Iterator[_Stride]:
     size = walks.count()
     budget = max(size * STRIDE_ROWS_PER_LINK, STRIDE_ROWS_IN_ANY_CASE)
     while size:
-        cost, hubs = (size**2, None) if size**2 <= STRIDE_ROWS_IN_ANY_CASE else _doubling_cost_and_hubs(walks)
+        cost, hubs = _doubling_cost_and_hubs(walks, size)
         if cost > budget:
             yield from repeat(_Stride(length, walks, hubs))
         yield _Stride(length, walks, hubs)
@@ -189,10 +135,15 @@ def _strides(links: DataFrame) -> Iterator[_Stride]:
         size = walks.count()
 
 
-def _doubling_cost_and_hubs(walks: DataFrame) -> tuple[float, DataFrame | None]:
+def _doubling_cost_and_hubs(walks: DataFrame, size: int) -> tuple[float, DataFrame | None]:
+    """At most how many rows joining the walks end to start gives, and the starts that need salting."""
+    if size**2 <= STRIDE_ROWS_IN_ANY_CASE:
+        return size**2, None
     degrees = _degrees(walks)
     cost, widest = degrees.agg(F.sum(F.col("ending").cast("double") * F.col("starting")), F.max("starting")).first()
-    return cost, cut_lineage(skew.heavy_keys(degrees, "node", "starting")) if widest > skew.ROWS_PER_SALT else None
+    if widest <= skew.ROWS_PER_SALT:
+        return cost, None
+    return cost, cut_lineage(skew.heavy_keys(degrees, "node", "starting"))
 
 
 def _degrees(walks: DataFrame) -> DataFrame:
@@ -204,31 +155,3 @@ def _degrees(walks: DataFrame) -> DataFrame:
 def _doubled(walks: DataFrame) -> DataFrame:
     halves = walks.withColumnRenamed("dependent", "via").join(walks.withColumnRenamed("source", "via"), "via")
     return halves.select(*ENDS).distinct()
-
-
-def _between_cycles(links: DataFrame) -> DataFrame:
-    """A superset of the nodes on cycles, and usually a tight one: ever longer walks start and end in them."""
-    suspects, remaining = nodes(links), None
-    for stride in _strides(links):
-        suspects = cut_lineage(_degrees(stride.walks).where(F.least("starting", "ending") > 0))
-        before, remaining = remaining, suspects.count()
-        if remaining == before:
-            break
-    return suspects.select("node", F.lit(True).alias("suspect"))
-
-
-def _first_around(links: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """Per ``node``: as ``group``, the first of the ``names`` on its links, in an order set by the seed."""
-    first = F.least(*(F.struct(F.xxhash64(name, F.lit(seed)), F.col(name).alias("name")) for name in names))
-    ends = links.select(F.explode(F.array(*ENDS)).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["name"].alias("group"))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """The graph and, apart from it, its reverse, so that one traversal serves both directions."""
-
-    def side(rows: DataFrame, forward: bool) -> DataFrame:
-        tagged = (F.struct(F.col(end).alias("id"), F.lit(forward).alias("forward")) for end in ENDS)
-        return rows.select(*tagged).toDF(*ENDS)
-
-    return side(links, True).unionByName(side(reverse(links), False))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 from itertools import batched, pairwise
 from zoneinfo import ZoneInfo
 
@@ -32,10 +32,12 @@ RUN_TIME_OF_DAY = time(6, tzinfo=ZoneInfo("America/Los_Angeles"))
 RUNS_PER_PASS = 16
 
 
-def weekly_runs(first_day: date, last_day: date) -> list[datetime]:
-    """The UTC times of the weekly runs between two days, both included."""
-    days = (first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1))
-    return [as_utc(datetime.combine(day, RUN_TIME_OF_DAY)) for day in days if day.weekday() == RUN_WEEKDAY]
+def last_weekly_runs(until: datetime, weeks: int) -> list[datetime]:
+    """The UTC times of so many weekly runs up to a UTC time, the oldest first."""
+    run_day = until.date() - timedelta(days=(until.weekday() - RUN_WEEKDAY) % 7)
+    days = (run_day - timedelta(weeks=back) for back in range(weeks + 1))
+    runs = (as_utc(datetime.combine(day, RUN_TIME_OF_DAY)) for day in days)
+    return sorted([run for run in runs if run <= until][:weeks])
 
 
 def loaded_by(run_time: datetime) -> Column:

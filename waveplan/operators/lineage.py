@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.scoring import wave_at, wave_position
-from waveplan.operators import graph
+from waveplan.operators import components, graph
 from waveplan.operators.access import with_full_name
 from waveplan.session import cut_lineage
 from waveplan.settings import DEPRECATE
@@ -51,12 +51,12 @@ def build_levels(links: DataFrame) -> DataFrame:
 
 def cycles(links: DataFrame) -> DataFrame:
     """The objects that depend on each other in a circle, each with its set's first name and size."""
-    return graph.name_groups(graph.cyclic_groups(links), "cycle")
+    return components.name_groups(components.cyclic_groups(links), "cycle")
 
 
 def independent_groups(links: DataFrame) -> DataFrame:
     """Per object: the first name and the size of the group of objects that links connect it to."""
-    return graph.name_groups(graph.connected_groups(links), "group")
+    return components.name_groups(components.connected_groups(links), "group")
 
 
 def adjusted_waves(waves: DataFrame, links: DataFrame) -> DataFrame:

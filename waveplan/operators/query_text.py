@@ -27,5 +27,5 @@ def access_log_from_text(query_log: DataFrame) -> DataFrame:
     names = F.sort_array(F.array_distinct(upper_cased)).alias("objectName")
     domains = F.array_repeat(F.lit("Table"), F.size("objectName")).alias("objectDomain")
     copied = ["query_id", "query_start_time", "user_name"]
-    queries = use_all_cores(query_log).select(*copied, names).distinct()
+    queries = use_all_cores(query_log, splits_per_core=0.5).select(*copied, names).distinct()
     return queries.select(*copied, F.arrays_zip(domains, "objectName").alias("base_objects_accessed"))

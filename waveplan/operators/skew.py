@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.session import cut_lineage
@@ -52,12 +52,12 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("stretch", F.spark_partition_id())
     within = Window.partitionBy(*keys, "stretch").orderBy(*order)
-    inner = ranged.withColumns({"previous": F.lag(value).over(within), "next": F.lead("stretch").over(within)})
-    settled_in = F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("stretch"))
-    across = Window.partitionBy(*keys, settled_in).orderBy(*order)
-    return inner.withColumn("previous", F.coalesce("previous", F.lag(value).over(across))).drop(
-        "stretch", "next"
-    )
+    lagged = ranged.withColumns({"previous": F.lag(value).over(within), "next": F.lead("stretch").over(within)})
+    # Inner rows stay with their range. For the two outer ones this is null, which brings them together.
+    own_range = F.when(F.isnotnull("previous") & F.isnotnull("next"), F.col("stretch"))
+    across = Window.partitionBy(*keys, own_range).orderBy(*order)
+    stitched = lagged.withColumn("previous", F.coalesce("previous", F.lag(value).over(across)))
+    return stitched.drop("stretch", "next")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], score: str, rank: str) -> DataFrame:
@@ -69,7 +69,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, rank: str) -> Da
     band = F.floor(F.signum(score) * F.log2(F.abs(score) + 1) * BANDS_PER_DOUBLING)
     scores = cut_lineage(rows.groupBy(*keys, score).agg(F.count("*").alias("tied")).withColumn("band", band))
 
-    def above(window_keys: Sequence[str], order: str):
+    def above(window_keys: Sequence[str], order: str) -> Column:
         higher = Window.partitionBy(*window_keys).orderBy(F.desc(order))
         return F.sum("tied").over(higher) - F.col("tied")
 

@@ -6,7 +6,7 @@ The plan has a row for each spelling and type of a name. Here those fall togethe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.names import full_name
@@ -98,7 +98,7 @@ def query_coverage(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     wave = F.col("wave")
     touches, begun, done = F.array_contains(own, wave), F.array_min(own) <= wave, F.array_max(own) <= wave
 
-    def total(count: str, condition):
+    def total(count: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
     return (

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.labeling.classifiers import BY_RULE, Classifier
 from waveplan.labeling.rationales import BY_TEMPLATE, RationaleWriter
 from waveplan.operators import checks, named_metrics, planning
-from waveplan.operators.history import weekly_runs
+from waveplan.operators.history import last_weekly_runs
 from waveplan.operators.metrics import METRICS_TABLE
 from waveplan.operators.named_metrics import NAMED_METRICS_VIEW
 from waveplan.operators.planning import PLAN_TABLE, SCORING_VIEW
@@ -100,11 +100,12 @@ def refresh_migration_plan(
     """Rebuild the stored plan from the stored metrics, without reading the logs.
 
     Labels, rationales and ``scored_at`` are new; all figures stay. Without a target, a plan is
-    first stored at the run time, and then refreshed as of the next weekly run.
+    first stored at the run time, and then refreshed as of the following week's run.
     """
     if target is None:
         target = scratch_deployment(spark, source, settings)
-        settings = settings.but(run_time=_next_weekly_run(settings.run_time))
+        [next_week] = last_weekly_runs(settings.run_time + timedelta(days=8), weeks=1)
+        settings = settings.but(run_time=next_week)
     return target.replace(PLAN_TABLE, planning.plan(target.read(METRICS_TABLE), settings, classifier, writer))
 
 
@@ -154,7 +155,3 @@ def export_migration_plan(
     target = target or Store.scratch(spark)
     log.info("Exported the plan to %s", csv_export.write_export(plan, target))
     return csv_export.read_export(target, plan.schema)
-
-
-def _next_weekly_run(after: datetime) -> datetime:
-    return weekly_runs(after.date() + timedelta(days=1), after.date() + timedelta(days=7))[0]

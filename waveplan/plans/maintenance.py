@@ -19,6 +19,9 @@ from waveplan.sources.tables import ACCESS_EXPORT, ACCESS_HISTORY, QUERY_HISTORY
 
 USAGE_TABLE = "query_metrics"
 
+# The pinned day is a Monday, and its weekly run starts an hour after the pinned time.
+PINNED_WEEKLY_RUN = PINNED.but(run_time=PINNED.run_time + timedelta(hours=1))
+
 
 def load_access_export(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
     """Load exported JSON lines into a typed table, and quarantine those that cannot be used."""
@@ -63,7 +66,8 @@ def merge_late_daily_usage(
 ) -> DataFrame:
     """Merge the access log into a table of daily usage, delivery by delivery, as it landed.
 
-    ``cuts`` are the load times at which one delivery ends and the next begins.
+    ``cuts`` are the load times at which one delivery ends and the next begins. For a given target,
+    keep the earlier cuts and only add later ones.
     """
     target = target or Store.scratch(spark)
     for name, delivered in deliveries(read_accesses(spark, source, settings), cuts):
@@ -74,30 +78,30 @@ def merge_late_daily_usage(
 def weekly_plan_history(
     spark: SparkSession,
     source: str,
-    settings: Settings = PINNED,
+    settings: Settings = PINNED_WEEKLY_RUN,
     target: Store | None = None,
     weeks: int = 14,
     redo: bool = False,
 ) -> DataFrame:
-    """Store scores and waves as each of the last Monday runs would have seen them.
+    """Store scores and waves as each of the last Monday runs up to the run time would have seen them.
 
     Weeks that the target already has are skipped, unless ``redo`` is set.
     """
     tables = (read_table(spark, source, table) for table in PLAN_SOURCES)
-    return history.backfill(*tables, settings, _last_runs(settings, weeks), target or Store.scratch(spark), redo)
+    runs = history.last_weekly_runs(settings.run_time, weeks)
+    return history.backfill(*tables, settings, runs, target or Store.scratch(spark), redo)
 
 
 def wave_changes(
-    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None, weeks: int = 14
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED_WEEKLY_RUN,
+    target: Store | None = None,
+    weeks: int = 14,
 ) -> DataFrame:
     """Show which models entered the plan, left it or changed wave from one weekly run to the next."""
     snapshots = weekly_plan_history(spark, source, settings, target, weeks)
-    return history.wave_changes(snapshots, _last_runs(settings, weeks))
-
-
-def _last_runs(settings: Settings, weeks: int) -> list[datetime]:
-    today = settings.run_time.date()
-    return history.weekly_runs(today - timedelta(weeks=weeks, days=-1), today)
+    return history.wave_changes(snapshots, history.last_weekly_runs(settings.run_time, weeks))
 
 
 def _usage_as_seen(spark: SparkSession, source: str, settings: Settings) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import questions
-from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan
+from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, stored_plan
 from waveplan.settings import WAVE_1, Settings
 from waveplan.sources.store import Store
 
@@ -21,7 +21,7 @@ def risk_labelled_high(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Which models are labelled high risk, and what depends on them?"""
-    return questions.risk_labelled_high(current_plan(spark, source, settings, target))
+    return questions.risk_labelled_high(stored_plan(spark, source, settings, target))
 
 
 def high_risk_many_dependencies(

@@ -54,13 +54,14 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/waveplan-{uuid.uuid4().hex}"
 
 
-def use_all_cores(scanned: DataFrame) -> DataFrame:
-    """Even out a small input before costly work on each row; a large one is left as it is.
+def use_all_cores(scanned: DataFrame, splits_per_core: float = 1) -> DataFrame:
+    """Even out a small input before costly work on each row; one with more splits is left as it is.
 
     A file cannot be split below a row group, so a small table may otherwise all go to one task.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores else scanned
+    is_small = not scanned.isStreaming and scanned.rdd.getNumPartitions() <= cores * splits_per_core
+    return scanned.repartition(cores) if is_small else scanned
 
 
 def write_parquet(writer: DataFrameWriter, folder: str) -> None:

@@ -34,6 +34,7 @@ def maintain_metrics(
     Exact distinct counts and percentiles can be neither added up nor taken back, so the refresh
     works from the kept accesses. ``source`` supplies the query log and the dependency list, which
     are read anew each time. ``clock`` gives each refresh its run time; without it that stays fixed.
+    Only counted accesses are kept, so a longer lookback or a wider scope needs a new store.
     """
 
     def update(batch: DataFrame, name: str) -> None:

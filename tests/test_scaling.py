@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import access, frame
 from waveplan.operators import skew
 from waveplan.operators.access import with_query_date
-from waveplan.plans import figures, measures, questions, reports, streams
+from waveplan.plans import figures, measures, questions, reports, sequencing, streams
+from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, fresh_metrics
 
 AS_ON_LARGE_DATA = {
@@ -69,6 +70,23 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, conf, monkey
     assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
 
 
+@pytest.mark.parametrize("name", ["user_wave_exposure", "wave_query_coverage"])
+def test_a_schedule_too_large_to_broadcast_gives_the_same_result(spark, messy, conf, monkeypatch, name):
+    conf(AS_ON_LARGE_DATA)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    assert_matches_sql(getattr(sequencing, name)(spark, messy), messy, definition(name))
+
+
+def test_adaptive_execution_can_split_a_join_with_a_splittable_aggregate(spark, conf, plan_of):
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    conf({f"spark.sql.adaptive.{limit}": "4k" for limit in limits})
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS key", "xxhash64(id) AS value")
+    joined = rows.join(skew.splittable(rows.groupBy("key").count()), "key")
+    assert len(rows_of(joined)) == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_previous_values_cross_the_cuts_through_a_hot_key(spark, conf):
     conf(AS_ON_LARGE_DATA)
     rows = spark.range(3000).selectExpr("if(id % 3 > 0, 0, id % 400) AS key", "id % 7 AS day", "id")

@@ -111,9 +111,9 @@ ODD_USERS = [
 
 
 @cache
-def messy_tables() -> dict[str, list[dict]]:
+def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables, small but with nulls, repeats, hot keys, odd names, late rows and cycles."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
 
     def sometimes(share: float, odd, usual):
         return odd if chance.random() < share else usual

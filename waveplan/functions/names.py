@@ -24,9 +24,10 @@ def piece(path: Column | str, position: int) -> Column:
     return F.split_part(path, F.lit("."), F.lit(position))
 
 
-def has_object_name(path: Column | str) -> Column:
-    """Whether anything follows the path's second dot."""
-    return F.octet_length(path) > F.octet_length(F.substring_index(path, ".", 2)) + 1
+def has_object_name(logged_name: str) -> Column:
+    """Whether a name's third piece exists and is not empty. Only its first two pieces are searched."""
+    after_second_dot = F.length(F.substring_index(logged_name, ".", 2)) + 2
+    return ~F.substring(logged_name, after_second_dot, 1).isin("", ".")
 
 
 def dotted(database: Column | str, schema: Column | str, name: Column | str) -> Column:

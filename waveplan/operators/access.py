@@ -116,7 +116,7 @@ def counted_entries(access_log: DataFrame, settings: Settings) -> DataFrame:
 
 def accesses(access_log: DataFrame, settings: Settings) -> DataFrame:
     """The counted entries that name an object within the scope."""
-    named = names.has_object_name("object_path") & path_in_scope(settings)
+    named = names.has_object_name("logged_name") & path_in_scope(settings)
     return counted_entries(access_log, settings).where(named).drop("logged_name")
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.functions.names import has_object_name
+from waveplan.functions.names import has_object_name, piece
 from waveplan.functions.times import seconds_between
 from waveplan.operators import access
 from waveplan.operators.access import OBJECT
@@ -29,7 +29,7 @@ def filter_outcomes(access_log: DataFrame, settings: Settings) -> DataFrame:
         "excluded_user": access.is_counted_user(settings),
         "no_objects": F.col("listed") > 0,
         "other_domain": access.is_model(settings.domains),
-        "bad_name": has_object_name("object_path"),
+        "bad_name": has_object_name("logged_name"),
         "out_of_scope": access.path_in_scope(settings),
     }
     unmet = (F.when(~met.eqNullSafe(True), outcome) for outcome, met in requirements.items())
@@ -84,6 +84,29 @@ def delivery_latency(log: DataFrame, source_name: str, allowed: timedelta) -> Da
     )
 
 
+def compare_reads(logged: DataFrame, derived: DataFrame) -> DataFrame:
+    """Per database: how well derived accesses find the pairs of query and object that were logged."""
+    both = logged.select("query_id", "object_path", F.lit(True).alias("is_logged")).unionByName(
+        derived.select("query_id", "object_path", F.lit(False).alias("is_logged"))
+    )
+    pairs = (
+        access.with_full_name(both.where(F.isnotnull("query_id")))
+        .groupBy("query_id", "full_name")
+        .agg(F.bool_or("is_logged").alias("logged"), F.bool_or(~F.col("is_logged")).alias("derived"))
+    )
+    counts = pairs.groupBy(piece("full_name", 1).alias("database_name")).agg(
+        F.count_if("logged").alias("logged_reads"),
+        F.count_if("derived").alias("derived_reads"),
+        F.count_if(F.col("logged") & F.col("derived")).alias("agreed_reads"),
+    )
+    return counts.withColumns(
+        {
+            "share_found": F.try_divide("agreed_reads", "logged_reads"),
+            "share_confirmed": F.try_divide("agreed_reads", "derived_reads"),
+        }
+    )
+
+
 def service_only_objects(access_log: DataFrame, settings: Settings) -> DataFrame:
     """The objects that only excluded accounts read, with those accounts."""
     everyone = settings.but(excluded_users=(), excluded_user_patterns=(), count_unknown_users=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
-from itertools import batched, pairwise
+from itertools import batched, pairwise, starmap
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
@@ -57,20 +57,11 @@ def scores_at(
     Windows of neighbouring runs overlap almost entirely. So the logs are read and shuffled once,
     with one set of counters per run, and only the finished objects are unfolded into runs.
     """
+    landed = loaded_by(max(runs))
+    rows = accesses(access_log.where(landed), settings.but(run_time=min(runs)))
     seen = [loaded_by(run) & in_window(settings.but(run_time=run).window_start) for run in runs]
-    rows = accesses(access_log.where(loaded_by(max(runs))), settings.but(run_time=min(runs)))
-
-    reads = rows.groupBy("query_id", *OBJECT).agg(F.array(*map(F.count_if, seen)).alias("repeats"))
-    # A query that was logged once and succeeded weighs the same as one that is missing.
-    costs = query_costs(query_log.where(loaded_by(max(runs))))
-    notable = costs.where(F.col("failed") | (F.col("copies") > 1))
-    traffic = join_costs(reads, notable).groupBy(*OBJECT)
-    traffic = traffic.agg(*(_traffic(n, run).alias(f"traffic_{n}") for n, run in enumerate(runs)))
-
-    last_uses = (F.max(F.when(visible, F.col("query_start_time"))) for visible in seen)
-    users = rows.groupBy(*OBJECT, "user_name").agg(F.array(*last_uses).alias("last_uses"))
-    audience = users.groupBy(*OBJECT).agg(*(_audience(n, run).alias(f"audience_{n}") for n, run in enumerate(runs)))
-
+    traffic = _traffic(rows, query_log.where(landed), runs, seen)
+    audience = _audience(rows, runs, seen)
     objects = join_dependents(traffic.join(audience, OBJECT), dependency_metrics(dependencies))
     per_run = (
         F.struct(moment(run).alias("scored_at"), f"traffic_{n}.*", f"audience_{n}.*") for n, run in enumerate(runs)
@@ -130,19 +121,36 @@ def wave_changes(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     return changed.select("scored_at", *MODEL, "old_wave", "new_wave")
 
 
-def _traffic(n: int, run: datetime) -> Column:
-    repeats = F.col("repeats")[n]
-    paired_rows = repeats * F.when(loaded_by(run), F.col("copies")).otherwise(1)
-    return F.struct(
-        F.count_if(F.isnotnull("query_id") & (repeats > 0)).alias("total_queries_90d"),
-        F.sum(paired_rows).alias("paired_rows"),
-        F.sum(F.when(loaded_by(run) & F.col("failed"), paired_rows).otherwise(0)).alias("failures"),
+def _traffic(rows: DataFrame, query_log: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
+    """Per object, as ``traffic_<n>``: its queries, paired rows and failures among the rows that run n saw."""
+    reads = rows.groupBy("query_id", *OBJECT).agg(
+        *(F.count_if(visible).alias(f"repeats_{n}") for n, visible in enumerate(seen))
     )
+    # A query that was logged once and succeeded weighs the same as one that is missing.
+    notable = query_costs(query_log).where(F.col("failed") | (F.col("copies") > 1))
 
+    def totals(n: int, run: datetime) -> Column:
+        repeats = F.col(f"repeats_{n}")
+        paired_rows = repeats * F.when(loaded_by(run), F.col("copies")).otherwise(1)
+        return F.struct(
+            F.count_if(F.isnotnull("query_id") & (repeats > 0)).alias("total_queries_90d"),
+            F.sum(paired_rows).alias("paired_rows"),
+            F.sum(F.when(loaded_by(run) & F.col("failed"), paired_rows).otherwise(0)).alias("failures"),
+        ).alias(f"traffic_{n}")
 
-def _audience(n: int, run: datetime) -> Column:
-    last_use = F.col("last_uses")[n]
-    return F.struct(
-        F.count_if(F.isnotnull("user_name") & last_use.isNotNull()).alias("distinct_users_90d"),
-        days_since(F.max(last_use), run).alias("days_since_last_use"),
+    return join_costs(reads, notable).groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))
+
+
+def _audience(rows: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
+    """Per object, as ``audience_<n>``: its users and idle days among the rows that run n saw."""
+    users = rows.groupBy(*OBJECT, "user_name").agg(
+        *(F.max(F.when(visible, F.col("query_start_time"))).alias(f"last_use_{n}") for n, visible in enumerate(seen))
     )
+
+    def totals(n: int, run: datetime) -> Column:
+        return F.struct(
+            F.count_if(F.isnotnull("user_name") & F.isnotnull(f"last_use_{n}")).alias("distinct_users_90d"),
+            days_since(F.max(f"last_use_{n}"), run).alias("days_since_last_use"),
+        ).alias(f"audience_{n}")
+
+    return users.groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))

@@ -54,6 +54,18 @@ def cycles(links: DataFrame) -> DataFrame:
     return components.name_groups(components.cyclic_groups(links), "cycle")
 
 
+def build_steps(links: DataFrame) -> DataFrame:
+    """Like `build_levels`, but each of the `cycles` is one ``unit_id``, so that every object gets a place."""
+    in_cycles = cycles(links).withColumnRenamed("full_name", "node")
+    unit = F.coalesce("cycle_id", "node").alias("unit")
+    units = cut_lineage(graph.nodes(links).join(in_cycles, "node", "left").select("node", unit))
+    between = graph.label_ends(links, units, "unit").where(F.col("source_unit") != F.col("dependent_unit"))
+    depths = graph.depths(between.select("source_unit", "dependent_unit").toDF(*graph.ENDS).distinct())
+    return units.join(depths.toDF("unit", "depth"), "unit", "left").select(
+        F.col("node").alias("full_name"), F.col("unit").alias("unit_id"), F.zeroifnull("depth").alias("build_step")
+    )
+
+
 def independent_groups(links: DataFrame) -> DataFrame:
     """Per object: the first name and the size of the group of objects that links connect it to."""
     return components.name_groups(components.connected_groups(links), "group")

@@ -11,6 +11,7 @@ from waveplan.session import cut_lineage
 
 ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 20_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 BANDS_PER_DOUBLING = 64
 
 
@@ -44,6 +45,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame,
     return spread.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_count: str) -> DataFrame:
+    """Inner join with a table that has one row per key and says, in ``row_count``, how many rows match.
+
+    The table is measured. Up to `MAX_BROADCAST_BYTES` it is broadcast, and beyond that the join is salted.
+    """
+    lookup = cut_lineage(lookup)
+    values = lookup.drop(row_count)
+    row_bytes = F.octet_length(F.struct(*values.columns).cast("string")) + 16 * len(values.columns)
+    if (values.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(values), key)
+    return salted_join(rows, values, key, heavy_keys(lookup, key, row_count))
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous``: like ``lag(value)`` within each key, for a unique order and non-null values.
 

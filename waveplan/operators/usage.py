@@ -2,7 +2,8 @@
 
 One object, user or query may own a large share of the log. So every measure is first reduced on a
 finer key than the object, with Spark's map-side combine, and repeats travel as weights, never as
-rows. The task that finishes an object sees one row per distinct user or per distinct duration.
+rows. The task that finishes an object sees one row per distinct user, or per distinct duration in
+whole milliseconds. Those numbers depend on the accounts and on the longest query, not on the traffic.
 """
 
 from __future__ import annotations
@@ -88,33 +89,30 @@ def audience(accesses: DataFrame, list_limit: int | None = None) -> DataFrame:
 def performance(paired: DataFrame, percentile: bool = True) -> DataFrame:
     """Per object of `paired_reads`: its queries, their mean costs, their p95 time and the error rate.
 
-    The exact percentile takes one more shuffle, so it can be left out.
+    For the exact percentile, the sums are first taken per duration. That histogram is one more
+    shuffle, so the percentile can be left out.
     """
     weight = F.col("weight")
-    sums = {
+    terms = {
         "queries": F.isnotnull("query_id").cast("long"),
         "weight": weight,
         "failures": F.when(F.col("failed"), weight).otherwise(0),
         **_mean_terms("bytes_scanned"),
         **_mean_terms("rows_produced"),
     }
-    p95 = []
+    measures = {
+        "total_queries_90d": F.col("queries"),
+        "avg_execution_time_ms": _mean(ELAPSED, 2),
+        "avg_bytes_scanned": _mean("bytes_scanned", 0),
+        "avg_rows_returned": _mean("rows_produced", 0),
+        "error_rate": error_rate(F.col("failures"), weight),
+    }
     if percentile:
-        histogram = paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(sums))
-        paired = histogram.withColumn("p95_share", _percentile_share())
-        sums = {name: F.col(name) for name in sums}
-        sums["p95_hundredths"] = F.when(F.col("p95_share") > 0, wide(F.col(ELAPSED)) * F.col("p95_share"))
-        p95 = [(F.col("p95_hundredths").cast("double") / 100).alias("p95_execution_time_ms")]
-    totals = paired.groupBy(*OBJECT).agg(*_summed(sums | _mean_terms(ELAPSED)))
-    return totals.select(
-        *OBJECT,
-        F.col("queries").alias("total_queries_90d"),
-        _mean(ELAPSED, 2).alias("avg_execution_time_ms"),
-        *p95,
-        _mean("bytes_scanned", 0).alias("avg_bytes_scanned"),
-        _mean("rows_produced", 0).alias("avg_rows_returned"),
-        error_rate(F.col("failures"), weight).alias("error_rate"),
-    )
+        paired = _with_percentile_part(paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms)))
+        terms = {name: F.col(name) for name in [*terms, "p95_hundredths"]}
+        measures["p95_execution_time_ms"] = F.col("p95_hundredths").cast("double") / 100
+    totals = paired.groupBy(*OBJECT).agg(*_summed(terms | _mean_terms(ELAPSED)))
+    return totals.select(*OBJECT, *(measure.alias(name) for name, measure in measures.items()))
 
 
 def error_rate(failures: Column, rows: Column) -> Column:
@@ -155,16 +153,19 @@ def _mean(cost: str, places: int) -> Column:
     return rounded_ratio(F.col(f"{cost}_sum"), F.col(f"{cost}_count"), places)
 
 
-def _percentile_share() -> Column:
-    """How many hundredths of the interpolated percentile come from one duration of a histogram.
+def _with_percentile_part(histogram: DataFrame) -> DataFrame:
+    """Add ``p95_hundredths``: what each duration adds to its object's interpolated percentile.
 
     Lay an object's n timings side by side in order, each 100 wide. The percentile is the mean over
-    the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, and a duration's share is its
-    overlap with that stretch. All of this is whole numbers, so the result is exact.
+    the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, so a duration counts by its
+    overlap with that stretch. All of this is whole numbers, and the result is exact.
     """
     timed = F.when(F.isnotnull(ELAPSED), F.col("weight")).otherwise(0)
     in_order = Window.partitionBy(*OBJECT).orderBy(ELAPSED)
-    so_far = F.sum(timed).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_all = F.sum(timed).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    start = (in_all - 1) * PERCENTILE
-    return F.least(so_far * 100, start + 100) - F.greatest((so_far - timed) * 100, start)
+    frames = {"so_far": Window.currentRow, "in_all": Window.unboundedFollowing}
+    counted = histogram.withColumns(
+        {name: F.sum(timed).over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()}
+    )
+    start, end = (F.col("in_all") - 1) * PERCENTILE, F.col("so_far") * 100
+    overlap = F.least(end, start + 100) - F.greatest(end - timed * 100, start)
+    return counted.withColumn("p95_hundredths", F.when(overlap > 0, wide(F.col(ELAPSED)) * overlap))

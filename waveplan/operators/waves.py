@@ -16,7 +16,7 @@ from waveplan.operators.access import OBJECT, with_full_name
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
 from waveplan.operators.graph import label_ends
 from waveplan.operators.metrics import MODEL_NAME
-from waveplan.operators.skew import heavy_keys, salted_join
+from waveplan.operators.skew import lookup_join
 from waveplan.operators.usage import query_counts
 from waveplan.session import write_and_reread
 from waveplan.settings import WAVES, Settings
@@ -68,7 +68,7 @@ def user_exposure(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     )
     # Objects and queries are counted side by side, so that the log is joined only once.
     items = (
-        _with_wave(reads, waves)
+        lookup_join(reads, waves, "full_name", "accesses")
         .groupingSets([[*group, "full_name"], [*group, "query_id"]], *group, "full_name", "query_id")
         .agg(F.sum("identified").alias("reads"), F.max("last_used_at").alias("last_used_at"))
     )
@@ -84,7 +84,7 @@ def user_exposure(accesses: DataFrame, waves: DataFrame) -> DataFrame:
 def query_coverage(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     """Per wave of a `schedule`: whom it touches, and which queries it completes or leaves split."""
     identified = with_full_name(accesses.where(F.isnotnull("query_id")))
-    reads = _with_wave(identified.select("full_name", "user_name", "query_id"), waves)
+    reads = lookup_join(identified.select("full_name", "user_name", "query_id"), waves, "full_name", "accesses")
     # Each query and each user comes down to the set of waves it touches, held as bits.
     touched = (
         reads.withColumn("wave", wave_position("migration_wave"))
@@ -115,6 +115,17 @@ def query_coverage(accesses: DataFrame, waves: DataFrame) -> DataFrame:
     )
 
 
+def workload(costs: DataFrame, waves: DataFrame) -> DataFrame:
+    """Per wave of a `schedule`: its objects, and the `apportioned_costs` that move with them."""
+    measures = ("elapsed_ms", "scanned_bytes")
+    per_object = with_full_name(costs).groupBy("full_name").agg(*(F.sum(name).alias(name) for name in measures))
+    return (
+        waves.join(per_object, "full_name", "left")
+        .groupBy("migration_wave")
+        .agg(F.count("*").alias("objects"), *(F.sum(F.zeroifnull(name)).alias(name) for name in measures))
+    )
+
+
 def order_conflicts(waves: DataFrame, links: DataFrame) -> DataFrame:
     """The links whose dependent is planned, while its source moves later or is not planned at all."""
     planned = write_and_reread(waves.select("full_name", "migration_wave").toDF("node", "wave"))
@@ -126,9 +137,3 @@ def order_conflicts(waves: DataFrame, links: DataFrame) -> DataFrame:
         "dependent_wave",
         "source_wave",
     )
-
-
-def _with_wave(reads: DataFrame, waves: DataFrame) -> DataFrame:
-    """The schedule is stored first, so that Spark broadcasts it only if its measured size allows."""
-    waves = write_and_reread(waves)
-    return salted_join(reads, waves.drop("accesses"), "full_name", heavy_keys(waves, "full_name", "accesses"))

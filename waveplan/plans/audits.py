@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import audits
-from waveplan.operators.access import split_path
+from waveplan.operators.access import accesses, split_path
+from waveplan.operators.query_text import access_log_from_text
 from waveplan.plans.inputs import PINNED, read_accesses, read_links
 from waveplan.settings import Settings
 from waveplan.sources.tables import ACCESS_HISTORY, QUERY_HISTORY, read_table
@@ -32,6 +33,12 @@ def source_latency_audit(spark: SparkSession, source: str) -> DataFrame:
     return reduce(DataFrame.unionByName, per_log)
 
 
+def query_text_accuracy(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+    """Measure how far usage derived from query text can be trusted, where an access log can tell."""
+    derived = accesses(access_log_from_text(read_table(spark, source, QUERY_HISTORY)), settings)
+    return audits.compare_reads(read_accesses(spark, source, settings), derived)
+
+
 def service_only_objects(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
     """Find the objects that only system and service accounts read, which the plan never sees."""
     return split_path(audits.service_only_objects(read_table(spark, source, ACCESS_HISTORY), settings))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveplan.operators import co_access, communities, lineage, waves
+from waveplan.operators import co_access, communities, lineage, usage, waves
 from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, read_accesses, read_links, read_schedule
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
+from waveplan.sources.tables import QUERY_HISTORY, read_table
 
 
 def object_waves(
@@ -27,6 +28,12 @@ def wave_query_coverage(spark: SparkSession, source: str, settings: Settings = P
     return waves.query_coverage(read_accesses(spark, source, settings), read_schedule(spark, source, settings))
 
 
+def wave_workload(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+    """Show how much query time and how many scanned bytes move with each wave, to size the new platform."""
+    costs = usage.apportioned_costs(read_accesses(spark, source, settings), read_table(spark, source, QUERY_HISTORY))
+    return waves.workload(costs, read_schedule(spark, source, settings))
+
+
 def wave_order_conflicts(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
     """Find the dependents that the plan would move before the object they are built on."""
     return waves.order_conflicts(read_schedule(spark, source, settings), read_links(spark, source))
@@ -57,6 +64,11 @@ def migration_order_levels(spark: SparkSession, source: str) -> DataFrame:
     return lineage.build_levels(read_links(spark, source))
 
 
+def migration_steps(spark: SparkSession, source: str) -> DataFrame:
+    """Put every object into build order, moving the objects of each cycle together as one unit."""
+    return lineage.build_steps(read_links(spark, source))
+
+
 def dependency_cycles(spark: SparkSession, source: str) -> DataFrame:
     """Find the objects that depend on each other in a circle, and so must move at once."""
     return lineage.cycles(read_links(spark, source))

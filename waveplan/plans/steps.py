@@ -81,7 +81,7 @@ def exclude_service_users(spark: SparkSession, source: str, settings: Settings =
 
 def filter_valid_names(spark: SparkSession, source: str) -> DataFrame:
     """List the entries whose name has a third piece."""
-    return _entries(spark, source, has_object_name("object_path"))
+    return _entries(spark, source, has_object_name("logged_name"))
 
 
 def filter_databases(

@@ -131,6 +131,13 @@ def test_scans_of_everything_are_counted_but_not_expanded(spark):
     assert rows_of(co_access.co_accessed_pairs(accesses_of(spark, baskets), 5)) == [("D.S.T0", "D.S.T1", 5, 5 / 7)]
 
 
+def test_a_wide_dashboard_is_paired_once_however_often_it_runs(spark):
+    """Pairing every run would take 135 million rows."""
+    runs = spark.range(3000 * 300).selectExpr("string(id % 3000) AS query_id", "'D.S.T' || id DIV 3000 AS object_path")
+    pairs = co_access.co_accessed_pairs(runs, 5)
+    assert rows_of(pairs.groupBy("shared_queries", "overlap").count()) == [(3000, 1.0, 300 * 299 // 2)]
+
+
 def test_cutover_batches_recover_teams_that_share_only_a_hub(spark):
     chance = random.Random(2)
     teams = [[f"D.TEAM{team}.T{number}" for number in range(8)] for team in range(12)]

@@ -142,7 +142,7 @@ def test_the_error_penalty_starts_above_five_percent(spark):
 @pytest.mark.parametrize("limit", [0, 1, 7, 90, 100_000])
 def test_a_cut_list_is_a_prefix_of_the_whole_list(spark, monkeypatch, limit):
     monkeypatch.setattr(lists, "SHARDS", 3)
-    names = ["", "𝒜", "￿", "a, b", *(f"u{number}" for number in range(300))]
+    names = ["", "𝒜", "\uffff", "a, b", *(f"u{number}" for number in range(300))]
     members = spark.range(1).select("id", F.explode(F.lit(names)).alias("name"), F.lit(1).alias("members"))
     cut = lists.list_members(members, ["id"], "name", {"members": F.sum}, limit)
     assert rows_of(cut) == [(0, ", ".join(sorted(names))[:limit], len(names))]

@@ -90,7 +90,7 @@ def test_synchronizing_reports_and_applies_each_kind_of_change(spark, store):
 
 def test_csv_keeps_any_text_and_a_new_export_replaces_the_old(spark, store):
     texts = [None, "", " ", " a ", "a,b", '"', '""', 'x "y"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#c"]
-    texts += ["\\N", "null", "在庫📈", "﻿mark", "a\x00b", "\t", "x" * 300_000]
+    texts += ["\\N", "null", "在庫📈", "\ufeffmark", "a\x00b", "\t", "x" * 300_000]
     numbered = spark.range(1).select(F.posexplode(F.lit(texts)).alias("n", "text"))
     plan = numbered.selectExpr(
         "text",

@@ -53,10 +53,8 @@ def test_arrivals_and_a_stop_do_not_change_the_result(spark, tmp_path, store, na
     tables = dict(messy_tables())
     arriving = {table: list(tables.pop(table)) for table in STREAMED[name]}
     source = write_tables(tmp_path / "in", **tables)
-    for table, rows in arriving.items():
+    for rows in arriving.values():
         random.Random(1).shuffle(rows)
-        if table == "query_history":
-            rows.sort(key=lambda row: row["loaded_at"] or NOW)
     job = getattr(streams, name)
 
     for table, rows in arriving.items():
@@ -91,14 +89,15 @@ def test_an_access_waits_for_its_query_until_the_query_log_has_moved_on(spark, t
     def deliver(*queries):
         add_file(source, "query_history", list(queries))
         joined = streams.stream_join_logs(spark, source, target=store)
-        waiting = spark.read.schema(log_join.JOINED_SCHEMA).parquet(store.parts(log_join.JOINED)[log_join.WAITING])
-        return sorted(rows_of(joined.select("query_id", "matched"))), waiting.count()
+        return sorted(rows_of(joined.select("query_id", "matched"))), log_join.waiting_accesses(store).count()
 
     assert deliver() == ([("never", False), ("on", False), ("past", False)], 3)
     final = [("never", False), ("on", True), ("past", False)]
     too_late = query("past", loaded_at=limit + timedelta(microseconds=1))
     assert deliver(query("on", loaded_at=limit), too_late) == (final, 2)
-    assert deliver(query("other", loaded_at=NOW + timedelta(days=30))) == (final, 0)
+    much_later = NOW + timedelta(days=30)
+    assert deliver(query("wrong_clock", loaded_at=much_later), query("on_time")) == (final, 2)
+    assert deliver(query("other", loaded_at=much_later)) == (final, 0)
 
 
 def test_a_stream_can_keep_running(spark, tmp_path, store):

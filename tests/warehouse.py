@@ -106,7 +106,7 @@ ODD_NAMES = [
 ]
 ODD_USERS = [
     *(None, "", "SYSTEM", "SYS", "SYSADMIN", "SYS_LOADER", "sys_x", "SERVICE", "SELFSERVICE", "ETL_SERVICE"),
-    *("SERVICE_DESK", "user_1", "USER_1 ", "DOE, JO", "Øystein", "￿", "𝒜"),
+    *("SERVICE_DESK", "user_1", "USER_1 ", "DOE, JO", "Øystein", "\uffff", "𝒜"),
 ]
 
 

@@ -17,7 +17,7 @@ _ISO_INSTANT = (
 
 def moment(value: datetime) -> Column:
     """A naive UTC time as a literal."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def day_of(time: Column | str) -> Column:

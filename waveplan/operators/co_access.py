@@ -1,56 +1,43 @@
-"""Pairs of objects that queries often read together."""
+"""Pairs of objects that queries often read together.
+
+The count is exact, yet a query that scans thousands of objects does not cost millions of rows. A
+*narrow* query has a small, bounded number of pairs, which are counted directly. A *wide* query is
+only looked up, for the pairs that can still reach the threshold.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.operators.access import with_full_name
-from waveplan.session import write_and_reread
+from waveplan.session import cut_lineage, write_and_reread
 
-# A query that reads more objects than this is *wide*, and its pairs are never listed as such.
 NARROW_OBJECTS = 16
 
 PAIR = ["object_a", "object_b"]
 
 
-def query_reads(accesses: DataFrame) -> DataFrame:
-    """The distinct pairs of ``query_id`` and ``full_name``."""
-    return with_full_name(accesses.where(F.isnotnull("query_id"))).select("query_id", "full_name").distinct()
-
-
 def co_accessed_pairs(accesses: DataFrame, min_shared: int, narrow_objects: int = NARROW_OBJECTS) -> DataFrame:
-    """Every pair that at least ``min_shared`` queries read, with that count and its Jaccard overlap.
-
-    The result is exact, yet a query that scans thousands of objects does not cost millions of rows.
-    A narrow query has a bounded number of pairs, which are counted directly. A wide query is only
-    looked up, for the pairs that can still reach the threshold.
-    """
+    """Every pair that at least ``min_shared`` queries read, with that count and its Jaccard overlap."""
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
-    sized = query_reads(accesses).withColumn("width", F.count("*").over(Window.partitionBy("query_id")))
-    is_wide = F.col("width") > narrow_objects
-    baskets = write_and_reread(
-        sized.groupBy("query_id", "width", F.when(is_wide, F.col("full_name")).alias("wide_member")).agg(
-            F.sort_array(F.collect_list("full_name")).alias("objects")
-        )
-    )
-    support = write_and_reread(
-        baskets.select(F.explode("objects").alias("full_name"), "width")
+    baskets = write_and_reread(_baskets(accesses, narrow_objects))
+    frequent = write_and_reread(
+        baskets.select(F.explode("objects").alias("full_name"), "is_wide")
         .groupBy("full_name")
-        .agg(F.count("*").alias("queries"), F.count_if(is_wide).alias("wide_queries"))
+        .agg(F.count("*").alias("queries"), F.count_if("is_wide").alias("wide_queries"))
         .where(F.col("queries") >= min_shared)
     )
-    wide_reads = baskets.where(is_wide).select("query_id", "width", F.col("wide_member").alias("full_name"))
-    narrow_pairs = baskets.where(~is_wide).select(F.inline(_pairs(F.col("objects"))), F.lit(1).alias("shared"))
-    wide_pairs = _wide_candidates(wide_reads, support, min_shared).withColumn("shared", F.lit(0))
+    wide_reads = write_and_reread(_distinct_wide_reads(baskets.where("is_wide")))
 
-    counted = narrow_pairs.unionByName(wide_pairs).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
+    proposed = _narrow_pairs(baskets.where("NOT is_wide")).unionByName(_wide_pairs(wide_reads, frequent, min_shared))
+    counted = proposed.groupBy(*PAIR).agg(F.sum("narrow").alias("narrow"))
     for side in "ab":
-        counted = counted.join(support.toDF(f"object_{side}", f"queries_{side}", f"wide_{side}"), f"object_{side}")
-    candidates = write_and_reread(counted.where(F.col("shared") + F.least("wide_a", "wide_b") >= min_shared))
+        counted = counted.join(frequent.toDF(f"object_{side}", f"queries_{side}", f"wide_{side}"), f"object_{side}")
+    candidates = cut_lineage(counted.where(F.col("narrow") + F.least("wide_a", "wide_b") >= min_shared))
 
-    shared = F.col("shared") + F.zeroifnull("shared_wide")
+    shared = F.col("narrow") + F.zeroifnull("wide")
     overlap = shared / (F.col("queries_a") + F.col("queries_b") - shared)
     return (
         candidates.join(_shared_wide_queries(candidates, wide_reads), PAIR, "left")
@@ -59,35 +46,49 @@ def co_accessed_pairs(accesses: DataFrame, min_shared: int, narrow_objects: int
     )
 
 
-def _pairs(objects: Column) -> Column:
-    def with_later(first: Column, place: Column) -> Column:
-        later = F.slice(objects, place + 2, F.size(objects))
-        return F.transform(later, lambda second: F.struct(first.alias("object_a"), second.alias("object_b")))
+def _baskets(accesses: DataFrame, narrow_objects: int) -> DataFrame:
+    """One row with the sorted ``objects`` of each narrow query, and one row per object of each wide one."""
+    reads = with_full_name(accesses.where(F.isnotnull("query_id"))).select("query_id", "full_name").distinct()
+    sized = reads.withColumn("is_wide", F.count("*").over(Window.partitionBy("query_id")) > narrow_objects)
+    grouped = sized.groupBy("query_id", "is_wide", F.when(F.col("is_wide"), F.col("full_name")).alias("full_name"))
+    return grouped.agg(F.sort_array(F.collect_list("full_name")).alias("objects"))
+
+
+def _narrow_pairs(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("objects", F.posexplode("objects").alias("place", "object_a"))
+    later = F.slice("objects", F.col("place") + 2, F.size("objects"))
+    return firsts.select("object_a", F.explode(later).alias("object_b"), F.lit(1).alias("narrow"))
 
-    return F.flatten(F.transform(objects, with_later))
 
+def _distinct_wide_reads(reads: DataFrame) -> DataFrame:
+    """Queries over the same objects, such as a dashboard's, become one with its number of ``runs``.
 
-def _wide_candidates(wide_reads: DataFrame, support: DataFrame, min_shared: int) -> DataFrame:
+    Sets of objects are told apart by their size and a 192-bit digest, so that none has to be collected.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "full_name")) for seed in range(3)))
+    distinct = (
+        reads.groupBy("query_id")
+        .agg(F.count("*").alias("width"), digest.alias("digest"))
+        .groupBy("width", "digest")
+        .agg(F.min("query_id").alias("query_id"), F.count("*").alias("runs"))
+    )
+    return reads.join(distinct, "query_id").select("query_id", "full_name", "width", "runs")
+
+
+def _wide_pairs(wide_reads: DataFrame, frequent: DataFrame, min_shared: int) -> DataFrame:
     """A superset of the pairs that reach the threshold through wide queries alone.
 
     Two objects with t shared queries still share one after each has dropped its t - 1 widest (the
     prefix filter of set similarity joins). So a few scans of everything propose no pairs at all.
     """
-    frequent = support.where(F.col("wide_queries") >= min_shared)
-    reads = wide_reads.join(frequent, "full_name", "left_semi")
+    reads = wide_reads.join(frequent.where(F.col("wide_queries") >= min_shared), "full_name", "left_semi")
     widest_first = Window.partitionBy("full_name").orderBy(F.desc("width"), "query_id")
+    # The limit on the place is applied before the shuffle, so the running sum sees only a few rows.
     widest = reads.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
-    kept = write_and_reread(reads.join(widest, ["query_id", "full_name"], "left_anti").select("query_id", "full_name"))
-    kept = kept.join(_one_of_each_kind(kept), "query_id", "left_semi")
+    dropped = widest.withColumn("so_far", F.sum("runs").over(widest_first)).where(F.col("so_far") < min_shared)
+    kept = reads.join(dropped, ["query_id", "full_name"], "left_anti").select("query_id", "full_name")
     paired = kept.toDF("query_id", "object_a").join(kept.toDF("query_id", "object_b"), "query_id")
-    return paired.where(F.col("object_a") < F.col("object_b")).select(*PAIR)
-
-
-def _one_of_each_kind(reads: DataFrame) -> DataFrame:
-    """One ``query_id`` for each set of objects, so that a wide dashboard proposes its pairs only once."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "full_name")).alias(f"digest_{seed}") for seed in range(3)]
-    kinds = reads.groupBy("query_id").agg(F.count("*").alias("objects"), *digests)
-    return kinds.groupBy(*kinds.columns[1:]).agg(F.min("query_id").alias("query_id")).select("query_id")
+    return paired.where(F.col("object_a") < F.col("object_b")).select(*PAIR, F.lit(0).alias("narrow"))
 
 
 def _shared_wide_queries(candidates: DataFrame, wide_reads: DataFrame) -> DataFrame:
@@ -95,13 +96,9 @@ def _shared_wide_queries(candidates: DataFrame, wide_reads: DataFrame) -> DataFr
     a_is_rarer = F.col("wide_a") <= F.col("wide_b")
     probes = candidates.where(F.least("wide_a", "wide_b") > 0).select(
         *PAIR,
-        F.when(a_is_rarer, F.col("object_a")).otherwise(F.col("object_b")).alias("rarer"),
+        F.when(a_is_rarer, F.col("object_a")).otherwise(F.col("object_b")).alias("full_name"),
         F.when(a_is_rarer, F.col("object_b")).otherwise(F.col("object_a")).alias("other"),
     )
-    reads = wide_reads.select("query_id", "full_name")
-    return (
-        probes.join(reads.toDF("query_id", "rarer"), "rarer")
-        .join(reads.toDF("query_id", "other"), ["query_id", "other"])
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared_wide"))
-    )
+    others = wide_reads.select("query_id", F.col("full_name").alias("other"))
+    found = probes.join(wide_reads, "full_name").join(others, ["query_id", "other"])
+    return found.groupBy(*PAIR).agg(F.sum("runs").alias("wide"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waveplan.functions.scoring import criticality
 from waveplan.operators.metrics import MODEL, MODEL_NAME
 from waveplan.operators.skew import with_rank
+from waveplan.session import cut_lineage
 from waveplan.settings import Weights
 
 WEIGHT_PROFILES = {
@@ -95,5 +96,7 @@ def reweighted_criticality(metrics: DataFrame, profiles: Mapping[str, Weights] =
         F.struct(F.lit(name).alias("profile"), criticality(weights).alias("criticality_score"))
         for name, weights in profiles.items()
     ]
-    scored = metrics.select(*MODEL, F.inline(F.array(*scores))).select("profile", *MODEL, "criticality_score")
-    return with_rank(scored, ["profile"], "criticality_score", "priority_rank")
+    # Ranking reads the scores twice, and the metrics may be a lazy plan over the logs.
+    scored = cut_lineage(metrics.select(*MODEL, F.array(*scores).alias("scores"))).select(*MODEL, F.inline("scores"))
+    ranked = with_rank(scored, ["profile"], "criticality_score", "priority_rank")
+    return ranked.select("profile", *MODEL, "criticality_score", "priority_rank")

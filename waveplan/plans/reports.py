@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from waveplan.operators import named_metrics, reports
-from waveplan.plans.inputs import PINNED, current_plan, stored_metrics, stored_plan
+from waveplan.plans.inputs import PINNED, current_metrics, current_plan, stored_metrics, stored_plan
 from waveplan.settings import WAVE_1, WAVE_2, Settings, Weights
 from waveplan.sources.store import Store
 
@@ -56,7 +56,7 @@ def reweighted_criticality(
     profiles: Mapping[str, Weights] = reports.WEIGHT_PROFILES,
 ) -> DataFrame:
     """Score and rank all models under several sets of weights, to see how priorities shift."""
-    return reports.reweighted_criticality(stored_metrics(spark, source, settings, target), profiles)
+    return reports.reweighted_criticality(current_metrics(spark, source, settings, target), profiles)
 
 
 def priority_ranking(

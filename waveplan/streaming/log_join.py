@@ -39,35 +39,17 @@ def join_logs(
     """Give each access the query log row of its id that landed within ``tolerance`` of it.
 
     An access is stored at once, and for good as soon as its query's row is known. Until then it
-    stands as unmatched in the table's `WAITING` part and is tried again with each batch, until the
-    query log has moved on by more than ``patience``. A watermarked join would instead drop late
-    files, and hold back the last unmatched accesses until later rows came.
+    stands as unmatched in the table's `WAITING` part and is tried against each later batch, until a
+    batch's query log rows all landed more than ``patience`` too late for it. A watermarked join would
+    instead drop late files, and hold back the last unmatched accesses until later rows came.
     """
     reads = accesses(access_stream, settings).select(*ACCESS)
     outcomes = query_stream.select("query_id", "loaded_at", *OUTCOME, day_of("loaded_at").alias("outcome_day"))
     both = reads.unionByName(outcomes, allowMissingColumns=True)
-    is_access = F.isnotnull("object_path")
 
     def update(batch: DataFrame, name: str) -> None:
-        parts = store.parts(JOINED)
-        if name in parts:
-            return
-        arrived = store.append(ARRIVED, batch, name)
-        if WAITING in parts:
-            waiting = store.spark.read.schema(JOINED_SCHEMA).parquet(parts[WAITING]).select(*ACCESS)
-            arrived = arrived.unionByName(waiting, allowMissingColumns=True)
-        loaded_at = F.col("loaded_at")
-        first, last, query_progress = arrived.agg(
-            F.min(F.when(is_access, day_of(loaded_at - tolerance))),
-            F.max(F.when(is_access, day_of(loaded_at + tolerance))),
-            F.max(F.when(~is_access, loaded_at)),
-        ).first()
-        queries = store.read(ARRIVED, both.schema).where(F.col("outcome_day").between(first, last))
-        joined = attach_outcomes(arrived.where(is_access).select(*ACCESS), queries, tolerance)
-        may_match = ~F.col("matched") & F.isnotnull("query_id") & loaded_at.isNotNull()
-        if query_progress:
-            may_match &= loaded_at + (tolerance + patience) >= moment(query_progress)
-        store.replace_parts(JOINED, joined, F.when(may_match, WAITING).otherwise(name), [WAITING, name])
+        if name not in store.parts(JOINED):
+            _join_batch(store.append(ARRIVED, batch, name), name, store, tolerance, patience)
 
     return micro_batches.start(both, store, JOINED, update, every)
 
@@ -86,3 +68,30 @@ def attach_outcomes(reads: DataFrame, query_log: DataFrame, tolerance: timedelta
 def costed_accesses(store: Store) -> DataFrame:
     """Every access that has arrived, once, with what is known of its query."""
     return split_path(store.read(JOINED, JOINED_SCHEMA)).select(*ACCESS_COLUMNS, "matched", *OUTCOME)
+
+
+def waiting_accesses(store: Store) -> DataFrame:
+    """The accesses that stand as unmatched for now, but whose query's row may still come."""
+    return store.spark.read.schema(JOINED_SCHEMA).parquet(store.parts(JOINED)[WAITING]).select(*ACCESS)
+
+
+def _join_batch(arrived: DataFrame, name: str, store: Store, tolerance: timedelta, patience: timedelta) -> None:
+    """Store the batch's settled accesses and replace the waiting ones, in one write."""
+    is_access, loaded_at = F.isnotnull("object_path"), F.col("loaded_at")
+    first_day, last_day, oldest_query = arrived.agg(
+        F.min(F.when(is_access, day_of(loaded_at - tolerance))),
+        F.max(F.when(is_access, day_of(loaded_at + tolerance))),
+        F.min(F.when(~is_access, loaded_at)),
+    ).first()
+    # New accesses need the query rows of their own days; waiting ones need only the new query rows.
+    reads = arrived.where(is_access).select(*ACCESS)
+    queries = store.read(ARRIVED, arrived.schema).where(F.col("outcome_day").between(first_day, last_day))
+    if store.exists(JOINED):
+        reads = reads.unionByName(waiting_accesses(store))
+        queries = queries.unionByName(arrived.where(~is_access))
+
+    may_match = ~F.col("matched") & F.isnotnull("query_id") & loaded_at.isNotNull()
+    if oldest_query:
+        may_match &= loaded_at + (tolerance + patience) >= moment(oldest_query)
+    part = F.when(may_match, WAITING).otherwise(name)
+    store.replace_parts(JOINED, attach_outcomes(reads, queries, tolerance), part, [WAITING, name])

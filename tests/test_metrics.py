@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.warehouse import NOW, access, edge, frame, query
 from waveplan import Settings, WaveRules, Weights
-from waveplan.functions.numbers import rounded_ratio
+from waveplan.functions.numbers import rounded_ratio_sql
 from waveplan.functions.scoring import criticality, wave_sql
 from waveplan.operators import lists, planning, usage
 from waveplan.operators.access import accesses
@@ -116,8 +116,8 @@ def test_the_percentile_is_exact(spark):
 def test_exact_halves_round_away_from_zero(spark):
     cases = {(23, 40, 2): 0.58, (-23, 40, 2): -0.58, (5, 2, 0): 3, (1, 20000, 4): 0.0001}
     cases |= {(1, 3, 2): 0.33, (1, 0, 2): None}
-    ratios = (rounded_ratio(F.lit(total), F.lit(count), places) for total, count, places in cases)
-    assert tuple(spark.range(1).select(*ratios).first()) == tuple(cases.values())
+    ratios = (rounded_ratio_sql(str(total), str(count), places) for total, count, places in cases)
+    assert tuple(spark.range(1).selectExpr(*ratios).first()) == tuple(cases.values())
 
 
 def test_wave_limits_are_strict_and_adjustable(spark):

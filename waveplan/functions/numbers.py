@@ -1,22 +1,18 @@
-"""Exact arithmetic, so that a figure does not depend on the order in which rows were added up."""
+"""Exact arithmetic as SQL text, so that a figure does not depend on the order in which rows are added up."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def wide(whole_number: Column) -> Column:
+def wide_sql(whole_number: str) -> str:
     """The number in a type whose sums cannot overflow; a hot object's bytes outgrow 64 bits."""
-    return whole_number.cast("decimal(38,0)")
+    return f"CAST({whole_number} AS DECIMAL(38, 0))"
 
 
-def rounded_ratio(total: Column, count: Column, places: int) -> Column:
-    """``total / count`` of whole numbers, exact halves rounded away from zero.
+def rounded_ratio_sql(total: str, count: str, places: int) -> str:
+    """``total / count`` of two columns of whole numbers, exact halves rounded away from zero.
 
     The result is a bigint for 0 places and a double otherwise, and null if the count is null or 0.
     """
     scale = 10**places
-    size = F.call_function("div", F.abs(wide(total)) * (2 * scale) + count, F.nullifzero(count) * 2)
-    units = size * F.when(total < 0, -1).otherwise(1)
-    return units / float(scale) if places else units
+    units = f"if({total} < 0, -1, 1) * ((abs({wide_sql(total)}) * {2 * scale} + {count}) DIV (2 * nullif({count}, 0)))"
+    return f"{units} / {scale}" if places else units

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -10,21 +11,21 @@ from pyspark.sql import functions as F
 from waveplan.settings import DEPRECATE, WAVE_1, WAVE_2, WAVE_3, WAVES, WaveRules, Weights
 
 
-def weighted_sum(*terms: tuple[Column, float]) -> Column:
-    """The exact sum of whole numbers times their weights, to 2 places."""
-    hundredths = [(count.cast("long"), Decimal(str(weight)) * 100) for count, weight in terms]
-    total = sum(count * (weight if weight % 1 else int(weight)) for count, weight in hundredths)
-    return F.round(total).cast("double") / 100
+def weighted_sum(terms: Mapping[str, float]) -> Column:
+    """The exact sum of whole numbers, given as SQL, times their weights, to 2 places."""
+    hundredths = (f"{count} * {Decimal(str(weight)).scaleb(2).normalize():f}" for count, weight in terms.items())
+    return F.expr(f"CAST(round({' + '.join(hundredths)}) AS DOUBLE) / 100")
 
 
 def criticality(weights: Weights) -> Column:
     """How much rides on a model: its queries, users and dependents, plus a penalty if it often fails."""
-    unstable = F.when(F.col("error_rate") > weights.tolerated_error_rate, 1).otherwise(0)
     return weighted_sum(
-        (F.col("total_queries_90d"), weights.per_query),
-        (F.col("distinct_users_90d"), weights.per_user),
-        (F.col("downstream_object_count"), weights.per_dependent),
-        (unstable, weights.error_penalty),
+        {
+            "total_queries_90d": weights.per_query,
+            "distinct_users_90d": weights.per_user,
+            "downstream_object_count": weights.per_dependent,
+            f"if(error_rate > {float(weights.tolerated_error_rate)}D, 1, 0)": weights.error_penalty,
+        }
     )
 
 

@@ -68,7 +68,7 @@ def qualified_counts(dependencies: DataFrame) -> DataFrame:
 
 def rank_by_dependents(dependents: DataFrame, weights: Weights) -> DataFrame:
     """`dependency_metrics` scored by the dependency term alone, the most critical first."""
-    score = weighted_sum((F.col("downstream_object_count"), weights.per_dependent))
+    score = weighted_sum({"downstream_object_count": weights.per_dependent})
     return dependents.select(
         *NAME, "downstream_object_count", "downstream_objects_list", score.alias("criticality_score")
     ).orderBy(F.desc("criticality_score"), *NAME)

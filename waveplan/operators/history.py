@@ -15,7 +15,7 @@ from waveplan.functions.times import days_since, moment
 from waveplan.operators.access import OBJECT, accesses, in_window, split_path
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
 from waveplan.operators.metrics import MODEL, used_models
-from waveplan.operators.usage import error_rate, join_costs, query_costs
+from waveplan.operators.usage import error_rate_sql, join_costs, query_costs
 from waveplan.settings import Settings, as_utc
 from waveplan.sources.store import Store
 
@@ -68,7 +68,7 @@ def scores_at(
     )
     named = split_path(objects, "model_name")
     models = used_models(named.select(*MODEL, "downstream_object_count", F.inline(F.array(*per_run))))
-    rated = models.withColumn("error_rate", error_rate(F.col("failures"), F.col("paired_rows")))
+    rated = models.withColumn("error_rate", F.expr(error_rate_sql("failures", "paired_rows")))
     return rated.select(
         "scored_at",
         *MODEL,

@@ -57,7 +57,7 @@ def model_metrics(
             "criticality_score": criticality(settings.weights),
         }
     )
-    return scored.select(*(name for name in METRIC_COLUMNS if name in scored.columns))
+    return scored.selectExpr(*(name for name in METRIC_COLUMNS if name in scored.columns))
 
 
 def quoted_name_metrics(accesses: DataFrame, dependencies: DataFrame) -> DataFrame:

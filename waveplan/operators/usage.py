@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveplan.functions.numbers import rounded_ratio, wide
+from waveplan.functions.numbers import rounded_ratio_sql, wide_sql
 from waveplan.operators.access import OBJECT
 from waveplan.operators.lists import list_members
 
@@ -48,8 +48,7 @@ def join_costs(reads: DataFrame, costs: DataFrame) -> DataFrame:
 
     Rows without an id match nothing, and are shuffled by their object so as not to share one task.
     """
-    query_id = F.col("query_id")
-    same_query = (F.coalesce(query_id, F.col("object_path")) == F.col("costed_id")) & query_id.isNotNull()
+    same_query = F.expr("coalesce(query_id, object_path) = costed_id AND query_id IS NOT NULL")
     return reads.join(costs.withColumnRenamed("query_id", "costed_id"), same_query, "left").drop("costed_id")
 
 
@@ -60,8 +59,7 @@ def paired_reads(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
     """
     reads = accesses.groupBy("query_id", *OBJECT).agg(F.count("*").alias("repeats"))
     paired = join_costs(reads, query_costs(query_log))
-    weight = F.col("repeats") * F.coalesce("copies", F.lit(1))
-    return paired.select(*OBJECT, "query_id", *COST_COLUMNS, "failed", weight.alias("weight"))
+    return paired.selectExpr(*OBJECT, "query_id", *COST_COLUMNS, "failed", "repeats * coalesce(copies, 1) AS weight")
 
 
 def query_counts(accesses: DataFrame) -> DataFrame:
@@ -92,32 +90,30 @@ def performance(paired: DataFrame, percentile: bool = True) -> DataFrame:
     For the exact percentile, the sums are first taken per duration. That histogram is one more
     shuffle, so the percentile can be left out.
     """
-    weight = F.col("weight")
     terms = {
-        "queries": F.isnotnull("query_id").cast("long"),
-        "weight": weight,
-        "failures": F.when(F.col("failed"), weight).otherwise(0),
+        "queries": "if(query_id IS NULL, 0, 1)",
+        "weight": "weight",
+        "failures": "if(failed, weight, 0)",
         **_mean_terms("bytes_scanned"),
         **_mean_terms("rows_produced"),
     }
-    measures = {
-        "total_queries_90d": F.col("queries"),
-        "avg_execution_time_ms": _mean(ELAPSED, 2),
-        "avg_bytes_scanned": _mean("bytes_scanned", 0),
-        "avg_rows_returned": _mean("rows_produced", 0),
-        "error_rate": error_rate(F.col("failures"), weight),
-    }
+    measures = [
+        "queries AS total_queries_90d",
+        f"{_mean_sql(ELAPSED, 2)} AS avg_execution_time_ms",
+        f"{_mean_sql('bytes_scanned', 0)} AS avg_bytes_scanned",
+        f"{_mean_sql('rows_produced', 0)} AS avg_rows_returned",
+        f"{error_rate_sql('failures', 'weight')} AS error_rate",
+    ]
     if percentile:
         paired = _with_percentile_part(paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms)))
-        terms = {name: F.col(name) for name in [*terms, "p95_hundredths"]}
-        measures["p95_execution_time_ms"] = F.col("p95_hundredths").cast("double") / 100
-    totals = paired.groupBy(*OBJECT).agg(*_summed(terms | _mean_terms(ELAPSED)))
-    return totals.select(*OBJECT, *(measure.alias(name) for name, measure in measures.items()))
+        terms = {name: name for name in [*terms, "p95_hundredths"]}
+        measures.append("CAST(p95_hundredths AS DOUBLE) / 100 AS p95_execution_time_ms")
+    return paired.groupBy(*OBJECT).agg(*_summed(terms | _mean_terms(ELAPSED))).selectExpr(*OBJECT, *measures)
 
 
-def error_rate(failures: Column, rows: Column) -> Column:
+def error_rate_sql(failures: str, rows: str) -> str:
     """Failed rows over all paired rows. One of unknown status counts as a success."""
-    return F.when(failures == 0, 0.0).otherwise(rounded_ratio(failures, rows, 4))
+    return f"if({failures} = 0, 0, {rounded_ratio_sql(failures, rows, 4)})"
 
 
 def query_metrics(
@@ -126,7 +122,7 @@ def query_metrics(
     """All usage measures per object. Every object bears the whole cost of each query that read it."""
     measured = performance(paired_reads(accesses, query_log), percentile)
     usage = audience(accesses, list_limit).join(measured, OBJECT)
-    return usage.select(*OBJECT, *(name for name in USAGE_COLUMNS if name in usage.columns))
+    return usage.selectExpr(*OBJECT, *(name for name in USAGE_COLUMNS if name in usage.columns))
 
 
 def apportioned_costs(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
@@ -140,17 +136,16 @@ def apportioned_costs(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
     )
 
 
-def _summed(terms: dict[str, Column]) -> list[Column]:
-    return [F.sum(term).alias(name) for name, term in terms.items()]
+def _summed(terms: dict[str, str]) -> list[Column]:
+    return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
 
-def _mean_terms(cost: str) -> dict[str, Column]:
-    weight = F.col("weight")
-    return {f"{cost}_sum": wide(F.col(cost)) * weight, f"{cost}_count": F.when(F.isnotnull(cost), weight)}
+def _mean_terms(cost: str) -> dict[str, str]:
+    return {f"{cost}_sum": f"{wide_sql(cost)} * weight", f"{cost}_count": f"if({cost} IS NULL, 0, weight)"}
 
 
-def _mean(cost: str, places: int) -> Column:
-    return rounded_ratio(F.col(f"{cost}_sum"), F.col(f"{cost}_count"), places)
+def _mean_sql(cost: str, places: int) -> str:
+    return rounded_ratio_sql(f"{cost}_sum", f"{cost}_count", places)
 
 
 def _with_percentile_part(histogram: DataFrame) -> DataFrame:
@@ -160,12 +155,12 @@ def _with_percentile_part(histogram: DataFrame) -> DataFrame:
     the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, so a duration counts by its
     overlap with that stretch. All of this is whole numbers, and the result is exact.
     """
-    timed = F.when(F.isnotnull(ELAPSED), F.col("weight")).otherwise(0)
-    in_order = Window.partitionBy(*OBJECT).orderBy(ELAPSED)
-    frames = {"so_far": Window.currentRow, "in_all": Window.unboundedFollowing}
-    counted = histogram.withColumns(
-        {name: F.sum(timed).over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in frames.items()}
+    timed = f"if({ELAPSED} IS NULL, 0, weight)"
+    up_to = f"PARTITION BY {', '.join(OBJECT)} ORDER BY {ELAPSED} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    placed = histogram.selectExpr(
+        "*",
+        f"100 * sum({timed}) OVER ({up_to} CURRENT ROW) AS own_end",
+        f"{PERCENTILE} * (sum({timed}) OVER ({up_to} UNBOUNDED FOLLOWING) - 1) AS stretch_start",
     )
-    start, end = (F.col("in_all") - 1) * PERCENTILE, F.col("so_far") * 100
-    overlap = F.least(end, start + 100) - F.greatest(end - timed * 100, start)
-    return counted.withColumn("p95_hundredths", F.when(overlap > 0, wide(F.col(ELAPSED)) * overlap))
+    overlap = f"(least(own_end, stretch_start + 100) - greatest(own_end - 100 * {timed}, stretch_start))"
+    return placed.selectExpr("*", f"if({overlap} > 0, {wide_sql(ELAPSED)} * {overlap}, NULL) AS p95_hundredths")

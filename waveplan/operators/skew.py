@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveplan.session import cut_lineage
+from waveplan.session import cut_lineage, write_and_reread
 
 ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 20_000
@@ -58,6 +59,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_count: str) ->
     return salted_join(rows, values, key, heavy_keys(lookup, key, row_count))
 
 
+def with_group_summary(
+    rows: DataFrame, key: str, *aggregates: Column, having: Column | str = "true", how: str = "inner"
+) -> DataFrame:
+    """Add ``group_rows`` and other aggregates over each key, as a window would, but with hot keys split.
+
+    Groups that fail ``having``, and null keys, lose their rows in an inner join and get nulls in a
+    left one. The rows are read twice.
+    """
+    summary = write_and_reread(rows.groupBy(key).agg(F.count("*").alias("group_rows"), *aggregates).where(having))
+    return salted_join(rows, summary, key, heavy_keys(summary, key, "group_rows"), how)
+
+
+def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``position``: the row's place in the order, from 0. Only the size of each sorted range is collected."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids hold the partition's number above 33 bits for the row's number within it.
+    numbered = write_and_reread(ranged.withColumn("position", F.monotonically_increasing_id()))
+    stretch, within = F.shiftright("position", 33).cast("int"), F.col("position").bitwiseAND(2**33 - 1)
+    sizes = dict(numbered.groupBy(stretch).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return numbered.withColumn("position", F.get(F.lit(list(starts)), stretch) + within)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous``: like ``lag(value)`` within each key, for a unique order and non-null values.
 

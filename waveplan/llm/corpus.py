@@ -55,7 +55,7 @@ def collect_examples(docs: DataFrame, labels: DataFrame, features: Column, size:
         room -= share
     weighted = labels.withColumn("weight", F.create_map(*weights)[F.col("label")])
     drawn = weighted.withColumn("draw", draw("sample", seed) * F.col("weight")).where("draw < 1")
-    chosen = drawn.distinct().orderBy("draw", "label").limit(size)
+    chosen = drawn.distinct().orderBy(F.col("weight") > 1, "draw", "label").limit(size)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select("draw", "label", "weight", features.alias("features")).distinct()
     return examples.orderBy("draw", "label", "features").limit(size).drop("draw").collect()

@@ -64,7 +64,8 @@ class Units:
             width = self.passage_words - choices + 1
             windows = window_hashes(hashes, width)
             least = sliding_window_view(windows, choices).argmin(axis=1)
-            least += np.arange(len(least))
+            # With the text's first and last windows, a copy of the whole text is covered to its ends.
+            least = np.concatenate([[0], least + np.arange(len(least)), [len(windows) - 1]])
             chosen = least[np.diff(least, prepend=-1) > 0]
             digests = np.concatenate([digests, windows[chosen]])
             first, after = np.concatenate([first, chosen]), np.concatenate([after, chosen + width])

@@ -26,6 +26,7 @@ FURNITURE_NAME = re.compile(
     r"|foot|footer|contentinfo|copyright|legal|side|sidebar|aside|rail|complementary|widgets?|related|recommended"
     r"|teasers?|share|sharing|social|newsletter|subscribe|signup|login|comments?|commentlist|repl(y|ies)|discussion"
 )
+TITLE_BONUS, DECLARED_BONUS = 9, 20
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,6 +61,7 @@ class _Element:
     has_main: bool = False
     words: float = 0.0
     score: float = 0.0
+    title_bonus: float = 1.0
 
 
 class _Reader(HTMLParser):
@@ -136,17 +138,24 @@ def _mark_furniture(elements: list[_Element]) -> None:
 
 
 def _mark_body(page: _Reader) -> _Element:
-    """Mark and return the container in which plain words are most concentrated, favouring one declared or titled."""
+    """Mark and return the container in which plain words are most concentrated.
+
+    Words count less for each container that they are nested in. A container is favoured if it is declared to be
+    the article, and the more so the nearer it is to a title.
+    """
     for text, density, at in page.blocks:
-        if not at.in_furniture:
-            at.container.score += (text.count(" ") + 1) * (1 - density) * (1 if at.tag in PROSE else 0.5)
+        if not at.in_furniture and at.tag != "h1":
+            at.container.score += (text.count(" ") + 1) * (1 - density) * (1 if at.tag in PROSE else 0.25)
     for element in reversed(page.elements[1:]):
         outer = element.parent.container
         outer.score += element.score * (1 if outer.declared else 0.6)
+        if element.tag == "h1":
+            outer.title_bonus = TITLE_BONUS
+        elif outer.declared or not element.in_furniture:
+            outer.title_bonus = max(outer.title_bonus, element.title_bonus / (3 if element.score else 1))
 
     def merit(element: _Element) -> float:
-        declared = 1 if not element.declared else 3 if element.tag == "main" else 6
-        return element.score * declared * (declared * 3 if element.has_title else 1)
+        return element.score * element.title_bonus * (DECLARED_BONUS if element.declared else 1)
 
     body = max(reversed(page.elements), key=merit)
     body.in_body = True

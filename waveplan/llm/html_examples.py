@@ -18,7 +18,7 @@ PLACEHOLDERS = {
     "TERM": (True, 1, 4),
     "LABEL": (False, 1, 3),
     "BLURB": (False, 2, 40),
-    "REMARK": (False, 3, 70),
+    "REMARK": (False, 8, 250),
 }
 PARTS = {
     "links": "<ul>" + '<li><a href="/">LABEL</a></li>' * 3 + "</ul>",
@@ -34,6 +34,7 @@ PASSAGES = (
     "<h2>TITLE</h2><p>STORY</p>",
     "<ul><li>TERM</li><li>TITLE</li></ul>",
     "<blockquote>STORY</blockquote>",
+    "<div>TERM TERM TERM STORY</div>",
     "<table><tr><td>TERM</td><td>TERM</td></tr></table>",
 )
 INTERRUPTIONS = (
@@ -44,13 +45,14 @@ INTERRUPTIONS = (
     "<aside><h3>LABEL</h3><p>BLURB</p></aside>",
     "<div>{bar}</div>",
     '<p>LABEL <a href="/">BLURB LABEL LABEL LABEL LABEL LABEL LABEL LABEL LABEL LABEL</a></p>',
-    "{links}",
+    "<div>LABEL</div>{links}",
+    "<div>LABEL</div>",
 )
 LAYOUTS = (
     """<header><h1>LABEL</h1><p>BLURB</p></header><nav>{links}</nav>
     <main><article><h1>TITLE</h1>{story}</article>
     <section id="comments"><h2>LABEL</h2>{comment}{comment}</section></main>
-    <aside><p>REMARK</p>{links}</aside><footer><p>BLURB</p></footer>""",
+    <aside><p>REMARK</p><p>REMARK</p>{links}</aside><footer><p>BLURB</p></footer>""",
     """<div class="cookie-notice"><p>BLURB</p></div>{links}
     <article><header><h1>TITLE</h1></header>{story}<footer>BLURB</footer><div class="comments">{comment}</div></article>
     <form><p>BLURB</p></form><div>BLURB</div>""",
@@ -58,10 +60,10 @@ LAYOUTS = (
     <article><h1>TITLE</h1><section>{story}</section><section>{story}</section></article>
     <div><h3>LABEL</h3>{comment}<p>REMARK</p><p>REMARK</p></div><p>BLURB</p>""",
     """<nav>{links}</nav><div class="banner">BLURB</div>
-    <article><h1>TITLE</h1><p>STORY</p></article><footer>BLURB</footer>""",
+    <article><h1>TITLE</h1><p>STORY</p><p>TERM</p></article><footer>{links}BLURB</footer>""",
     """<div id="header"><h1><a href="/">LABEL</a></h1></div><div class="menu">{bar}</div>
-    <div class="with-sidebar"><div><h1>TITLE</h1><div>{story}<p>PROSE</p><p>PROSE</p></div></div>
-    <div class="sidebar"><h3>LABEL</h3><p>BLURB</p></div></div><div id="footer">BLURB</div>""",
+    <div class="with-sidebar"><div><h1>TITLE</h1><div>{story}<p>PROSE</p><p>TERM</p></div></div>
+    <div class="sidebar">{links}<p>REMARK</p><p>REMARK</p></div></div><div id="footer">BLURB</div>""",
     """<div>{links}</div><div>BLURB</div><div><h1>TITLE</h1><p>PROSE</p>{story}</div>
     <div><h3>LABEL</h3>{comment}{comment}</div><div><h3>LABEL</h3>{links}<p>BLURB</p></div><div>BLURB {bar}</div>""",
     """<table><tr><td>{links}</td><td><h2>TITLE</h2><p>PROSE</p>{story}<p>PROSE</p></td><td>LABEL</td></tr></table>
@@ -69,6 +71,15 @@ LAYOUTS = (
     """<header><h1>LABEL</h1>{bar}</header><div><h2>TITLE</h2><div>PROSE</div><div>PROSE</div><div>PROSE</div>
     <div>PROSE</div></div><footer>{links}BLURB</footer>""",
     """<div role="navigation">{bar}</div><h1>TITLE</h1><main>{story}<div>PROSE</div></main><div><p>BLURB</p></div>""",
+    """<nav>{links}</nav><article><h1>TITLE</h1>{story}</article>""",
+    """<main>{story}<div>{bar}</div><p>STORY</p>{links}<p>STORY</p></main>""",
+    """<h1>TITLE</h1>{story}""",
+    """<div><h1>TITLE</h1>{story}<p>PROSE</p></div><ol id="comments"><li>REMARK<li>REMARK<li>REMARK</ol>""",
+    """<nav>{bar}</nav><article><h1><a href="/">TITLE</a></h1>{story}<p>TERM</p></article>{links}<p>BLURB</p>""",
+    """<p>{bar}</p><p>LABEL</p>{links}<h1>TITLE</h1><p>PROSE</p><p>STORY</p><p>PROSE</p>
+    {links}<p>LABEL LABEL</p><p>{bar}</p>""",
+    """<div>{bar}</div><div><h1>TITLE</h1><p>PROSE</p><p>PROSE</p></div>
+    <div><p>PROSE</p><p>PROSE</p><p>PROSE</p></div><div>{comment}{comment}</div><div>BLURB</div>""",
 )
 
 

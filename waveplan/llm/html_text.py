@@ -58,13 +58,13 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def example_blocks(spark: SparkSession) -> DataFrame:
-    """The built-in labelled table: about 4,000 blocks of common layouts, with ``is_main``."""
+    """The built-in labelled table: about 5,000 blocks of common layouts, with ``is_main``."""
     pages = example_pages()
     blocks = page_blocks(spark.createDataFrame(pa.table({"page_id": range(len(pages)), "html": pages})).coalesce(1))
     return blocks.withColumn("is_main", F.col("text").contains(MAIN_WORD))
 
 
-def train_tree(blocks: DataFrame, max_depth: int = 7, min_leaf: int = 5) -> Split | bool:
+def train_tree(blocks: DataFrame, max_depth: int = 7, min_leaf: int = 10) -> Split | bool:
     """Fit a tree to rows of `page_blocks` with ``is_main``. Rows with a null are ignored, and some must be left."""
     labelled = blocks.select(*FEATURES, F.col("is_main").cast("boolean").cast("double").alias("label")).dropna()
     labelled = write_and_reread(labelled)

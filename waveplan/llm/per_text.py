@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 ROWS_PER_ANSWER = 256
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 # An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,6 +24,7 @@ def map_texts(text: str, start_task: Callable[[], Callable[[bytes], object]], re
     ``start_task`` runs once per task and returns the function, which may hold a model or a cache.
     Texts are unpacked one at a time, and answers go back in small Arrow batches.
     """
+    bound_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -37,6 +39,15 @@ def map_texts(text: str, start_task: Callable[[], Callable[[bytes], object]], re
     return per_text(F.col(text).cast("binary"))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    Every task holds several copies of a batch, all outside the heap that Spark manages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def word_hashes(words: Sequence[bytes | str]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.llm.corpus import identified_texts
-from waveplan.llm.per_text import ROWS_PER_ANSWER, window_hashes, word_hashes
+from waveplan.llm.per_text import ROWS_PER_ANSWER, bound_batches, window_hashes, word_hashes
 from waveplan.operators.prefilter import possibly_in, sparse_left_join
 from waveplan.operators.skew import with_group_summary
 from waveplan.session import write_and_reread
@@ -143,6 +143,7 @@ def _occurrences(docs: DataFrame, units: Units, rank: str) -> DataFrame:
                     rows = rows.append_column(name, pa.array(values, kind))
                 yield rows
 
+    bound_batches(docs.sparkSession)
     carried = texts.drop("text").schema.toDDL()
     return texts.mapInArrow(list_units, f"{carried}, digest long, check int, start int, end int")
 

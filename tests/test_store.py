@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from waveplan import Namespace
+from waveplan import Namespace, Store
+from waveplan.session import new_folder, scratch_space, write_and_reread
 from waveplan.sources import csv_export, merges
 from waveplan.sources.store import MissingTableError
 
@@ -44,7 +45,33 @@ def test_parts_are_replaced_one_by_one(spark, store):
 
     store.replace_parts("t", spark.range(0), parity, ["1"])
     assert ids(store.read("t")) == [0, 2, 20]
-    assert len(store.superseded("t")) == 1
+    first_odd_rows, first_extra = store.superseded("t")
+    assert first_odd_rows.endswith("/part=1") and ids(spark.read.parquet(first_extra)) == [10, 11]
+
+
+def test_whole_versions_and_parts_can_follow_each_other(spark, store):
+    store.append("t", spark.range(1))
+    store.replace("t", spark.range(5, 6), {"by": "é"})
+    assert (ids(store.read("t")), store.notes("t")) == ([5], {"by": "é"})
+    store.append("t", spark.range(7, 8))
+    assert ids(store.read("t")) == [5, 7]
+
+
+def test_a_store_releases_only_what_it_wrote_itself(spark, store):
+    earlier = Store(spark, store.location).replace("t", spark.range(1))
+    store.replace("t", spark.range(2))
+    store.replace("t", spark.range(3))
+    of_earlier_run, _ = store.superseded("t")
+    assert store.release("t") == store.superseded("t") == [of_earlier_run]
+    assert (ids(earlier), ids(store.read("t"))) == ([0], [0, 1, 2])
+
+
+def test_scratch_space_deletes_only_what_was_made_within_it(spark):
+    before = write_and_reread(spark.range(2))
+    with scratch_space(spark):
+        folder = Path(new_folder(spark).removeprefix("file:"))
+        before.write.parquet(str(folder))
+    assert not folder.exists() and ids(before) == [0, 1]
 
 
 def test_a_missing_table_is_named(store):

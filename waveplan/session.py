@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -26,6 +28,9 @@ RECOMMENDED_CONF = {
 # A writer option that leaves _SUCCESS behind even on a cluster that has turned this off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 ROWS_PER_ROW_GROUP = 250_000
+SMALL_WRITE_BYTES = 64 * 2**20
+
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,7 +56,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/waveplan-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/waveplan-{uuid.uuid4().hex}"
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete every `new_folder` that this thread made meanwhile. Write out what is to be kept first."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            files, path = locate(spark, folder)
+            files.delete(path, True)
+
+
+def locate(spark: SparkSession, name: str) -> tuple:
+    """Hadoop's file system and path for a name, so that any storage Spark can write to works."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def use_all_cores(scanned: DataFrame, splits_per_core: float = 1) -> DataFrame:
@@ -64,6 +91,26 @@ def use_all_cores(scanned: DataFrame, splits_per_core: float = 1) -> DataFrame:
     return scanned.repartition(cores) if is_small else scanned
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy, for work that Spark would misjudge from its few input bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, which for a table is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write that is partitioned by a column: one file for a small value, several for a large.
+
+    Spark would leave few rows to one task, which then opens their many files one after another.
+    """
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def write_parquet(writer: DataFrameWriter, folder: str) -> None:
     """Write files that later scans can split, and mark the folder once they are complete."""
     writer.options(**MARK_SUCCESS, **{"parquet.block.row.count.limit": ROWS_PER_ROW_GROUP}).parquet(folder)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 
 WAVE_1, WAVE_2, WAVE_3, DEPRECATE = WAVES = ("Wave 1", "Wave 2", "Wave 3", "DEPRECATE")
@@ -83,6 +84,27 @@ class Settings:
         """The earliest query start that counts, or ``None`` if every start does."""
         return None if self.lookback_days is None else self.run_time - timedelta(days=self.lookback_days)
 
+    @property
+    def sees_retirements(self) -> bool:
+        """Whether the window is long enough to hold a model that has been idle beyond the limit."""
+        return self.lookback_days is None or self.lookback_days > self.waves.retire_after_days
+
+    def as_plain(self) -> dict:
+        """The fields as values that JSON can hold."""
+        return asdict(self) | {"run_time": self.run_time.isoformat()}
+
+    def with_plain(self, fields: Mapping[str, object]) -> Settings:
+        """A copy with fields read from JSON or TOML, where weights and waves are tables."""
+        changes = dict(fields)
+        for name, value in fields.items():
+            if isinstance(value, dict):
+                changes[name] = replace(getattr(self, name), **value)
+            elif isinstance(value, list):
+                changes[name] = tuple(value)
+            elif name == "run_time" and isinstance(value, str):
+                changes[name] = datetime.fromisoformat(value)
+        return self.but(**changes)
+
     def but(self, **changes: object) -> Settings:
         """A copy with some fields changed."""
         return replace(self, **changes)

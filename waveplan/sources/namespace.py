@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import re
 import uuid
-from typing import Self
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waveplan.session import new_folder
+from waveplan.session import locate, new_folder
 from waveplan.sources.store import Store
 
 DEFAULT_DATABASE = "MIGRATION_PLANNING"
 DEFAULT_SCHEMA = "ANALYTICS"
+# The table property that names the folder of the namespace that published a table.
+OWNER = "waveplan.location"
+
+
+class NameTakenError(ValueError):
+    """The catalog already has a table of this name, and it is not the namespace's to change."""
 
 
 class Namespace(Store):
     """The target of a deployment, queried in SQL as ``<database>_<schema>.<table>``.
 
     The files are the record and the catalog only points at them, so a session without a lasting
-    metastore can pick up where an earlier one stopped.
+    metastore can pick up where an earlier one stopped. A catalog table that was published from
+    another location is left alone, unless ``take_over`` is set.
     """
 
     def __init__(
@@ -28,18 +35,20 @@ class Namespace(Store):
         location: str,
         database: str = DEFAULT_DATABASE,
         schema: str = DEFAULT_SCHEMA,
+        take_over: bool = False,
     ) -> None:
         super().__init__(spark, location)
         self.database = database
         self.schema = schema
+        self.take_over = take_over
         self.name = f"{database}_{schema}".lower()
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"A namespace is named with letters, digits and '_', not {database}.{schema}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """An empty namespace under a name of its own, so that no deployed table is touched."""
-        return cls(spark, new_folder(spark), schema=f"SCRATCH_{uuid.uuid4().hex[:12]}")
+    def scratch(cls, spark: SparkSession) -> Namespace:
+        """An empty `TrialNamespace` in the session's shared folder."""
+        return TrialNamespace(spark, new_folder(spark))
 
     def qualified(self, name: str) -> str:
         """The name of a table or view in SQL."""
@@ -47,14 +56,12 @@ class Namespace(Store):
 
     def create(self) -> None:
         """Create the catalog's schema if it is missing."""
-        files, path = self._locate(self.location)
-        location = sql_text(files.makeQualified(path).toString())
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {location}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {sql_text(self._full_location())}")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Store the rows, then switch the catalog's table over to them."""
         published = self._is_published(table, rows)
-        stored = super().replace(table, rows)
+        stored = super().replace(table, rows, notes)
         self._point(table, stored, published)
         return stored
 
@@ -75,21 +82,52 @@ class Namespace(Store):
         self.spark.sql(f"CREATE OR REPLACE {kind} {name} COMMENT {sql_text(comment)} AS {select}")
         return self.spark.table(name)
 
+    def _full_location(self) -> str:
+        files, path = locate(self.spark, self.location)
+        return files.makeQualified(path).toString()
+
     def _is_published(self, table: str, rows: DataFrame) -> bool:
         name = self.qualified(table)
-        published = self.spark.catalog.tableExists(name)
-        if published and self.spark.table(name).dtypes != rows.dtypes:
-            raise ValueError(f"The catalog already has a table {name} with other columns")
-        return published
+        if not self.spark.catalog.tableExists(name):
+            return False
+        owner = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(OWNER)
+        if owner != self._full_location() and not self.take_over:
+            raise NameTakenError(f"{name} belongs to {owner or 'someone else'}; choose another name, or take it over")
+        if self.spark.table(name).dtypes != rows.dtypes:
+            raise NameTakenError(f"The catalog already has a table {name} with other columns")
+        return True
 
     def _point(self, table: str, stored: DataFrame, published: bool) -> None:
-        name, location = self.qualified(table), sql_text(self.newest_version(table))
-        if published:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            self.spark.catalog.refreshTable(name)
-        else:
+        name, location = self.qualified(table), f"LOCATION {sql_text(self.newest_version(table))}"
+        owned = f"TBLPROPERTIES ('{OWNER}' = {sql_text(self._full_location())})"
+        if not published:
             self.create()
-            self.spark.sql(f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet LOCATION {location}")
+            self.spark.sql(f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet {location} {owned}")
+            return
+        if self.take_over:
+            self.spark.sql(f"ALTER TABLE {name} SET {owned}")
+        self.spark.sql(f"ALTER TABLE {name} SET {location}")
+        self.spark.catalog.refreshTable(name)
+
+
+class TrialNamespace(Namespace):
+    """A namespace for a trial run. It publishes temporary views under a name of its own, and nothing lasting."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.name = f"trial_{uuid.uuid4().hex[:12]}"
+
+    def qualified(self, name: str) -> str:
+        return f"{self.name}_{name}"
+
+    def create_view(self, view: str, select: str, temporary: bool = True, comment: str = "") -> DataFrame:
+        return super().create_view(view, select, True, comment)
+
+    def _is_published(self, table: str, rows: DataFrame) -> bool:
+        return False
+
+    def _point(self, table: str, stored: DataFrame, published: bool) -> None:
+        stored.createOrReplaceTempView(self.qualified(table))
 
 
 def sql_text(text: str) -> str:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveplan.session import new_folder, write_parquet
+from waveplan.session import locate, new_folder, write_parquet
+
+WHOLE = "-whole"
+NOTES = "_notes.json"
 
 
 class MissingTableError(LookupError):
@@ -22,15 +26,16 @@ class Store:
 
     Every write goes to a new folder ``<table>/<version>`` and counts once Spark has marked it with
     ``_SUCCESS``. So a write that stops midway changes nothing, readers keep the version they started
-    with, and a job may read the table that it replaces. Nothing is ever deleted.
+    with, and a job may read the table that it replaces. Nothing is deleted, except by `release`.
 
-    A table is either replaced whole, or consists of named parts, such as days or deliveries, of
-    which each is read from the newest version that has it.
+    A table consists of its last whole version and of the named parts written since, such as days or
+    deliveries, of which each is read from the newest version that has it.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._own_versions: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -44,12 +49,31 @@ class Store:
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now. Pass the schema if all its parts may be empty."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(self.parts(table).values() or [self.newest_version(table)]))
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table, and return it as read back."""
-        folder = self.new_version(table)
-        write_parquet(rows.write, folder)
+        folders = [*self._whole(table), *self.parts(table).values()] or [self.newest_version(table)]
+        return reader.parquet(*folders)
+
+    def read_parts(self, table: str, names: Collection[str], schema: StructType | str) -> DataFrame:
+        """The rows of the named parts; none for a part or a table that does not exist."""
+        folders = [folder for name, folder in self.parts(table).items() if name in names]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def notes(self, table: str) -> dict:
+        """What the last write of the table noted about it."""
+        files, path = locate(self.spark, f"{self.newest_version(table)}/{NOTES}")
+        if not files.exists(path):
+            return {}
+        stream = files.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def replace(self, table: str, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
+        """Make the rows the whole table, with the `notes` in the same step, and return it as read back."""
+        folder = self.new_version(table, WHOLE, notes)
+        write_parquet(rows.write.mode("append"), folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def append(self, table: str, rows: DataFrame, part: str | None = None) -> DataFrame:
@@ -61,36 +85,71 @@ class Store:
         folder = self.replace_parts(table, rows, F.lit(part), [part])
         return self.spark.read.schema(rows.schema).parquet(f"{folder}/part={part}")
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, names: Collection[str] = ()) -> str:
+    def replace_parts(
+        self, table: str, rows: DataFrame, part: Column, names: Collection[str] = (), notes: Mapping | None = None
+    ) -> str:
         """Replace, all at once, the parts that ``part`` sends rows to, and return the version's folder.
 
         The parts in ``names`` are replaced even if they get no rows.
         """
-        folder = self.new_version(table)
         for name in names:
             if not name.replace("-", "").replace("_", "").isalnum():
                 raise ValueError(f"A part is named with letters, digits, '-' and '_', not {name!r}")
-            files, path = self._locate(f"{folder}/part={name}")
+        folder = self.new_version(table, notes=notes)
+        for name in names:
+            files, path = locate(self.spark, f"{folder}/part={name}")
             files.mkdirs(path)
         write_parquet(rows.withColumn("part", part).write.mode("append").partitionBy("part"), folder)
         return folder
 
     def parts(self, table: str) -> dict[str, str]:
         """The current folder of each part, by name."""
-        finished = set(self._versions(table))
+        versions = self._versions(table)
+        last_whole = max((version for version in versions if version.endswith(WHOLE)), default="")
+        current = {version for version in versions if version > last_whole}
         found = (folder.rpartition("/part=") for folder in self._list(f"{table}/*/part=*"))
-        return {name: f"{version}/part={name}" for version, _, name in found if version in finished}
+        return {name: f"{version}/part={name}" for version, _, name in found if version in current}
+
+    def filled_parts(self, table: str) -> list[str]:
+        """The names of the parts that hold rows."""
+        with_files = {file.rpartition("/")[0] for file in self._list(f"{table}/*/part=*/*.parquet")}
+        return [name for name, folder in self.parts(table).items() if folder in with_files]
 
     def superseded(self, table: str) -> list[str]:
-        """The folders of finished versions that no new reader will use, for a retention policy."""
-        versions = self._versions(table)
-        current = {folder.rpartition("/")[0] for folder in self.parts(table).values()}
-        return [version for version in versions[:-1] if version not in current]
+        """The folders that no new reader will use: finished versions, and single parts of the others."""
+        versions, parts = self._versions(table), set(self.parts(table).values())
+        in_use = {*versions[-1:], *self._whole(table), *(folder.rpartition("/")[0] for folder in parts)}
+        replaced = (folder for folder in self._list(f"{table}/*/part=*") if folder not in parts)
+        return sorted({*versions} - in_use | {folder for folder in replaced if folder.rpartition("/")[0] in in_use})
 
-    def new_version(self, table: str) -> str:
+    def release(self, table: str) -> list[str]:
+        """Delete the `superseded` folders that this very object wrote, and return the others.
+
+        What an earlier run wrote may still have readers, so it is left to a retention rule.
+        """
+        others = []
+        for folder in self.superseded(table):
+            if self._own_versions.isdisjoint(folder.split("/")[-2:]):
+                others.append(folder)
+            else:
+                files, path = locate(self.spark, folder)
+                files.delete(path, True)
+        return others
+
+    def new_version(self, table: str, suffix: str = "", notes: Mapping | None = None) -> str:
         """An unused folder that sorts after all earlier versions of the table."""
         numbers = (int(folder.rpartition("/v")[2].split("-")[0]) for folder in self._list(f"{table}/v*-*"))
-        return f"{self.location}/{table}/v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        version = f"v{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}{suffix}"
+        self._own_versions.add(version)
+        folder = f"{self.location}/{table}/{version}"
+        if notes:
+            files, path = locate(self.spark, f"{folder}/{NOTES}")
+            stream = files.create(path, False)
+            try:
+                stream.write(json.dumps(notes).encode())
+            finally:
+                stream.close()
+        return folder
 
     def newest_version(self, table: str) -> str:
         """The folder of the last write that finished."""
@@ -103,14 +162,17 @@ class Store:
         """Where the stream that maintains a table keeps its offsets and state."""
         return f"{self.location}/progress/{table}"
 
+    def _whole(self, table: str) -> list[str]:
+        return [version for version in self._versions(table) if version.endswith(WHOLE)][-1:]
+
     def _versions(self, table: str) -> list[str]:
         return [marker.removesuffix("/_SUCCESS") for marker in self._list(f"{table}/*/_SUCCESS")]
 
     def _list(self, pattern: str) -> list[str]:
-        files, path = self._locate(f"{self.location}/{pattern}")
-        return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
-
-    def _locate(self, name: str) -> tuple:
-        """Hadoop's file system and path for a name, so that any storage Spark can write to works."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        """The matching paths, fetched from the JVM as one text rather than with several calls each."""
+        files, path = locate(self.spark, f"{self.location}/{pattern}")
+        found, jvm = files.globStatus(path), self.spark._jvm
+        if not found:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))

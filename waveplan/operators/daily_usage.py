@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators.access import OBJECT, split_path, with_query_date
+from waveplan.session import spread_by, write_and_reread
 from waveplan.sources.store import Store
+from waveplan.sources.tables import Delivery
 
 DAILY_USAGE = "daily_usage"
 DAILY_USAGE_SCHEMA = """
     usage_date date, database_name string, schema_name string, object_name string, object_type string,
     accesses bigint, queries bigint, users bigint, last_used_at timestamp_ntz"""
-DELIVERED = "daily_usage_accesses"
+DELIVERED = "daily_usage_deliveries"
+DAY = "usage_date"
 
 
 def daily_usage(dated: DataFrame) -> DataFrame:
@@ -28,17 +32,25 @@ def daily_usage(dated: DataFrame) -> DataFrame:
     return split_path(totals)
 
 
-def merge_delivery(accesses: DataFrame, delivery: str, store: Store) -> None:
-    """Merge the accesses of one named delivery into the stored table.
+def merge_delivery(accesses: DataFrame, delivery: Delivery, store: Store) -> None:
+    """Merge a delivery's accesses into the stored table, in place of all that landed in the same span of time.
 
-    Distinct counts cannot be added up, so the accesses are kept too, and the days that the delivery
-    touches are worked out again from them. Other days are not rewritten. Replaying a delivery
-    under its name changes nothing.
+    Distinct counts cannot be added up, so the accesses are kept too, and the days that gain or lose one
+    are worked out again from them. Other days are not rewritten. So replaying a delivery changes
+    nothing, and neither does cutting the log elsewhere. The kept accesses are written last, which
+    lets a rerun after a stop find the same days.
     """
-    dated = with_query_date(accesses.select(*OBJECT, "user_name", "query_id", "query_start_time"), "usage_date")
-    days = days_in(store.append(DELIVERED, dated.sortWithinPartitions("usage_date"), delivery))
-    fresh = daily_usage(store.read(DELIVERED, dated.schema).where(F.col("usage_date").isin(days)))
-    replace_days(store, DAILY_USAGE, fresh, "usage_date")
+    dated = with_query_date(accesses.select(*OBJECT, "user_name", "query_id", "query_start_time", "loaded_at"), DAY)
+    new = write_and_reread(dated.withColumn("delivery", F.lit(delivery.name)).sortWithinPartitions(DAY))
+    parts = store.parts(DELIVERED)
+    overlapped = {name for name in parts if Delivery.named(name).overlaps(delivery)}
+    old = store.read_parts(DELIVERED, overlapped, new.schema)
+
+    days = days_in(new.unionByName(old.where(delivery.holds())))
+    others = store.read_parts(DELIVERED, parts, new.schema).where(F.col(DAY).isin(days) & ~delivery.holds())
+    replace_days(store, DAILY_USAGE, daily_usage(others.unionByName(new)), DAY, days if overlapped else ())
+    kept = new.unionByName(old.where(~delivery.holds()))
+    store.replace_parts(DELIVERED, kept, F.col("delivery"), {delivery.name, *overlapped})
 
 
 def stored_usage(store: Store) -> DataFrame:
@@ -46,11 +58,12 @@ def stored_usage(store: Store) -> DataFrame:
     return store.read(DAILY_USAGE, DAILY_USAGE_SCHEMA)
 
 
-def days_in(rows: DataFrame, day_column: str = "usage_date") -> list[date]:
+def days_in(rows: DataFrame, day_column: str = DAY) -> list[date]:
     """The distinct days of the rows; the calendar bounds their number."""
     return [day for (day,) in rows.select(day_column).distinct().collect()]
 
 
-def replace_days(store: Store, table: str, rows: DataFrame, day_column: str) -> None:
-    """In a table with one part per day, replace the days of the rows. A large day gets several files."""
-    store.replace_parts(table, rows.hint("rebalance", day_column), F.col(day_column).cast("date").cast("string"))
+def replace_days(store: Store, table: str, rows: DataFrame, day_column: str, emptied: Iterable[date] = ()) -> None:
+    """In a table with one part per day, replace the days of the rows, and the ``emptied`` ones even without rows."""
+    part = F.col(day_column).cast("date").cast("string")
+    store.replace_parts(table, spread_by(rows, day_column), part, [day.isoformat() for day in emptied])

@@ -10,7 +10,9 @@ before the window are then not read at all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,16 +75,47 @@ def stream_table(
     return reader.schema(SCHEMAS[table]).parquet(f"{source}/{{{table}.parquet}}", recursiveFileLookup=True)
 
 
-def deliveries(log: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[str, DataFrame]]:
-    """A log divided at the given load times, each delivery named by its place in the order.
+@dataclass(frozen=True)
+class Delivery:
+    """The log rows that landed from one time up to another. Those without a load time belong to an open end."""
 
-    Rows without a load time belong to the last one.
-    """
-    loaded_at = F.col("loaded_at")
-    for number, cut in enumerate(sorted(cuts)):
-        yield f"delivery-{number}", log.where(loaded_at < moment(cut))
-        log = log.where(loaded_at.isNull() | (loaded_at >= moment(cut)))
-    yield f"delivery-{len(cuts)}", log
+    start: datetime = datetime.min
+    end: datetime = datetime.max
+
+    @classmethod
+    def named(cls, name: str) -> Delivery:
+        """The delivery with this `name`."""
+        return cls(*(datetime.min + timedelta(microseconds=int(bound)) for bound in name.split("-")))
+
+    @property
+    def name(self) -> str:
+        """Both times, in a form that can name a folder."""
+        return "-".join(str((bound - datetime.min) // timedelta(microseconds=1)) for bound in (self.start, self.end))
+
+    def holds(self) -> Column:
+        """Whether a row belongs to the delivery; never null."""
+        begun = F.lit(True) if self.start == datetime.min else F.col("loaded_at") >= moment(self.start)
+        if self.end == datetime.max:
+            return F.isnull("loaded_at") | begun
+        return F.isnotnull("loaded_at") & begun & (F.col("loaded_at") < moment(self.end))
+
+    def overlaps(self, other: Delivery) -> bool:
+        """Whether a row could belong to both."""
+        return self.start < other.end and other.start < self.end
+
+
+def deliveries(log: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[Delivery, DataFrame]]:
+    """A log divided at the given load times."""
+    for bounds in pairwise(sorted({datetime.min, *cuts, datetime.max})):
+        yield Delivery(*bounds), log.where(Delivery(*bounds).holds())
+
+
+def fingerprint(spark: SparkSession, source: str, tables: Iterable[str]) -> int | None:
+    """A number that changes whenever a file of the tables does; None for a catalog, which cannot tell."""
+    if source.startswith(CATALOG_PREFIX):
+        return None
+    files = spark.read.load([f"{source}/{table}.parquet" for table in tables], "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def check_tables(spark: SparkSession, source: str, tables: Iterable[str]) -> None:

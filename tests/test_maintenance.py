@@ -1,33 +1,71 @@
 """Merges and backfills touch only what they must, and can be repeated."""
 
 from datetime import datetime
+from pathlib import Path
 
 from tests.comparing import assert_matches_sql, rows_of
 from tests.warehouse import access, add_file, frame, write_tables
 from waveplan.operators import daily_usage, history
-from waveplan.operators.access import accesses
+from waveplan.operators.access import accesses, with_query_date
 from waveplan.plans import maintenance
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED
+from waveplan.sources import access_store
+from waveplan.sources.tables import Delivery
 
 
 def test_a_late_delivery_corrects_only_its_days_and_can_be_replayed(spark, store):
     first, second = datetime(2024, 3, 1, 9), datetime(2024, 3, 2, 9)
 
-    def deliver(name, *rows):
-        daily_usage.merge_delivery(accesses(frame(spark, "access_history", list(rows)), PINNED), name, store)
+    def deliver(day, *rows):
+        delivery = Delivery(datetime(2024, 3, day), datetime(2024, 3, day + 1))
+        landed = frame(spark, "access_history", [row | {"loaded_at": delivery.start} for row in rows])
+        daily_usage.merge_delivery(accesses(landed, PINNED), delivery, store)
         return sorted(rows_of(daily_usage.stored_usage(store).select("usage_date", "accesses", "queries", "users")))
 
-    assert deliver("empty") == []
-    deliver("early", access("q1", "D.S.T", start=first), access("q2", "D.S.T", start=second))
+    assert deliver(1) == []
+    deliver(2, access("q1", "D.S.T", start=first), access("q2", "D.S.T", start=second))
     untouched = store.parts(daily_usage.DAILY_USAGE)["2024-03-02"]
 
     late = [access("q1", "D.S.T", start=first), access("q3", "D.S.T", user="BO", start=first)]
     expected = [(first.date(), 3, 2, 2), (second.date(), 1, 1, 1)]
-    assert deliver("late", *late) == deliver("late", *late) == expected
+    assert deliver(9, *late) == deliver(9, *late) == expected
     assert store.parts(daily_usage.DAILY_USAGE)["2024-03-02"] == untouched
 
 
+def test_fewer_more_and_moved_cuts_give_the_same_table(spark, tmp_path, store):
+    march = [datetime(2024, 3, day) for day in range(1, 9)]
+    rows = [access(f"q{n}", "D.S.T", start=march[n % 3], loaded_at=march[n]) for n in range(2, 8)]
+    source = write_tables(tmp_path / "in", access_history=[*rows, access("q", "D.S.T", loaded_at=None)])
+    for days in ([4, 7], [4], [3, 5, 6], []):
+        cuts = [datetime(2024, 3, day) for day in days]
+        merged = maintenance.merge_late_daily_usage(spark, source, target=store, cuts=cuts)
+        assert_matches_sql(merged, source, definition("merge_late_daily_usage"))
+
+
+def test_maintenance_expires_and_merges_days_and_leaves_the_others_alone(spark, store):
+    def deliver(name, *days):
+        rows = frame(spark, "access_history", [access(name, "D.S.T", start=datetime(2024, 1, day)) for day in days])
+        access_store.append(store, with_query_date(accesses(rows, PINNED)), name)
+
+    def maintain():
+        kept = maintenance.maintain_access_store(spark, "/no/such/folder", PINNED.but(lookback_days=83), store)
+        return sorted((row.query_date.day, row.query_id) for row in kept.collect())
+
+    def files():
+        return {file.parent.name[13:15]: file for file in Path(store.location).rglob("*.parquet")}
+
+    deliver("a", 8, 9, 10, 10)
+    deliver("b", 8, 10)
+    before = files()
+    assert maintain() == [(9, "a"), (10, "a"), (10, "a"), (10, "b")]
+    after = files()
+    assert after.keys() == {"09", "10"} and after["09"] == before["09"]
+    assert len(list(Path(store.location).rglob("*.parquet"))) == 2
+    deliver("b", 8, 10)
+    assert len(maintain()) == 4 and files() == after
+
+
 def test_after_an_upsert_the_table_is_current(spark, messy, store):
     first = maintenance.upsert_query_metrics(spark, messy, target=store)
     assert {row.change_kind for row in first.collect()} == {"insert", "update", "delete", "unchanged"}

@@ -9,27 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.operators import daily_usage, history, usage
-from waveplan.operators.access import OBJECT_COLUMNS, accesses, split_path
+from waveplan.operators.access import OBJECT_COLUMNS, accesses, split_path, with_query_date
 from waveplan.plans.inputs import PINNED, PLAN_SOURCES, read_accesses
 from waveplan.plans.measures import query_metrics
 from waveplan.settings import Settings
-from waveplan.sources import access_export, merges
+from waveplan.sources import access_export, access_store, merges
 from waveplan.sources.store import Store
-from waveplan.sources.tables import ACCESS_EXPORT, ACCESS_HISTORY, QUERY_HISTORY, deliveries, read_table
+from waveplan.sources.tables import ACCESS_EXPORT, ACCESS_HISTORY, QUERY_HISTORY, check_tables, deliveries, read_table
 
 USAGE_TABLE = "query_metrics"
 
 # The pinned day is a Monday, and its weekly run starts an hour after the pinned time.
 PINNED_WEEKLY_RUN = PINNED.but(run_time=PINNED.run_time + timedelta(hours=1))
+DELIVERY_CUTS = (datetime(2024, 3, 1), datetime(2024, 3, 25))
 
 
 def load_access_export(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
     """Load exported JSON lines into a typed table, and quarantine those that cannot be used."""
+    check_tables(spark, source, [ACCESS_EXPORT])
     return access_export.load_lines(read_table(spark, source, ACCESS_EXPORT), target or Store.scratch(spark))
 
 
 def merge_access_export(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
     """Fill the gaps in a stored copy of the access log from exported records."""
+    check_tables(spark, source, [ACCESS_EXPORT, ACCESS_HISTORY])
     records = access_export.accepted(access_export.parse_lines(read_table(spark, source, ACCESS_EXPORT)))
     access_log = read_table(spark, source, ACCESS_HISTORY)
     return access_export.merge_into_log(access_log, records, target or Store.scratch(spark))
@@ -42,6 +45,7 @@ def upsert_query_metrics(
 
     A target that has none yet starts from the measures as a run one week earlier saw them.
     """
+    check_tables(spark, source, [ACCESS_HISTORY, QUERY_HISTORY])
     target = target or Store.scratch(spark)
     if not target.exists(USAGE_TABLE):
         last_week = settings.but(run_time=settings.run_time - timedelta(weeks=1))
@@ -62,19 +66,42 @@ def merge_late_daily_usage(
     source: str,
     settings: Settings = PINNED,
     target: Store | None = None,
-    cuts: Sequence[datetime] = (datetime(2024, 3, 1), datetime(2024, 3, 25)),
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
 ) -> DataFrame:
     """Merge the access log into a table of daily usage, delivery by delivery, as it landed.
 
-    ``cuts`` are the load times at which one delivery ends and the next begins. For a given target,
-    keep the earlier cuts and only add later ones.
+    ``cuts`` are the load times at which one delivery ends and the next begins. They may differ from run to run.
     """
+    check_tables(spark, source, [ACCESS_HISTORY])
     target = target or Store.scratch(spark)
-    for name, delivered in deliveries(read_accesses(spark, source, settings), cuts):
-        daily_usage.merge_delivery(delivered, name, target)
+    for delivery, delivered in deliveries(read_accesses(spark, source, settings), cuts):
+        daily_usage.merge_delivery(delivered, delivery, target)
     return daily_usage.stored_usage(target)
 
 
+def maintain_access_store(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
+) -> DataFrame:
+    """Expire the kept accesses of the days before the window, merge each day's small files, and return the rest.
+
+    This tends what `incremental_usage_metrics` keeps in a target, and reads no log. Without a target, the log's
+    accesses are first stored in deliveries cut at ``cuts``, and then tended as of the following week's run.
+    """
+    if target is None:
+        check_tables(spark, source, [ACCESS_HISTORY])
+        target = Store.scratch(spark)
+        for delivery, delivered in deliveries(read_accesses(spark, source, settings), cuts):
+            access_store.append(target, with_query_date(delivered), delivery.name)
+        [next_week] = history.last_weekly_runs(settings.run_time + timedelta(days=8), weeks=1)
+        settings = settings.but(run_time=next_week)
+    access_store.maintain(target, settings.window_start and settings.window_start.date())
+    return split_path(access_store.read(target))
+
+
 def weekly_plan_history(
     spark: SparkSession,
     source: str,
@@ -87,6 +114,7 @@ def weekly_plan_history(
 
     Weeks that the target already has are skipped, unless ``redo`` is set.
     """
+    check_tables(spark, source, PLAN_SOURCES)
     tables = (read_table(spark, source, table) for table in PLAN_SOURCES)
     runs = history.last_weekly_runs(settings.run_time, weeks)
     return history.backfill(*tables, settings, runs, target or Store.scratch(spark), redo)

@@ -12,8 +12,9 @@ from waveplan import Store
 from waveplan.plans import streams
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED
+from waveplan.sources import access_store
 from waveplan.sources.tables import stream_table
-from waveplan.streaming import last_use, log_join
+from waveplan.streaming import last_use, log_join, promotions, usage_metrics
 
 STREAMED = {
     "incremental_usage_metrics": ["access_history"],
@@ -36,11 +37,11 @@ RESULT_TABLES = {
 class StoppingStore(Store):
     """Stops a job at the worst time: its result is stored, but Spark has not noted the batch as done."""
 
-    def replace(self, table, rows):
-        return self._stop_after(table, super().replace(table, rows))
+    def replace(self, table, *arguments):
+        return self._stop_after(table, super().replace(table, *arguments))
 
-    def replace_parts(self, table, rows, part, names=()):
-        return self._stop_after(table, super().replace_parts(table, rows, part, names))
+    def replace_parts(self, table, *arguments):
+        return self._stop_after(table, super().replace_parts(table, *arguments))
 
     def _stop_after(self, table, written):
         if table in RESULT_TABLES:
@@ -82,22 +83,62 @@ def test_accesses_leave_the_window_without_their_files_being_read_again(spark, t
     assert queries(PINNED.but(run_time=NOW + timedelta(days=7))) == {"T": 1}
 
 
-def test_an_access_waits_for_its_query_until_the_query_log_has_moved_on(spark, tmp_path, store):
+def test_an_access_waits_for_its_query_however_far_the_query_log_moves_on(spark, tmp_path, store):
     limit = YESTERDAY + timedelta(hours=3)
-    source = write_tables(tmp_path / "in", access_history=[access(name, "D.S.T") for name in ("on", "past", "never")])
+    source = write_tables(tmp_path / "in", access_history=[access(name, "D.S.T") for name in ("on", "past", "late")])
 
     def deliver(*queries):
         add_file(source, "query_history", list(queries))
         joined = streams.stream_join_logs(spark, source, target=store)
         return sorted(rows_of(joined.select("query_id", "matched"))), log_join.waiting_accesses(store).count()
 
-    assert deliver() == ([("never", False), ("on", False), ("past", False)], 3)
-    final = [("never", False), ("on", True), ("past", False)]
+    assert deliver() == ([("late", False), ("on", False), ("past", False)], 3)
+    final = [("late", False), ("on", True), ("past", False)]
     too_late = query("past", loaded_at=limit + timedelta(microseconds=1))
     assert deliver(query("on", loaded_at=limit), too_late) == (final, 2)
     much_later = NOW + timedelta(days=30)
     assert deliver(query("wrong_clock", loaded_at=much_later), query("on_time")) == (final, 2)
-    assert deliver(query("other", loaded_at=much_later)) == (final, 0)
+    waiting = store.parts(log_join.JOINED)[f"{log_join.WAITING}{YESTERDAY.date()}"]
+    assert deliver(query("other", loaded_at=much_later)) == (final, 2)
+    assert waiting in store.parts(log_join.JOINED).values()
+    assert deliver(query("late")) == ([("late", True), *final[1:]], 1)
+
+
+def test_a_small_batch_has_only_its_own_objects_measured_again(spark, tmp_path, store, monkeypatch):
+    rows = [access("q1", "D.S.A", start=NOW - timedelta(days=9)), access("q2", "D.S.B")]
+    source = write_tables(tmp_path / "in", access_history=rows, query_history=[query("q2", 5), query("q3", 70)])
+    measured, model_metrics = [], usage_metrics.model_metrics
+
+    def recording(accesses, *others):
+        measured.append({row.object_path for row in accesses.collect()})
+        return model_metrics(accesses, *others)
+
+    def refresh():
+        metrics = streams.incremental_usage_metrics(spark, source, target=store)
+        assert_matches_sql(metrics, source, definition("incremental_usage_metrics"))
+        return store.parts(access_store.KEPT)
+
+    monkeypatch.setattr(usage_metrics, "model_metrics", recording)
+    days = refresh()
+    add_file(source, "access_history", [access("q3", "D.S.B")])
+    assert days.items() < refresh().items()
+    add_file(source, "query_history", [query("q1", 9)])
+    add_file(source, "access_history", [access("q4", "D.S.B")])
+    refresh()
+    assert measured == [{"D.S.A", "D.S.B"}, {"D.S.B"}, {"D.S.A", "D.S.B"}]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(streams.stream_last_use, last_use.LAST_USE), (streams.stream_wave_promotions, promotions.FIRST_QUERIES)],
+)
+def test_a_batch_of_one_row_touches_one_bucket(spark, tmp_path, store, job, table):
+    source = write_tables(tmp_path / "in", access_history=[access("q1", *(f"D.S.T{n}" for n in range(99)))])
+    job(spark, source, target=store)
+    before = set(store.parts(table).values())
+    add_file(source, "access_history", [access("q2", "D.S.T1", start=NOW)])
+    job(spark, source, target=store)
+    assert (len(before), len(before & set(store.parts(table).values()))) == (8, 7)
 
 
 def test_a_stream_can_keep_running(spark, tmp_path, store):

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from waveplan.operators.metrics import METRICS_TABLE
 from waveplan.plans.inputs import PINNED
 from waveplan.settings import Settings
+from waveplan.sources import access_store
 from waveplan.sources.store import Store
-from waveplan.sources.tables import ACCESS_EXPORT, ACCESS_HISTORY, QUERY_HISTORY, stream_table
+from waveplan.sources.tables import ACCESS_EXPORT, ACCESS_HISTORY, QUERY_HISTORY, check_tables, stream_table
 from waveplan.streaming import export_ingest, last_use, log_join, promotions, rolling_usage, usage_metrics
 
 
@@ -28,7 +29,8 @@ def incremental_usage_metrics(
     ``access_source`` says where those arrive, if not beside the other tables.
     """
     target = target or Store.scratch(spark)
-    stream = stream_table(spark, access_source or source, ACCESS_HISTORY)
+    check_tables(spark, source, usage_metrics.SIDE_TABLES)
+    stream = _stream(access_source or source, ACCESS_HISTORY, target, access_store.KEPT)
     query = usage_metrics.maintain_metrics(stream, source, settings, target)
     query.awaitTermination()
     if any(progress.numInputRows for progress in query.recentProgress):
@@ -41,7 +43,8 @@ def stream_access_export(
 ) -> DataFrame:
     """Ingest exported JSON lines into a clean table of accesses without repeats."""
     target = target or Store.scratch(spark)
-    export_ingest.ingest(stream_table(spark, source, ACCESS_EXPORT), settings, target).awaitTermination()
+    lines = _stream(source, ACCESS_EXPORT, target, export_ingest.EXPORTED)
+    export_ingest.ingest(lines, settings, target).awaitTermination()
     return export_ingest.ingested(target)
 
 
@@ -50,7 +53,7 @@ def stream_join_logs(
 ) -> DataFrame:
     """Attach each query's cost and status to its accesses while both logs stream in."""
     target = target or Store.scratch(spark)
-    streams = (stream_table(spark, source, table) for table in (ACCESS_HISTORY, QUERY_HISTORY))
+    streams = (_stream(source, table, target, log_join.JOINED) for table in (ACCESS_HISTORY, QUERY_HISTORY))
     log_join.join_logs(*streams, settings, target).awaitTermination()
     return log_join.costed_accesses(target)
 
@@ -60,7 +63,8 @@ def stream_rolling_usage(
 ) -> DataFrame:
     """Track seven-day usage per schema, to see which areas are growing or going quiet."""
     target = target or Store.scratch(spark)
-    rolling_usage.track(stream_table(spark, source, ACCESS_HISTORY), settings, target).awaitTermination()
+    stream = _stream(source, ACCESS_HISTORY, target, rolling_usage.ROLLING)
+    rolling_usage.track(stream, settings, target).awaitTermination()
     return rolling_usage.rolling_usage(target)
 
 
@@ -69,7 +73,8 @@ def stream_last_use(
 ) -> DataFrame:
     """Keep a table of when and by whom each object was last read, to check before retiring it."""
     target = target or Store.scratch(spark)
-    last_use.track(stream_table(spark, source, ACCESS_HISTORY), settings, target).awaitTermination()
+    stream = _stream(source, ACCESS_HISTORY, target, last_use.LAST_USE)
+    last_use.track(stream, settings, target).awaitTermination()
     return last_use.last_uses(target, settings.run_time)
 
 
@@ -78,5 +83,13 @@ def stream_wave_promotions(
 ) -> DataFrame:
     """Raise an alert when an object's query count passes a wave threshold."""
     target = target or Store.scratch(spark)
-    promotions.watch(stream_table(spark, source, ACCESS_HISTORY), settings, target).awaitTermination()
+    stream = _stream(source, ACCESS_HISTORY, target, promotions.ALERTS)
+    promotions.watch(stream, settings, target).awaitTermination()
     return promotions.alerts(target)
+
+
+def _stream(source: str, table: str, target: Store, result: str) -> DataFrame:
+    """An input table as a stream. Its columns are checked before the first run; later ones reopen no old file."""
+    if not target.exists(result):
+        check_tables(target.spark, source, [table])
+    return stream_table(target.spark, source, table)

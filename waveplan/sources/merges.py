@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waveplan.sources.store import Store
 
@@ -25,11 +27,39 @@ def insert_new(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -
     store.append(table, rows)
 
 
-def upsert(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store the rows in place of those with the same key, and return the table."""
-    if store.exists(table):
-        rows = without_keys_of(store.read(table, rows.schema), rows, keys).unionByName(rows)
-    return store.replace(table, rows)
+class Buckets(NamedTuple):
+    """Some of the ``count`` parts into which a table's rows are hashed by their ``keys``."""
+
+    keys: Sequence[str]
+    count: int
+    names: frozenset[str] = frozenset()
+
+    @classmethod
+    def touched_by(cls, rows: DataFrame, keys: Sequence[str], store: Store, table: str) -> Buckets:
+        """The buckets that the rows fall in. A new table gets one bucket per shuffle partition, for good."""
+        noted = store.notes(table) if store.exists(table) else {}
+        layout = cls(keys, noted.get("buckets") or int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+        return layout._replace(names=frozenset(name for (name,) in rows.select(layout.of_row()).distinct().collect()))
+
+    def of_row(self) -> Column:
+        """The name of a row's bucket."""
+        return F.pmod(F.hash(*self.keys), F.lit(self.count)).cast("string")
+
+    def read(self, store: Store, table: str, schema: StructType) -> DataFrame:
+        """The table's rows in these buckets."""
+        return store.read_parts(table, self.names, schema)
+
+    def replace(self, store: Store, table: str, rows: DataFrame) -> None:
+        """Make the rows the content of these buckets. The files of the others stay as they are."""
+        arranged = rows.repartition(self.count, *self.keys)
+        store.replace_parts(table, arranged, self.of_row(), self.names, {"buckets": self.count})
+
+
+def upsert(store: Store, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Store the rows in place of those with the same key, rewriting only the `Buckets` that they fall in."""
+    buckets = Buckets.touched_by(rows, keys, store, table)
+    unchanged = without_keys_of(buckets.read(store, table, rows.schema), rows, keys)
+    buckets.replace(store, table, unchanged.unionByName(rows))
 
 
 def compare(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ from waveplan.sources.store import Store
 from waveplan.streaming import micro_batches
 
 LAST_USE = "last_use"
+LAST_USE_SCHEMA = """
+    object_path string, object_type string, first_used_at timestamp_ntz, last_used_at timestamp_ntz, last_user string"""
 
 
 def track(access_stream: DataFrame, settings: Settings, store: Store, every: str | None = None) -> StreamingQuery:
@@ -43,4 +45,5 @@ def track(access_stream: DataFrame, settings: Settings, store: Store, every: str
 
 def last_uses(store: Store, run_time: datetime) -> DataFrame:
     """The stored objects, with their idle days at the given time."""
-    return split_path(store.read(LAST_USE)).withColumn("days_since_last_use", days_since("last_used_at", run_time))
+    uses = split_path(store.read(LAST_USE, LAST_USE_SCHEMA))
+    return uses.withColumn("days_since_last_use", days_since("last_used_at", run_time))

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waveplan.functions.times import day_of, moment
+from waveplan.functions.times import day_of
 from waveplan.operators.access import ACCESS_COLUMNS, accesses, split_path
 from waveplan.operators.usage import COST_COLUMNS, join_costs
+from waveplan.session import spread_by
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
 from waveplan.streaming import micro_batches
 
 ARRIVED = "arrived_log_rows"
 JOINED = "costed_accesses"
-WAITING = "waiting"
+WAITING = "waiting-"
 
 OUTCOME = [*COST_COLUMNS, "execution_status"]
 ACCESS = ["object_path", "object_type", "user_name", "query_id", "query_start_time", "loaded_at"]
@@ -34,14 +35,13 @@ def join_logs(
     store: Store,
     every: str | None = None,
     tolerance: timedelta = timedelta(hours=3),
-    patience: timedelta = timedelta(days=10),
 ) -> StreamingQuery:
     """Give each access the query log row of its id that landed within ``tolerance`` of it.
 
     An access is stored at once, and for good as soon as its query's row is known. Until then it
-    stands as unmatched in the table's `WAITING` part and is tried against each later batch, until a
-    batch's query log rows all landed more than ``patience`` too late for it. A watermarked join would
-    instead drop late files, and hold back the last unmatched accesses until later rows came.
+    stands as unmatched in the `WAITING` part of its load day, for however long, and is tried again by
+    any batch with a query row that landed close to that day. A watermarked join would instead drop
+    late files, and hold back the last unmatched accesses until later rows came.
     """
     reads = accesses(access_stream, settings).select(*ACCESS)
     outcomes = query_stream.select("query_id", "loaded_at", *OUTCOME, day_of("loaded_at").alias("outcome_day"))
@@ -49,7 +49,7 @@ def join_logs(
 
     def update(batch: DataFrame, name: str) -> None:
         if name not in store.parts(JOINED):
-            _join_batch(store.append(ARRIVED, batch, name), name, store, tolerance, patience)
+            _join_batch(store.append(ARRIVED, batch, name), name, store, tolerance)
 
     return micro_batches.start(both, store, JOINED, update, every)
 
@@ -72,26 +72,27 @@ def costed_accesses(store: Store) -> DataFrame:
 
 def waiting_accesses(store: Store) -> DataFrame:
     """The accesses that stand as unmatched for now, but whose query's row may still come."""
-    return store.spark.read.schema(JOINED_SCHEMA).parquet(store.parts(JOINED)[WAITING]).select(*ACCESS)
+    parts = {name for name in store.parts(JOINED) if name.startswith(WAITING)}
+    return store.read_parts(JOINED, parts, JOINED_SCHEMA).select(*ACCESS)
 
 
-def _join_batch(arrived: DataFrame, name: str, store: Store, tolerance: timedelta, patience: timedelta) -> None:
-    """Store the batch's settled accesses and replace the waiting ones, in one write."""
+def _join_batch(arrived: DataFrame, name: str, store: Store, tolerance: timedelta) -> None:
+    """Store the batch's settled accesses and replace the waiting ones of the days that it can affect, in one write."""
     is_access, loaded_at = F.isnotnull("object_path"), F.col("loaded_at")
-    first_day, last_day, oldest_query = arrived.agg(
-        F.min(F.when(is_access, day_of(loaded_at - tolerance))),
-        F.max(F.when(is_access, day_of(loaded_at + tolerance))),
-        F.min(F.when(~is_access, loaded_at)),
-    ).first()
-    # New accesses need the query rows of their own days; waiting ones need only the new query rows.
+    in_reach = F.sequence(day_of(loaded_at - tolerance), day_of(loaded_at + tolerance))
+    spans = arrived.where(loaded_at.isNotNull()).select(is_access, day_of(loaded_at), in_reach).distinct().collect()
+    # New accesses need the query rows within their reach; waiting ones need only the new query rows.
+    query_days: set[date] = {day for of_access, _, days in spans if of_access for day in days}
+    waiting = {f"{WAITING}{day}" for of_access, own, days in spans for day in ([own] if of_access else days)}
+    waiting &= store.parts(JOINED).keys()
+
     reads = arrived.where(is_access).select(*ACCESS)
-    queries = store.read(ARRIVED, arrived.schema).where(F.col("outcome_day").between(first_day, last_day))
-    if store.exists(JOINED):
-        reads = reads.unionByName(waiting_accesses(store))
+    queries = store.read(ARRIVED, arrived.schema).where(F.col("outcome_day").isin(query_days))
+    if waiting:
+        reads = reads.unionByName(store.read_parts(JOINED, waiting, JOINED_SCHEMA).select(*ACCESS))
         queries = queries.unionByName(arrived.where(~is_access))
 
     may_match = ~F.col("matched") & F.isnotnull("query_id") & loaded_at.isNotNull()
-    if oldest_query:
-        may_match &= loaded_at + (tolerance + patience) >= moment(oldest_query)
-    part = F.when(may_match, WAITING).otherwise(name)
-    store.replace_parts(JOINED, attach_outcomes(reads, queries, tolerance), part, [WAITING, name])
+    part = F.when(may_match, F.concat(F.lit(WAITING), day_of(loaded_at))).otherwise(name)
+    joined = attach_outcomes(reads, queries, tolerance).withColumn("part", part)
+    store.replace_parts(JOINED, spread_by(joined, "part"), F.col("part"), {name, *waiting})

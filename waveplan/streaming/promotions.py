@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waveplan.operators.access import OBJECT, accesses, split_path
+from waveplan.session import write_and_reread
 from waveplan.settings import Settings
+from waveplan.sources.merges import Buckets
 from waveplan.sources.store import Store
 from waveplan.streaming import micro_batches
 
 FIRST_QUERIES = "promotion_first_queries"
 ALERTS = "promotion_alerts"
+ALERTS_SCHEMA = "object_path string, object_type string, threshold bigint, crossed_at timestamp_ntz"
 
 
 def watch(access_stream: DataFrame, settings: Settings, store: Store, every: str | None = None) -> StreamingQuery:
@@ -21,18 +24,20 @@ def watch(access_stream: DataFrame, settings: Settings, store: Store, every: str
     Only an object's earliest queries can decide that, one more than the highest threshold, so only
     those are remembered. Merging a batch into them gives the same result in any order and any
     number of times; a file that comes late can move an alert's time back, but never doubles it.
+    Both tables are bucketed by object, and a batch rewrites only the buckets of its own objects.
     """
     thresholds = sorted({settings.waves.regular_queries, settings.waves.heavy_queries})
     columns = [*OBJECT, "query_id", "loaded_at"]
 
     def update(batch: DataFrame, _name: str) -> None:
-        if store.exists(FIRST_QUERIES):
-            batch = store.read(FIRST_QUERIES, batch.schema).unionByName(batch)
-        first = store.replace(FIRST_QUERIES, _earliest_queries(batch, thresholds[-1] + 1))
-        crossings = first.select(
+        new = write_and_reread(_earliest_queries(batch, thresholds[-1] + 1))
+        buckets = Buckets.touched_by(new, OBJECT, store, FIRST_QUERIES)
+        merged = buckets.read(store, FIRST_QUERIES, new.schema).unionByName(new)
+        buckets.replace(store, FIRST_QUERIES, _earliest_queries(merged, thresholds[-1] + 1))
+        crossings = buckets.read(store, FIRST_QUERIES, new.schema).select(
             *OBJECT, (F.col("place") - 1).cast("long").alias("threshold"), F.col("loaded_at").alias("crossed_at")
         )
-        store.replace(ALERTS, split_path(crossings.where(F.col("threshold").isin(thresholds))))
+        buckets.replace(store, ALERTS, crossings.where(F.col("threshold").isin(thresholds)))
 
     arriving = accesses(access_stream, settings).select(*columns).dropna(subset=["query_id", "loaded_at"])
     return micro_batches.start(arriving, store, ALERTS, update, every)
@@ -40,7 +45,7 @@ def watch(access_stream: DataFrame, settings: Settings, store: Store, every: str
 
 def alerts(store: Store) -> DataFrame:
     """The alerts raised so far."""
-    return store.read(ALERTS)
+    return split_path(store.read(ALERTS, ALERTS_SCHEMA))
 
 
 def _earliest_queries(loads: DataFrame, kept: int) -> DataFrame:

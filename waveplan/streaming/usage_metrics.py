@@ -8,17 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from waveplan.operators.access import OBJECT, accesses, with_query_date, within_window
-from waveplan.operators.metrics import METRICS_TABLE, model_metrics
+from waveplan.operators.access import OBJECT, accesses, split_path, with_query_date, within_window
+from waveplan.operators.metrics import METRICS_TABLE, MODEL, model_metrics
+from waveplan.operators.prefilter import possibly_in
+from waveplan.operators.snapshots import store_snapshot, stored_settings
+from waveplan.session import write_and_reread
 from waveplan.settings import Settings
+from waveplan.sources import access_store
+from waveplan.sources.merges import without_keys_of
 from waveplan.sources.store import Store
-from waveplan.sources.tables import OBJECT_DEPENDENCIES, QUERY_HISTORY, read_table
+from waveplan.sources.tables import OBJECT_DEPENDENCIES, QUERY_HISTORY, fingerprint, read_table
 from waveplan.streaming import micro_batches
 
-ARRIVED = "arrived_accesses"
-ARRIVED_SCHEMA = """
-    object_path string, object_type string, user_name string, query_id string,
-    query_start_time timestamp_ntz, query_date date"""
+SIDE_TABLES = (QUERY_HISTORY, OBJECT_DEPENDENCIES)
 
 
 def maintain_metrics(
@@ -38,16 +40,35 @@ def maintain_metrics(
     """
 
     def update(batch: DataFrame, name: str) -> None:
-        store.append(ARRIVED, batch, name)
-        refresh_metrics(source, settings.but(run_time=clock()) if clock else settings, store)
+        access_store.append(store, batch, name)
+        refresh_metrics(source, settings.but(run_time=clock()) if clock else settings, store, name)
 
-    arriving = accesses(access_stream, settings).select(*OBJECT, "user_name", "query_id", "query_start_time")
-    return micro_batches.start(with_query_date(arriving), store, METRICS_TABLE, update, every)
+    arriving = with_query_date(accesses(access_stream, settings)).select(*access_store.KEPT_COLUMNS)
+    return micro_batches.start(arriving, store, METRICS_TABLE, update, every)
 
 
-def refresh_metrics(source: str, settings: Settings, store: Store) -> DataFrame:
-    """Replace the metrics from the kept accesses that are still within the window."""
-    current = within_window(store.read(ARRIVED, ARRIVED_SCHEMA), settings.window_start)
-    query_log = read_table(store.spark, source, QUERY_HISTORY)
-    dependencies = read_table(store.spark, source, OBJECT_DEPENDENCIES)
-    return store.replace(METRICS_TABLE, model_metrics(current, query_log, dependencies, settings))
+def refresh_metrics(source: str, settings: Settings, store: Store, delivery: str | None = None) -> DataFrame:
+    """Replace the metrics from the kept accesses that are still within the window.
+
+    If nothing has changed since the last refresh but for one ``delivery``, only its objects are measured again,
+    and only their queries leave the scan of the query log.
+    """
+    first_day = settings.window_start and settings.window_start.date()
+    current = within_window(access_store.read(store, first_day), settings.window_start)
+    query_log, dependencies = (read_table(store.spark, source, table) for table in SIDE_TABLES)
+    side_files = fingerprint(store.spark, source, SIDE_TABLES)
+    if delivery and _is_unchanged(store, settings, side_files):
+        touched = write_and_reread(access_store.read(store, first_day, delivery).select(*OBJECT).distinct())
+        current = write_and_reread(possibly_in(current, touched, "object_path").join(touched, OBJECT, "left_semi"))
+        fresh = model_metrics(current, possibly_in(query_log, current, "query_id"), dependencies, settings)
+        metrics = without_keys_of(store.read(METRICS_TABLE), split_path(touched, "model_name"), MODEL).union(fresh)
+    else:
+        metrics = model_metrics(current, query_log, dependencies, settings)
+    return store_snapshot(store, METRICS_TABLE, metrics, settings, side_files=side_files)
+
+
+def _is_unchanged(store: Store, settings: Settings, side_files: int | None) -> bool:
+    if side_files is None or not store.exists(METRICS_TABLE):
+        return False
+    same_files = store.notes(METRICS_TABLE).get("side_files") == side_files
+    return same_files and stored_settings(store, METRICS_TABLE) == settings

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows
-from tests.warehouse import access, frame, query, write_tables
+from tests.warehouse import access, add_file, frame, query, write_tables
 from waveplan.functions.times import moment
 from waveplan.operators import idleness, sketches
 from waveplan.operators.access import accesses
@@ -50,6 +50,22 @@ def test_lookbacks_on_odd_rows(spark, messy):
     assert_close_counts(rows_of(estimates.approx_lookback_usage(spark, messy)), sql_rows(messy, exact))
 
 
+def test_stored_summaries_answer_without_the_log_and_are_renewed_by_day(spark, tmp_path, store):
+    rows = [access("q1", "D.S.T", start=CUT), access("q2", "D.S.T")]
+    source = write_tables(tmp_path / "in", access_history=rows)
+
+    def counts(source, **arguments):
+        usage = estimates.approx_lookback_usage(spark, source, target=store, **arguments)
+        return dict(rows_of(usage.select("lookback_days", "accesses")))
+
+    assert counts(source, lookbacks=[7]) == {7: 1}
+    assert counts("/no/such/folder", lookbacks=[45]) == {45: 2}
+    earlier_day = store.parts(estimates.DAILY_SUMMARIES)["2024-03-02"]
+    add_file(source, "access_history", [access("q3", "D.S.T")])
+    assert counts(source, lookbacks=[7, 45], update_from=datetime(2024, 3, 31, 18)) == {7: 2, 45: 3}
+    assert earlier_day in store.parts(estimates.DAILY_SUMMARIES).values()
+
+
 def test_p95_on_odd_rows(spark, messy):
     exact = f"SELECT {OBJECT}, list(total_elapsed_time) FROM ({definition('paired_rows')}) GROUP BY ALL"
     timings = {row[:4]: sorted(ms for ms in row[4] if ms is not None) for row in sql_rows(messy, exact)}

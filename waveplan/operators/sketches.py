@@ -16,6 +16,9 @@ REGISTER_BITS = 13
 # KLL quantile sketches of this size err by about 0.15% in rank, and are exact up to as many values.
 QUANTILE_SKETCH_SIZE = 2000
 
+SUMMARY_SCHEMA = """
+    usage_date date, object_path string, object_type string, accesses bigint, query_sketch binary, user_sketch binary"""
+
 
 def approximate_counts(accesses: DataFrame) -> DataFrame:
     """Per object: exact accesses and last use, and estimated distinct queries and users, in one shuffle."""

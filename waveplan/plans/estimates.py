@@ -8,11 +8,12 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import idleness, sketches
-from waveplan.operators.access import split_path
+from waveplan.operators.access import split_path, within_window
+from waveplan.operators.daily_usage import replace_days
 from waveplan.plans.inputs import PINNED, read_accesses
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
-from waveplan.sources.tables import QUERY_HISTORY, read_table
+from waveplan.sources.tables import ACCESS_HISTORY, QUERY_HISTORY, check_tables, read_table
 
 DAILY_SUMMARIES = "daily_usage_sketches"
 
@@ -34,10 +35,22 @@ def approx_lookback_usage(
     settings: Settings = PINNED,
     target: Store | None = None,
     lookbacks: Sequence[int] = (30, 90, 180),
+    update_from: datetime | None = None,
 ) -> DataFrame:
-    """Store a small summary per object and day, and answer several lookbacks from those alone."""
-    accesses = read_accesses(spark, source, settings.but(lookback_days=None))
-    summaries = (target or Store.scratch(spark)).replace(DAILY_SUMMARIES, sketches.daily_summaries(accesses))
+    """Answer several lookbacks from a small stored summary per object and day, without the log.
+
+    The log is read only to fill a target that has no summaries yet, or to renew the days from ``update_from`` on.
+    """
+    target = target or Store.scratch(spark)
+    if update_from or not target.exists(DAILY_SUMMARIES):
+        check_tables(spark, source, [ACCESS_HISTORY])
+        accesses = read_accesses(spark, source, settings.but(lookback_days=None))
+        if target.exists(DAILY_SUMMARIES):
+            accesses = within_window(accesses, datetime.combine(update_from, time()))
+        replace_days(target, DAILY_SUMMARIES, sketches.daily_summaries(accesses), "usage_date")
+    first_day = settings.run_time.date() - timedelta(days=max(lookbacks))
+    days = {day for day in target.parts(DAILY_SUMMARIES) if day >= first_day.isoformat()}
+    summaries = target.read_parts(DAILY_SUMMARIES, days, sketches.SUMMARY_SCHEMA)
     return split_path(sketches.lookback_usage(summaries, settings.run_time.date(), lookbacks))
 
 

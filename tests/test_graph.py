@@ -1,7 +1,7 @@
 """Graph algorithms against brute force, on graphs that are deep, dense or circular."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, pairwise
 
@@ -11,8 +11,9 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.warehouse import NOW, access, frame
 from waveplan import Settings
-from waveplan.operators import co_access, communities, graph, lineage, skew
+from waveplan.operators import co_access, communities, downstream, graph, lineage, skew
 from waveplan.operators.access import accesses
+from waveplan.session import write_and_reread
 
 
 def links_of(spark, pairs):
@@ -53,12 +54,40 @@ def distances(pairs):
     return found
 
 
-def test_blast_radius(spark):
+@pytest.fixture(params=[False, True], ids=["unfolded", "folded"])
+def folding(request, monkeypatch):
+    if request.param:
+        monkeypatch.setattr(downstream, "FOLD_FROM_LINKS", 0)
+        monkeypatch.setattr(downstream, "FOLD_SHARE", 0)
+
+
+def test_blast_radius(spark, folding):
     others = {node: [n for to, n in reached.items() if to != node] for node, reached in distances(tangle()).items()}
     expected = [(node, hops.count(1), len(hops), max(hops)) for node, hops in others.items() if hops]
     assert_same_rows(rows_of(lineage.blast_radius(links_of(spark, tangle()))), expected)
 
 
+def test_user_impact(spark, folding):
+    pairs = [(source.upper(), dependent.upper()) for source, dependent in tangle()]
+    chance, reach = random.Random(1), distances(pairs)
+    users = {node: {f"U{chance.randrange(200)}" for _ in range(chance.randrange(4))} for node in [*reach, "ALONE"]}
+    reads = links_of(spark, [(node, user) for node in users for user in users[node]]).toDF("object_path", "user_name")
+    affected = {node: users[node].union(*map(users.get, reached)) for node, reached in reach.items() if reached}
+    expected = [(node, len(users[node]), len(everyone)) for node, everyone in affected.items()]
+    assert_same_rows(rows_of(lineage.user_impact(reads, links_of(spark, pairs))), expected)
+
+
+def test_retirement_blockers(spark, folding):
+    chance, reach = random.Random(2), distances(tangle()) | {"ALONE": {}}
+    waves = {node: chance.choice(["Wave 1", "DEPRECATE", "DEPRECATE", None]) for node in reach} | {"ALONE": "DEPRECATE"}
+    expected = []
+    for node in (node for node in reach if waves[node] == "DEPRECATE"):
+        active = sorted((hops, other) for other, hops in reach[node].items() if waves[other] == "Wave 1")
+        expected.append((node, len(active), bool(active), active[0][1] if active else None))
+    planned = links_of(spark, list(waves.items())).toDF("full_name", "migration_wave").dropna()
+    assert_same_rows(rows_of(lineage.retirement_blockers(planned, links_of(spark, tangle()))), expected)
+
+
 def test_cycles(spark):
     reach = distances(tangle())
     mutual = {node: [other for other in reached if node in reach[other]] for node, reached in reach.items()}
@@ -98,6 +127,24 @@ def test_a_hub_never_has_its_sources_paired_with_its_dependents(spark, monkeypat
     assert dict(rows_of(per_depth)) == {0: 50_000, 1: 1, 2: 50_000, 3: 1}
 
 
+def test_everything_behind_a_hub_is_counted_without_being_listed(spark):
+    """Listing it would take 5 billion rows. Every source and every dependent also has a branch of its own."""
+    branches = [("IN", "SIDE"), ("OUT", "END")]
+    pairs = [pair for n in range(50_000) for pair in ((f"IN{n}", "HUB"), ("HUB", f"OUT{n}"))]
+    pairs += [(f"{stem}{n}", f"{leaf}{n}") for n in range(50_000) for stem, leaf in branches]
+    links = write_and_reread(links_of(spark, pairs))
+
+    def tally(rows):
+        return {row[:-1]: row[-1] for row in rows.groupBy(rows.columns[1:]).count().collect()}
+
+    assert tally(lineage.blast_radius(links)) == {(2, 100_002, 3): 50_000, (50_000, 100_000, 2): 1, (1, 1, 1): 50_000}
+    reads = spark.range(50_000).selectExpr("'END' || id AS object_path", "string(id) AS user_name")
+    assert tally(lineage.user_impact(reads, links)) == {(0, 50_000): 50_001, (0, 1): 50_000}
+    waves = spark.range(50_000).selectExpr("stack(2, 'IN' || id, 'DEPRECATE', 'END' || id, 'Wave 3')")
+    blockers = lineage.retirement_blockers(waves.toDF("full_name", "migration_wave"), links)
+    assert tally(blockers) == {(50_000, True, "END0"): 50_000}
+
+
 @pytest.mark.parametrize(
     "algorithm", [lineage.blast_radius, lineage.cycles, lineage.independent_groups, lineage.build_levels]
 )
@@ -106,7 +153,8 @@ def test_no_links_give_no_rows(spark, algorithm):
 
 
 @pytest.mark.parametrize(("min_shared", "narrow_objects"), [(1, 3), (5, 1), (5, 6)])
-def test_co_accessed_pairs_are_exact_wherever_wide_begins(spark, min_shared, narrow_objects):
+def test_co_accessed_pairs_are_exact_wherever_wide_begins(spark, monkeypatch, min_shared, narrow_objects):
+    monkeypatch.setattr(co_access, "BLOCK_OBJECTS", 6)
     chance = random.Random(5)
     names = [f"D.S.T{number}" for number in range(30)]
     baskets = [chance.sample(names, chance.choice([1, 2, 3, 5, 8, 20])) for _ in range(40)]
@@ -153,3 +201,12 @@ def test_cutover_batches_recover_teams_that_share_only_a_hub(spark):
     assert {(row.batch_id, row.batch_size) for row in batches} == {(min(each), len(each)) for each in members.values()}
     found = [sorted(name for name in batch if name != "D.CORE.CALENDAR") for batch in members.values()]
     assert sorted(filter(None, found)) == sorted([*teams, ["D.S.LONER"]])
+
+
+def test_cutover_batches_are_merged_until_no_two_pull_at_each_other(spark):
+    pairs = list(pairwise(f"N{number}" for number in range(400)))
+    batches = communities.cutover_batches(accesses_of(spark, []), links_of(spark, pairs), 1, min_pull=0.001)
+    batch = dict(rows_of(batches.select("full_name", "batch_id")))
+    volume = Counter(batch[node] for pair in pairs for node in pair)
+    ties = [(volume[batch[a]], volume[batch[b]]) for a, b in pairs if batch[a] != batch[b]]
+    assert ties and all(1 - one * other / volume.total() <= 0.001 * min(one, other) for one, other in ties)

@@ -1,8 +1,9 @@
 """Pairs of objects that queries often read together.
 
 The count is exact, yet a query that scans thousands of objects does not cost millions of rows. A
-*narrow* query has a small, bounded number of pairs, which are counted directly. A *wide* query is
-only looked up, for the pairs that can still reach the threshold.
+*narrow* query has a small, bounded number of pairs, which are counted directly. Of its *wide* queries,
+each object sets the widest aside, to be looked up only for the pairs that can still reach the threshold.
+The others are paired in tiles of bounded size, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.operators.access import with_full_name
-from waveplan.session import cut_lineage, write_and_reread
+from waveplan.session import cut_lineage, task_count, write_and_reread
 
 NARROW_OBJECTS = 16
+BLOCK_OBJECTS = 256
 
 PAIR = ["object_a", "object_b"]
 
@@ -30,17 +32,18 @@ def co_accessed_pairs(accesses: DataFrame, min_shared: int, narrow_objects: int
         .where(F.col("queries") >= min_shared)
     )
     wide_reads = write_and_reread(_distinct_wide_reads(baskets.where("is_wide")))
+    wide_reads = write_and_reread(_set_aside_widest(wide_reads, frequent, min_shared))
 
-    proposed = _narrow_pairs(baskets.where("NOT is_wide")).unionByName(_wide_pairs(wide_reads, frequent, min_shared))
-    counted = proposed.groupBy(*PAIR).agg(F.sum("narrow").alias("narrow"))
+    proposed = _narrow_pairs(baskets.where("NOT is_wide")).unionByName(_wide_pairs(wide_reads.where("NOT aside")))
+    counted = proposed.groupBy(*PAIR).agg(F.sum("paired").alias("paired"))
     for side in "ab":
         counted = counted.join(frequent.toDF(f"object_{side}", f"queries_{side}", f"wide_{side}"), f"object_{side}")
-    candidates = cut_lineage(counted.where(F.col("narrow") + F.least("wide_a", "wide_b") >= min_shared))
+    candidates = cut_lineage(counted.where(F.col("paired") + F.least("wide_a", "wide_b") >= min_shared))
 
-    shared = F.col("narrow") + F.zeroifnull("wide")
+    shared = F.col("paired") + F.zeroifnull("unpaired")
     overlap = shared / (F.col("queries_a") + F.col("queries_b") - shared)
     return (
-        candidates.join(_shared_wide_queries(candidates, wide_reads), PAIR, "left")
+        candidates.join(_shared_but_set_aside(candidates, wide_reads), PAIR, "left")
         .where(shared >= min_shared)
         .select(*PAIR, shared.alias("shared_queries"), overlap.alias("overlap"))
     )
@@ -57,7 +60,7 @@ def _baskets(accesses: DataFrame, narrow_objects: int) -> DataFrame:
 def _narrow_pairs(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("objects", F.posexplode("objects").alias("place", "object_a"))
     later = F.slice("objects", F.col("place") + 2, F.size("objects"))
-    return firsts.select("object_a", F.explode(later).alias("object_b"), F.lit(1).alias("narrow"))
+    return firsts.select("object_a", F.explode(later).alias("object_b"), F.lit(1).alias("paired"))
 
 
 def _distinct_wide_reads(reads: DataFrame) -> DataFrame:
@@ -75,30 +78,36 @@ def _distinct_wide_reads(reads: DataFrame) -> DataFrame:
     return reads.join(distinct, "query_id").select("query_id", "full_name", "width", "runs")
 
 
-def _wide_pairs(wide_reads: DataFrame, frequent: DataFrame, min_shared: int) -> DataFrame:
-    """A superset of the pairs that reach the threshold through wide queries alone.
+def _set_aside_widest(wide_reads: DataFrame, frequent: DataFrame, min_shared: int) -> DataFrame:
+    """The wide reads of frequent objects, with each object's widest marked as ``aside``.
 
-    Two objects with t shared queries still share one after each has dropped its t - 1 widest (the
+    Two objects with t shared queries still share one after each has set aside its t - 1 widest (the
     prefix filter of set similarity joins). So a few scans of everything propose no pairs at all.
     """
-    reads = wide_reads.join(frequent.where(F.col("wide_queries") >= min_shared), "full_name", "left_semi")
+    reads = wide_reads.join(frequent, "full_name", "left_semi")
     widest_first = Window.partitionBy("full_name").orderBy(F.desc("width"), "query_id")
     # The limit on the place is applied before the shuffle, so the running sum sees only a few rows.
     widest = reads.withColumn("place", F.row_number().over(widest_first)).where(F.col("place") < min_shared)
-    dropped = widest.withColumn("so_far", F.sum("runs").over(widest_first)).where(F.col("so_far") < min_shared)
-    kept = reads.join(dropped, ["query_id", "full_name"], "left_anti").select("query_id", "full_name")
-    paired = kept.toDF("query_id", "object_a").join(kept.toDF("query_id", "object_b"), "query_id")
-    return paired.where(F.col("object_a") < F.col("object_b")).select(*PAIR, F.lit(0).alias("narrow"))
-
-
-def _shared_wide_queries(candidates: DataFrame, wide_reads: DataFrame) -> DataFrame:
-    """Count by going through the wide queries of a pair's rarer object and looking up the other."""
-    a_is_rarer = F.col("wide_a") <= F.col("wide_b")
-    probes = candidates.where(F.least("wide_a", "wide_b") > 0).select(
-        *PAIR,
-        F.when(a_is_rarer, F.col("object_a")).otherwise(F.col("object_b")).alias("full_name"),
-        F.when(a_is_rarer, F.col("object_b")).otherwise(F.col("object_a")).alias("other"),
-    )
-    others = wide_reads.select("query_id", F.col("full_name").alias("other"))
-    found = probes.join(wide_reads, "full_name").join(others, ["query_id", "other"])
-    return found.groupBy(*PAIR).agg(F.sum("runs").alias("wide"))
+    aside = widest.select("query_id", "full_name", (F.sum("runs").over(widest_first) < min_shared).alias("aside"))
+    return reads.join(aside, ["query_id", "full_name"], "left").fillna({"aside": False})
+
+
+def _wide_pairs(reads: DataFrame) -> DataFrame:
+    """The pairs within each query. Its objects are hashed into blocks, and each two blocks are a join key."""
+    blocks = F.ceil(F.col("width") / BLOCK_OBJECTS)
+    own, every = F.pmod(F.xxhash64("full_name"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    tiled = reads.select("query_id", own, every, "full_name", "runs")
+    tile = ["query_id", "block_a", "block_b"]
+    firsts = tiled.toDF(*tile, "object_a", "paired").repartition(task_count(reads.sparkSession), *tile)
+    seconds = tiled.drop("runs").toDF("query_id", "block_b", "block_a", "object_b")
+    return firsts.join(seconds.hint("shuffle_hash"), tile).where("object_a < object_b").select(*PAIR, "paired")
+
+
+def _shared_but_set_aside(candidates: DataFrame, wide_reads: DataFrame) -> DataFrame:
+    """Per pair: the shared queries that were left ``unpaired``, found from the few reads that each object set aside."""
+    sides = F.array(*(F.struct(F.col(a).alias("full_name"), F.col(b).alias("other")) for a, b in (PAIR, PAIR[::-1])))
+    probes = candidates.where(F.least("wide_a", "wide_b") > 0).select(*PAIR, F.inline(sides))
+    others = wide_reads.select("query_id", "full_name", "aside").toDF("query_id", "other", "other_aside")
+    found = probes.join(wide_reads.where("aside"), "full_name").join(others, ["query_id", "other"])
+    once = found.where("NOT other_aside OR full_name = object_a")
+    return once.groupBy(*PAIR).agg(F.sum("runs").alias("unpaired"))

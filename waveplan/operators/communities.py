@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,12 @@ from waveplan.session import cut_lineage, write_and_reread
 VOLUMES = ("source_volume", "dependent_volume")
 
 
-def cutover_batches(
-    accesses: DataFrame, links: DataFrame, link_weight: int = 2, min_pull: float = 0.1, passes: int = 4
-) -> DataFrame:
+def cutover_batches(accesses: DataFrame, links: DataFrame, link_weight: int = 2, min_pull: float = 0.1) -> DataFrame:
     """Every object that is read or linked, with its batch's first name and size.
 
     Objects are tied by the queries that read both, and by a link as by ``link_weight`` queries. In
     each pass every batch joins the neighbour it is most strongly tied to, beyond what their traffic
-    would give by chance (the gain in modularity). Merging ends after ``passes``, or when no such
+    would give by chance (the gain in modularity). Merging ends only when no such
     excess is above ``min_pull`` of the smaller batch's ties. A calendar table that everybody reads
     has no excess with anyone, so it does not glue the whole warehouse into one batch.
     """
@@ -30,7 +30,7 @@ def cutover_batches(
     alone = ends.groupBy("node", F.col("node").alias("group")).agg(F.sum("weight").cast("double").alias("volume"))
     merges = [write_and_reread(alone)]
     total = merges[0].agg(F.sum("volume")).first()[0] or 1.0
-    for number in range(passes):
+    for number in count():
         ties = _between_batches(ties, merges[-1])
         if number:
             ties = write_and_reread(ties.groupBy(*ENDS, *VOLUMES).agg(F.sum("weight").alias("weight")))
@@ -78,11 +78,18 @@ def _best_partners(ties: DataFrame, total: float, min_pull: float) -> DataFrame:
 
 
 def _merge(batches: DataFrame, partners: DataFrame) -> DataFrame:
-    """Chains of best partners end in a pair that chose each other. Each batch goes four steps towards it."""
-    two = partners.toDF("node", "near").join(partners.toDF("near", "far"), "near").select("node", "near", "far")
-    four = two.select("node", F.col("far").alias("via")).join(two.toDF("via", "near", "far"), "via")
+    """Chains of best partners end in a pair that chose each other. Each batch joins the pair at the end of its own."""
+    two = partners.toDF("node", "near").join(partners.toDF("near", "far"), "near")
+    is_pair = F.col("node") == F.col("far")
+    ahead = two.select("node", F.when(is_pair, F.least("near", "far")).otherwise(F.col("far")), is_pair)
+    ahead = ahead.toDF("node", "via", "arrived")
+    while True:
+        doubled = ahead.select("node", "via").join(ahead.toDF("via", "further", "arrived"), "via")
+        ahead = write_and_reread(doubled.select("node", F.col("further").alias("via"), "arrived"))
+        if ahead.where("NOT arrived").isEmpty():
+            break
     before = batches.select(F.col("group").alias("node"), "volume").distinct()
-    group = F.coalesce(F.least("near", "far"), "node").alias("group")
-    after = cut_lineage(before.join(four, "node", "left").select("node", group, "volume"))
+    group = F.coalesce("via", "node").alias("group")
+    after = cut_lineage(before.join(ahead, "node", "left").select("node", group, "volume"))
     volumes = after.groupBy("group").agg(F.sum("volume").alias("volume"))
     return after.drop("volume").join(splittable(volumes), "group")

@@ -30,6 +30,13 @@ def nodes(links: DataFrame) -> DataFrame:
     return links.select(F.explode(F.array(*ENDS)).alias("node")).distinct()
 
 
+def degrees(links: DataFrame) -> DataFrame:
+    """Per ``node``: how many links are ``starting`` and ``ending`` there."""
+    starts = F.col("end") == "source"
+    ends = links.unpivot([], ENDS, "end", "node")
+    return ends.groupBy("node").agg(F.count_if(starts).alias("starting"), F.count_if(~starts).alias("ending"))
+
+
 def reverse(links: DataFrame) -> DataFrame:
     """The links, pointing the other way."""
     return links.select(F.col("dependent").alias("source"), F.col("source").alias("dependent"))
@@ -42,13 +49,12 @@ def label_ends(links: DataFrame, labels: DataFrame, label: str, how: str = "inne
     return links
 
 
-def reachable(origins: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``origin`` with every ``node`` it leads to and the fewest ``hops``; itself at 0 hops.
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``route`` with every ``node`` that its starting nodes lead to and the fewest ``hops``; those at 0 hops.
 
-    This is the only result here that can outgrow the links, so it serves only exact counts.
+    This is the only result here that can outgrow the links, so it serves only exact counts on a reduced graph.
     """
-    seeds = origins.select("origin", F.col("origin").alias("node"))
-    return _spread(seeds, links, lambda rows: rows.groupBy("origin", "node").agg(F.min("hops").alias("hops")))
+    return _spread(starts, links, lambda rows: rows.groupBy("route", "node").agg(F.min("hops").alias("hops")))
 
 
 def least_reaching(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def between_cycles(links: DataFrame) -> DataFrame:
     """Every ``node`` on a cycle, and usually few others: those in which ever longer walks start and end."""
     suspects, remaining = nodes(links), None
     for stride in _strides(links):
-        suspects = cut_lineage(_degrees(stride.walks).where(F.least("starting", "ending") > 0).select("node"))
+        suspects = cut_lineage(degrees(stride.walks).where(F.least("starting", "ending") > 0).select("node"))
         before, remaining = remaining, suspects.count()
         if remaining == before:
             break
@@ -139,17 +145,11 @@ def _doubling_cost_and_hubs(walks: DataFrame, size: int) -> tuple[float, DataFra
     """At most how many rows joining the walks end to start gives, and the starts that need salting."""
     if size**2 <= STRIDE_ROWS_IN_ANY_CASE:
         return size**2, None
-    degrees = _degrees(walks)
-    cost, widest = degrees.agg(F.sum(F.col("ending").cast("double") * F.col("starting")), F.max("starting")).first()
+    counts = degrees(walks)
+    cost, widest = counts.agg(F.sum(F.col("ending").cast("double") * F.col("starting")), F.max("starting")).first()
     if widest <= skew.ROWS_PER_SALT:
         return cost, None
-    return cost, cut_lineage(skew.heavy_keys(degrees, "node", "starting"))
-
-
-def _degrees(walks: DataFrame) -> DataFrame:
-    starts = F.col("end") == "source"
-    ends = walks.unpivot([], ENDS, "end", "node")
-    return ends.groupBy("node").agg(F.count_if(starts).alias("starting"), F.count_if(~starts).alias("ending"))
+    return cost, cut_lineage(skew.heavy_keys(counts, "node", "starting"))
 
 
 def _doubled(walks: DataFrame) -> DataFrame:

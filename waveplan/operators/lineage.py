@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.functions.scoring import wave_at, wave_position
-from waveplan.operators import components, graph
+from waveplan.operators import components, downstream, graph, skew
 from waveplan.operators.access import with_full_name
 from waveplan.session import cut_lineage
 from waveplan.settings import DEPRECATE
@@ -14,30 +14,27 @@ from waveplan.settings import DEPRECATE
 
 def blast_radius(links: DataFrame) -> DataFrame:
     """Per object with dependents: how many are direct, how many in all, and how far the farthest is."""
-    return (
-        _downstream_of_sources(links)
-        .groupBy(F.col("origin").alias("full_name"))
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("direct_dependents"),
-            F.count_if(F.col("hops") > 0).alias("all_dependents"),
-            F.max("hops").alias("max_hops"),
-        )
+    links = cut_lineage(links)
+    direct = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("direct_dependents"))
+    return direct.join(downstream.count_marked(downstream.reduce_graph(links), graph.nodes(links)), "node").select(
+        F.col("node").alias("full_name"),
+        "direct_dependents",
+        (F.col("marked") - 1).alias("all_dependents"),
+        F.col("farthest").alias("max_hops"),
     )
 
 
 def user_impact(accesses: DataFrame, links: DataFrame) -> DataFrame:
     """Per object with dependents: its own users, and those of it and of everything built on it."""
-    readers = with_full_name(accesses).select(F.col("full_name").alias("node"), "user_name").distinct()
-    affected = (
-        _downstream_of_sources(links)
-        .join(readers, "node")
-        .groupBy("origin", "user_name")
-        .agg(F.min("hops").alias("hops"))
-        .groupBy("origin")
-        .agg(F.count_if(F.col("hops") == 0).alias("direct_users"), F.count("*").alias("affected_users"))
-    )
-    everyone = _sources(links).join(affected, "origin", "left").fillna(0)
-    return everyone.withColumnRenamed("origin", "full_name")
+    links = cut_lineage(links)
+    readers = with_full_name(accesses).select(F.col("full_name").alias("node"), "user_name").dropna().distinct()
+    readers = cut_lineage(readers)
+    users = skew.with_position(readers.groupBy("user_name").count(), "user_name")
+    numbered = skew.lookup_join(readers, users.withColumnRenamed("position", "number"), "user_name", "count")
+    affected = downstream.count_distinct(downstream.reduce_graph(links), numbered)
+    sources = links.select(F.col("source").alias("node")).distinct()
+    everyone = sources.join(readers.groupBy("node").count(), "node", "left").join(affected, "node", "left")
+    return everyone.fillna(0).toDF("full_name", "direct_users", "affected_users")
 
 
 def build_levels(links: DataFrame) -> DataFrame:
@@ -90,23 +87,11 @@ def retirement_blockers(waves: DataFrame, links: DataFrame) -> DataFrame:
     waves = cut_lineage(waves)
     retiring = F.col("migration_wave") == DEPRECATE
     candidates = waves.where(retiring).select(F.col("full_name").alias("origin"))
-    active = waves.where(~retiring).select(F.col("full_name").alias("node"), F.lit(True).alias("active"))
-    blocker = F.when(F.col("active"), F.struct("hops", "node"))
-    return (
-        graph.reachable(candidates, links)
-        .join(active, "node", "left")
-        .groupBy(F.col("origin").alias("full_name"))
-        .agg(
-            F.count("active").alias("active_dependents"),
-            (F.count("active") > 0).alias("blocked"),
-            F.min(blocker)["node"].alias("nearest_blocker"),
-        )
+    active = waves.where(~retiring).select(F.col("full_name").alias("node"))
+    blockers = downstream.count_marked(downstream.reduce_graph(cut_lineage(links), candidates), active)
+    return candidates.toDF("node").join(blockers, "node", "left").select(
+        F.col("node").alias("full_name"),
+        F.zeroifnull("marked").alias("active_dependents"),
+        F.isnotnull("marked").alias("blocked"),
+        F.col("nearest.name").alias("nearest_blocker"),
     )
-
-
-def _sources(links: DataFrame) -> DataFrame:
-    return links.select(F.col("source").alias("origin")).distinct()
-
-
-def _downstream_of_sources(links: DataFrame) -> DataFrame:
-    return graph.reachable(_sources(links), links)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import access, frame
-from waveplan.operators import skew
+from waveplan.operators import prefilter, skew, usage
 from waveplan.operators.access import with_query_date
-from waveplan.plans import figures, measures, questions, reports, sequencing, streams
+from waveplan.plans import figures, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, fresh_metrics
 
@@ -48,6 +48,34 @@ def test_days_before_the_window_are_not_read_from_a_partitioned_log(spark, tmp_p
     for file in log.glob("query_date=2023-05-01/*.parquet"):
         file.write_bytes(b"deliberately corrupted for the test")
     assert rows_of(measures.object_access(spark, str(tmp_path)).select("query_id")) == [("edge",)]
+    assert rows_of(steps.filter_lookback(spark, str(tmp_path)).select("query_id")) == [("edge",)]
+
+
+@pytest.mark.parametrize("band_bits", [0, 7])
+def test_the_percentile_of_a_large_log_is_the_same_through_bands(spark, messy, monkeypatch, band_bits):
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    monkeypatch.setattr(usage, "BAND_BITS", band_bits)
+    assert_matches_sql(fresh_metrics(spark, messy, PINNED), messy, definition("model_usage_metrics"))
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 20_000), (2**19, 2_020)])
+def test_a_prefilter_keeps_every_match_even_when_it_is_full(spark, conf, words, most):
+    conf({"spark.waveplan.filterWords": str(words)})
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS key", "id AS filter_word")
+    keys = spark.range(0, 20_000, 10).selectExpr("int(id) AS key", "'found' AS value")
+    assert 2_000 <= prefilter.possibly_in(rows, keys, "key").count() <= most
+    assert prefilter.only_keys(rows, keys, "key").count() == 2_000
+    assert_same_rows(rows_of(prefilter.sparse_left_join(rows, keys, "key")), rows_of(rows.join(keys, "key", "left")))
+
+
+def test_positions_and_group_summaries_equal_those_of_one_window(spark, conf, monkeypatch):
+    conf(AS_ON_LARGE_DATA)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = spark.range(3000).selectExpr("if(id % 3 > 0, 0, id % 400) AS key", "id")
+    numbered = rows.selectExpr("*", "row_number() OVER (ORDER BY key, id) - 1")
+    assert_same_rows(rows_of(skew.with_position(rows, "key", "id")), rows_of(numbered))
+    summed = rows.selectExpr("*", "count(*) OVER (PARTITION BY key)", "sum(id) OVER (PARTITION BY key)")
+    assert_same_rows(rows_of(skew.with_group_summary(rows, "key", F.sum("id").alias("sum"))), rows_of(summed))
 
 
 def test_a_question_skips_the_measures_that_it_does_not_show(spark, messy, plan_of):

@@ -9,6 +9,7 @@ from waveplan.functions.scoring import criticality
 from waveplan.functions.times import days_since
 from waveplan.operators.access import OBJECT_COLUMNS, split_path
 from waveplan.operators.dependencies import NAME, REFERENCED, dependency_metrics, join_dependents
+from waveplan.operators.prefilter import possibly_in
 from waveplan.operators.usage import query_metrics
 from waveplan.settings import Settings
 
@@ -48,7 +49,12 @@ def model_metrics(
     settings: Settings,
     percentile: bool = True,
 ) -> DataFrame:
-    """`METRIC_COLUMNS` per model, without the p95 time if ``percentile`` is off."""
+    """`METRIC_COLUMNS` per model, without the p95 time if ``percentile`` is off.
+
+    A run for chosen databases needs few of the query log's rows, and keeps the others out of the shuffle.
+    """
+    if settings.databases is not None:
+        query_log = possibly_in(query_log, accesses, "query_id")
     usage = used_models(query_metrics(accesses, query_log, settings.list_limit, percentile))
     joined = join_dependents(usage, dependency_metrics(dependencies, settings.list_limit))
     scored = split_path(joined, "model_name").withColumns(

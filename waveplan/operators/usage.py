@@ -2,8 +2,8 @@
 
 One object, user or query may own a large share of the log. So every measure is first reduced on a
 finer key than the object, with Spark's map-side combine, and repeats travel as weights, never as
-rows. The task that finishes an object sees one row per distinct user, or per distinct duration in
-whole milliseconds. Those numbers depend on the accounts and on the longest query, not on the traffic.
+rows. The task that finishes an object sees one row per distinct user, or per band of durations.
+Those numbers depend on the accounts and on the longest query, not on the traffic.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from waveplan.functions.numbers import rounded_ratio_sql, wide_sql
 from waveplan.operators.access import OBJECT
 from waveplan.operators.lists import list_members
+from waveplan.session import estimated_bytes, write_and_reread
 
 SUCCESS = "SUCCESS"
 PERCENTILE = 95
+# From this size of the query log on, the percentile is found through bands of 2^BAND_BITS milliseconds.
+BANDS_FROM_BYTES, BAND_BITS = 16 * 2**20, 12
 
 ELAPSED = "total_elapsed_time"
 COST_COLUMNS = [ELAPSED, "bytes_scanned", "rows_produced"]
@@ -84,12 +87,13 @@ def audience(accesses: DataFrame, list_limit: int | None = None) -> DataFrame:
     return listed.withColumnRenamed("user_name", "users_list")
 
 
-def performance(paired: DataFrame, percentile: bool = True) -> DataFrame:
-    """Per object of `paired_reads`: its queries, their mean costs, their p95 time and the error rate.
+def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = True) -> DataFrame:
+    """Per object: its queries, their mean costs, their p95 time and the error rate.
 
     For the exact percentile, the sums are first taken per duration. That histogram is one more
     shuffle, so the percentile can be left out.
     """
+    paired = paired_reads(accesses, query_log)
     terms = {
         "queries": "if(query_id IS NULL, 0, 1)",
         "weight": "weight",
@@ -105,7 +109,8 @@ def performance(paired: DataFrame, percentile: bool = True) -> DataFrame:
         f"{error_rate_sql('failures', 'weight')} AS error_rate",
     ]
     if percentile:
-        paired = _with_percentile_part(paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms)))
+        histogram = paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms))
+        paired = _with_percentile_part(histogram, by_bands=estimated_bytes(query_log) >= BANDS_FROM_BYTES)
         terms = {name: name for name in [*terms, "p95_hundredths"]}
         measures.append("CAST(p95_hundredths AS DOUBLE) / 100 AS p95_execution_time_ms")
     return paired.groupBy(*OBJECT).agg(*_summed(terms | _mean_terms(ELAPSED))).selectExpr(*OBJECT, *measures)
@@ -120,7 +125,7 @@ def query_metrics(
     accesses: DataFrame, query_log: DataFrame, list_limit: int | None = None, percentile: bool = True
 ) -> DataFrame:
     """All usage measures per object. Every object bears the whole cost of each query that read it."""
-    measured = performance(paired_reads(accesses, query_log), percentile)
+    measured = performance(accesses, query_log, percentile)
     usage = audience(accesses, list_limit).join(measured, OBJECT)
     return usage.selectExpr(*OBJECT, *(name for name in USAGE_COLUMNS if name in usage.columns))
 
@@ -148,19 +153,35 @@ def _mean_sql(cost: str, places: int) -> str:
     return rounded_ratio_sql(f"{cost}_sum", f"{cost}_count", places)
 
 
-def _with_percentile_part(histogram: DataFrame) -> DataFrame:
+def _with_percentile_part(histogram: DataFrame, by_bands: bool) -> DataFrame:
     """Add ``p95_hundredths``: what each duration adds to its object's interpolated percentile.
 
     Lay an object's n timings side by side in order, each 100 wide. The percentile is the mean over
     the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, so a duration counts by its
     overlap with that stretch. All of this is whole numbers, and the result is exact.
+
+    A hot object of a large log can have millions of distinct durations. So ``by_bands`` places only the totals
+    of coarse bands, and then sorts just the one or two bands that the stretch lies in.
     """
-    timed = f"if({ELAPSED} IS NULL, 0, weight)"
-    up_to = f"PARTITION BY {', '.join(OBJECT)} ORDER BY {ELAPSED} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    placed = histogram.selectExpr(
+    timed = histogram.withColumn("timed", F.expr(f"if({ELAPSED} IS NULL, 0, weight)"))
+    overlap = "(least(own_end, stretch_start + 100) - greatest(own_end - 100 * timed, stretch_start))"
+    part = f"if({overlap} > 0, {wide_sql(ELAPSED)} * {overlap}, NULL) AS p95_hundredths"
+    if not by_bands:
+        return _side_by_side(timed, ELAPSED).selectExpr("*", part)
+    timed = write_and_reread(timed.withColumn("band", F.shiftright(ELAPSED, BAND_BITS)))
+    bands = _side_by_side(timed.groupBy(*OBJECT, "band").agg(F.sum("timed").alias("timed")), "band")
+    wanted = bands.where(f"{overlap} > 0").selectExpr(*OBJECT, "band", "stretch_start", "own_end - 100 * timed AS edge")
+    within = Window.partitionBy(*OBJECT, "band").orderBy(ELAPSED)
+    own_end = F.col("edge") + 100 * F.sum("timed").over(within)
+    parts = timed.join(wanted, [*OBJECT, "band"]).withColumn("own_end", own_end).selectExpr(*OBJECT, part)
+    return timed.unionByName(parts, allowMissingColumns=True)
+
+
+def _side_by_side(rows: DataFrame, order: str) -> DataFrame:
+    """Add where each row's ``timed`` timings end within its object, and where the percentile's stretch starts."""
+    up_to = f"PARTITION BY {', '.join(OBJECT)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return rows.selectExpr(
         "*",
-        f"100 * sum({timed}) OVER ({up_to} CURRENT ROW) AS own_end",
-        f"{PERCENTILE} * (sum({timed}) OVER ({up_to} UNBOUNDED FOLLOWING) - 1) AS stretch_start",
+        f"100 * sum(timed) OVER ({up_to} CURRENT ROW) AS own_end",
+        f"{PERCENTILE} * (sum(timed) OVER ({up_to} UNBOUNDED FOLLOWING) - 1) AS stretch_start",
     )
-    overlap = f"(least(own_end, stretch_start + 100) - greatest(own_end - 100 * {timed}, stretch_start))"
-    return placed.selectExpr("*", f"if({overlap} > 0, {wide_sql(ELAPSED)} * {overlap}, NULL) AS p95_hundredths")

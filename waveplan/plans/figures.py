@@ -140,59 +140,91 @@ def plan_totals(
 
 
 def metric_query_count(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("database",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("database",),
 ) -> DataFrame:
     """Add up the models' query counts, by default per database."""
-    return _metric(spark, source, settings, "query_count", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["query_count"])
 
 
 def metric_user_count(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("wave",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("wave",),
 ) -> DataFrame:
     """Add up the models' user counts, by default per wave."""
-    return _metric(spark, source, settings, "user_count", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["user_count"])
 
 
 def metric_model_count(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("type", "wave")
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("type", "wave"),
 ) -> DataFrame:
     """Count the models, by default per type and wave."""
-    return _metric(spark, source, settings, "model_count", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["model_count"])
 
 
 def metric_dependency_count(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("schema",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("schema",),
 ) -> DataFrame:
     """Add up the models' dependents, by default per schema name."""
-    return _metric(spark, source, settings, "dependency_count", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["dependency_count"])
 
 
 def metric_avg_dependencies(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("risk",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("risk",),
 ) -> DataFrame:
     """Find the mean number of dependents, by default per risk label."""
-    return _metric(spark, source, settings, "avg_dependencies", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["avg_dependencies"])
 
 
 def metric_avg_execution_ms(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("type",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("type",),
 ) -> DataFrame:
     """Find the mean of the models' mean query times, by default per type."""
-    return _metric(spark, source, settings, "avg_execution_ms", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["avg_execution_ms"])
 
 
 def metric_avg_criticality(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("impact",)
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("impact",),
 ) -> DataFrame:
     """Find the mean criticality score, by default per impact label."""
-    return _metric(spark, source, settings, "avg_criticality", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["avg_criticality"])
 
 
 def metric_avg_days_since_use(
-    spark: SparkSession, source: str, settings: Settings = PINNED, by: Sequence[str] = ("database", "schema")
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    by: Sequence[str] = ("database", "schema"),
 ) -> DataFrame:
     """Find the mean idle days, by default per schema."""
-    return _metric(spark, source, settings, "avg_days_since_use", by)
+    return named_metrics.metrics_by(current_plan(spark, source, settings, target), by, ["avg_days_since_use"])
 
 
 def _per_object(measured: DataFrame, figure: str) -> DataFrame:
@@ -200,9 +232,5 @@ def _per_object(measured: DataFrame, figure: str) -> DataFrame:
 
 
 def _cost(spark: SparkSession, source: str, settings: Settings, figure: str, percentile: bool = False) -> DataFrame:
-    paired = usage.paired_reads(read_accesses(spark, source, settings), read_table(spark, source, QUERY_HISTORY))
-    return _per_object(usage.performance(paired, percentile), figure)
-
-
-def _metric(spark: SparkSession, source: str, settings: Settings, metric: str, by: Sequence[str]) -> DataFrame:
-    return named_metrics.metrics_by(current_plan(spark, source, settings, None), by, [metric])
+    accesses, query_log = read_accesses(spark, source, settings), read_table(spark, source, QUERY_HISTORY)
+    return _per_object(usage.performance(accesses, query_log, percentile), figure)

@@ -61,7 +61,8 @@ def split_object_name(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_lookback(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
     """List the entries that lie within the usage window."""
-    return _entries(spark, source, access.in_window(settings.window_start))
+    recent = access.within_window(read_table(spark, source, ACCESS_HISTORY), settings.window_start)
+    return split_path(access.flatten(recent)).select(*ACCESS_COLUMNS)
 
 
 def filter_object_domain(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:

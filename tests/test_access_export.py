@@ -24,14 +24,15 @@ def changed(**members):
 def test_each_line_gets_the_first_reason_that_applies(spark):
     bad_times = [None, 5, "", "2024-03-01", "2024-03-01T10:00:00", "2024-02-30T10:00:00Z", "2024-03-01T25:00:00Z"]
     bad_times += ["2024-03-01 10:00:00Z", "2024-03-01T10:00:00Z\n", "2024-03-01T10:00:00 UTC"]
+    bad_times += ["2024-0301T10:0000Z", "2024-03-01T10:0000Z", "2024-03-01T100000Z", "20240301T10:00:00Z"]
     cases = {
         "bad_json": [
             *(None, "", " ", "null", "7", '"text"', f"[{GOOD}]", GOOD[:-1], GOOD + " x", GOOD + GOOD),
             *(f"{GOOD},{GOOD}", GOOD + '],"end":0}', GOOD.replace('"', "'"), GOOD[:-1] + ",}", GOOD[:-1] + ',"n":NaN}'),
         ],
         "no_query_id": [
-            *("{}", GOOD.replace("query_id", "QUERY_ID")),
-            *(changed(query_id=value) for value in (None, "", 7, ["q"])),
+            *("{}", GOOD.replace("query_id", "QUERY_ID"), GOOD.replace('"q"', '{"a":1,"a":2}')),
+            *(changed(query_id=value) for value in (None, "", 7, -1.5e300, True, ["q"])),
         ],
         "bad_time": [changed(query_start_time=value, base_objects_accessed=4) for value in bad_times],
         "bad_objects": [changed(base_objects_accessed=v) for v in (4, "[]", "", {}, [1], ["x"], [[]], [{}, True])],
@@ -66,6 +67,14 @@ def test_members_are_reduced_but_not_changed(spark):
     assert parsed(spark, payloads, "user_name", "base_objects_accessed") == [("false", reduced), ("", [])]
 
 
+def test_numbers_keep_their_digits_and_an_id_may_look_like_one(spark):
+    users = ["12345678901234567890.123456789", "1e999", "-0.10", '{"a":[1.50,"2.50"]}']
+    payloads = [GOOD.replace('"ANA"', user).replace('"Table"', "2.50").replace('"q"', '"7"') for user in users]
+    objects = [{"objectDomain": "2.50", "objectName": "D.S.T"}]
+    expected = [("7", user, objects) for user in users]
+    assert parsed(spark, payloads, "query_id", "user_name", "base_objects_accessed") == expected
+
+
 def test_loading_again_adds_nothing(spark, messy, store):
     maintenance.load_access_export(spark, messy, store)
     assert_matches_sql(maintenance.load_access_export(spark, messy, store), messy, definition("load_access_export"))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+MARK = "s_"
+_STRING_BODY = r'(?s:[^"\\]++|\\.)*+'
 
 
 def with_json_object(rows: DataFrame, result: str, text: Column, members: str) -> DataFrame:
@@ -25,6 +27,31 @@ def with_json_object(rows: DataFrame, result: str, text: Column, members: str) -
     return parsed_once.withColumn(result, F.when(whole, F.get(found["body"], 0)))
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that holds a JSON string; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def mark_strings(text: Column) -> Column:
+    """The JSON text with `MARK` at the start of every string, member names included.
+
+    Any value can be read as a string. Read from the marked text, it also shows whether it was written as one.
+    """
+    return F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{MARK}$1"')
+
+
+def unmarked(value: Column) -> Column:
+    """A value read from `mark_strings`: the original string, or null if it was none."""
+    return F.when(value.startswith(MARK), F.substr(value, F.lit(len(MARK) + 1)))
+
+
+def may_be_other_than_string(value: Column) -> Column:
+    """Whether a value that was read as a string could be the JSON text of something else."""
+    return value.rlike(r'\A(?:["\[{]|(?:true|false|-?\d++(?:\.\d++)?(?:E-?\d++)?)\z)')
+
+
+def shield_numbers(text: Column, shield: Column) -> Column:
+    """Well-formed JSON with every number as a string between two shields, so that no parser rounds it."""
+    before = f'((?:"{_STRING_BODY}"|[^"0-9-]++)*+)'
+    quoted = F.concat(F.lit('$1"'), shield, F.lit("$2"), shield, F.lit('"'))
+    return F.regexp_replace(text, F.lit(rf"\G{before}([0-9-][0-9.eE+-]*+)"), quoted)
+
+
+def unshielded(value: Column, shield: Column) -> Column:
+    """A value read from `shield_numbers`, with its numbers as they were written."""
+    return F.regexp_replace(value, F.concat(F.lit('"?'), shield, F.lit('"?')), F.lit(""))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
-# Date and time in ISO 8601's extended or basic form; seconds are optional, the zone is not.
+# Date and time in ISO 8601's extended or basic form, but not a mix of both; seconds are optional, the zone is not.
 _ISO_INSTANT = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+    r"\A(?=\d{4}-\d\d-\d\dT\d\d:\d\d(?!\d)|\d{8}T\d{4}(?!:))"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.functions.strict_json import json_string, with_json_object
+from waveplan.functions.strict_json import MARK, mark_strings, unmarked, with_json_object
 from waveplan.labeling.prompts import LABEL_KINDS, classifier_prompt
 from waveplan.operators.metrics import MODEL, MODEL_NAME
 from waveplan.operators.skew import with_previous
@@ -18,9 +18,9 @@ _USUAL_REPLY = r"[ \t\r\n]*+".join([r"\A", r"\{", '"labels"', ":", r"\[", r'"(\w
 def with_labels(replies: DataFrame) -> DataFrame:
     """Add ``label``, the first entry of a reply's ``labels`` if that is text, and ``is_valid``."""
     usual = F.nullif(F.regexp_extract("reply", _USUAL_REPLY, 1), F.lit(""))
-    unusual = F.when(F.isnull("label"), F.col("reply"))
-    parsed = with_json_object(replies.withColumn("label", usual), "answer", unusual, "labels variant")
-    first_entry = json_string(F.try_variant_get("answer.labels", "$[0]", "variant"))
+    unusual = F.when(F.isnull("label"), mark_strings(F.col("reply")))
+    parsed = with_json_object(replies.withColumn("label", usual), "answer", unusual, f"{MARK}labels array<string>")
+    first_entry = unmarked(F.get(f"answer.{MARK}labels", 0))
     labelled = parsed.withColumn("label", F.coalesce("label", first_entry)).drop("answer")
     return labelled.withColumn("is_valid", F.coalesce(F.col("label").isin(*LABELS), F.lit(False)))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveplan.functions.strict_json import json_string, with_json_object
+from waveplan.functions import strict_json
+from waveplan.functions.strict_json import MARK, may_be_other_than_string, with_json_object
 from waveplan.functions.times import parse_instant
 from waveplan.session import use_all_cores
 from waveplan.sources.merges import insert_new
@@ -21,8 +22,10 @@ MERGED_LOG = "access_log"
 
 RECORD_COLUMNS = ["query_id", "query_start_time", "user_name", "base_objects_accessed"]
 
-# Any JSON value fits these three members. The variant tells whether the id was written as a string.
-_HEAD = "query_id variant, query_start_time string, user_name string"
+# Any JSON value fits these three members.
+_HEAD = "query_id string, query_start_time string, user_name string"
+_RECORD = f"{_HEAD}, base_objects_accessed {ACCESSED_OBJECTS}"
+_OBJECT_FIELDS = ("objectDomain", "objectName")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -32,16 +35,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     to find out what is wrong with it.
     """
     payload, misfit = F.col("payload"), F.isnull("record")
-    members = f"{_HEAD}, base_objects_accessed {ACCESSED_OBJECTS}"
-    parsed = with_json_object(use_all_cores(lines), "record", payload, members)
+    parsed = with_json_object(use_all_cores(lines), "record", payload, _RECORD)
     parsed = with_json_object(parsed, "head", F.when(misfit, payload), _HEAD).withColumns(
         {
-            "query_id": json_string(F.coalesce("record.query_id", "head.query_id")),
+            "query_id": F.coalesce("record.query_id", "head.query_id"),
             "query_start_time": parse_instant(F.coalesce("record.query_start_time", "head.query_start_time")),
             "user_name": F.col("record.user_name"),
             "base_objects_accessed": F.col("record.base_objects_accessed"),
         }
     )
+    parsed = _with_exact_numbers(_with_string_ids_only(parsed))
     reason = (
         F.when(misfit & F.isnull("head"), "bad_json")
         .when(F.coalesce("query_id", F.lit("")) == "", "no_query_id")
@@ -103,3 +106,32 @@ def merge_into_log(access_log: DataFrame, records: DataFrame, store: Store) -> D
     )
     insert_new(store, MERGED_LOG, first_lines.select(*logged.columns), ["query_id"])
     return store.read(MERGED_LOG, logged.schema)
+
+
+def _with_string_ids_only(parsed: DataFrame) -> DataFrame:
+    """Empty a ``query_id`` that was not written as a string. Only the doubtful lines are parsed again."""
+    doubtful = may_be_other_than_string(F.col("query_id"))
+    marked = F.when(doubtful, strict_json.mark_strings(F.col("payload")))
+    parsed = with_json_object(parsed, "marked", marked, f"{MARK}query_id string")
+    confirmed = strict_json.unmarked(F.col(f"marked.{MARK}query_id"))
+    return parsed.withColumn("query_id", F.when(doubtful, confirmed).otherwise(F.col("query_id")))
+
+
+def _with_exact_numbers(parsed: DataFrame) -> DataFrame:
+    """Give numbers in the user and the objects the digits they were written with, again for doubtful lines only."""
+    payload, objects = F.col("payload"), F.col("base_objects_accessed")
+    texts = F.concat(F.array("user_name"), *(F.coalesce(objects[name], F.array()) for name in _OBJECT_FIELDS))
+    shield = F.concat(F.lit("x"), F.md5(payload))
+    parsed = parsed.withColumn("doubtful", F.explode(F.array(F.exists(texts, may_be_other_than_string))))
+    shielded = F.when(F.col("doubtful"), strict_json.shield_numbers(payload, shield))
+    parsed = with_json_object(parsed, "exact", shielded, _RECORD)
+
+    def restored(entry: Column) -> Column:
+        fields = (strict_json.unshielded(entry[name], shield).alias(name) for name in _OBJECT_FIELDS)
+        return F.when(entry.isNotNull(), F.struct(*fields))
+
+    exact = {
+        "user_name": strict_json.unshielded(F.col("exact.user_name"), shield),
+        "base_objects_accessed": F.transform("exact.base_objects_accessed", restored),
+    }
+    return parsed.withColumns({name: F.coalesce(value, name) for name, value in exact.items()})

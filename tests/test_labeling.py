@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows
-from tests.warehouse import access, frame, query, reply, write_tables
+from tests.warehouse import access, add_file, frame, query, reply, write_tables
 from waveplan.labeling import replies
 from waveplan.labeling.classifiers import ModelClassifier
 from waveplan.labeling.learned import LearnedClassifier
-from waveplan.labeling.model_calls import LanguageModel, read_label, read_prose
+from waveplan.labeling.model_calls import LanguageModel, ModelOutageError, read_label, read_prose
 from waveplan.labeling.rationales import ModelWriter
 from waveplan.plans import deployment, labels
 from waveplan.plans.definitions import definition
@@ -23,6 +23,8 @@ REPLIES = {
     '{"labels":["LOW"]}': "LOW",
     '{\n "tokens": 4, "labels" : [ "HIGH", 1 ]\n}': "HIGH",
     '{"labels":["\\u004cOW"]}': "LOW",
+    '{"labels":["LOW",{"a":1,"a":2}]}': "LOW",
+    '{"labels":["1"]}': "1",
     '{"labels":[" low"]}': " low",
     '{"labels":[""]}': "",
     **dict.fromkeys(['{"labels":[]}', '{"labels":null}', '{"label":"LOW"}', '{"Labels":["LOW"]}', '{"labels":"LOW"}']),
@@ -52,7 +54,60 @@ def test_a_refused_prompt_does_not_cost_its_neighbours_their_answers():
 
     answers = LanguageModel(lambda: model, pause_seconds=0).ask(model, ["a", "refused", "b"], read_prose)
     assert answers == {"a": "A", "b": "B"}
-    assert calls == [["a", "refused", "b"], ["a"], ["refused"], ["b"], ["refused"]]
+    assert calls == [["a", "refused", "b"], ["a"], ["refused", "b"], ["refused"], ["b"], ["refused"], ["refused"]]
+
+
+def test_a_dead_model_is_given_up_early_but_refusals_at_the_front_lose_nothing():
+    prompts, calls = [str(number) for number in range(64)], []
+
+    def model(call):
+        calls.append(call)
+        if not refused.isdisjoint(call):
+            raise ConnectionError("no answer")
+        return call
+
+    refused = set(prompts)
+    assert LanguageModel(lambda: model, pause_seconds=0).ask(model, prompts, read_prose) == {} and len(calls) == 24
+    refused = set(prompts[:3])
+    assert LanguageModel(lambda: model, pause_seconds=0).ask(model, prompts, read_prose).keys() == set(prompts[3:])
+
+
+def test_an_outage_raises_and_keeps_the_earlier_plan(spark, tmp_path, store):
+    source = write_tables(tmp_path / "in", access_history=[access("q", "D.S.A", "D.S.SILENT")])
+    before = sorted(rows_of(deployment.migration_plan(spark, source, target=store)))
+    dead = LanguageModel(lambda: lambda *_: 1 / 0, pause_seconds=0)
+    for job, model in [
+        (deployment.refresh_migration_plan, {"classifier": ModelClassifier(dead)}),
+        (deployment.refresh_migration_plan, {"writer": ModelWriter(dead)}),
+        (labels.classify_impact_and_risk, {"model": dead}),
+    ]:
+        with pytest.raises(ModelOutageError, match="none of the"):
+            job(spark, source, target=store, **model)
+    assert sorted(rows_of(store.read("migration_plan"))) == before
+
+    patchy = LanguageModel(lambda: lambda prompts: [None if "SILENT" in prompt else "Because." for prompt in prompts])
+    explained = labels.generate_rationale(spark, source, target=store, model=patchy)
+    assert dict(rows_of(explained.select("model_name", "rationale_source"))) == {"A": "model", "SILENT": "template"}
+
+
+def test_no_prompt_with_an_answer_is_sent_again(spark, tmp_path, store):
+    source = write_tables(tmp_path / "in", access_history=[access("q", "D.S.A", "D.OTHER.A", "D.S.B")])
+    deployment.model_usage_metrics(spark, source, target=store)
+    known = labels.classifier_prompts(spark, source, target=store).where("model_name = 'B'").first().impact_prompt
+    add_file(source, "classifier_replies", [reply(1, "LOW", prompt=known)])
+    asked = tmp_path / "asked.txt"
+
+    def classify(prompts, candidates):
+        with asked.open("a") as record:
+            record.writelines(prompt + "\n" for prompt in prompts)
+        return [json.dumps({"labels": candidates[:1]})] * len(prompts)
+
+    for _ in range(2):
+        model = LanguageModel(lambda: classify)
+        found = labels.classify_impact_and_risk(spark, source, target=store, model=model, reuse_recorded=True)
+        levels = sorted(rows_of(found.select("model_name", "impact_level", "risk_level")))
+        assert levels == [("A", "HIGH", "HIGH"), ("A", "HIGH", "HIGH"), ("B", "LOW", "HIGH")]
+        assert len(asked.read_text().splitlines()) == 3
 
 
 def test_only_prompts_with_unusable_replies_are_asked_again():
@@ -72,12 +127,13 @@ def test_a_plan_from_an_unreliable_model(spark, tmp_path, store):
     source = write_tables(tmp_path / "in", access_history=[access("q", *(f"D.S.{name}" for name in names))])
     asked = tmp_path / "asked.jsonl"
 
-    def classify(prompts):
+    def classify(prompts, candidates):
         import random
 
         if any("CRASH" in prompt for prompt in prompts):
             raise ConnectionError("no answer")
-        return ["???" if "GARBLED" in prompt else json.dumps({"labels": [random.choice(LABELS)]}) for prompt in prompts]
+        chosen = [json.dumps({"labels": [random.choice(candidates)]}) for _ in prompts]
+        return ["???" if "GARBLED" in prompt else label for prompt, label in zip(prompts, chosen)]
 
     def complete(prompts):
         with asked.open("a") as record:

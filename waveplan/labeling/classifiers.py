@@ -8,7 +8,7 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import SparkSession
 
-from waveplan.labeling.model_calls import LanguageModel, read_label
+from waveplan.labeling.model_calls import LanguageModel
 from waveplan.labeling.prompts import classifier_prompt_sql
 from waveplan.settings import HIGH, LOW, MEDIUM
 
@@ -53,14 +53,14 @@ class RuleClassifier:
 
 @dataclass(frozen=True)
 class ModelClassifier:
-    """Asks a language model, which is to choose among `LABELS` and reply like ``{"labels": ["LOW"]}``."""
+    """Asks a language model, which is given the `LABELS` to choose from and replies like ``{"labels": ["LOW"]}``."""
 
     model: LanguageModel
     calls_model: ClassVar[bool] = True
 
     def label_sql(self, spark: SparkSession, kind: str) -> str:
         function = f"classify_{kind}_{uuid.uuid4().hex}"
-        spark.udf.register(function, self.model.as_udf(read_label))
+        spark.udf.register(function, self.model.as_classifier())
         return f"{function}({classifier_prompt_sql(kind)})"
 
 

@@ -15,7 +15,6 @@ from waveplan.labeling.classifiers import LABEL_LIMITS
 from waveplan.labeling.model_calls import LanguageModel
 from waveplan.labeling.prompts import FIGURE_SEPARATOR, PROMPT_FIGURES
 from waveplan.labeling.rationales import WAVE_REASONS
-from waveplan.settings import LOW
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,7 +23,7 @@ _KIND_BY_LAST_CAPTION = {figures[-1].caption: kind for kind, figures in PROMPT_F
 _COLUMN_BY_CAPTION = {f.caption: f.column for figures in PROMPT_FIGURES.values() for f in figures}
 
 
-def classify(prompts: Sequence[str]) -> list[str]:
+def classify(prompts: Sequence[str], labels: Sequence[str]) -> list[str]:
     """Reply to classifier prompts with the label that the fixed rules give for their figures."""
     replies = []
     for prompt in prompts:
@@ -33,9 +32,9 @@ def classify(prompts: Sequence[str]) -> list[str]:
         fitting = (
             label
             for label, limits in LABEL_LIMITS[_KIND_BY_LAST_CAPTION[shown[-1][0]]].items()
-            if any(float(figures[column]) > limit for column, limit in limits.items())
+            if label in labels and any(float(figures[column]) > limit for column, limit in limits.items())
         )
-        replies.append(json.dumps({"labels": [next(fitting, LOW)]}))
+        replies.append(json.dumps({"labels": [next(fitting, labels[-1])]}))
     return replies
 
 

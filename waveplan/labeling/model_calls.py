@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 import time
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,23 +17,29 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waveplan.session import task_count
 from waveplan.settings import LABELS
 
 log = logging.getLogger(__name__)
 
-Model = Callable[[Sequence[str]], Sequence[str | None]]
+Model = Callable[..., Sequence[str | None]]
 ReplyReader = Callable[[str], str | None]
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class ModelOutageError(RuntimeError):
+    """A language model gave no usable answer at all, so the stored result was left as it was."""
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A language model and how hard to try it.
 
     Attributes:
-        connect: Runs once per task, and returns a function from prompts to as many replies.
+        connect: Runs once per task, and returns a function from prompts to as many replies. That of a
+            classifier also takes the labels to choose from.
         batch_size: Prompts per call.
         attempts: How often a prompt is sent before it is given up, if calls fail or replies are unusable.
         pause_seconds: The wait after a first failed call. It doubles with each further attempt.
@@ -49,15 +56,24 @@ class LanguageModel:
         if min(self.batch_size, self.attempts, self.calls_per_task) < 1:
             raise ValueError("batch_size, attempts and calls_per_task must be at least 1")
 
-    def as_udf(self, read_reply: ReplyReader) -> Callable[[Column], Column]:
+    def as_classifier(self) -> Callable[[Column], Column]:
+        """A function from a prompt column to the one of the `LABELS` that the model chooses."""
+        return self.as_udf(read_label, LABELS)
+
+    def as_udf(self, read_reply: ReplyReader, *arguments: object) -> Callable[[Column], Column]:
         """A function from a prompt column to what ``read_reply`` makes of the model's replies.
 
-        It gives null for a null prompt, which is not sent, and for one that got no usable reply.
-        Catalyst is told that answers vary, so it never evaluates one twice within a query.
+        The model is called with a batch of prompts and the ``arguments``. The function gives null for a null
+        prompt, which is not sent, and for one that got no usable reply. Catalyst is told that answers vary, so it
+        never evaluates one twice within a query.
         """
 
         def answer_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = self.connect()
+            connected = self.connect()
+
+            def model(prompts: Sequence[str]) -> Sequence[str | None]:
+                return connected(prompts, *arguments)
+
             with ThreadPoolExecutor(self.calls_per_task) as pool:
                 for prompts in batches:
                     calls = batched(prompts.drop_null().unique().to_pylist(), self.batch_size)
@@ -71,24 +87,29 @@ class LanguageModel:
     def ask(self, model: Model, prompts: Sequence[str], read_reply: ReplyReader) -> dict[str, str]:
         """The usable answers to one batch of prompts.
 
-        After a failed call the prompts are sent one by one, so that a prompt which the model
-        refuses does not take its neighbours with it.
+        A failed call is halved, so that a prompt which the model refuses does not take its neighbours with it.
+        While no call has succeeded, two prompts that fail alone end the attempt, as the model is then likely
+        down; they go last in the next.
         """
         answers: dict[str, str] = {}
-        failed = False
+        refusals, is_up = Counter(), False
         for attempt in range(self.attempts):
-            unanswered = [prompt for prompt in prompts if prompt not in answers]
+            unanswered = sorted((prompt for prompt in prompts if prompt not in answers), key=refusals.__getitem__)
             if not unanswered:
                 break
-            if failed:
+            if refusals:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            calls, failed = [[prompt] for prompt in unanswered] if failed else [unanswered], False
-            for call in calls:
+            calls, patience = [unanswered], refusals.total() + 2
+            while calls and (is_up or refusals.total() < patience):
+                call = calls.pop()
                 try:
-                    replies = dict(zip(call, model(call), strict=True))
+                    replies, is_up = dict(zip(call, model(call), strict=True)), True
                 except Exception as error:
                     log.warning("A model call with %d prompts failed: %r", len(call), error)
-                    failed = True
+                    if half := len(call) // 2:
+                        calls += [call[half:], call[:half]]
+                    else:
+                        refusals.update(call)
                     continue
                 for prompt, reply in replies.items():
                     if isinstance(reply, str) and (answer := read_reply(reply)) is not None:
@@ -96,11 +117,17 @@ class LanguageModel:
         return answers
 
 
+def report_answers(purpose: str, sent: int, answered: int, tolerate_none: bool = False) -> None:
+    """Log how many prompts stayed unanswered, and raise `ModelOutageError` if all did."""
+    if sent and not answered and not tolerate_none:
+        raise ModelOutageError(f"The language model answered none of the {sent} prompts for {purpose}")
+    if answered < sent:
+        log.warning("%d of %d prompts for %s got no usable answer", sent - answered, sent, purpose)
+
+
 def spread_calls(rows: DataFrame) -> DataFrame:
     """Deal the rows out to all cores. Spark sizes tasks by bytes, and would give one task days of calls."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks)
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def read_label(reply: str) -> str | None:

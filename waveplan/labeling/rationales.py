@@ -57,13 +57,13 @@ class TemplateWriter:
 
 @dataclass(frozen=True)
 class ModelWriter:
-    """Asks a language model. Where it never answers, the template stands in, so the plan stays whole."""
+    """Asks a language model, and gives null where it never answers."""
 
     model: LanguageModel
     calls_model: ClassVar[bool] = True
 
     def rationale(self) -> Column:
-        return F.coalesce(self.model.as_udf(read_prose)(rationale_prompt()), BY_TEMPLATE.rationale())
+        return self.model.as_udf(read_prose)(rationale_prompt())
 
 
 BY_TEMPLATE = TemplateWriter()

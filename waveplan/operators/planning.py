@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waveplan.functions.scoring import wave_sql
 from waveplan.functions.times import moment
 from waveplan.labeling.classifiers import BY_RULE, Classifier
-from waveplan.labeling.model_calls import spread_calls
-from waveplan.labeling.prompts import LABEL_KINDS
+from waveplan.labeling.model_calls import report_answers, spread_calls
+from waveplan.labeling.prompts import LABEL_KINDS, is_labelled
 from waveplan.labeling.rationales import BY_TEMPLATE, RationaleWriter
 from waveplan.operators.metrics import METRICS_TABLE, MODEL, used_models
+from waveplan.operators.snapshots import store_snapshot
+from waveplan.session import write_and_reread
 from waveplan.settings import Settings, WaveRules
 from waveplan.sources.store import Store
 
@@ -58,11 +60,30 @@ def scoring_sql(spark: SparkSession, metrics_table: str, classifier: Classifier,
     return f"SELECT {', '.join([*CARRIED_COLUMNS, *_verdicts(spark, classifier, rules)])} FROM {metrics_table}"
 
 
-def explain(scoring: DataFrame, writer: RationaleWriter, scored_at: datetime) -> DataFrame:
-    """Add ``migration_rationale``, written from the row's own labels, and ``scored_at``."""
-    return used_models(scoring).withColumns(
-        {"migration_rationale": writer.rationale(), "scored_at": moment(scored_at)}
-    )
+def explain(metrics: DataFrame, settings: Settings, classifier: Classifier, writer: RationaleWriter) -> DataFrame:
+    """`score`, with a ``migration_rationale`` written from the row's own labels, and its ``rationale_source``.
+
+    Where a language model gives no rationale the template stands in, and the source says ``template`` instead of
+    ``model``. A language model is asked at once, so that an outage raises before anything stored is replaced.
+    """
+    calls_model = classifier.calls_model or writer.calls_model
+    scoring = used_models(score(spread_calls(metrics) if calls_model else metrics, classifier, settings.waves))
+    explained = scoring.withColumn("migration_rationale", writer.rationale())
+    if calls_model:
+        explained = write_and_reread(explained)
+        models, labels_given, labelled, rationales = explained.agg(
+            F.count("*"),
+            F.count("impact_level") + F.count("risk_level"),
+            F.count_if(is_labelled()),
+            F.count("migration_rationale"),
+        ).first()
+        report_answers("labels", len(LABEL_KINDS) * models, labels_given)
+        report_answers("rationales", labelled, rationales)
+    by_model = F.lit(writer.calls_model) & F.isnotnull("migration_rationale")
+    explained = explained.withColumn("rationale_source", F.when(by_model, "model").when(is_labelled(), "template"))
+    if writer.calls_model:
+        return explained.withColumn("migration_rationale", F.coalesce("migration_rationale", BY_TEMPLATE.rationale()))
+    return explained
 
 
 def plan(
@@ -71,10 +92,9 @@ def plan(
     classifier: Classifier = BY_RULE,
     writer: RationaleWriter = BY_TEMPLATE,
 ) -> DataFrame:
-    """`score` and then `explain`, as of the run time."""
-    if classifier.calls_model or writer.calls_model:
-        metrics = spread_calls(metrics)
-    return explain(score(metrics, classifier, settings.waves), writer, settings.run_time)
+    """The rows of `explain`, stamped with the run time as ``scored_at``."""
+    explained = explain(metrics, settings, classifier, writer).drop("rationale_source")
+    return explained.withColumn("scored_at", moment(settings.run_time))
 
 
 def store_snapshots(
@@ -85,8 +105,8 @@ def store_snapshots(
     writer: RationaleWriter = BY_TEMPLATE,
 ) -> DataFrame:
     """Store the metrics, then the plan made from the stored metrics, and return that plan."""
-    stored = store.replace(METRICS_TABLE, metrics)
-    return store.replace(PLAN_TABLE, plan(stored, settings, classifier, writer))
+    stored = store_snapshot(store, METRICS_TABLE, metrics, settings)
+    return store_snapshot(store, PLAN_TABLE, plan(stored, settings, classifier, writer), settings)
 
 
 def _verdicts(spark: SparkSession, classifier: Classifier, rules: WaveRules) -> list[str]:

@@ -19,7 +19,7 @@ from waveplan.operators.metrics import MODEL_NAME
 from waveplan.operators.skew import lookup_join
 from waveplan.operators.usage import query_counts
 from waveplan.session import write_and_reread
-from waveplan.settings import WAVES, Settings
+from waveplan.settings import DEPRECATE, WAVES, Settings
 
 
 def model_waves(accesses: DataFrame, dependencies: DataFrame, settings: Settings) -> DataFrame:
@@ -43,6 +43,35 @@ def schedule(accesses: DataFrame, dependencies: DataFrame, settings: Settings) -
     )
 
 
+def plan_schedule(plan: DataFrame) -> DataFrame:
+    """The `schedule` that a stored plan holds. Its query counts stand in for ``accesses``, which only guide salting."""
+    return plan.groupBy(full_name(*MODEL_NAME).alias("full_name")).agg(
+        earliest_wave("migration_wave").alias("migration_wave"), F.sum("total_queries_90d").alias("accesses")
+    )
+
+
+def compare_with_use(waves: DataFrame, accesses: DataFrame) -> DataFrame:
+    """Per object of a `schedule` or of accesses that came after it: that use, and how it fits the object's wave."""
+    used = (
+        with_full_name(accesses)
+        .groupBy("full_name")
+        .agg(
+            F.count_distinct("query_id").alias("new_queries"),
+            F.count_distinct("user_name").alias("new_users"),
+            F.max("query_start_time").alias("last_used_at"),
+        )
+    )
+    retiring, is_used = F.col("migration_wave") == DEPRECATE, F.isnotnull("last_used_at")
+    finding = (
+        F.when(F.isnull("migration_wave"), "unplanned")
+        .when(retiring & is_used, "revived")
+        .when(~retiring & ~is_used, "quiet")
+        .otherwise("as_planned")
+    )
+    both = waves.select("full_name", "migration_wave").join(used, "full_name", "full")
+    return both.fillna(0).withColumn("finding", finding)
+
+
 def object_waves(plan: DataFrame, accesses: DataFrame) -> DataFrame:
     """The plan with one row per full name, its queries and users counted once across spellings."""
     planned = plan.groupBy(full_name(*MODEL_NAME).alias("full_name")).agg(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from waveplan.operators import access, dependencies, planning, waves
 from waveplan.operators.metrics import METRICS_TABLE, model_metrics
 from waveplan.operators.planning import PLAN_TABLE
+from waveplan.operators.snapshots import stored_settings
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
-from waveplan.sources.tables import ACCESS_HISTORY, OBJECT_DEPENDENCIES, QUERY_HISTORY, read_table
+from waveplan.sources.tables import ACCESS_HISTORY, OBJECT_DEPENDENCIES, QUERY_HISTORY, check_tables, read_table
 
 # A job called without settings uses a fixed run time, so that its result can be reproduced.
 PINNED = Settings(run_time=datetime(2024, 4, 1, 12))
@@ -31,12 +32,25 @@ def read_links(spark: SparkSession, source: str) -> DataFrame:
     return dependencies.links(read_table(spark, source, OBJECT_DEPENDENCIES))
 
 
-def read_schedule(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """The wave of every planned object."""
+def read_schedule(spark: SparkSession, source: str, settings: Settings, target: Store | None) -> DataFrame:
+    """The wave of every planned object: from the target's plan, or else from the logs."""
+    if target:
+        return waves.plan_schedule(target.read(PLAN_TABLE))
     edges = read_table(spark, source, OBJECT_DEPENDENCIES)
     return waves.schedule(read_accesses(spark, source, settings), edges, settings)
 
 
+def plan_settings(settings: Settings, target: Store | None) -> Settings:
+    """The settings that the target's plan was deployed with, or else the given ones."""
+    return stored_settings(target, PLAN_TABLE) if target else settings
+
+
+def checked_metrics(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    """`fresh_metrics` that are fit to be stored: a source without a declared column raises `SourceError`."""
+    check_tables(spark, source, PLAN_SOURCES)
+    return fresh_metrics(spark, source, settings)
+
+
 def fresh_metrics(spark: SparkSession, source: str, settings: Settings, percentile: bool = True) -> DataFrame:
     """The metrics straight from the logs, not stored."""
     access_log, query_log, edges = (read_table(spark, source, table) for table in PLAN_SOURCES)
@@ -59,19 +73,19 @@ def stored_metrics(spark: SparkSession, source: str, settings: Settings, target:
     """The target's metrics, or else a snapshot stored for the occasion."""
     if target:
         return target.read(METRICS_TABLE)
-    return Store.scratch(spark).replace(METRICS_TABLE, fresh_metrics(spark, source, settings))
+    return Store.scratch(spark).replace(METRICS_TABLE, checked_metrics(spark, source, settings))
 
 
 def stored_plan(spark: SparkSession, source: str, settings: Settings, target: Store | None) -> DataFrame:
     """The target's plan, or else a snapshot stored for the occasion, labelled by rule."""
     if target:
         return target.read(PLAN_TABLE)
-    plan = planning.plan(fresh_metrics(spark, source, settings), settings)
+    plan = planning.plan(checked_metrics(spark, source, settings), settings)
     return Store.scratch(spark).replace(PLAN_TABLE, plan)
 
 
 def scratch_deployment(spark: SparkSession, source: str, settings: Settings) -> Store:
     """A new store that holds the metrics and the plan."""
     store = Store.scratch(spark)
-    planning.store_snapshots(fresh_metrics(spark, source, settings), settings, store)
+    planning.store_snapshots(checked_metrics(spark, source, settings), settings, store)
     return store

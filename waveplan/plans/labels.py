@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveplan.functions.times import moment
-from waveplan.labeling import learned, prompts, replies
-from waveplan.labeling.classifiers import BY_RULE, Classifier, ModelClassifier
+from waveplan.labeling import answers, learned, prompts, replies
+from waveplan.labeling.classifiers import BY_RULE, Classifier
 from waveplan.labeling.dry_run import DRY_RUN_CLASSIFIER, DRY_RUN_WRITER
 from waveplan.labeling.learned import LearnedClassifier
 from waveplan.labeling.model_calls import LanguageModel
@@ -18,10 +18,10 @@ from waveplan.labeling.prompts import LABEL_KINDS
 from waveplan.labeling.rationales import ModelWriter
 from waveplan.operators import planning
 from waveplan.operators.metrics import MODEL
-from waveplan.plans.inputs import PINNED, current_metrics
+from waveplan.plans.inputs import PINNED, PLAN_SOURCES, current_metrics
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
-from waveplan.sources.tables import CLASSIFIER_REPLIES, read_table
+from waveplan.sources.tables import CLASSIFIER_REPLIES, check_tables, read_table
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +53,31 @@ def classify_impact_and_risk(
     settings: Settings = PINNED,
     target: Store | None = None,
     model: LanguageModel = DRY_RUN_CLASSIFIER,
+    reuse_recorded: bool = False,
 ) -> DataFrame:
     """Have a language model label every model's two prompts, and store the labels.
 
-    A label is null if no attempt brought a valid reply. The default model is an offline stand-in.
+    Answers stay in the target, and no prompt that has one is sent again; with ``reuse_recorded``, neither is one
+    with a valid reply in ``classifier_replies``. A label is null if no attempt brought a valid reply. The default
+    model is an offline stand-in.
     """
-    labelled = planning.labels(current_metrics(spark, source, settings, target), ModelClassifier(model))
-    return (target or Store.scratch(spark)).replace(LABELS_TABLE, labelled)
+    check_tables(spark, source, [*([] if target else PLAN_SOURCES), *([CLASSIFIER_REPLIES] if reuse_recorded else [])])
+    metrics = current_metrics(spark, source, settings, target)
+    recorded = read_table(spark, source, CLASSIFIER_REPLIES) if reuse_recorded else None
+    target = target or Store.scratch(spark)
+    return target.replace(LABELS_TABLE, answers.label_once(metrics, model, target, recorded))
+
+
+def estimate_model_credits(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    prices: answers.Prices = answers.Prices(),
+) -> DataFrame:
+    """Estimate the calls and credits that each wave's labels and rationales will take, without making a call."""
+    scoring = planning.score(current_metrics(spark, source, settings, target), BY_RULE, settings.waves)
+    return answers.estimate_credits(scoring, read_table(spark, source, CLASSIFIER_REPLIES), prices)
 
 
 def rationale_prompts(
@@ -84,11 +102,13 @@ def generate_rationale(
 ) -> DataFrame:
     """Have a language model explain every scored model, and store the answers beside the labels.
 
-    The default model is an offline stand-in.
+    Where it gives none, the template stands in, as ``rationale_source`` shows. The default model is an offline
+    stand-in.
     """
+    check_tables(spark, source, [] if target else PLAN_SOURCES)
     metrics = current_metrics(spark, source, settings, target)
-    explained = planning.plan(metrics, settings, classifier, ModelWriter(model))
-    rationales = explained.select(*MODEL, *LEVELS, "migration_wave", "migration_rationale")
+    explained = planning.explain(metrics, settings, classifier, ModelWriter(model))
+    rationales = explained.select(*MODEL, *LEVELS, "migration_wave", "migration_rationale", "rationale_source")
     return (target or Store.scratch(spark)).replace(RATIONALES_TABLE, rationales)
 
 
@@ -115,6 +135,7 @@ def train_label_classifier(
     spark: SparkSession, source: str, target: Store | None = None, test_from: datetime = datetime(2024, 3, 4)
 ) -> DataFrame:
     """Learn both labels from the replies before a date, store the models, and test them on later ones."""
+    check_tables(spark, source, [CLASSIFIER_REPLIES])
     target = target or Store.scratch(spark)
     examples = learned.examples_in(read_table(spark, source, CLASSIFIER_REPLIES))
     held_out = F.col("requested_at") >= moment(test_from)
@@ -133,6 +154,7 @@ def learned_plan_labels(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Learn from all recorded replies, store the models, and label the current models with them."""
+    check_tables(spark, source, [CLASSIFIER_REPLIES, *([] if target else PLAN_SOURCES)])
     metrics = current_metrics(spark, source, settings, target)
     target = target or Store.scratch(spark)
     LearnedClassifier.train(learned.examples_in(read_table(spark, source, CLASSIFIER_REPLIES))).save(target)

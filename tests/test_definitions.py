@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.comparing import assert_matches_sql, sql_rows
-from waveplan.plans import questions, reports
+from waveplan.plans import questions, reports, sequencing
 from waveplan.plans.catalog import JOBS
 from waveplan.plans.definitions import definition, has_definition
 from waveplan.plans.inputs import PINNED
@@ -16,7 +16,9 @@ REPORTS = [
     for name in DEFINED
     if inspect.getmodule(JOBS[name]) in (reports, questions)
     and inspect.signature(JOBS[name]).parameters["settings"].default == PINNED
-]
+    and name != "deployed_plan_answers"
+] + [name for name in DEFINED if name.startswith("metric_")]
+WAVE_JOBS = "user_wave_exposure wave_query_coverage wave_workload wave_order_conflicts dependency_adjusted_waves"
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -33,3 +35,9 @@ def test_on_the_sample_tables(spark, sample, name):
 @pytest.mark.parametrize("name", [*REPORTS, "validate_deployment", "plan_key_check", "export_migration_plan"])
 def test_reports_need_only_the_stored_tables(spark, sample, deployed, name):
     assert_matches_sql(JOBS[name](spark, "/no/such/folder", target=deployed), sample, definition(name))
+
+
+@pytest.mark.parametrize("name", WAVE_JOBS.split())
+def test_wave_jobs_follow_the_deployed_plan_rather_than_their_own_settings(spark, sample, deployed, name):
+    result = getattr(sequencing, name)(spark, sample, PINNED.but(lookback_days=1), deployed)
+    assert_matches_sql(result, sample, definition(name))

@@ -4,22 +4,33 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
-from tests.warehouse import access, add_file, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.warehouse import COLUMNS, access, add_file, write_tables
 from waveplan import Namespace, cli
 from waveplan.labeling.classifiers import ModelClassifier
 from waveplan.labeling.dry_run import DRY_RUN_CLASSIFIER
-from waveplan.plans import deployment, questions, reports
+from waveplan.operators.snapshots import LookbackError
+from waveplan.plans import deployment, questions, reports, sequencing
 from waveplan.plans.catalog import JOBS
+from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, PLAN_SOURCES
 from waveplan.session import shared_folder
+from waveplan.sources.namespace import NameTakenError
 from waveplan.sources.store import MissingTableError
 from waveplan.sources.tables import SourceError, check_tables, read_table
 
+STORING_JOBS = [name for name, job in JOBS.items() if job.__module__.endswith(("deployment", "maintenance", "streams"))]
+STORING_JOBS += """
+    scoped_usage_metrics all_accounts_usage_metrics long_lookback_plan object_user_details object_dependent_details
+    query_text_migration_plan classify_impact_and_risk generate_rationale train_label_classifier learned_plan_labels
+    approx_lookback_usage usage_since_deployment deployed_plan_answers""".split()
+
 
 class StoppingWriter:
     calls_model = False
@@ -33,8 +44,9 @@ def source(tmp_path):
     return write_tables(tmp_path / "in", access_history=[access("q1", "D.S.A", "D.S.B")])
 
 
-def test_a_rerun_replaces_everything_and_the_views_follow(spark, source):
-    target = Namespace.scratch(spark)
+@pytest.mark.parametrize("is_trial", [False, True])
+def test_a_rerun_replaces_everything_and_the_views_follow(spark, source, tmp_path, is_trial):
+    target = Namespace.scratch(spark) if is_trial else Namespace(spark, str(tmp_path / "out"), schema="RERUN")
     with pytest.raises(PySparkException):
         deployment.deploy_migration_plan(spark, source, target=target, writer=StoppingWriter())
     with pytest.raises(MissingTableError, match="migration_plan"):
@@ -68,6 +80,41 @@ def test_a_refresh_reads_only_the_metrics_and_survives_a_stop(spark, source, sto
     assert store.newest_version("model_usage_metrics") == metrics
 
 
+def test_other_runs_leave_a_deployed_catalog_alone(spark, source, deployed, tmp_path):
+    published = deployed.qualified("migration_plan")
+    models, schemas = spark.table(published).count(), spark.catalog.listDatabases()
+    trial = dict(rows_of(deployment.deploy_migration_plan(spark, source)))
+    assert (trial["Database"], trial["Schema"]) == (deployed.database, deployed.schema)
+    with pytest.raises(NameTakenError, match="belongs to"):
+        deployment.deploy_migration_plan(spark, source, target=Namespace(spark, str(tmp_path / "other")))
+    assert (spark.table(published).count(), spark.catalog.listDatabases()) == (models, schemas)
+
+
+def test_a_name_can_be_taken_over_on_purpose(spark, tmp_path):
+    Namespace(spark, str(tmp_path / "old"), schema="MOVED").replace("t", spark.range(1))
+    Namespace(spark, str(tmp_path / "new"), schema="MOVED", take_over=True).replace("t", spark.range(2))
+    Namespace(spark, str(tmp_path / "new"), schema="MOVED").replace("t", spark.range(3))
+    assert spark.table("migration_planning_moved.t").count() == 3
+
+
+def test_a_plan_refuses_what_its_lookback_cannot_tell(spark, sample, deployed, store):
+    for job in (questions.unused_models, sequencing.retirement_blockers):
+        with pytest.raises(LookbackError, match="back 90 days.* more than 90 days"):
+            job(spark, sample, target=deployed)
+    answers = questions.deployed_plan_answers(spark, "/no/such/folder", target=deployed)
+    assert_matches_sql(answers, sample, definition("plan_answers"))
+    with pytest.raises(MissingTableError, match="migration_plan"):
+        questions.deployed_plan_answers(spark, sample, target=store)
+
+
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_a_missing_source_column_stops_every_job_that_stores_a_table(spark, tmp_path, name):
+    for table, columns in COLUMNS.items():
+        pq.write_table(pa.schema(columns).empty_table().remove_column(1), tmp_path / f"{table}.parquet")
+    with pytest.raises(SourceError, match="is missing"):
+        JOBS[name](spark, str(tmp_path))
+
+
 def test_an_empty_plan_gives_zeros(spark, tmp_path, store):
     source = write_tables(tmp_path / "in")
     deployment.migration_plan(spark, source, target=store)

@@ -9,19 +9,21 @@ import logging
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waveplan.labeling.answers import Prices
 from waveplan.labeling.classifiers import ModelClassifier
 from waveplan.labeling.learned import LearnedClassifier
+from waveplan.labeling.model_calls import ModelOutageError
 from waveplan.labeling.rationales import ModelWriter
+from waveplan.operators.snapshots import LookbackError
 from waveplan.plans.catalog import JOBS
-from waveplan.session import build_session
+from waveplan.session import build_session, scratch_space
 from waveplan.settings import Settings, Weights, as_utc
-from waveplan.sources.namespace import DEFAULT_DATABASE, DEFAULT_SCHEMA, Namespace
+from waveplan.sources.namespace import DEFAULT_DATABASE, DEFAULT_SCHEMA, Namespace, NameTakenError
 from waveplan.sources.store import MissingTableError
 from waveplan.sources.tables import SourceError
 
@@ -47,7 +49,10 @@ OPTIONS = {
     "model": {"type": pkgutil.resolve_name, "help": "a LanguageModel as module:name"},
     "where": {"type": json.loads, "help": 'JSON such as {"wave": ["Wave 1"]}'},
     "profiles": {"type": _profiles, "help": 'JSON such as {"people": {"per_user": 50}}'},
+    "prices": {"type": lambda text: Prices(**json.loads(text)), "help": 'JSON such as {"rationale": [0.02, 0.1]}'},
     "cut": {"type": _time},
+    "update_from": {"type": _time},
+    "access_source": {"help": "folder in which the access log arrives"},
 }
 
 
@@ -60,14 +65,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("waveplan").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    try:
-        result = JOBS[options.job](spark, options.source, **_job_arguments(spark, options))
-    except (SourceError, MissingTableError) as error:
-        parser.exit(1, f"waveplan: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=80)
+    with scratch_space(spark):
+        try:
+            result = JOBS[options.job](spark, options.source, **_job_arguments(spark, options))
+        except (SourceError, MissingTableError, NameTakenError, LookbackError, ModelOutageError) as error:
+            parser.exit(1, f"waveplan: {error}\n")
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=80)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -82,13 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def read_settings(defaults: Settings, path: Path) -> Settings:
     """The defaults with the fields that a TOML file names; weights and waves are tables in it."""
-    changes = tomllib.loads(path.read_text(encoding="utf-8"))
-    for name, value in changes.items():
-        if isinstance(value, dict):
-            changes[name] = replace(getattr(defaults, name), **value)
-        elif isinstance(value, list):
-            changes[name] = tuple(value)
-    return defaults.but(**changes)
+    return defaults.with_plain(tomllib.loads(path.read_text(encoding="utf-8")))
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -104,6 +104,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument("--target", help="folder of the stored tables")
             command.add_argument("--target-database", default=DEFAULT_DATABASE)
             command.add_argument("--target-schema", default=DEFAULT_SCHEMA)
+            command.add_argument("--take-over", action="store_true", help="repoint tables published from elsewhere")
         else:
             command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS.get(name) or _option_like(parameter.default))
 
@@ -126,7 +127,8 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
         flags = {"run_time": options.run_time, "lookback_days": options.lookback_days}
         given["settings"] = settings.but(**{name: value for name, value in flags.items() if value is not None})
     if "target" in given:
-        given["target"] = Namespace(spark, options.target, options.target_database, options.target_schema)
+        names = options.target_database, options.target_schema
+        given["target"] = Namespace(spark, options.target, *names, options.take_over)
     if given.get("classifier") == LEARNED:
         given["classifier"] = LearnedClassifier.load(given["target"])
     elif "classifier" in given:

@@ -68,7 +68,7 @@ def metrics_by(
     bear the proper names, whatever the request called them.
     """
     keys = list(dict.fromkeys(map(dimension_named, dimensions)))
-    measures = [F.expr(_aggregate_sql(name)) for name in dict.fromkeys(map(metric_named, metrics))]
+    measures = [F.expr(aggregate_sql(name)) for name in dict.fromkeys(map(metric_named, metrics))]
     if not keys and not measures:
         raise ValueError("Ask for at least one dimension or metric")
     if isinstance(where, Mapping):
@@ -89,7 +89,7 @@ def breakdown_sql(plan_table: str, dimensions: Sequence[str] = tuple(DIMENSIONS)
     slices = ["'total', 'all'", *(f"'{name}', {name}" for name in map(dimension_named, dimensions))]
     measured = list(dict.fromkeys(column for _, column in AGGREGATES.values()))
     return f"""
-        SELECT dimension, dimension_value, {", ".join(map(_aggregate_sql, METRICS))}
+        SELECT dimension, dimension_value, {", ".join(map(aggregate_sql, METRICS))}
         FROM (
             SELECT stack({len(slices)}, {", ".join(slices)}) AS (dimension, dimension_value),
                 {", ".join(measured)}
@@ -105,7 +105,8 @@ def vocabulary() -> str:
     return "; ".join(f"{name}: {', '.join(terms)}" for name, terms in (DIMENSIONS | METRICS).items())
 
 
-def _aggregate_sql(metric: str) -> str:
+def aggregate_sql(metric: str) -> str:
+    """A metric as an entry of a select list."""
     function, column = AGGREGATES[metric]
     return f"{function}({column}) AS {metric}"
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveplan.operators.metrics import MODEL
-from waveplan.operators.named_metrics import metrics_by
+from waveplan.operators.named_metrics import METRICS, aggregate_sql, metrics_by
 from waveplan.operators.reports import highest_first
-from waveplan.settings import DEPRECATE, HIGH, WAVE_1
+from waveplan.settings import DEPRECATE, HIGH, WAVE_1, Settings
+
+ENTANGLED_DEPENDENTS, MANY_DEPENDENTS = 3, 5
 
 
 def migrate_first(plan: DataFrame) -> DataFrame:
@@ -62,5 +64,29 @@ def unused_models(plan: DataFrame) -> DataFrame:
     return _answer(idle, "days_since_last_use", "total_queries_90d", "downstream_object_count")
 
 
+def standard_answers(plan: DataFrame, settings: Settings) -> DataFrame:
+    """Every named metric, and how many models each listing question finds, in one pass over a plan.
+
+    ``settings`` are those of the plan. The question that its lookback cannot answer is ``refused``.
+    """
+    risky, dependents, wave = F.col("risk_level") == HIGH, F.col("downstream_object_count"), F.col("migration_wave")
+    listings = {
+        "migrate_first": wave == WAVE_1,
+        "risk_labelled_high": risky,
+        "high_risk_many_dependencies": risky & (dependents > ENTANGLED_DEPENDENTS),
+        "models_with_dependencies": dependents > MANY_DEPENDENTS,
+        "unused_models": wave == DEPRECATE,
+    }
+    counts = (F.count_if(condition).alias(name) for name, condition in listings.items())
+    totals = plan.agg(*(F.expr(aggregate_sql(metric)) for metric in METRICS), *counts)
+    refused = (F.col("question") == "unused_models") & F.lit(not settings.sees_retirements)
+    return totals.unpivot([], totals.columns, "question", "answer").select(
+        F.lit(settings.lookback_days).cast("long").alias("lookback_days"),
+        "question",
+        F.when(~refused, F.col("answer")).alias("answer"),
+        refused.alias("refused"),
+    )
+
+
 def _answer(models: DataFrame, *details: str) -> DataFrame:
     return models.select(*MODEL, *details, "criticality_score", "migration_wave")

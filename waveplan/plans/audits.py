@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waveplan.operators import audits
+from waveplan.operators import audits, planning, waves
 from waveplan.operators.access import accesses, split_path
+from waveplan.operators.history import loaded_by
+from waveplan.operators.metrics import model_metrics
 from waveplan.operators.query_text import access_log_from_text
-from waveplan.plans.inputs import PINNED, read_accesses, read_links
+from waveplan.plans.inputs import (
+    LONG_LOOKBACK,
+    PINNED,
+    PLAN_SOURCES,
+    plan_settings,
+    read_accesses,
+    read_links,
+    read_schedule,
+)
 from waveplan.settings import Settings
-from waveplan.sources.tables import ACCESS_HISTORY, QUERY_HISTORY, read_table
+from waveplan.sources.store import Store
+from waveplan.sources.tables import ACCESS_HISTORY, QUERY_HISTORY, check_tables, read_table
 
 
 def access_filter_audit(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
@@ -47,3 +60,26 @@ def service_only_objects(spark: SparkSession, source: str, settings: Settings =
 def unqueried_objects(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
     """Find the objects of the dependency list that the plan misses because nobody queried them."""
     return audits.unqueried_objects(read_accesses(spark, source, settings), read_links(spark, source))
+
+
+def usage_since_deployment(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    deployed_at: datetime = datetime(2024, 3, 4, 14),
+) -> DataFrame:
+    """Check a stored plan against the accesses that landed after its run, for revived and unplanned objects.
+
+    Without a target, a plan with a long lookback is first stored from what had landed by ``deployed_at``.
+    """
+    access_log = read_table(spark, source, ACCESS_HISTORY)
+    if target is None:
+        check_tables(spark, source, PLAN_SOURCES)
+        target, earlier, landed = Store.scratch(spark), LONG_LOOKBACK.but(run_time=deployed_at), loaded_by(deployed_at)
+        query_log, edges = (read_table(spark, source, table) for table in PLAN_SOURCES[1:])
+        metrics = model_metrics(accesses(access_log.where(landed), earlier), query_log.where(landed), edges, earlier)
+        planning.store_snapshots(metrics, earlier, target)
+    is_new = F.isnull("loaded_at") | ~loaded_by(plan_settings(settings, target).run_time)
+    new_use = accesses(access_log.where(is_new), settings)
+    return waves.compare_with_use(read_schedule(spark, source, settings, target), new_use)

@@ -14,13 +14,12 @@ from waveplan.operators.history import last_weekly_runs
 from waveplan.operators.metrics import METRICS_TABLE
 from waveplan.operators.named_metrics import NAMED_METRICS_VIEW
 from waveplan.operators.planning import PLAN_TABLE, SCORING_VIEW
-from waveplan.plans.inputs import PINNED, PLAN_SOURCES, fresh_metrics, scratch_deployment, stored_plan
-from waveplan.session import new_folder
+from waveplan.operators.snapshots import store_snapshot, stored_settings
+from waveplan.plans.inputs import PINNED, checked_metrics, scratch_deployment, stored_plan
 from waveplan.settings import Settings
 from waveplan.sources import csv_export
 from waveplan.sources.namespace import DEFAULT_DATABASE, DEFAULT_SCHEMA, Namespace
 from waveplan.sources.store import Store
-from waveplan.sources.tables import check_tables
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +35,14 @@ def deploy_migration_plan(
     """Go from the raw logs to stored metrics, a scoring view, a stored plan and named metrics.
 
     Returns a summary. Every step replaces what an earlier run left, so a rerun is always safe.
+    Without a target it is a trial run, which leaves the catalog alone.
     """
-    target = target or Namespace(spark, new_folder(spark))
-    check_tables(spark, source, PLAN_SOURCES)
+    target = target or Namespace.scratch(spark)
     metrics = model_usage_metrics(spark, source, settings, target)
     log.info("Stored %s with %d models", target.qualified(METRICS_TABLE), metrics.count())
 
     migration_scoring(spark, source, settings, target, classifier)
-    plan = target.replace(PLAN_TABLE, planning.plan(metrics, settings, classifier, writer))
+    plan = store_snapshot(target, PLAN_TABLE, planning.plan(metrics, settings, classifier, writer), settings)
     log.info("Stored %s with %s", target.qualified(PLAN_TABLE), checks.wave_counts(plan).first().asDict())
 
     definition = named_metrics.breakdown_sql(target.qualified(PLAN_TABLE))
@@ -55,7 +54,8 @@ def model_usage_metrics(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Store the usage, performance, dependents and criticality of every model in use."""
-    return (target or Namespace.scratch(spark)).replace(METRICS_TABLE, fresh_metrics(spark, source, settings))
+    metrics = checked_metrics(spark, source, settings)
+    return store_snapshot(target or Namespace.scratch(spark), METRICS_TABLE, metrics, settings)
 
 
 def migration_scoring(
@@ -85,7 +85,7 @@ def migration_plan(
     writer: RationaleWriter = BY_TEMPLATE,
 ) -> DataFrame:
     """Store the metrics and, from them, the plan: a snapshot of labels, waves and rationales."""
-    metrics = fresh_metrics(spark, source, settings)
+    metrics = checked_metrics(spark, source, settings)
     return planning.store_snapshots(metrics, settings, target or Store.scratch(spark), classifier, writer)
 
 
@@ -106,7 +106,10 @@ def refresh_migration_plan(
         target = scratch_deployment(spark, source, settings)
         [next_week] = last_weekly_runs(settings.run_time + timedelta(days=8), weeks=1)
         settings = settings.but(run_time=next_week)
-    return target.replace(PLAN_TABLE, planning.plan(target.read(METRICS_TABLE), settings, classifier, writer))
+    # The figures are still those of the metrics' run, so the plan keeps that run's time and window.
+    basis = stored_settings(target, METRICS_TABLE).but(waves=settings.waves)
+    plan = planning.plan(target.read(METRICS_TABLE), settings, classifier, writer)
+    return store_snapshot(target, PLAN_TABLE, plan, basis)
 
 
 def validate_deployment(

@@ -12,7 +12,7 @@ from waveplan.plans.deployment import migration_plan, model_usage_metrics
 from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, fresh_metrics, read_accesses
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
-from waveplan.sources.tables import ACCESS_HISTORY, OBJECT_DEPENDENCIES, QUERY_HISTORY, read_table
+from waveplan.sources.tables import ACCESS_HISTORY, OBJECT_DEPENDENCIES, QUERY_HISTORY, check_tables, read_table
 
 USER_DETAILS = "object_users"
 DEPENDENT_DETAILS = "object_dependents"
@@ -71,12 +71,14 @@ def object_user_details(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Store one row per object and user, in place of the user list."""
+    check_tables(spark, source, [ACCESS_HISTORY])
     users = split_path(usage.object_users(read_accesses(spark, source, settings))).drop("last_used_at")
     return (target or Store.scratch(spark)).replace(USER_DETAILS, users)
 
 
 def object_dependent_details(spark: SparkSession, source: str, target: Store | None = None) -> DataFrame:
     """Store one row per object and direct dependent, in place of the dependent list."""
+    check_tables(spark, source, [OBJECT_DEPENDENCIES])
     dependents = dependencies.dependent_details(read_table(spark, source, OBJECT_DEPENDENCIES))
     return (target or Store.scratch(spark)).replace(DEPENDENT_DETAILS, dependents)
 
@@ -109,6 +111,7 @@ def query_text_migration_plan(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Store metrics and plan without an access log, from query text and the dependency list."""
+    check_tables(spark, source, [QUERY_HISTORY, OBJECT_DEPENDENCIES])
     measured = metrics.model_metrics(
         access.accesses(usage_from_query_text(spark, source), settings),
         read_table(spark, source, QUERY_HISTORY),

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import questions
-from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, stored_plan
+from waveplan.operators.planning import PLAN_TABLE
+from waveplan.operators.snapshots import lookback_refusal, require_long_lookback, stored_settings
+from waveplan.plans.deployment import deploy_migration_plan
+from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, plan_settings, stored_plan
 from waveplan.settings import WAVE_1, Settings
+from waveplan.sources.namespace import Namespace
 from waveplan.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def migrate_first(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
@@ -29,7 +39,7 @@ def high_risk_many_dependencies(
     source: str,
     settings: Settings = PINNED,
     target: Store | None = None,
-    dependents: int = 3,
+    dependents: int = questions.ENTANGLED_DEPENDENTS,
 ) -> DataFrame:
     """Which models labelled high risk have more than a given number of dependents?"""
     return questions.high_risk_many_dependencies(current_plan(spark, source, settings, target), dependents)
@@ -80,7 +90,7 @@ def models_with_dependencies(
     source: str,
     settings: Settings = PINNED,
     target: Store | None = None,
-    dependents: int = 5,
+    dependents: int = questions.MANY_DEPENDENTS,
 ) -> DataFrame:
     """Which models have more than a given number of direct dependents?"""
     return questions.models_with_dependencies(current_plan(spark, source, settings, target), dependents)
@@ -89,5 +99,31 @@ def models_with_dependencies(
 def unused_models(
     spark: SparkSession, source: str, settings: Settings = LONG_LOOKBACK, target: Store | None = None
 ) -> DataFrame:
-    """Which models have been idle for so long that they can be retired?"""
+    """Which models have been idle for so long that they can be retired?
+
+    A plan that does not look back beyond the idle limit cannot tell, and raises `LookbackError`.
+    """
+    require_long_lookback(plan_settings(settings, target))
     return questions.unused_models(current_plan(spark, source, settings, target))
+
+
+def deployed_plan_answers(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    lookbacks: Sequence[int] = (90, 180),
+) -> DataFrame:
+    """Answer all standard questions from a stored plan alone, refusing what its lookback cannot tell.
+
+    Without a target, one plan is deployed for each of the ``lookbacks``, side by side, and all are asked.
+    """
+    if target is None:
+        targets = [Namespace.scratch(spark) for _ in lookbacks]
+        for days, trial in zip(lookbacks, targets):
+            deploy_migration_plan(spark, source, settings.but(lookback_days=days), trial)
+        return reduce(DataFrame.union, (deployed_plan_answers(spark, source, target=trial) for trial in targets))
+    deployed = stored_settings(target, PLAN_TABLE)
+    if refusal := lookback_refusal(deployed):
+        log.warning(refusal)
+    return questions.standard_answers(target.read(PLAN_TABLE), deployed)

@@ -1,11 +1,23 @@
-"""In what order, and together with what, objects can move, and whom each move affects."""
+"""In what order, and together with what, objects can move, and whom each move affects.
+
+Given a target, a job takes the waves from its plan, and reads the logs under the settings of that plan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import co_access, communities, lineage, usage, waves
-from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, read_accesses, read_links, read_schedule
+from waveplan.operators.snapshots import require_long_lookback
+from waveplan.plans.inputs import (
+    LONG_LOOKBACK,
+    PINNED,
+    current_plan,
+    plan_settings,
+    read_accesses,
+    read_links,
+    read_schedule,
+)
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
 from waveplan.sources.tables import QUERY_HISTORY, read_table
@@ -15,38 +27,55 @@ def object_waves(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
     """Resolve the plan to one row and one wave per object, whatever case or type the logs gave it."""
-    return waves.object_waves(current_plan(spark, source, settings, target), read_accesses(spark, source, settings))
+    accesses = read_accesses(spark, source, plan_settings(settings, target))
+    return waves.object_waves(current_plan(spark, source, settings, target), accesses)
 
 
-def user_wave_exposure(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+def user_wave_exposure(
+    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+) -> DataFrame:
     """Tell each user which waves touch their work, and which object in each they rely on most."""
-    return waves.user_exposure(read_accesses(spark, source, settings), read_schedule(spark, source, settings))
+    accesses = read_accesses(spark, source, plan_settings(settings, target))
+    return waves.user_exposure(accesses, read_schedule(spark, source, settings, target))
 
 
-def wave_query_coverage(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+def wave_query_coverage(
+    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+) -> DataFrame:
     """Show whom each wave touches, and what share of queries can run on the new platform after it."""
-    return waves.query_coverage(read_accesses(spark, source, settings), read_schedule(spark, source, settings))
+    accesses = read_accesses(spark, source, plan_settings(settings, target))
+    return waves.query_coverage(accesses, read_schedule(spark, source, settings, target))
 
 
-def wave_workload(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+def wave_workload(
+    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+) -> DataFrame:
     """Show how much query time and how many scanned bytes move with each wave, to size the new platform."""
-    costs = usage.apportioned_costs(read_accesses(spark, source, settings), read_table(spark, source, QUERY_HISTORY))
-    return waves.workload(costs, read_schedule(spark, source, settings))
+    accesses = read_accesses(spark, source, plan_settings(settings, target))
+    costs = usage.apportioned_costs(accesses, read_table(spark, source, QUERY_HISTORY))
+    return waves.workload(costs, read_schedule(spark, source, settings, target))
 
 
-def wave_order_conflicts(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+def wave_order_conflicts(
+    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+) -> DataFrame:
     """Find the dependents that the plan would move before the object they are built on."""
-    return waves.order_conflicts(read_schedule(spark, source, settings), read_links(spark, source))
+    return waves.order_conflicts(read_schedule(spark, source, settings, target), read_links(spark, source))
 
 
-def dependency_adjusted_waves(spark: SparkSession, source: str, settings: Settings = PINNED) -> DataFrame:
+def dependency_adjusted_waves(
+    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+) -> DataFrame:
     """Pull objects forward so that nothing moves later than anything built on it."""
-    return lineage.adjusted_waves(read_schedule(spark, source, settings), read_links(spark, source))
+    return lineage.adjusted_waves(read_schedule(spark, source, settings, target), read_links(spark, source))
 
 
-def retirement_blockers(spark: SparkSession, source: str, settings: Settings = LONG_LOOKBACK) -> DataFrame:
+def retirement_blockers(
+    spark: SparkSession, source: str, settings: Settings = LONG_LOOKBACK, target: Store | None = None
+) -> DataFrame:
     """Check each candidate for retirement for objects in use that are built on it, however indirectly."""
-    return lineage.retirement_blockers(read_schedule(spark, source, settings), read_links(spark, source))
+    require_long_lookback(plan_settings(settings, target))
+    return lineage.retirement_blockers(read_schedule(spark, source, settings, target), read_links(spark, source))
 
 
 def transitive_blast_radius(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,7 @@ from waveplan.llm.jobs import SHARDS, standard_mix
 from waveplan.llm.language import train_identifier
 from waveplan.llm.near_duplicates import group_near_duplicates
 from waveplan.llm.sharding import assign_shards
-from waveplan.session import write_and_reread
+from waveplan.session import new_folder, scratch_space, write_parquet
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, keeping each result as Parquet in the shared folder."""
+    """Apply the stages to the folder's ``documents``, keeping each result as Parquet in the shared folder.
+
+    A stage's working tables are deleted once its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir))
+        folder = new_folder(spark)
+        with scratch_space(spark):
+            write_parquet(stage(spark, docs, sf_dir).write, folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -51,13 +51,15 @@ def reshared_targets(sizes):
 
 
 def test_the_standard_mix_of_odd_rows_meets_its_targets_and_reruns_agree(spark, tmp_path):
-    sources = ["web", "web", "web", "Z", "é", "", "📈", "￿", None]
+    sources = ["web", "web", "web", "Z", "é", "", "📈", "\uffff", None]
     docs = [(n, prose(n, 9 if n % 2 else 1 + n % 300), None, sources[n % 9]) for n in range(1_800)]
     docs += [*odd_documents(), (-7, "", None, "blank"), (-8, "one lone text", None, "tiny")]
     rows = jobs.source_mix(spark, write_source(tmp_path / "a", documents=docs)).collect()
-    assert Counter(rows) == Counter(jobs.source_mix(spark, write_source(tmp_path / "b", documents=docs[::-1])).collect())
+    rerun = jobs.source_mix(spark, write_source(tmp_path / "b", documents=docs[::-1])).collect()
+    assert Counter(rows) == Counter(rerun)
 
-    assert Counter(row[:2] for row in rows) == Counter((n, len((t or "").split())) for n, t, *_ in docs if n is not None)
+    counted = [(doc_id, len((text or "").split())) for doc_id, text, *_ in docs if doc_id is not None]
+    assert sorted(row[:2] for row in rows) == sorted(counted)
     sizes, taken = Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.size

@@ -15,7 +15,7 @@ from waveplan.llm.secret_scan import RULES, Rule, find_secrets
 
 PIECES = [
     *("password=", "PassWd : '", 'api_key" = "', "APIKEY:", "secret=token: ", "token", "short", "abcdef", "toKen=İ"),
-    *("AKIA", "AKIA" + "X" * 15, "AKIA" + "Y7" * 8, "0f" * 12, "a" * 23, " ", " ", "\n", "é📈", "toKen="),
+    *("AKIA", "AKIA" + "X" * 15, "AKIA" + "Y7" * 8, "0f" * 12, "a" * 23, " ", " ", "\n", "é📈", "to\u212aen="),
     *("ghp_" + "x" * 36, "xoxb-" + "0-" * 6, "sk_live_" + "x" * 16, "AIza" + "x" * 35, "db://user:madeup@host"),
     *(" eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx", "Authorization: Bearer " + "x" * 16, "-----BEGIN TEST PRIVATE KEY-----\nxx"),
 ]
@@ -60,7 +60,7 @@ def satisfies(query, text):
 
 @pytest.mark.parametrize(
     "pattern",
-    [r"(abc|abd)e?fg", r"a(bcd)+e", r"(?i)x[yz]{2}w\d+end", r"ab(cde)*fg", r"(one|\d)two", r"né{3,}[^a]bcd", r"a.b|cde"],
+    [r"(abc|abd)e?fg", r"a(bcd)+e", r"(?i)x[yz]{2}w\d+end", r"ab(cde)*fg", r"(one|\d)two|a.b", r"né{3,}[^a]bcd"],
 )
 @settings(deadline=None, database=None, max_examples=40)
 @given(data=st.data())

@@ -46,6 +46,9 @@ def test_odd_pages(spark, tmp_path):
         *((html, "") for html in (None, "", " \n", f"<nav>{MENU}</nav>", "<![if x]><![nonsense]>", "<script>open")),
         ("<article><p> a&amp;b &lt;p&gt;\n\t&#x1F4C8;&eacute; c<b>d</b><br>e&nbsp;</p></article>", "a&b <p> 📈é cd e"),
         ("<article><p>" + "<p>".join(many), "\n\n".join(many)),
+        *((f"{wrapper}{BODY}", "\n\n".join(BLOCKS[1:])) for wrapper in ("<form>", '<div class="page with-sidebar">')),
+        *((f"<article><p>{LAST}</p>{cut}", LAST) for cut in ('<a href="/x', "<a " * 5_000, "<!--" * 50_000)),
+        (f"<article><p>{LAST}&#{'9' * 5_000};", f"{LAST}\ufffd"),
         ("<div>" * 20_000 + f"<article>{STORY}", "\n\n".join(BLOCKS)),
     ]
     rows = [(n, None, *case) for n, case in enumerate(cases)] + [(None, "u", *cases[6])] * 2

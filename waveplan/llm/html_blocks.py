@@ -26,7 +26,11 @@ FURNITURE_NAME = re.compile(
     r"|foot|footer|contentinfo|copyright|legal|side|sidebar|aside|rail|complementary|widgets?|related|recommended"
     r"|teasers?|share|sharing|social|newsletter|subscribe|signup|login|comments?|commentlist|repl(y|ies)|discussion"
 )
+# Class names that describe an element's company or topic rather than the element, like "with-sidebar".
+MODIFIER = re.compile(r"(?:\b|_)(?:has|with|without|no|category|tag)[-_]\S+", re.IGNORECASE)
 TITLE_BONUS, DECLARED_BONUS = 9, 20
+# Some frameworks put a whole page into one form. A form with more plain words than this is taken for such a one.
+FORM_WORDS = 100
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -34,9 +38,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 def read_blocks(html: bytes) -> list[tuple]:
     """The page's visible blocks in order, each as its text followed by the `BLOCK_FACTS`."""
     page = _Reader()
-    # The standard parser raises on unknown marked sections, which browsers read as comments.
-    page.feed(html.decode(errors="replace").replace("<![", "<! ["))
-    page.close()
+    page.feed(_made_safe(html.decode(errors="replace")))
     page.end_block()
     _mark_furniture(page.elements)
     declared, headline = _mark_body(page).declared, _headline([at for _, _, at in page.blocks])
@@ -46,6 +48,14 @@ def read_blocks(html: bytes) -> list[tuple]:
     ]
 
 
+def _made_safe(html: str) -> str:
+    """Disarm what the standard parser raises on: unknown marked sections and endless character numbers.
+
+    The comment at the end closes a tag or comment in which the page was cut off, which would else count as text.
+    """
+    return re.sub(r"&#\d{100,}", "&#65533", html).replace("<![", "<! [") + """<!--"' -->"""
+
+
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
@@ -87,7 +97,7 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         given = {name: value or "" for name, value in attrs}
-        names = NAME_PART.findall(" ".join(given.get(name, "") for name in ("class", "id", "role")))
+        names = NAME_PART.findall(MODIFIER.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role"))))
         new = _Element(tag, self.at, has_title=tag == "h1", has_main="main" in (tag, given.get("role")))
         new.block = new if tag in BLOCKS else self.at.block
         new.container = new if tag in CONTAINERS else self.at.container
@@ -125,14 +135,15 @@ class _Reader(HTMLParser):
 
 
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Pass furniture marks down, except from an element that wraps the article, like ``class="with-sidebar"``."""
+    """Pass furniture marks down, except from an element that turns out to wrap the article."""
     for element in reversed(elements[1:]):
         element.parent.words += element.words
         element.parent.has_title |= element.has_title
         element.parent.has_main |= element.has_main
     total = elements[0].words
     for element in elements[1:]:
-        holds_story = element.has_title and (element.declared or element.words > total / 2)
+        looks_like_page = element.has_title or (element.tag == "form" and element.words > FORM_WORDS)
+        holds_story = looks_like_page and (element.declared or element.words > total / 2)
         is_wrapper = element.tag in ("html", "body") or element.has_main or (holds_story and element.tag != "header")
         element.in_furniture = element.parent.in_furniture or (element.in_furniture and not is_wrapper)
 

@@ -17,12 +17,13 @@ def store_snapshot(store: Store, table: str, rows: DataFrame, settings: Settings
     return store.replace(table, rows, {"settings": settings.as_plain(), **notes})
 
 
-def stored_settings(store: Store, table: str) -> Settings:
-    """The settings under which the stored table was made."""
-    notes = store.notes(table)
-    if "settings" not in notes:
+def stored_settings(store: Store, table: str, default: Settings | None = None) -> Settings:
+    """The settings under which the stored table was made, or the default if it was stored without any."""
+    if noted := store.notes(table).get("settings"):
+        return Settings().with_plain(noted)
+    if default is None:
         raise LookupError(f"{table} in {store.location} was stored without its settings; deploy it again")
-    return Settings().with_plain(notes["settings"])
+    return default
 
 
 def lookback_refusal(settings: Settings) -> str | None:

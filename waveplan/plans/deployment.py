@@ -107,7 +107,7 @@ def refresh_migration_plan(
         [next_week] = last_weekly_runs(settings.run_time + timedelta(days=8), weeks=1)
         settings = settings.but(run_time=next_week)
     # The figures are still those of the metrics' run, so the plan keeps that run's time and window.
-    basis = stored_settings(target, METRICS_TABLE).but(waves=settings.waves)
+    basis = stored_settings(target, METRICS_TABLE, settings).but(waves=settings.waves)
     plan = planning.plan(target.read(METRICS_TABLE), settings, classifier, writer)
     return store_snapshot(target, PLAN_TABLE, plan, basis)
 

@@ -42,7 +42,7 @@ def read_schedule(spark: SparkSession, source: str, settings: Settings, target:
 
 def plan_settings(settings: Settings, target: Store | None) -> Settings:
     """The settings that the target's plan was deployed with, or else the given ones."""
-    return stored_settings(target, PLAN_TABLE) if target else settings
+    return stored_settings(target, PLAN_TABLE, settings) if target else settings
 
 
 def checked_metrics(spark: SparkSession, source: str, settings: Settings) -> DataFrame:

@@ -23,6 +23,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     kept = [Counter(row[0] for row in rows)]
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents.dtypes
+        if stage is corpus_pipeline.mix:
+            decided = Counter(dict(jobs.standard_mix(docs).select("doc_id", "copies").collect()))
         docs = write_and_reread(stage(spark, docs, source))
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
 
@@ -30,7 +32,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert given - identified == Counter([-1, -2, -3, 203])
     assert identified - distinct == Counter([200, 201, -5, None])
     assert distinct - uncontaminated == Counter([202])
-    assert mixed.keys() < uncontaminated.keys() and set(mixed.values()) == {1, 2}
+    assert decided.keys() == uncontaminated.keys() and mixed == decided and set(mixed.values()) == {1, 2}
     assert sharded == mixed and docs.select("shard", "slot").distinct().count() == mixed.total()
 
 

@@ -52,6 +52,7 @@ def test_leaks_equal_brute_force_for_items_of_every_size(spark, monkeypatch, per
 def test_every_document_gets_a_verdict(spark, tmp_path):
     item, words = prose("repeated"), prose("item", 14).split()
     docs = [*odd_documents(), (1, " ".join(words[:12])), (2, " ".join(words[:11]))]
-    source = write_source(tmp_path, documents=docs, benchmark=[(8, item), (7, item), (9, " ".join(words))])
+    items = [(8, item), (7, item), (9, " ".join(words)), (10, prose("a whole book", 100_000))]
+    source = write_source(tmp_path, documents=docs, benchmark=items)
     expected = [(n, False, 0, 0.0, None) for n in (-1, -2, -3, -4, 2)] + [(-5, True, 2, 1.0, 7)] * 2
     assert_same_rows(rows_of(jobs.benchmark_contamination(spark, source)), [*expected, (1, True, 1, 0.8, 9)])

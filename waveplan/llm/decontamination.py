@@ -98,9 +98,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
     """Per ``item`` and distinct ``shingle``: its ``minhash``, and the item's ``width`` and ``size``."""
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(rule.shingle_words)))
-    sets = sized.select("item", "width", _shingles(F.col("width"), lambda run: run).alias("runs"))
-    runs = sets.withColumn("size", F.size("runs").cast("long")).withColumn("run", F.explode("runs"))
-    return runs.withColumns({"shingle": _as_text(F.col("run")), "minhash": F.xxhash64("run")}).drop("runs", "run")
+    sets = sized.select("item", "width", _shingles(F.col("width"), _as_text).alias("shingles"))
+    listed = sets.withColumn("size", F.size("shingles").cast("long")).withColumn("shingle", F.explode("shingles"))
+    return listed.drop("shingles").withColumn("minhash", F.xxhash64(F.split("shingle", " ")))
 
 
 def _item_sketches(shingles: DataFrame, rule: Containment) -> DataFrame:

@@ -25,6 +25,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>{NOISE}</table>",
     "titled": f"<header><h1>Site</h1></header><article><header><h1>{TITLE}</h1></header><div>{BODY}</div></article>",
     "unclosed": f"<title>t</title><H1>{TITLE}</H1></span><P><b>{FIRST}<br><p><i>{SHORT}</div><p>{LAST}",
+    "breaks": f"{MENU}<div><h1>{TITLE}</h1>{FIRST}<br><br>{SHORT}<br/> <br/>{LAST}</div><div>{NOISE}</div>",
     "teasers": f"<article><h2><a href=/x>{NOISE}</a></h2><p>{NOISE}</p></article><article>{STORY}</article>",
 }
 

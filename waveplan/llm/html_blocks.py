@@ -43,7 +43,7 @@ def read_blocks(html: bytes) -> list[tuple]:
     _mark_furniture(page.elements)
     declared, headline = _mark_body(page).declared, _headline([at for _, _, at in page.blocks])
     return [
-        (text, text.count(" ") + 1, density, at.tag in PROSE, at is headline, at.in_furniture, at.in_body, declared)
+        (text, text.count(" ") + 1, density, at.is_prose, at is headline, at.in_furniture, at.in_body, declared)
         for text, density, at in page.blocks
     ]
 
@@ -62,6 +62,7 @@ class _Element:
     parent: _Element | None = None
     block: _Element | None = None
     container: _Element | None = None
+    is_prose: bool = False
     unseen: bool = False
     in_link: bool = False
     declared: bool = False
@@ -83,7 +84,7 @@ class _Reader(HTMLParser):
         self.at.block = self.at.container = self.at
         self.elements, self.open_tags = [self.at], Counter()
         self.blocks: list[tuple[str, float, _Element]] = []
-        self.pieces, self.linked = [], 0
+        self.pieces, self.linked, self.after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and not (self.at.unseen and self.at.block.tag != "p"):
@@ -92,13 +93,14 @@ class _Reader(HTMLParser):
             if self.at.unseen and not self.at.block.unseen:
                 break
             self.handle_endtag(self.at.block.tag)
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not self.at.unseen:
+            self.break_line()
         if tag in VOID:
             return
         given = {name: value or "" for name, value in attrs}
         names = NAME_PART.findall(MODIFIER.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role"))))
         new = _Element(tag, self.at, has_title=tag == "h1", has_main="main" in (tag, given.get("role")))
+        new.is_prose = tag in PROSE
         new.block = new if tag in BLOCKS else self.at.block
         new.container = new if tag in CONTAINERS else self.at.container
         hidden = "hidden" in given or HIDING_STYLE.search(given.get("style", ""))
@@ -123,8 +125,18 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.at.unseen:
             self.pieces.append(data)
+            self.after_break &= data.isspace()
             self.linked += len("".join(data.split())) if self.at.in_link else 0
 
+    def break_line(self) -> None:
+        """One break is white space. Two in a row make paragraphs of their element's text."""
+        if self.after_break and "".join(self.pieces).strip():
+            self.at.block.is_prose = True
+        if self.after_break:
+            self.end_block()
+        self.pieces.append(" ")
+        self.after_break = True
+
     def end_block(self) -> None:
         words = "".join(self.pieces).split()
         if words:
@@ -156,7 +168,7 @@ def _mark_body(page: _Reader) -> _Element:
     """
     for text, density, at in page.blocks:
         if not at.in_furniture and at.tag != "h1":
-            at.container.score += (text.count(" ") + 1) * (1 - density) * (1 if at.tag in PROSE else 0.25)
+            at.container.score += (text.count(" ") + 1) * (1 - density) * (1 if at.is_prose else 0.25)
     for element in reversed(page.elements[1:]):
         outer = element.parent.container
         outer.score += element.score * (1 if outer.declared else 0.6)

@@ -12,7 +12,7 @@ from waveplan.operators.access import OBJECT, accesses, split_path, with_query_d
 from waveplan.operators.metrics import METRICS_TABLE, MODEL, model_metrics
 from waveplan.operators.prefilter import possibly_in
 from waveplan.operators.snapshots import store_snapshot, stored_settings
-from waveplan.session import write_and_reread
+from waveplan.session import estimated_bytes, write_and_reread
 from waveplan.settings import Settings
 from waveplan.sources import access_store
 from waveplan.sources.merges import without_keys_of
@@ -51,14 +51,17 @@ def refresh_metrics(source: str, settings: Settings, store: Store, delivery: str
     """Replace the metrics from the kept accesses that are still within the window.
 
     If nothing has changed since the last refresh but for one ``delivery``, only its objects are measured again,
-    and only their queries leave the scan of the query log.
+    and only their queries leave the scan of the query log. That does not pay if it is most of the window.
     """
     first_day = settings.window_start and settings.window_start.date()
-    current = within_window(access_store.read(store, first_day), settings.window_start)
+    kept = access_store.read(store, first_day)
+    current = within_window(kept, settings.window_start)
     query_log, dependencies = (read_table(store.spark, source, table) for table in SIDE_TABLES)
     side_files = fingerprint(store.spark, source, SIDE_TABLES)
-    if delivery and _is_unchanged(store, settings, side_files):
-        touched = write_and_reread(access_store.read(store, first_day, delivery).select(*OBJECT).distinct())
+    is_addition = delivery and _is_unchanged(store, settings, side_files)
+    added = access_store.read(store, first_day, delivery) if is_addition else kept
+    if is_addition and 2 * estimated_bytes(added) <= estimated_bytes(kept):
+        touched = write_and_reread(added.select(*OBJECT).distinct())
         current = write_and_reread(possibly_in(current, touched, "object_path").join(touched, OBJECT, "left_semi"))
         fresh = model_metrics(current, possibly_in(query_log, current, "query_id"), dependencies, settings)
         metrics = without_keys_of(store.read(METRICS_TABLE), split_path(touched, "model_name"), MODEL).union(fresh)

@@ -159,8 +159,9 @@ def _train_dictionary(texts: Sequence[bytes], size: int) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    """A shallow search would overlook ordinary words in the larger dictionary, and so make them look toxic."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, window_log=17, hash_log=16, chain_log=16, search_log=3, min_match=4
+        strategy=zstandard.STRATEGY_LAZY, window_log=17, hash_log=16, chain_log=16, search_log=6, min_match=4
     )
     content = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress

@@ -59,6 +59,7 @@ def folding(request, monkeypatch):
     if request.param:
         monkeypatch.setattr(downstream, "FOLD_FROM_LINKS", 0)
         monkeypatch.setattr(downstream, "FOLD_SHARE", 0)
+        monkeypatch.setattr(downstream, "COLLAPSE_FROM_LINKS", 0)
 
 
 def test_blast_radius(spark, folding):
@@ -145,6 +146,29 @@ def test_everything_behind_a_hub_is_counted_without_being_listed(spark):
     assert tally(blockers) == {(50_000, True, "END0"): 50_000}
 
 
+def test_the_nodes_of_a_huge_cycle_are_not_paired(spark):
+    """Pairing them would take 400 million rows."""
+    size = 20_000
+    pairs = [(f"N{n}", f"N{(n + 1) % size}") for n in range(size)] + [("IN", "N1"), ("N5", "OUT")]
+    links = write_and_reread(links_of(spark, pairs))
+
+    reads = spark.range(size).selectExpr("if(id = 0, 'OUT', 'N' || id) AS object_path", "string(id) AS user_name")
+    assert rows_of(lineage.user_impact(reads, links).groupBy("affected_users").count()) == [(size, size + 1)]
+    waves = graph.nodes(links).selectExpr("node", "if(node IN ('N0', 'OUT'), 'Wave 1', 'DEPRECATE')")
+    blockers = lineage.retirement_blockers(waves.toDF("full_name", "migration_wave"), links)
+    tally = blockers.groupBy("active_dependents", "nearest_blocker").count()
+    assert_same_rows(rows_of(tally), [(2, "OUT", 6), (2, "N0", size - 6)])
+
+
+def test_short_strides_from_the_rim_reach_everything(spark, monkeypatch):
+    monkeypatch.setattr(graph, "STRIDE_ROWS_IN_ANY_CASE", 0)
+    monkeypatch.setattr(graph, "STRIDE_ROWS_PER_LINK", 0)
+    links = write_and_reread(links_of(spark, tangle()))
+    found = graph.reachable(graph.nodes(links).selectExpr("node AS route", "node"), links)
+    expected = [(node, *end) for node, reached in distances(tangle()).items() for end in (reached | {node: 0}).items()]
+    assert_same_rows(rows_of(found), expected)
+
+
 @pytest.mark.parametrize(
     "algorithm", [lineage.blast_radius, lineage.cycles, lineage.independent_groups, lineage.build_levels]
 )

@@ -1,8 +1,9 @@
 """Exact totals over everything that an object leads to, without listing which object reaches which.
 
-Two reductions come before the traversal. Branches that are trees are *folded* into the node that they hang from,
-which then carries their totals. And origins with the same direct dependents share one *route*, which is followed
-once. So a hub costs as much as its links, not as much as its sources times its dependents.
+Three reductions come before the traversal. Branches that are trees are *folded* into the node that they hang from,
+which then carries their totals. Where distances do not matter, the nodes of a cycle are *collapsed* into one of them.
+And origins with the same direct dependents share one *route*, which is followed once. So a hub or a cycle costs as
+much as its links, not as much as all the pairs of nodes that it connects.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveplan.operators import graph, skew
+from waveplan.operators import components, graph, skew
 from waveplan.operators.graph import ENDS
 from waveplan.operators.prefilter import single_bit
 from waveplan.session import cut_lineage, write_and_reread
 
 # Folding goes on, a level of leaves at a time, while it removes this share of at least so many links.
 FOLD_SHARE, FOLD_FROM_LINKS = 0.05, 10_000
+# So few links connect a million pairs at most, which are listed sooner than the cycles are found.
+COLLAPSE_FROM_LINKS = 1_000
 
 
 class Reach(NamedTuple):
@@ -27,18 +30,24 @@ class Reach(NamedTuple):
 
     Attributes:
         folds: The links into the folded nodes, level by level from the leaves.
+        cycles: Per collapsed ``node``: the ``group``, a node of its cycle, that took its place. None if not sought.
         routes: Per remaining ``origin`` with dependents: its ``route``.
         reached: Per ``route``: each remaining ``node`` on it, with the fewest ``hops`` from the route's origins.
     """
 
     folds: list[DataFrame]
+    cycles: DataFrame | None
     routes: DataFrame
     reached: DataFrame
 
 
-def reduce_graph(links: DataFrame, origins: DataFrame | None = None) -> Reach:
-    """Fold the trees, and follow the routes of all origins, or of those given. The links are read often."""
+def reduce_graph(links: DataFrame, origins: DataFrame | None = None, keep_hops: bool = False) -> Reach:
+    """Reduce the graph, and follow the routes of all origins, or of those given. The links are read often.
+
+    Collapsing a cycle shortens the ways through it. ``keep_hops`` leaves cycles as they are, so that hops are true.
+    """
     folds, links = _fold_trees(links)
+    cycles, links = (None, links) if keep_hops else _collapse_cycles(links)
     starts = links.withColumnRenamed("source", "origin")
     if origins is not None:
         starts = starts.join(origins, "origin", "left_semi")
@@ -47,25 +56,22 @@ def reduce_graph(links: DataFrame, origins: DataFrame | None = None) -> Reach:
     routes = cut_lineage(starts.groupBy("origin").agg(digest.alias("route")))
     first_steps = routes.groupBy("route").agg(F.min("origin").alias("origin")).join(starts, "origin")
     reached = graph.reachable(first_steps.select("route", F.col("dependent").alias("node")), links)
-    return Reach(folds, routes, reached.withColumn("hops", F.col("hops") + 1))
+    return Reach(folds, cycles, routes, reached.withColumn("hops", F.col("hops") + 1))
 
 
 def count_marked(reach: Reach, marked: DataFrame) -> DataFrame:
     """Per ``node`` that leads to a marked ``node``, itself included: figures over all that it leads to.
 
-    They are their number as ``marked``, the hops to the ``farthest``, and the ``nearest`` as ``hops`` and ``name``.
+    They are their number as ``marked`` and, if the graph has kept its hops, those to the ``farthest``.
     """
 
     def further(hops: Column) -> list[Column]:
-        nearest = F.struct((F.col("nearest.hops") + hops).alias("hops"), "nearest.name")
-        return [F.col("marked"), (F.col("farthest") + hops).alias("farthest"), nearest.alias("nearest")]
+        return [F.col("marked"), (F.col("farthest") + hops).alias("farthest")]
 
     def add_up(rows: DataFrame, key: str = "node") -> DataFrame:
-        totals = (F.sum("marked"), F.max("farthest"), F.min("nearest"))
-        return rows.groupBy(key).agg(*totals).toDF(key, "marked", "farthest", "nearest")
+        return rows.groupBy(key).agg(F.sum("marked").alias("marked"), F.max("farthest").alias("farthest"))
 
-    own = marked.selectExpr("node", "1L AS marked", "0L AS farthest", "struct(0L AS hops, node AS name) AS nearest")
-    own = _fold(own, reach.folds, further(F.lit(1)), add_up)
+    own = _fold(marked.selectExpr("node", "1L AS marked", "0L AS farthest"), reach, further(F.lit(1)), add_up)
     on_routes = cut_lineage(reach.reached.join(own, "node").select("route", "node", *further(F.col("hops"))))
 
     # An origin on a cycle lies on its own route. It is then already counted, and is not its own farthest node.
@@ -74,7 +80,7 @@ def count_marked(reach: Reach, marked: DataFrame) -> DataFrame:
     two_farthest = two_farthest.agg(F.collect_list(F.struct("node", "farthest")).alias("ends"))
     other_ends = F.filter("ends", lambda end: end["node"] != F.col("origin"))
     beyond = reach.routes.join(add_up(on_routes, "route").join(two_farthest, "route"), "route").select(
-        F.col("origin").alias("node"), "marked", F.array_max(other_ends["farthest"]).alias("farthest"), "nearest"
+        F.col("origin").alias("node"), "marked", F.array_max(other_ends["farthest"]).alias("farthest")
     )
     circular = on_routes.join(reach.routes.toDF("node", "route"), ["node", "route"], "left_semi")
     counted_twice = circular.select("node", (-F.col("marked")).alias("marked"))
@@ -91,7 +97,7 @@ def count_distinct(reach: Reach, numbered: DataFrame) -> DataFrame:
         return rows.groupBy(key, "block").agg(F.bit_or("bits").alias("bits"))
 
     own = numbered.select("node", F.shiftright("number", 6).alias("block"), single_bit(F.col("number")).alias("bits"))
-    own = _fold(cut_lineage(merge(own)), reach.folds, [F.col("block"), F.col("bits")], merge)
+    own = _fold(cut_lineage(merge(own)), reach, [F.col("block"), F.col("bits")], merge)
     crossings = cut_lineage(skew.heavy_keys(reach.reached.groupBy("node").count(), "node", "count"))
     of_routes = cut_lineage(merge(skew.salted_join(reach.reached, own, "node", crossings), "route"))
 
@@ -117,11 +123,24 @@ def _fold_trees(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return folds, links
 
 
+def _collapse_cycles(links: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The nodes on cycles, and the links once one node of each has taken them over and the others lead only to it."""
+    if links.count() <= COLLAPSE_FROM_LINKS:
+        return None, links
+    cycles = write_and_reread(components.cyclic_groups(links))
+    units = (F.coalesce(f"{end}_group", end).alias(end) for end in ENDS)
+    rerouted = graph.label_ends(links, cycles, "group", "left").select(*units).union(cycles)
+    return cycles, write_and_reread(rerouted.where("source != dependent").distinct())
+
+
 def _fold(
-    values: DataFrame, folds: list[DataFrame], one_hop_up: list[Column], add_up: Callable[[DataFrame], DataFrame]
+    values: DataFrame, reach: Reach, one_hop_up: list[Column], add_up: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add to each node's values those of the branches folded into it."""
-    for fold in folds:
+    """Add to each node's values those of the branches folded into it, then move those of a cycle to its group."""
+    for fold in reach.folds:
         lifted = values.join(fold.withColumnRenamed("dependent", "node"), "node")
         values = write_and_reread(add_up(values.unionByName(lifted.select(F.col("source").alias("node"), *one_hop_up))))
-    return values
+    if reach.cycles is None:
+        return values
+    moved = values.join(reach.cycles, "node", "left").withColumn("node", F.coalesce("group", "node"))
+    return write_and_reread(add_up(moved))

@@ -66,6 +66,15 @@ def least_reaching(labels: DataFrame, links: DataFrame) -> DataFrame:
     return _spread(labels, links, keep_least).drop("hops")
 
 
+def nearest_reaching(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``node``: the ``nearest`` of the starting nodes that lead to it, the least on a tie, and the ``hops``."""
+
+    def keep_nearest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.min(F.struct("hops", "nearest")).alias("best")).select("node", "best.*")
+
+    return _spread(starts.select("node", F.col("node").alias("nearest")), links, keep_nearest)
+
+
 def depths(links: DataFrame) -> DataFrame:
     """Per ``node``: the ``depth`` of the longest chain that leads to it; null on and behind a cycle."""
     longest = _spread(nodes(links), links, lambda rows: rows.groupBy("node").agg(F.max("hops").alias("hops")))
@@ -88,7 +97,8 @@ def _spread(seeds: DataFrame, links: DataFrame, keep_best: Callable[[DataFrame],
 
     At each stride a row both stays and moves on, so that all walks of up to ``radius`` links get
     tried, and ``keep_best`` reduces the rows that meet at a node. Long strides go first, while
-    the rows are still few.
+    the rows are still few. Only the rows at the rim of the radius take part in a pass, since every
+    longer walk leads through one of them; the others meet its outcome once, at the end.
 
     Final hop counts leave no gaps. So at the first gap they are all in, and whatever lies beyond it
     is going around a cycle for ever, and gets null hops.
@@ -96,12 +106,14 @@ def _spread(seeds: DataFrame, links: DataFrame, keep_best: Callable[[DataFrame],
     hops, carried = F.col("hops"), seeds.drop("node").columns
     best, radius = seeds.withColumn("hops", F.lit(0).cast("long")), 0
     for strides in batched(_strides(links), STRIDES_PER_PASS):
+        rim = radius - strides[0].length
+        settled, best = best.where(hops <= rim), best.where(hops > rim)
         for stride in reversed(strides):
             onward = F.struct(F.col("dependent").alias("node"), (hops + stride.length).alias("hops"))
             moved = stride.follow(best).select(*carried, F.inline(F.array(F.struct("node", hops), onward)))
             best = keep_best(moved.where(F.isnotnull("node")))
             radius += stride.length
-        best = cut_lineage(best)
+        best = cut_lineage(best if rim < 0 else keep_best(best.unionByName(settled)))
         if not all(best.agg(F.count_if(hops == radius), F.count_if(hops == radius - 1)).first()):
             return best.withColumn("hops", F.when(hops < radius, hops))
     return best

@@ -16,7 +16,8 @@ def blast_radius(links: DataFrame) -> DataFrame:
     """Per object with dependents: how many are direct, how many in all, and how far the farthest is."""
     links = cut_lineage(links)
     direct = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("direct_dependents"))
-    return direct.join(downstream.count_marked(downstream.reduce_graph(links), graph.nodes(links)), "node").select(
+    reach = downstream.reduce_graph(links, keep_hops=True)
+    return direct.join(downstream.count_marked(reach, graph.nodes(links)), "node").select(
         F.col("node").alias("full_name"),
         "direct_dependents",
         (F.col("marked") - 1).alias("all_dependents"),
@@ -84,14 +85,15 @@ def adjusted_waves(waves: DataFrame, links: DataFrame) -> DataFrame:
 
 def retirement_blockers(waves: DataFrame, links: DataFrame) -> DataFrame:
     """Per object to be retired: the objects still in use that are built on it, and the nearest one."""
-    waves = cut_lineage(waves)
+    waves, links = cut_lineage(waves), cut_lineage(links)
     retiring = F.col("migration_wave") == DEPRECATE
     candidates = waves.where(retiring).select(F.col("full_name").alias("origin"))
     active = waves.where(~retiring).select(F.col("full_name").alias("node"))
-    blockers = downstream.count_marked(downstream.reduce_graph(cut_lineage(links), candidates), active)
-    return candidates.toDF("node").join(blockers, "node", "left").select(
+    blockers = downstream.count_marked(downstream.reduce_graph(links, candidates), active)
+    nearest = graph.nearest_reaching(active, graph.reverse(links))
+    return candidates.toDF("node").join(blockers, "node", "left").join(nearest, "node", "left").select(
         F.col("node").alias("full_name"),
         F.zeroifnull("marked").alias("active_dependents"),
         F.isnotnull("marked").alias("blocked"),
-        F.col("nearest.name").alias("nearest_blocker"),
+        F.col("nearest").alias("nearest_blocker"),
     )

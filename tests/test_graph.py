@@ -96,7 +96,9 @@ def test_cycles(spark):
     assert_same_rows(rows_of(lineage.cycles(links_of(spark, tangle()))), expected)
 
 
-def test_independent_groups(spark):
+@pytest.mark.parametrize("rows_per_salt", [skew.ROWS_PER_SALT, 2])
+def test_independent_groups(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
     reach = distances(tangle() + [pair[::-1] for pair in tangle()])
     expected = [(node, min(members), len(members)) for node, members in reach.items()]
     assert_same_rows(rows_of(lineage.independent_groups(links_of(spark, tangle()))), expected)

@@ -1,7 +1,7 @@
 """The shape of the plans, and the helpers that keep hot keys spread out."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import access, frame
-from waveplan.operators import prefilter, skew, usage
+from waveplan.operators import graph, prefilter, skew, usage
 from waveplan.operators.access import with_query_date
 from waveplan.plans import figures, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, fresh_metrics
+from waveplan.streaming import log_join
 
 AS_ON_LARGE_DATA = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -115,6 +116,31 @@ def test_adaptive_execution_can_split_a_join_with_a_splittable_aggregate(spark,
     assert "skew=true" in plan_of(joined)
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("ends", [graph.ENDS, graph.ENDS[::-1]])
+def test_the_links_of_a_hub_are_labelled_by_many_tasks(spark, conf, monkeypatch, ends):
+    conf(AS_ON_LARGE_DATA)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    links = spark.range(1, 9_001).selectExpr("0L", "id").toDF(*ends)
+    labels = spark.range(9_001).selectExpr("id AS node", "-id AS label")
+    sizes = rows_per_task(graph.label_ends(links, labels, "label", hubs=graph.find_hubs(links, 9_000)))
+    assert sum(sizes) == 9_000 and max(sizes) < 3_000
+
+
+def test_accesses_with_one_query_id_are_joined_by_many_tasks(spark, conf, monkeypatch):
+    conf(AS_ON_LARGE_DATA)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    landed = "TIMESTAMP_NTZ '2024-03-01' AS loaded_at"
+    reads = spark.range(9_000).selectExpr("id AS object_path", "if(id < 8000, 'q', NULL) AS query_id", landed)
+    log = spark.range(2).selectExpr("'q' AS query_id", landed, *(f"1 AS {name}" for name in log_join.OUTCOME))
+    joined = log_join.attach_outcomes(reads, log, timedelta(hours=3))
+    sizes = rows_per_task(joined)
+    assert (sum(sizes), joined.where("matched").count()) == (9_000, 8_000) and max(sizes) < 3_000
+
+
 def test_previous_values_cross_the_cuts_through_a_hot_key(spark, conf):
     conf(AS_ON_LARGE_DATA)
     rows = spark.range(3000).selectExpr("if(id % 3 > 0, 0, id % 400) AS key", "id % 7 AS day", "id")

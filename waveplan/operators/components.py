@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waveplan.operators import graph
 from waveplan.operators.graph import ENDS, label_ends
-from waveplan.operators.skew import splittable
+from waveplan.operators.skew import split_join, with_group_summary
 from waveplan.session import cut_lineage, write_and_reread
 
 END_GROUPS = ("source_group", "dependent_group")
@@ -26,13 +26,15 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     merges = []
     links = write_and_reread(links)
+    size = links.count()
     for seed in count():
-        within_one = splittable(_first_around(links, ENDS, seed))
-        within_two = cut_lineage(_first_around(label_ends(links, within_one, "group"), END_GROUPS, seed))
+        hubs = graph.find_hubs(links, size)
+        within_one = _first_around(links, ENDS, seed)
+        within_two = cut_lineage(_first_around(label_ends(links, within_one, "group", hubs=hubs), END_GROUPS, seed))
         merges.append(within_two)
-        merged = label_ends(links, within_two, "group").select(F.least(*END_GROUPS), F.greatest(*END_GROUPS))
+        merged = label_ends(links, within_two, "group", hubs=hubs).select(F.least(*END_GROUPS), F.greatest(*END_GROUPS))
         links = write_and_reread(merged.toDF(*ENDS).where(F.col("source") != F.col("dependent")).distinct())
-        if links.isEmpty():
+        if not (size := links.count()):
             return final_groups(merges)
 
 
@@ -61,20 +63,20 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
 def final_groups(merges: Sequence[DataFrame]) -> DataFrame:
     """Where successive merges of ``node`` into ``group`` lead; a node that a merge omits stays as it is.
 
-    They are joined from the last and smallest backwards, so the first and largest is shuffled once.
+    They are joined from the last and smallest backwards, so the first and largest is shuffled once. They are read
+    twice, to find the groups that are too large for one task.
     """
     groups = merges[-1].select("node", "group")
     for earlier in reversed(merges[:-1]):
-        onward = earlier.join(groups.toDF("group", "final"), "group", "left")
+        onward = split_join(earlier.select("node", "group"), groups.toDF("group", "final"), "group", "left")
         groups = onward.select("node", F.coalesce("final", "group").alias("group"))
     return groups
 
 
 def name_groups(members: DataFrame, prefix: str) -> DataFrame:
     """Turn ``node`` and ``group`` into ``full_name``, ``<prefix>_id`` (the first member) and ``<prefix>_size``."""
-    members = cut_lineage(members)
-    groups = members.groupBy("group").agg(F.min("node").alias(f"{prefix}_id"), F.count("*").alias(f"{prefix}_size"))
-    return members.join(splittable(groups), "group").drop("group").withColumnRenamed("node", "full_name")
+    named = with_group_summary(cut_lineage(members), "group", F.min("node").alias("first"))
+    return named.select("node", "first", "group_rows").toDF("full_name", f"{prefix}_id", f"{prefix}_size")
 
 
 def _first_around(links: DataFrame, names: Sequence[str], seed: int) -> DataFrame:

@@ -125,12 +125,12 @@ def _fold_trees(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 def _collapse_cycles(links: DataFrame) -> tuple[DataFrame | None, DataFrame]:
     """The nodes on cycles, and the links once one node of each has taken them over and the others lead only to it."""
-    if links.count() <= COLLAPSE_FROM_LINKS:
+    if (size := links.count()) <= COLLAPSE_FROM_LINKS:
         return None, links
     cycles = write_and_reread(components.cyclic_groups(links))
     units = (F.coalesce(f"{end}_group", end).alias(end) for end in ENDS)
-    rerouted = graph.label_ends(links, cycles, "group", "left").select(*units).union(cycles)
-    return cycles, write_and_reread(rerouted.where("source != dependent").distinct())
+    rerouted = graph.label_ends(links, cycles, "group", "left", graph.find_hubs(links, size)).select(*units)
+    return cycles, write_and_reread(rerouted.union(cycles).where("source != dependent").distinct())
 
 
 def _fold(

@@ -42,10 +42,27 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.select(F.col("dependent").alias("source"), F.col("source").alias("dependent"))
 
 
-def label_ends(links: DataFrame, labels: DataFrame, label: str, how: str = "inner") -> DataFrame:
-    """Add the ``label`` of each end's ``node``, as ``source_<label>`` and ``dependent_<label>``."""
+def find_hubs(links: DataFrame, size: int) -> DataFrame | None:
+    """The `skew.heavy_keys` among the nodes of ``size`` links; None if one task could take all the links."""
+    if size <= skew.ROWS_PER_SALT:
+        return None
+    counts = degrees(links).withColumn("links", F.greatest("starting", "ending"))
+    return cut_lineage(skew.heavy_keys(counts, "node", "links"))
+
+
+def label_ends(
+    links: DataFrame, labels: DataFrame, label: str, how: str = "inner", hubs: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``label`` of each end's ``node``, as ``source_<label>`` and ``dependent_<label>``.
+
+    The links of the ``hubs`` are spread over many tasks.
+    """
     for end in ENDS:
-        links = links.join(labels.select("node", label).toDF(end, f"{end}_{label}"), end, how)
+        named = labels.select("node", label).toDF(end, f"{end}_{label}")
+        if hubs is None:
+            links = links.join(named, end, how)
+        else:
+            links = skew.salted_join(links, named, end, hubs.withColumnRenamed("node", end), how)
     return links
 
 

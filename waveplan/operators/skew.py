@@ -46,6 +46,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame,
     return spread.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
 
 
+def split_join(stored: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A `salted_join` that finds the heavy keys by counting the rows, which are therefore read twice."""
+    return salted_join(stored, lookup, key, heavy_keys(stored.groupBy(key).count(), key, "count"), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, row_count: str) -> DataFrame:
     """Inner join with a table that has one row per key and says, in ``row_count``, how many rows match.
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waveplan.functions.times import day_of
 from waveplan.operators.access import ACCESS_COLUMNS, accesses, split_path
-from waveplan.operators.usage import COST_COLUMNS, join_costs
+from waveplan.operators.skew import split_join
+from waveplan.operators.usage import COST_COLUMNS
 from waveplan.session import spread_by
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
@@ -55,10 +56,14 @@ def join_logs(
 
 
 def attach_outcomes(reads: DataFrame, query_log: DataFrame, tolerance: timedelta) -> DataFrame:
-    """Add ``matched`` and the `OUTCOME` columns. Copies of a query log row count once."""
+    """Add ``matched`` and the `OUTCOME` columns. Copies of a query log row count once.
+
+    An id that very many accesses carry is spread over many tasks, and accesses without one are not shuffled.
+    """
     outcomes = query_log.select("query_id", F.col("loaded_at").alias("landed"), *OUTCOME).distinct()
     close = F.col("landed").between(F.col("loaded_at") - tolerance, F.col("loaded_at") + tolerance)
-    return join_costs(reads, outcomes).select(
+    joined = split_join(reads.where(F.isnotnull("query_id")), outcomes, "query_id", "left")
+    return joined.unionByName(reads.where(F.isnull("query_id")), allowMissingColumns=True).select(
         *reads.columns,
         close.eqNullSafe(True).alias("matched"),
         *(F.when(close, F.col(name)).alias(name) for name in OUTCOME),

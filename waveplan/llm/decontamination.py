@@ -11,7 +11,7 @@ signatures of equal length would almost never agree. The search uses bottom-k Mi
    contained item can fail that test, whatever the sizes.
 4. Candidates are verified by counting the item's shingles, as text, in the whole document.
 
-Everything is built-in Spark functions.
+Everything is built-in Spark functions. An item that a third of the corpus quotes is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from waveplan.llm.corpus import identified_texts, quoted_columns
 from waveplan.operators.prefilter import only_keys, possibly_in
-from waveplan.operators.skew import heavy_keys, salted_join, with_group_summary
+from waveplan.operators.skew import split_join, with_group_summary
 from waveplan.session import write_and_reread
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -72,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment = Contai
     candidates = write_and_reread(_candidates(texts, sketches, ceilings))
     shared = _count_shared(candidates, texts, shingles, list(ceilings))
     leaks = write_and_reread(shared.where(100 * F.col("shared") >= rule.percent * F.col("size")))
-    named = _join_split(leaks, items.select("item", "item_id"), "item")
+    named = split_join(leaks, items.select("item", "item_id"), "item")
     return named.select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
 
 
@@ -123,7 +123,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, ceilings: dict[int, int])
 
     hashes = F.concat(*(sketch(*partition) for partition in ceilings.items()))
     probes = texts.select("doc_id", _words().alias("words")).select("doc_id", F.explode(hashes).alias("minhash"))
-    hits = _join_split(write_and_reread(possibly_in(probes, sketches, "minhash")), sketches, "minhash")
+    hits = split_join(write_and_reread(possibly_in(probes, sketches, "minhash")), sketches, "minhash")
     return hits.groupBy("doc_id", "item", "needed").count().where("count >= needed").select("doc_id", "item")
 
 
@@ -132,16 +132,11 @@ def _count_shared(candidates: DataFrame, texts: DataFrame, shingles: DataFrame,
     suspects = only_keys(texts, candidates, "doc_id").select("doc_id", _words().alias("words"))
     own = F.concat(*(_shingles(F.lit(width), _as_text) for width in widths))
     present = possibly_in(suspects.select("doc_id", F.explode(own).alias("shingle")), shingles, "shingle")
-    wanted = _join_split(candidates, shingles.select("item", "size", "shingle"), "item")
+    wanted = split_join(candidates, shingles.select("item", "size", "shingle"), "item")
     found = wanted.join(present, ["doc_id", "shingle"], "left_semi")
     return found.groupBy("doc_id", "item", "size").agg(F.count("*").alias("shared"))
 
 
-def _join_split(stored: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A join in which an item that a third of the corpus quotes is spread over many tasks."""
-    return salted_join(stored, lookup, key, heavy_keys(stored.groupBy(key).count(), key, "count"))
-
-
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)
 

@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from waveplan.sources.tables import SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -24,11 +22,9 @@ SPARK_TYPES = {
 def connect(source: str):
     """An in-process DuckDB connection with a view of each input table that the folder has."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(source) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(source).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

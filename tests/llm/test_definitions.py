@@ -1,9 +1,8 @@
 """The sketch-based searches against brute force in SQL, on realistic tables."""
 
-import duckdb
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, sql_rows
 from waveplan.llm import definitions, jobs
 
 
@@ -16,11 +15,5 @@ from waveplan.llm import definitions, jobs
     ids=["contamination", "near duplicates"],
 )
 def test_a_job_returns_what_its_statement_says(spark, sample, job, sql, flag):
-    connection = duckdb.connect()
-    for table in ("documents", "benchmark"):
-        connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
-    stated, result = connection.sql(sql), job(spark, sample)
-    expected = stated.fetchall()
-    assert result.columns == stated.columns
-    assert {row[stated.columns.index(flag)] for row in expected} == {True, False}
-    assert_same_rows(rows_of(result), expected)
+    assert sql_rows(sample, f"SELECT count(DISTINCT {flag}) FROM ({sql})") == [(2,)]
+    assert_matches_sql(job(spark, sample), sample, sql)

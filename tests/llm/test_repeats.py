@@ -28,7 +28,7 @@ def test_whole_units_equal_brute_force(spark, monkeypatch, kind, separator):
         for piece in re.split(f"({separator})", text):
             place = (doc_id, start + len(piece) - len(piece.lstrip()))
             if piece.strip() and (earliest := first.setdefault(tuple(piece.lower().split()), place)) != place:
-                expected.append((*place, start + len(piece.rstrip()), *earliest))
+                expected.append((*place, start + len(piece.rstrip()), *earliest, False))
             start += len(piece)
     found = find_repeats(frame(spark, docs), Units(kind, min_words=1, passage_words=None), rank="lang")
     assert_same_rows(rows_of(found), expected)
@@ -50,12 +50,34 @@ def test_lines_and_embedded_passages_go_and_everything_else_stays(spark, tmp_pat
             restored = restored[:start] + original[start:end] + restored[start:]
         assert restored == original and row.n_removed_chars == len(original) - len(row.text)
         if row.doc_id in range(1, 30):
-            [(start, end)] = row.removed_spans
+            [(start, end), short] = row.removed_spans
+            assert row.short_spans == [short] and original[short.start : short.end] == phrase
             assert original[start:end] in passage and len(original[start:end].split()) > 40
     remaining = {row.doc_id: row.text for row in rows}
     assert (remaining[40], remaining[42].split(), remaining[43]) == (f"📈\n{line}\nmiddle\n\nend", ["round"] * 41, "")
 
 
+def test_short_lines_go_and_only_copies_are_marked_as_such(spark, tmp_path):
+    footer, verse = prose("footer", 9), "\n".join(prose(f"verse {n}", 4) for n in range(3))
+    word, line = prose("word", 1, "bb"), prose("line", 20)
+    # The text, what remains of it, has_repeats and has_short_repeats.
+    cases = [
+        (f"{line}\n{footer}", f"{line}\n{footer}", False, False),
+        *((f"{prose(n)}\n{footer}", f"{prose(n)}\n", False, True) for n in range(12)),
+        (verse, verse, False, False),
+        (verse, "", True, False),
+        (verse.replace(" ", "\n", 1), "", True, False),
+        (f"📈\n{verse}\nend", "📈\n\n\n\nend", False, True),
+        (word, word, False, False),
+        (word.upper(), "", True, False),
+        ("once more\n" * 3, "once more\n\n\n", False, True),
+        (f"{footer}\nown\n{line}", "\nown\n", True, True),
+    ]
+    source = write_source(tmp_path, documents=[(n, case[0]) for n, case in enumerate(cases)])
+    rows = sorted(jobs.texts_without_repeats(spark, source).collect())
+    assert [(row.text, row.has_repeats, row.has_short_repeats) for row in rows] == [case[1:] for case in cases]
+
+
 def test_a_rank_named_like_a_working_column(spark):
     docs = frame(spark, [(1, prose(1, 25)), (2, prose(1, 25))]).withColumn("start", -F.col("doc_id"))
     assert [(row.doc_id, row.first_doc_id) for row in find_repeats(docs, rank="start").collect()] == [(1, 2)]
@@ -64,5 +86,5 @@ def test_a_rank_named_like_a_working_column(spark):
 @settings(deadline=None, database=None)
 @given(st.text(st.sampled_from("aİß📈\x00 \n\t\x1c\x85\xa0 \u200b")))
 def test_offsets_are_right_for_any_characters(text):
-    _, _, starts, ends = Units(min_words=1, passage_words=None).of(text)
+    _, _, starts, ends, _ = Units(min_words=1, passage_words=None).of(text)
     assert [text[a:b] for a, b in zip(starts, ends)] == [line.strip() for line in text.split("\n") if line.strip()]

@@ -73,7 +73,7 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
-    """Every document without the long lines and passages that an earlier one has, and the spans that went."""
+    """Every document without the lines and passages that an earlier one has, and the spans that went."""
     return remove_repeats(read_table(spark, source, "documents"))
 
 

@@ -33,10 +33,14 @@ BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
 class Units:
     """What counts as a unit.
 
-    ``kind`` is ``line`` or ``paragraph``. One with fewer than ``min_words`` words is left alone, because headings and
-    stock phrases recur in unrelated texts; 1 removes every repeat. A repeated passage of ``passage_words`` words or
-    more is found wherever it starts, and loses all but less than a fifth of that number at either end. Nothing
-    shorter than four fifths of it is taken for a passage. None turns passages off.
+    ``kind`` is ``line`` or ``paragraph``, and every one that is not blank is a unit. One with fewer than ``min_words``
+    words is short: it is removed like any other, but does not mark its text as a copy, because headings and stock
+    phrases recur in unrelated texts. So that a copy made of short ones is still marked, the whole text is a unit too
+    whenever ``min_words`` is above 1, and is never short.
+
+    A repeated passage of ``passage_words`` words or more is found wherever it starts, and loses all but less than a
+    fifth of that number at either end. Nothing shorter than four fifths of it is taken for a passage. None turns
+    passages off.
     """
 
     kind: str = "line"
@@ -48,15 +52,18 @@ class Units:
             raise ValueError(f"Not a usable choice of units: {self}")
 
     def of(self, text: str) -> np.ndarray:
-        """Four rows with a column per unit: two independent hashes, of 64 and 32 bits, and its start and end."""
+        """Five rows with a column per unit: independent hashes of 64 and 32 bits, start, end, and 1 if short."""
         hashes = word_hashes(text.lower().split())
         characters = np.frombuffer(f" {text} ".encode("utf-32-le"), "<U1")
         starts, ends = np.flatnonzero(np.diff(np.strings.isspace(characters))).reshape(-1, 2).T
 
         breaks = [0, *(found.end() for found in BREAKS[self.kind].finditer(text)), len(text)]
         bounds = np.searchsorted(starts, breaks)
-        long_enough = np.diff(bounds) >= self.min_words
-        first, after = bounds[:-1][long_enough], bounds[1:][long_enough]
+        has_words = np.diff(bounds) > 0
+        first, after = bounds[:-1][has_words], bounds[1:][has_words]
+        if self.min_words > 1 and len(first) > 1:
+            first, after = np.append(first, 0), np.append(after, len(hashes))
+        short = after - first < min(self.min_words, len(hashes))
         digests = np.array([xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in zip(first, after)], np.uint64)
 
         if self.passage_words and len(hashes) >= self.passage_words:
@@ -69,41 +76,52 @@ class Units:
             chosen = least[np.diff(least, prepend=-1) > 0]
             digests = np.concatenate([digests, windows[chosen]])
             first, after = np.concatenate([first, chosen]), np.concatenate([after, chosen + width])
+            short = np.concatenate([short, np.zeros(len(chosen), bool)])
 
         sums = np.cumulative_sum(hashes, include_initial=True)
         checks = (sums[after] - sums[first]).view(np.int64) >> 32
-        return np.stack([digests.view(np.int64), checks, starts[first], ends[after - 1]])
+        return np.stack([digests.view(np.int64), checks, starts[first], ends[after - 1], short])
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
-    """Per document: ``doc_id``, the remaining ``text``, ``removed_spans``, ``n_removed_chars`` and ``has_repeats``.
+    """Per document: ``doc_id``, the remaining ``text``, ``removed_spans``, ``n_removed_chars``, and what kind went.
 
     The spans are those of `find_repeats`, merged and in order, as ``start`` and ``end`` in the original text. White
     space around them stays, so a text that is all repeats becomes blank. A null text becomes an empty one.
+
+    ``has_repeats`` marks copied text: a long line, a passage or the whole text went. The spans that went only as short
+    units are also listed as ``short_spans``, and set ``has_short_repeats`` instead.
     """
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True))
     marked = find_repeats(docs, units, rank).withColumn("opens", opens)
     numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = numbered.groupBy("doc_id", "span").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.bool_and("short").alias("short")
+    )
+    span = F.struct("start", "end")
     cuts = spans.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"),
+        F.sort_array(F.collect_list(span)).alias("removed_spans"),
+        F.sort_array(F.collect_list(F.when(F.col("short"), span))).alias("short_spans"),
         F.sum(F.col("end") - F.col("start")).alias("n_removed_chars"),
     )
     joined = sparse_left_join(identified_texts(docs), write_and_reread(cuts), "doc_id")
-    has_repeats = F.isnotnull("removed_spans")
+    to_cut = F.when(F.isnotnull("removed_spans"), F.col("text"))
+    removed, short = F.coalesce("removed_spans", F.array()), F.coalesce("short_spans", F.array())
     return joined.select(
         "doc_id",
-        F.coalesce(_without(F.when(has_repeats, F.col("text")), F.col("removed_spans")), "text").alias("text"),
-        F.coalesce("removed_spans", F.array()).alias("removed_spans"),
+        F.coalesce(_without(to_cut, F.col("removed_spans")), "text").alias("text"),
+        removed.alias("removed_spans"),
         F.coalesce("n_removed_chars", F.lit(0)).alias("n_removed_chars"),
-        has_repeats.alias("has_repeats"),
+        (F.size(removed) > F.size(short)).alias("has_repeats"),
+        short.alias("short_spans"),
+        (F.size(short) > 0).alias("has_short_repeats"),
     )
 
 
 def find_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
-    """Per later occurrence of a unit: ``doc_id``, ``start`` and ``end``, and ``first_doc_id`` and ``first_start``.
+    """Per later occurrence of a unit: ``doc_id``, ``start``, ``end``, ``first_doc_id``, ``first_start`` and ``short``.
 
     Offsets count code points, and ``end`` is exclusive. Occurrences are ordered by the ``rank`` column, with nulls
     last, then by ``doc_id`` and offset; so a repeat within one document counts too. Repeated rows are the same
@@ -123,15 +141,16 @@ def find_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id")
         "end",
         F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.start").alias("first_start"),
+        F.col("short").cast("boolean"),
     ).where(F.col("start") < F.col("end"))
 
 
 def _occurrences(docs: DataFrame, units: Units, rank: str) -> DataFrame:
-    """Per unit: ``doc_id``, ``rank`` unless that is the id, ``digest``, ``check``, ``start`` and ``end``."""
+    """Per unit: ``doc_id``, ``rank`` unless that is the id, ``digest``, ``check``, ``start``, ``end``, ``short``."""
     ranking = [] if rank == "doc_id" else [F.col(rank).alias("rank")]
     texts = docs.select(F.col("doc_id").cast("long"), *ranking, F.col("text").cast("binary"))
     texts = texts.dropna(subset=["doc_id", "text"])
-    fields = {"digest": pa.int64(), "check": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+    fields = {"digest": pa.int64(), "check": pa.int32(), "start": pa.int32(), "end": pa.int32(), "short": pa.int8()}
 
     def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +164,7 @@ def _occurrences(docs: DataFrame, units: Units, rank: str) -> DataFrame:
 
     bound_batches(docs.sparkSession)
     carried = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(list_units, f"{carried}, digest long, check int, start int, end int")
+    return texts.mapInArrow(list_units, f"{carried}, digest long, check int, start int, end int, short byte")
 
 
 def _without(text: Column, spans: Column) -> Column:

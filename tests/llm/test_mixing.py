@@ -27,6 +27,26 @@ def test_small_budgets_get_the_nearest_sum(histogram, share):
     assert total_of(lengths, chosen) == min(sums, key=lambda total: (abs(total - budget), total))
 
 
+def test_a_proportional_pick_is_given_back_when_it_spoils_the_sum():
+    assert mixing.choose_counts([7_000, 20_000], [1, 3], 60_000) == [0, 3]
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(5_000, 40_000), st.integers(1, 20), min_size=1, max_size=3), st.floats(0, 1))
+def test_long_documents_get_the_nearest_sum(histogram, share):
+    lengths = sorted(histogram)
+    counts = [histogram[length] for length in lengths]
+    budget = int(share * total_of(lengths, counts))
+    sums = {total_of(lengths, choice) for choice in product(*(range(count + 1) for count in counts))}
+    chosen = mixing.choose_counts(lengths, counts, budget)
+    assert all(0 <= used <= count for used, count in zip(chosen, counts))
+    assert total_of(lengths, chosen) == min(sums, key=lambda total: (abs(total - budget), total))
+
+
+def test_a_huge_budget_that_no_choice_meets_gets_the_nearest_sum():
+    assert mixing.choose_counts([7, 20_000], [3, 10**8], 10**12 - 5) == [0, 5 * 10**7]
+
+
 def test_a_huge_budget_is_met_exactly_and_keeps_the_lengths_in_proportion():
     lengths = list(range(7, 5_000, 3))
     counts = [10**10 // length for length in lengths]

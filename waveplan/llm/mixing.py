@@ -2,8 +2,9 @@
 
 A source's target is met first by whole epochs. For the budget that remains, its documents are counted by exact
 length. Every length gives the same share of its documents, which keeps long and short ones in proportion, until
-about `RESERVE` tokens are left. A bounded knapsack over the remaining counts then closes that gap. Which documents
-of a length are taken is decided by a seeded draw.
+about `RESERVE` tokens are left. A bounded knapsack over the remaining counts then closes that gap. If it cannot,
+documents are given back and the reserve grows, up to the whole budget, so the sum is always the nearest there is.
+Which documents of a length are taken is decided by a seeded draw.
 
 No task sees a source's documents together: only its counts, one row per distinct length.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
+from math import gcd, sumprod
 
 import numpy as np
 import pyarrow as pa
@@ -110,44 +112,80 @@ def fit_targets(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
 
 
 def choose_counts(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int = 0) -> list[int]:
-    """How many documents to take of each length, given in rising order, so that they add up to the budget."""
-    total = sum(length * count for length, count in zip(lengths, counts))
-    bulk, chosen, seen, spent = max(0, budget - RESERVE), [0] * len(lengths), 0, 0
+    """How many documents to take of each length, given in rising order, for the sum nearest to the budget."""
+    # Every sum is a multiple of the common divisor, so none can be nearer than its nearest multiple.
+    divisor = gcd(*lengths) or 1
+    ideal = (budget + (divisor - 1) // 2) // divisor * divisor
+    reserve, tried = RESERVE, {}
+    while True:
+        chosen = _in_proportion(lengths, counts, max(0, budget - reserve))
+        spare = [count - used for count, used in zip(counts, chosen)]
+        for number, count in _knapsack(lengths, spare, budget - sumprod(lengths, chosen), seed):
+            chosen[number] += count
+        tried.setdefault(sumprod(lengths, chosen), chosen)
+        if ideal in tried or reserve >= budget:
+            return tried[min(tried, key=lambda total: (abs(total - budget), total))]
+        reserve *= 4
+
+
+def _in_proportion(lengths: Sequence[int], counts: Sequence[int], bulk: int) -> list[int]:
+    """About the same share of every length's documents, with at most ``bulk`` tokens in all."""
+    total, chosen, seen, spent = sumprod(lengths, counts), [0] * len(lengths), 0, 0
     for number, length in reversed(list(enumerate(lengths))):
         if length:
             seen += length * counts[number]
             chosen[number] = min(counts[number], (seen * bulk // total - spent) // length)
             spent += length * chosen[number]
-    spare = [count - used for count, used in zip(counts, chosen)]
-    for number, count in _knapsack(lengths, spare, budget - spent, seed):
-        chosen[number] += count
     return chosen
 
 
 def _knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int) -> Iterator[tuple[int, int]]:
     """Lots of documents, as (number of the length, count), whose sum is nearest to the budget.
 
-    Each count is split into lots of 1, 2, 4 and so on, which can make up any part of it. The table notes for every
+    Each of the `_scales` has a table, which starts from the sums of the next coarser one and notes for every further
     sum the lot that first reached it.
     """
+    sums, tables = np.zeros(1, np.int64), []
+    for scale, (low, high, lots) in reversed(list(enumerate(_scales(lengths, counts, budget)))):
+        reached, reached_by = np.zeros(high - low + 1, bool), np.full(high - low + 1, -1, np.int32)
+        reached[2 * sums[2 * sums >= low] - low] = True
+        for index in np.random.default_rng(seed).permutation(len(lots)):
+            if scale == 0 and reached[budget - low]:
+                break
+            tokens = lengths[lots[index][0]] * lots[index][1]
+            new = reached[:-tokens] & ~reached[tokens:]
+            reached_by[tokens:][new] = index
+            reached[tokens:] |= new
+        sums = np.flatnonzero(reached) + low
+        tables.append((low, lots, reached_by))
+    rest = int(sums[np.abs(sums - budget).argmin()])
+    for scale, (low, lots, reached_by) in enumerate(reversed(tables)):
+        while reached_by[rest - low] >= 0:
+            number, count = lots[reached_by[rest - low]]
+            yield number, count << scale
+            rest -= lengths[number] * count
+        rest //= 2
+
+
+def _scales(lengths: Sequence[int], counts: Sequence[int], budget: int) -> Iterator[tuple[int, int, list]]:
+    """For documents taken by ones, twos, fours and so on: the least and greatest sum that can matter, and the lots.
+
+    While sums are large, one or two of each length are set aside and the others paired, which halves the sums; so a
+    table's size depends on the lengths and not on the budget. The counts that are left are split into lots of 1, 2, 4
+    and so on, which can make up any part of them.
+    """
+    slack = max(min(budget, max(lengths, default=0)), budget - sumprod(lengths, counts))
+    low, high, ceiling = budget - slack, budget + slack, 2 * budget
+    while low > RESERVE:
+        singles = [min(count, 2 - count % 2) if length else 0 for length, count in zip(lengths, counts)]
+        low = max(0, low - sumprod(lengths, singles))
+        yield low, high, [(number, 1) for number, count in enumerate(singles) for _ in range(count)]
+        counts = [(count - single) // 2 for count, single in zip(counts, singles)]
+        low, high, ceiling = low // 2, high // 2, ceiling // 2
     lots = []
     for number, (length, count) in enumerate(zip(lengths, counts)):
-        left, lot = min(count, 2 * budget // length) if length else 0, 1
+        left, lot = min(count, ceiling // length) if length else 0, 1
         while left:
             lots.append((number, min(lot, left)))
             left, lot = left - lots[-1][1], 2 * lot
-    reached, reached_by = np.zeros(2 * budget + 1, bool), np.zeros(2 * budget + 1, np.int32)
-    reached[0] = True
-    for index in np.random.default_rng(seed).permutation(len(lots)):
-        if reached[budget]:
-            break
-        tokens = lengths[lots[index][0]] * lots[index][1]
-        new = reached[:-tokens] & ~reached[tokens:]
-        reached_by[tokens:][new] = index
-        reached[tokens:] |= new
-    sums = np.flatnonzero(reached)
-    rest = int(sums[np.abs(sums - budget).argmin()])
-    while rest:
-        number, count = lots[reached_by[rest]]
-        yield number, count
-        rest -= lengths[number] * count
+    yield 0, high, lots

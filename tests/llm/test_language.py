@@ -30,6 +30,15 @@ def test_an_unknown_script_is_rejected_but_still_named(model):
         assert found in LANGUAGES and score < 0.8 and rejected
 
 
+@pytest.mark.parametrize("count", [1, 9, 90])
+def test_a_small_corpus_rejects_an_unknown_script_too(spark, count):
+    small = language.train_identifier(frame(spark, labelled(count)))
+    # These texts are made up for the test.
+    unknown = ["совсем другие буквы", "天地玄黄宇宙洪荒", f"совсем другие буквы {prose(0, 1)}"]
+    known = [prose(0, 5), f"{prose(0, 5)} буквы".upper()]
+    assert [small.identify(text.encode())[2] for text in unknown + known] == [True] * 3 + [False] * 2
+
+
 def test_the_whole_text_decides_however_it_is_cut(model, monkeypatch):
     text = (prose(1, 3_000, "aa") + " " + prose(2, 12_000, "bb")).encode()
     assert model.identify(text)[0] == "bb"

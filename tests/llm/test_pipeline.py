@@ -16,7 +16,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(n, 100 + n % 50, names[n % 3]), names[n % 3], f"source {n % 4}") for n in range(120)]
     item = prose("item", 25)
     planted = {200: clean[0][1].upper(), 201: clean[0][1] + " more", 202: f"{prose(202)} {item}", 203: "1234 5678"}
-    rows = clean + [(n, text, "aa", "web") for n, text in planted.items()] + odd_documents()
+    planted[204] = "совсем другие буквы"  # Made up for the test, in a script that no labelled text has.
+    rows = clean + [(n, text, None if n == 204 else "aa", "web") for n, text in planted.items()] + odd_documents()
     source = write_source(tmp_path, documents=rows, benchmark=[(1, item)])
 
     docs = documents = read_table(spark, source, "documents")
@@ -29,7 +30,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
 
     given, identified, distinct, uncontaminated, mixed, sharded = kept
-    assert given - identified == Counter([-1, -2, -3, 203])
+    assert given - identified == Counter([-1, -2, -3, 203, 204])
     assert identified - distinct == Counter([200, 201, -5, None])
     assert distinct - uncontaminated == Counter([202])
     assert decided.keys() == uncontaminated.keys() and mixed == decided and set(mixed.values()) == {1, 2}

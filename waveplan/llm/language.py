@@ -6,6 +6,7 @@ mean embedding of its character n-grams, and a linear softmax turns the mean int
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -29,12 +30,17 @@ EMBEDDING_RATE, OUTPUT_RATE = 2.0, 0.02
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained model. It rejects a text whose best probability is below ``threshold``."""
+    """A trained model.
+
+    It rejects a text whose best probability is below ``threshold``, or most of whose letters are not in ``alphabet``,
+    the letters of its training texts.
+    """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray | None
     output: np.ndarray
     threshold: float = 0.0
+    alphabet: frozenset[str] = frozenset()
 
     def logits(self, subwords: Iterable[np.ndarray]) -> np.ndarray | None:
         """The languages' scores for a text's subwords, which come in pieces; None if there are none."""
@@ -50,7 +56,14 @@ class LanguageIdentifier:
         if logits is None or not self.languages:
             return UNDETERMINED, 0.0, True
         score = round(float(_softmax(logits).max()), 6)
-        return self.languages[logits.argmax()], score, score < self.threshold
+        return self.languages[logits.argmax()], score, score < self.threshold or self.is_unfamiliar(text)
+
+    def is_unfamiliar(self, text: bytes) -> bool:
+        """Whether most letters are new to the model. Buckets cannot tell, as new subwords share them with old ones."""
+        if self.alphabet.issuperset(_letters(text)):
+            return False
+        counts = Counter(filter(str.isalpha, text.decode(errors="replace").lower()))
+        return 2 * sum(counts[letter] for letter in counts.keys() - self.alphabet) > counts.total()
 
     def verdict(self, spark: SparkSession, text: str = "text") -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected``. The embeddings, a fixed 8 MB, are broadcast."""
@@ -85,18 +98,29 @@ def train_identifier(
     At most ``sample_size`` documents are collected, each as at most ``subwords_per_example`` subwords drawn
     from its whole text. A fifth of them is kept back for calibration. It sets the temperature that makes
     scores probabilities, and lowers the threshold from ``min_confidence`` as far as is needed to expect no
-    more than ``max_false_rejection`` of the rightly identified texts to be rejected.
+    more than ``max_false_rejection`` of the rightly identified texts to be rejected by score.
+
+    That bound needs ``1 / max_false_rejection - 1`` rightly identified calibration examples: by default 99, or about
+    500 labelled documents. With fewer, nothing is rejected by score. A text written mostly in letters that no training
+    text has is rejected at every size.
     """
-    features = map_texts("text", lambda: lambda text: _drawn_subwords(text, subwords_per_example), "binary")
+    features = map_texts(
+        "text",
+        lambda: lambda text: (_drawn_subwords(text, subwords_per_example), _letters(text)),
+        "buckets binary, letters string",
+    )
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    rows = [row for row in collect_examples(docs, labels, features, sample_size, seed) if row.features]
+    rows = [row for row in collect_examples(docs, labels, features, sample_size, seed) if row.features.buckets]
     languages = tuple(sorted({row.label for row in rows}))
     training, calibration, seen = [], [], dict.fromkeys(languages, 0)
-    for label, weight, buckets in rows:
+    alphabet = set()
+    for label, weight, (buckets, letters) in rows:
         seen[label] += 1
         part = training if seen[label] % CALIBRATION_SHARE else calibration
         part.append((np.frombuffer(buckets, np.int32), languages.index(label), weight))
-    model = _descend(languages, training, np.random.default_rng(seed))
+        if part is training:
+            alphabet.update(letters)
+    model = replace(_descend(languages, training, np.random.default_rng(seed)), alphabet=frozenset(alphabet))
     return _calibrate(model, calibration, min_confidence, max_false_rejection) if calibration else model
 
 
@@ -123,6 +147,11 @@ def subwords(text: bytes) -> Iterator[np.ndarray]:
         yield np.concatenate(found).view(np.int64)
 
 
+def _letters(text: bytes) -> str:
+    """The distinct letters of the lower-cased text, in order."""
+    return "".join(sorted(filter(str.isalpha, set(text.decode(errors="replace").lower()))))
+
+
 def _drawn_subwords(text: bytes, limit: int) -> bytes:
     """Up to ``limit`` of the text's subwords, in random order."""
     buckets = np.concatenate([np.empty(0, np.int32), *(piece.astype(np.int32) for piece in subwords(text))])

@@ -22,9 +22,10 @@ PIECES = [
 
 
 def plain_report(doc_id, text):
+    groups = [0 if rule.kind == "assign" else rule.group for rule in RULES]
     spans = sorted(
-        (match.start(rule.group), number, f"{rule.kind}:{match.start(rule.group)}:{match.end(rule.group)}")
-        for number, rule in enumerate(RULES)
+        (match.start(group), number, f"{rule.kind}:{match.start(group)}:{match.end(group)}")
+        for number, (rule, group) in enumerate(zip(RULES, groups))
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     )
@@ -44,6 +45,20 @@ def test_the_report_equals_a_full_scan(spark, tmp_path):
     assert_same_rows(rows_of(jobs.secret_report(spark, write_source(tmp_path, documents=docs))), expected)
 
 
+def test_an_assignment_is_reported_with_its_name_and_judged_by_its_value(spark, tmp_path):
+    cases = [
+        ("📈 Token = 'abcdef'", (1, 0, 0), "assign:2:17"),
+        ("password=short secret:enough", (1, 0, 0), "assign:15:28"),
+        ("api_key=AKIA" + "X" * 16, (1, 1, 0), "assign:0:28,access:8:28"),
+        ("0" * 23 + "apikey=" + "f" * 24, (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54"),
+    ]
+    source = write_source(tmp_path, documents=[(n, text) for n, (text, *_) in enumerate(cases)])
+    expected = [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for n, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(rows_of(jobs.secret_report(spark, source)), expected)
+
+
 def test_only_candidates_are_verified_unless_a_rule_has_no_trigram(spark):
     docs = frame(spark, [(1, "key-12"), (2, "key-34")])
     index_of_one = trigrams.build_index(docs.where("doc_id = 1"))

@@ -23,13 +23,15 @@ class Rule:
     """A Java regular expression that cannot match the empty string.
 
     The secret is its ``group``, which must end where the match does. Matches are taken from left to right without
-    overlap, and then those with a secret shorter than ``min_length`` are dropped.
+    overlap, and then those with a secret shorter than ``min_length`` are dropped. The reported span is that of the
+    secret, or with ``whole_match`` that of the match, such as a name with the value assigned to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -38,6 +40,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -93,15 +96,16 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     ended = distinct.withColumn("end", F.sum("advance").over(Window.partitionBy("doc_id", "rule").orderBy("ordinal")))
     kind = F.get(F.lit([rule.kind for rule in rules]), "rule")
     long_enough = F.col("length") >= F.get(F.lit([rule.min_length for rule in rules]), "rule")
-    start = F.col("end") - F.col("length")
+    start = F.col("end") - F.col("width")
     return ended.where(long_enough).select("doc_id", "rule", kind.alias("kind"), start.alias("start"), "end")
 
 
 def _matches(texts: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
     """Run the rules in each text's ``numbers``.
 
-    Gives per match its ``rule``, ``ordinal``, the ``length`` of the secret, and the ``advance`` from the end of the
-    match before. Spark has no function for the offsets of all matches, but it has for the text between them.
+    Gives per match its ``rule``, ``ordinal``, the ``length`` of the secret, the ``width`` of its span, and the
+    ``advance`` from the end of the match before. Spark has no function for the offsets of all matches, but it has for
+    the text between them.
     """
 
     def run(number: int, rule: Rule) -> Column:
@@ -118,6 +122,7 @@ def _matches(texts: DataFrame, rules: Mapping[int, Rule]) -> DataFrame:
                 ordinal.alias("ordinal"),
                 (F.length(part["before"]) + F.length(part["match"])).alias("advance"),
                 F.length(part["secret"]).alias("length"),
+                F.length(part["match" if rule.whole_match else "secret"]).alias("width"),
             )
 
         is_found = F.array_contains("numbers", number) & F.col("text").rlike(rule.pattern)

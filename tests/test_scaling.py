@@ -13,7 +13,7 @@ from waveplan.operators import graph, prefilter, skew, usage
 from waveplan.operators.access import with_query_date
 from waveplan.plans import figures, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
-from waveplan.plans.inputs import PINNED, fresh_metrics
+from waveplan.plans.inputs import PINNED, fresh_metrics, read_accesses
 from waveplan.streaming import log_join
 
 AS_ON_LARGE_DATA = {
@@ -59,6 +59,36 @@ def test_the_percentile_of_a_large_log_is_the_same_through_bands(spark, messy, m
     assert_matches_sql(fresh_metrics(spark, messy, PINNED), messy, definition("model_usage_metrics"))
 
 
+@pytest.mark.parametrize(("share", "band_bits"), [(0, 0), (0, 7), (0.5, 7)])
+def test_the_metrics_of_a_large_log_are_the_same_whichever_keys_are_hot(
+    spark, messy, conf, monkeypatch, share, band_bits
+):
+    conf(AS_ON_LARGE_DATA)
+    sizes = sorted(size for _, size in read_accesses(spark, messy, PINNED).groupBy("object_path").count().collect())
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", [1, *sizes][int(share * len(sizes))])
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    monkeypatch.setattr(usage, "BAND_BITS", band_bits)
+    assert_matches_sql(fresh_metrics(spark, messy, PINNED), messy, definition("model_usage_metrics"))
+
+
+def test_a_large_log_is_shuffled_once_by_query_and_once_by_object(spark, messy, monkeypatch, plan_of):
+    stored = []
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    monkeypatch.setattr(usage, "write_and_reread", lambda rows: stored.append(rows) or rows)
+    objects = measures.query_metrics(spark, messy).count()
+    [subtotals] = stored
+    of_reads, of_costs = 2, 1
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(subtotals))) == of_reads + of_costs
+    assert subtotals.count() == objects
+
+
+def test_only_keys_with_many_rows_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = spark.range(1_000).selectExpr("CASE WHEN id < 400 THEN 0 WHEN id >= 800 THEN id END AS key")
+    assert set(rows_of(rows.where(skew.is_crowded(rows, "key")))) == {(0,), (None,)}
+    assert rows.where(skew.is_crowded(rows.distinct(), "key")).isEmpty()
+
+
 @pytest.mark.parametrize(("words", "most"), [(1, 20_000), (2**19, 2_020)])
 def test_a_prefilter_keeps_every_match_even_when_it_is_full(spark, conf, words, most):
     conf({"spark.waveplan.filterWords": str(words)})

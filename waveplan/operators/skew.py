@@ -12,6 +12,7 @@ from waveplan.session import cut_lineage, write_and_reread
 
 ROWS_PER_SALT = 200_000
 MAX_SALTED_KEYS = 20_000
+KEY_BUCKETS = 2**14
 MAX_BROADCAST_BYTES = 32 * 2**20
 BANDS_PER_DOUBLING = 64
 
@@ -33,6 +34,16 @@ def heavy_keys(counts: DataFrame, key: str, row_count: str) -> DataFrame:
     return heaviest.select(key, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("salts"))
 
 
+def is_crowded(rows: DataFrame, key: Column | str) -> Column:
+    """A condition that holds for every key with too many rows for one task, and for the keys that share its bucket.
+
+    The rows are counted at once, in `KEY_BUCKETS` hash buckets, so no key is shuffled or collected.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+    full = rows.groupBy(bucket).count().where(F.col("count") > ROWS_PER_SALT).collect()
+    return bucket.isin([number for number, _ in full]) if full else F.lit(False)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
     """Join on a key, spreading the rows of `heavy_keys` over many tasks, even if they are all copies.
 

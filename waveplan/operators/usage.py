@@ -4,21 +4,28 @@ One object, user or query may own a large share of the log. So every measure is
 finer key than the object, with Spark's map-side combine, and repeats travel as weights, never as
 rows. The task that finishes an object sees one row per distinct user, or per band of durations.
 Those numbers depend on the accounts and on the longest query, not on the traffic.
+
+On a large log, most of those finer keys occur once, so combining them costs a shuffle and saves
+nothing. There the hot queries and objects are looked for first, and only they take the extra steps.
+All other reads are shuffled once by query, to meet their costs, and once by object.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.numbers import rounded_ratio_sql, wide_sql
 from waveplan.operators.access import OBJECT
 from waveplan.operators.lists import list_members
-from waveplan.session import estimated_bytes, write_and_reread
+from waveplan.operators.skew import is_crowded
+from waveplan.session import estimated_bytes, task_count, write_and_reread
 
 SUCCESS = "SUCCESS"
 PERCENTILE = 95
-# From this size of the query log on, the percentile is found through bands of 2^BAND_BITS milliseconds.
+# From this size on a query log is large, and a hot object's percentile is found through bands of 2^BAND_BITS ms.
 BANDS_FROM_BYTES, BAND_BITS = 16 * 2**20, 12
 
 ELAPSED = "total_elapsed_time"
@@ -35,6 +42,10 @@ USAGE_COLUMNS = [
     "error_rate",
 ]
 
+_COST_KEY = "coalesce(query_id, object_path)"
+_OVERLAP = "(least(own_end, stretch_start + 100) - greatest(own_end - 100 * timed, stretch_start))"
+_PERCENTILE_PART = f"if({_OVERLAP} > 0, {wide_sql(ELAPSED)} * {_OVERLAP}, NULL)"
+
 
 def query_costs(query_log: DataFrame) -> DataFrame:
     """One row per query, with the number of its ``copies``; rows of one id are copies of each other."""
@@ -46,12 +57,13 @@ def query_costs(query_log: DataFrame) -> DataFrame:
     )
 
 
-def join_costs(reads: DataFrame, costs: DataFrame) -> DataFrame:
+def join_costs(reads: DataFrame, costs: DataFrame, key: str = _COST_KEY) -> DataFrame:
     """Add `query_costs` to rows that have a ``query_id`` and an object; null without a match.
 
     Rows without an id match nothing, and are shuffled by their object so as not to share one task.
+    If the rows are already shuffled like that, ``key`` names the column that they were shuffled by.
     """
-    same_query = F.expr("coalesce(query_id, object_path) = costed_id AND query_id IS NOT NULL")
+    same_query = F.expr(f"{key} = costed_id AND query_id IS NOT NULL")
     return reads.join(costs.withColumnRenamed("query_id", "costed_id"), same_query, "left").drop("costed_id")
 
 
@@ -60,8 +72,11 @@ def paired_reads(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
 
     ``weight`` is the number of rows that a plain left join of the two logs would have in its place.
     """
-    reads = accesses.groupBy("query_id", *OBJECT).agg(F.count("*").alias("repeats"))
-    paired = join_costs(reads, query_costs(query_log))
+    costs = query_costs(query_log)
+    if _is_large(query_log):
+        paired = join_costs(_reads_by_query(accesses), costs, "cost_key")
+    else:
+        paired = join_costs(accesses.groupBy("query_id", *OBJECT).agg(F.count("*").alias("repeats")), costs)
     return paired.selectExpr(*OBJECT, "query_id", *COST_COLUMNS, "failed", "repeats * coalesce(copies, 1) AS weight")
 
 
@@ -90,12 +105,12 @@ def audience(accesses: DataFrame, list_limit: int | None = None) -> DataFrame:
 def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = True) -> DataFrame:
     """Per object: its queries, their mean costs, their p95 time and the error rate.
 
-    For the exact percentile, the sums are first taken per duration. That histogram is one more
+    The exact percentile needs each object's durations in order. That is one more
     shuffle, so the percentile can be left out.
     """
-    paired = paired_reads(accesses, query_log)
+    paired = paired_reads(accesses, query_log).withColumn("identified", F.isnotnull("query_id"))
     terms = {
-        "queries": "if(query_id IS NULL, 0, 1)",
+        "queries": "if(identified, 1, 0)",
         "weight": "weight",
         "failures": "if(failed, weight, 0)",
         **_mean_terms("bytes_scanned"),
@@ -109,11 +124,15 @@ def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = Tr
         f"{error_rate_sql('failures', 'weight')} AS error_rate",
     ]
     if percentile:
-        histogram = paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms))
-        paired = _with_percentile_part(histogram, by_bands=estimated_bytes(query_log) >= BANDS_FROM_BYTES)
+        if _is_large(query_log):
+            terms |= _mean_terms(ELAPSED)
+            paired = _subtotals(paired, terms, is_crowded(accesses, "object_path"))
+        else:
+            histogram = _timed(paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms)))
+            paired = _side_by_side(histogram, ELAPSED).withColumn("p95_hundredths", F.expr(_PERCENTILE_PART))
         terms = {name: name for name in [*terms, "p95_hundredths"]}
         measures.append("CAST(p95_hundredths AS DOUBLE) / 100 AS p95_execution_time_ms")
-    return paired.groupBy(*OBJECT).agg(*_summed(terms | _mean_terms(ELAPSED))).selectExpr(*OBJECT, *measures)
+    return paired.groupBy(*OBJECT).agg(*_summed(_mean_terms(ELAPSED) | terms)).selectExpr(*OBJECT, *measures)
 
 
 def error_rate_sql(failures: str, rows: str) -> str:
@@ -153,33 +172,65 @@ def _mean_sql(cost: str, places: int) -> str:
     return rounded_ratio_sql(f"{cost}_sum", f"{cost}_count", places)
 
 
-def _with_percentile_part(histogram: DataFrame, by_bands: bool) -> DataFrame:
-    """Add ``p95_hundredths``: what each duration adds to its object's interpolated percentile.
+def _is_large(query_log: DataFrame) -> bool:
+    return estimated_bytes(query_log) >= BANDS_FROM_BYTES
 
-    Lay an object's n timings side by side in order, each 100 wide. The percentile is the mean over
-    the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, so a duration counts by its
-    overlap with that stretch. All of this is whole numbers, and the result is exact.
 
-    A hot object of a large log can have millions of distinct durations. So ``by_bands`` places only the totals
-    of coarse bands, and then sorts just the one or two bands that the stretch lies in.
+def _reads_by_query(accesses: DataFrame) -> DataFrame:
+    """The ``repeats`` of each query and object, counted in the one shuffle that `join_costs` needs anyway."""
+    key, repeats = F.expr(_COST_KEY), F.sum("repeats").alias("repeats")
+    crowded = is_crowded(accesses, key)
+    reads = accesses.select("query_id", *OBJECT, F.lit(1).cast("long").alias("repeats"))
+    combined = reads.where(crowded).groupBy("query_id", *OBJECT).agg(repeats)
+    gathered = reads.where(~crowded).unionByName(combined).repartition(key)
+    return gathered.groupBy(key.alias("cost_key"), "query_id", *OBJECT).agg(repeats)
+
+
+def _subtotals(paired: DataFrame, terms: dict[str, str], crowded: Column) -> DataFrame:
+    """Rows whose ``terms`` and ``p95_hundredths`` add up to each object's, after one shuffle of the bare costs.
+
+    An ordinary object is finished by the task that gets it, and only its totals are stored. A ``crowded`` one is dealt
+    over lanes, each of which stores its sums per duration.
     """
-    timed = histogram.withColumn("timed", F.expr(f"if({ELAPSED} IS NULL, 0, weight)"))
-    overlap = "(least(own_end, stretch_start + 100) - greatest(own_end - 100 * timed, stretch_start))"
-    part = f"if({overlap} > 0, {wide_sql(ELAPSED)} * {overlap}, NULL) AS p95_hundredths"
-    if not by_bands:
-        return _side_by_side(timed, ELAPSED).selectExpr("*", part)
-    timed = write_and_reread(timed.withColumn("band", F.shiftright(ELAPSED, BAND_BITS)))
+    lane = F.when(crowded, F.pmod(F.xxhash64("query_id"), F.lit(task_count(paired.sparkSession))))
+    group = [*OBJECT, "lane"]
+    placed = _side_by_side(_timed(paired.withColumn("lane", lane)), ELAPSED, group)
+    sums = _summed(terms | {"timed": "timed", "p95_hundredths": f"if(lane IS NULL, {_PERCENTILE_PART}, NULL)"})
+    duration = F.when(F.isnotnull("lane"), F.col(ELAPSED)).alias("duration")
+    stored = write_and_reread(placed.groupBy(*group, duration).agg(*sums))
+    histogram = stored.where("duration IS NOT NULL").groupBy(*OBJECT, F.col("duration").alias(ELAPSED))
+    parts = _parts_by_bands(histogram.agg(F.sum("timed").alias("timed")))
+    return stored.unionByName(parts, allowMissingColumns=True)
+
+
+def _parts_by_bands(histogram: DataFrame) -> DataFrame:
+    """The ``p95_hundredths`` of the durations that make up each object's percentile.
+
+    A hot object of a large log can have millions of distinct durations. So only the totals of coarse bands are
+    placed, and then just the one or two bands that the stretch lies in are sorted.
+    """
+    timed = histogram.withColumn("band", F.shiftright(ELAPSED, BAND_BITS))
     bands = _side_by_side(timed.groupBy(*OBJECT, "band").agg(F.sum("timed").alias("timed")), "band")
-    wanted = bands.where(f"{overlap} > 0").selectExpr(*OBJECT, "band", "stretch_start", "own_end - 100 * timed AS edge")
+    edge = "own_end - 100 * timed AS edge"
+    wanted = bands.where(f"{_OVERLAP} > 0").selectExpr(*OBJECT, "band", "stretch_start", edge)
     within = Window.partitionBy(*OBJECT, "band").orderBy(ELAPSED)
     own_end = F.col("edge") + 100 * F.sum("timed").over(within)
-    parts = timed.join(wanted, [*OBJECT, "band"]).withColumn("own_end", own_end).selectExpr(*OBJECT, part)
-    return timed.unionByName(parts, allowMissingColumns=True)
+    placed = timed.join(wanted, [*OBJECT, "band"]).withColumn("own_end", own_end)
+    return placed.selectExpr(*OBJECT, f"{_PERCENTILE_PART} AS p95_hundredths")
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("timed", F.expr(f"if({ELAPSED} IS NULL, 0, weight)"))
+
 
+def _side_by_side(rows: DataFrame, order: str, group: Sequence[str] = OBJECT) -> DataFrame:
+    """Add where each row's ``timed`` timings end within its group, and where the percentile's stretch starts.
 
-def _side_by_side(rows: DataFrame, order: str) -> DataFrame:
-    """Add where each row's ``timed`` timings end within its object, and where the percentile's stretch starts."""
-    up_to = f"PARTITION BY {', '.join(OBJECT)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    Lay a group's n timings side by side in order, each 100 wide. The interpolated percentile is the mean over
+    the stretch of width 100 that starts at ``PERCENTILE * (n - 1)``, so a duration counts by its
+    overlap with that stretch. All of this is whole numbers, and the result is exact.
+    """
+    up_to = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return rows.selectExpr(
         "*",
         f"100 * sum(timed) OVER ({up_to} CURRENT ROW) AS own_end",

@@ -10,6 +10,7 @@ from waveplan.operators.metrics import MODEL
 from waveplan.operators.query_text import access_log_from_text
 from waveplan.plans.deployment import migration_plan, model_usage_metrics
 from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, fresh_metrics, read_accesses
+from waveplan.session import write_and_reread
 from waveplan.settings import Settings
 from waveplan.sources.store import Store
 from waveplan.sources.tables import ACCESS_HISTORY, OBJECT_DEPENDENCIES, QUERY_HISTORY, check_tables, read_table
@@ -110,10 +111,13 @@ def usage_from_query_text(spark: SparkSession, source: str) -> DataFrame:
 def query_text_migration_plan(
     spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
 ) -> DataFrame:
-    """Store metrics and plan without an access log, from query text and the dependency list."""
+    """Store metrics and plan without an access log, from query text and the dependency list.
+
+    The metrics read the accesses several times, so the texts are searched once and the result is kept.
+    """
     check_tables(spark, source, [QUERY_HISTORY, OBJECT_DEPENDENCIES])
     measured = metrics.model_metrics(
-        access.accesses(usage_from_query_text(spark, source), settings),
+        write_and_reread(access.accesses(usage_from_query_text(spark, source), settings)),
         read_table(spark, source, QUERY_HISTORY),
         read_table(spark, source, OBJECT_DEPENDENCIES),
         settings,

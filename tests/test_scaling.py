@@ -8,12 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.warehouse import access, frame
+from tests.warehouse import NOW, access, frame, messy_tables, query, write_tables
 from waveplan.operators import graph, prefilter, skew, usage
 from waveplan.operators.access import with_query_date
+from waveplan.operators.metrics import of_window
 from waveplan.plans import figures, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, fresh_metrics, read_accesses
+from waveplan.settings import SideBySide
 from waveplan.streaming import log_join
 
 AS_ON_LARGE_DATA = {
@@ -82,6 +84,50 @@ def test_a_large_log_is_shuffled_once_by_query_and_once_by_object(spark, messy,
     assert subtotals.count() == objects
 
 
+def test_plans_side_by_side_share_one_shuffle_by_query_and_one_by_object(spark, messy, monkeypatch, plan_of):
+    stored, store = [], usage.write_and_reread
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    monkeypatch.setattr(usage, "write_and_reread", lambda rows: stored.append(rows) or store(rows))
+    assert_matches_sql(questions.deployed_plan_answers(spark, messy), messy, definition("deployed_plan_answers"))
+    [subtotals] = stored
+    of_reads, of_costs = 2, 1
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(subtotals))) == of_reads + of_costs
+
+
+@pytest.mark.parametrize(
+    ("large_from", "percentile", "lookbacks", "changes"),
+    [
+        (usage.BANDS_FROM_BYTES, True, (180, 90), {}),
+        (0, True, (90, None, 90), {"count_unknown_users": True}),
+        (0, False, (0, 180), {"list_limit": 20, "databases": ("PROD_DB", "D")}),
+    ],
+)
+def test_lookbacks_measured_side_by_side_equal_those_measured_alone(
+    spark, tmp_path, monkeypatch, large_from, percentile, lookbacks, changes
+):
+    tables, settings = messy_tables(), PINNED.but(**changes)
+    astride = [
+        access(query_id, "D.S.EDGE", user=user, start=NOW - timedelta(days=days))
+        for query_id in ("astride", "D.S.EDGE", None)
+        for user, days in [("ANA", 90), ("ANA", 91), ("BO", 91), ("BO", 91), (None, 1), ("CY", 181)]
+    ]
+    added = {"access_history": astride, "query_history": [query("astride", 7, status="FAIL")] * 2 + [query("D.S.EDGE")]}
+    source = write_tables(tmp_path, **{name: rows + added.get(name, []) for name, rows in tables.items()})
+    alone = [rows_of(fresh_metrics(spark, source, settings.but(lookback_days=days), percentile)) for days in lookbacks]
+
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", large_from)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    together = fresh_metrics(spark, source, SideBySide.of(settings, lookbacks), percentile)
+    for number, expected in enumerate(alone):
+        assert_same_rows(rows_of(of_window(together, number)), expected)
+
+
+def test_plans_side_by_side_are_deployed_even_if_empty(spark, tmp_path):
+    for name, rows in {"none": [], "old": [access("q", "D.S.T", start=NOW - timedelta(days=100))]}.items():
+        source = write_tables(tmp_path / name, access_history=rows)
+        assert_matches_sql(questions.deployed_plan_answers(spark, source), source, definition("deployed_plan_answers"))
+
+
 def test_only_keys_with_many_rows_are_crowded(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
     rows = spark.range(1_000).selectExpr("CASE WHEN id < 400 THEN 0 WHEN id >= 800 THEN id END AS key")

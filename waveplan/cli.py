@@ -95,7 +95,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--source", required=True, help="folder of the input tables, or catalog:<schema>")
     command.add_argument("--output", help="write the result as Parquet to this new folder")
     command.add_argument("--show", type=int, default=20, help="without --output: how many rows to print")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    for name, parameter in _offered_parameters(job).items():
         if name == "settings":
             command.add_argument("--settings", type=Path, help="TOML file with fields of Settings")
             command.add_argument("--run-time", type=_time, help="ISO 8601; now by default")
@@ -109,6 +109,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS.get(name) or _option_like(parameter.default))
 
 
+def _offered_parameters(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """A job's parameters after the session and the source. Keyword-only ones are for callers in Python."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter for parameter in parameters if parameter.kind != parameter.KEYWORD_ONLY}
+
+
 def _option_like(default: object) -> dict:
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
@@ -118,8 +124,8 @@ def _option_like(default: object) -> dict:
 
 
 def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict:
-    parameters = inspect.signature(JOBS[options.job]).parameters
-    given = {name: value for name in list(parameters)[2:] if (value := getattr(options, name)) is not None}
+    parameters = _offered_parameters(JOBS[options.job])
+    given = {name: value for name in parameters if (value := getattr(options, name)) is not None}
     if "settings" in parameters:
         settings = parameters["settings"].default.but(run_time=datetime.now(UTC))
         if options.settings:

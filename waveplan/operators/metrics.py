deployed_plan_answers: measure all lookbacks in one pass

Symptom: Each side-by-side deployment scanned, joined and shuffled all three sources anew, although the longest window holds the shorter ones.
Evidence: On 0.11 GB the job read 12,476,099 rows in 63 stages, scanned the access log 8 times and the other two sources twice, and shuffled 609 MB.
Fix: A read carries one weight per lookback through one shuffle by query and one by object; each target then stores its own metrics, views and plan from that shared result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2075 -> 1636 s, shuffle 6.10 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.22 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1124 -> 1258 MB; at 6 GB of input CPU 8609 -> 5998 s, shuffle 39.74 -> 26.50 GB, spill 0.00 -> 0.00 GB, read 21.99 -> 11.97 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 973 -> 856 MB; with hot keys, at 1 GB of input CPU 1978 -> 1474 s, shuffle 6.08 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.18 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1124 -> 1292 MB.

@@ -10,7 +10,7 @@ from waveplan.functions.times import days_since
 from waveplan.operators.access import OBJECT_COLUMNS, split_path
 from waveplan.operators.dependencies import NAME, REFERENCED, dependency_metrics, join_dependents
 from waveplan.operators.prefilter import possibly_in
-from waveplan.operators.usage import query_metrics
+from waveplan.operators.usage import WINDOW, query_metrics
 from waveplan.settings import Settings
 
 METRICS_TABLE = "model_usage_metrics"
@@ -52,10 +52,11 @@ def model_metrics(
     """`METRIC_COLUMNS` per model, without the p95 time if ``percentile`` is off.
 
     A run for chosen databases needs few of the query log's rows, and keeps the others out of the shuffle.
+    `SideBySide` settings give the metrics of all their lookbacks, which `of_window` tells apart.
     """
     if settings.databases is not None:
         query_log = possibly_in(query_log, accesses, "query_id")
-    usage = used_models(query_metrics(accesses, query_log, settings.list_limit, percentile))
+    usage = used_models(query_metrics(accesses, query_log, settings.list_limit, percentile, settings.shared_starts))
     joined = join_dependents(usage, dependency_metrics(dependencies, settings.list_limit))
     scored = split_path(joined, "model_name").withColumns(
         {
@@ -63,7 +64,12 @@ def model_metrics(
             "criticality_score": criticality(settings.weights),
         }
     )
-    return scored.selectExpr(*(name for name in METRIC_COLUMNS if name in scored.columns))
+    return scored.selectExpr(*(name for name in [*METRIC_COLUMNS, WINDOW] if name in scored.columns))
+
+
+def of_window(metrics: DataFrame, number: int) -> DataFrame:
+    """From `model_metrics` that were measured side by side, those of the lookback in the given place."""
+    return metrics.where(F.col(WINDOW) == number).drop(WINDOW)
 
 
 def quoted_name_metrics(accesses: DataFrame, dependencies: DataFrame) -> DataFrame:

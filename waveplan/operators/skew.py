@@ -34,13 +34,14 @@ def heavy_keys(counts: DataFrame, key: str, row_count: str) -> DataFrame:
     return heaviest.select(key, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("salts"))
 
 
-def is_crowded(rows: DataFrame, key: Column | str) -> Column:
+def is_crowded(rows: DataFrame, key: Column | str, copies: int = 1) -> Column:
     """A condition that holds for every key with too many rows for one task, and for the keys that share its bucket.
 
     The rows are counted at once, in `KEY_BUCKETS` hash buckets, so no key is shuffled or collected.
+    ``copies`` is how many rows the task will make of each.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    full = rows.groupBy(bucket).count().where(F.col("count") > ROWS_PER_SALT).collect()
+    full = rows.groupBy(bucket).count().where(F.col("count") * copies > ROWS_PER_SALT).collect()
     return bucket.isin([number for number, _ in full]) if full else F.lit(False)
 
 

@@ -8,17 +8,21 @@ Those numbers depend on the accounts and on the longest query, not on the traffi
 On a large log, most of those finer keys occur once, so combining them costs a shuffle and saves
 nothing. There the hot queries and objects are looked for first, and only they take the extra steps.
 All other reads are shuffled once by query, to meet their costs, and once by object.
+
+Given the ``starts`` of several windows, the measures share those scans and shuffles. They then have
+one row per object and window, with the window's place among the starts in the column `WINDOW`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.numbers import rounded_ratio_sql, wide_sql
-from waveplan.operators.access import OBJECT
+from waveplan.operators.access import OBJECT, in_window
 from waveplan.operators.lists import list_members
 from waveplan.operators.skew import is_crowded
 from waveplan.session import estimated_bytes, task_count, write_and_reread
@@ -28,6 +32,9 @@ PERCENTILE = 95
 # From this size on a query log is large, and a hot object's percentile is found through bands of 2^BAND_BITS ms.
 BANDS_FROM_BYTES, BAND_BITS = 16 * 2**20, 12
 
+WINDOW = "window_number"
+Starts = Sequence[datetime | None]
+
 ELAPSED = "total_elapsed_time"
 COST_COLUMNS = [ELAPSED, "bytes_scanned", "rows_produced"]
 USAGE_COLUMNS = [
@@ -67,17 +74,42 @@ def join_costs(reads: DataFrame, costs: DataFrame, key: str = _COST_KEY) -> Data
     return reads.join(costs.withColumnRenamed("query_id", "costed_id"), same_query, "left").drop("costed_id")
 
 
-def paired_reads(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
+def gather_by_query(reads: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Shuffle rows that have a ``query_id`` and an object as `join_costs` needs them, by a new ``cost_key``.
+
+    That key holds the id, so ``query_id`` gives way to the flag ``identified``. Rows of a hot query that
+    differ only in their ``counters`` are added up beforehand.
+    """
+    key = F.expr(_COST_KEY)
+    crowded = is_crowded(reads, key)
+    alike = reads.where(crowded).groupBy(*reads.drop(*counters).columns)
+    combined = alike.agg(*(F.sum(name).alias(name) for name in counters))
+    gathered = reads.where(~crowded).unionByName(combined).repartition(key)
+    return gathered.withColumns({"cost_key": key, "identified": F.isnotnull("query_id")}).drop("query_id")
+
+
+def join_gathered(gathered: DataFrame, costs: DataFrame) -> DataFrame:
+    """`join_costs` for rows from `gather_by_query`, which get their ``query_id`` back and are not shuffled again."""
+    return join_costs(gathered.withColumn("query_id", F.expr("if(identified, cost_key, NULL)")), costs, "cost_key")
+
+
+def paired_reads(accesses: DataFrame, query_log: DataFrame, starts: Starts = ()) -> DataFrame:
     """One row per object and query, with the query's costs.
 
     ``weight`` is the number of rows that a plain left join of the two logs would have in its place.
+    With ``starts``, each window has a ``weight_<n>`` instead, which is 0 if the read lies outside it.
     """
     costs = query_costs(query_log)
+    counted = _weights(starts)
+    reads = accesses.select("query_id", *OBJECT, *(held.cast("long").alias(name) for name, held in counted.items()))
+    repeats = [F.sum(name).alias(name) for name in counted]
     if _is_large(query_log):
-        paired = join_costs(_reads_by_query(accesses), costs, "cost_key")
+        gathered = gather_by_query(reads, list(counted))
+        paired = join_gathered(gathered.groupBy("cost_key", "identified", *OBJECT).agg(*repeats), costs)
     else:
-        paired = join_costs(accesses.groupBy("query_id", *OBJECT).agg(F.count("*").alias("repeats")), costs)
-    return paired.selectExpr(*OBJECT, "query_id", *COST_COLUMNS, "failed", "repeats * coalesce(copies, 1) AS weight")
+        paired = join_costs(reads.groupBy("query_id", *OBJECT).agg(*repeats), costs)
+    weights = (f"{name} * coalesce(copies, 1) AS {name}" for name in counted)
+    return paired.selectExpr(*OBJECT, "query_id", *COST_COLUMNS, "failed", *weights)
 
 
 def query_counts(accesses: DataFrame) -> DataFrame:
@@ -94,21 +126,25 @@ def object_users(accesses: DataFrame) -> DataFrame:
     return accesses.groupBy(*OBJECT, "user_name").agg(F.max("query_start_time").alias("last_used_at"))
 
 
-def audience(accesses: DataFrame, list_limit: int | None = None) -> DataFrame:
+def audience(accesses: DataFrame, list_limit: int | None = None, starts: Starts = ()) -> DataFrame:
     """Per object: how many users read it, who they are, and when the last one did."""
     users = object_users(accesses).withColumn("distinct_users_90d", F.isnotnull("user_name").cast("long"))
+    # Windows have no end, so one holds a user if it holds that user's last query.
+    last_queries = users.withColumn("query_start_time", F.col("last_used_at"))
+    users = _per_window(last_queries, [in_window(start).cast("long") for start in starts])
     totals = {"distinct_users_90d": F.sum, "last_used_at": F.max}
-    listed = list_members(users, OBJECT, "user_name", totals, list_limit)
+    listed = list_members(users, _keys(starts), "user_name", totals, list_limit)
     return listed.withColumnRenamed("user_name", "users_list")
 
 
-def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = True) -> DataFrame:
+def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = True, starts: Starts = ()) -> DataFrame:
     """Per object: its queries, their mean costs, their p95 time and the error rate.
 
     The exact percentile needs each object's durations in order. That is one more
     shuffle, so the percentile can be left out.
     """
-    paired = paired_reads(accesses, query_log).withColumn("identified", F.isnotnull("query_id"))
+    keys, in_lanes = _keys(starts), percentile and _is_large(query_log)
+    paired = paired_reads(accesses, query_log, starts).withColumn("identified", F.isnotnull("query_id"))
     terms = {
         "queries": "if(identified, 1, 0)",
         "weight": "weight",
@@ -123,16 +159,18 @@ def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = Tr
         f"{_mean_sql('rows_produced', 0)} AS avg_rows_returned",
         f"{error_rate_sql('failures', 'weight')} AS error_rate",
     ]
+    if in_lanes:
+        terms |= _mean_terms(ELAPSED)
+        paired = _subtotals(paired, terms, is_crowded(accesses, "object_path", copies=len(starts) or 1), starts)
+    elif percentile:
+        histogram = _timed(_reads_per_window(paired, starts).groupBy(*keys, ELAPSED).agg(*_summed(terms)))
+        paired = _side_by_side(histogram, ELAPSED, keys).withColumn("p95_hundredths", F.expr(_PERCENTILE_PART))
+    else:
+        paired = _reads_per_window(paired, starts)
     if percentile:
-        if _is_large(query_log):
-            terms |= _mean_terms(ELAPSED)
-            paired = _subtotals(paired, terms, is_crowded(accesses, "object_path"))
-        else:
-            histogram = _timed(paired.groupBy(*OBJECT, ELAPSED).agg(*_summed(terms)))
-            paired = _side_by_side(histogram, ELAPSED).withColumn("p95_hundredths", F.expr(_PERCENTILE_PART))
         terms = {name: name for name in [*terms, "p95_hundredths"]}
         measures.append("CAST(p95_hundredths AS DOUBLE) / 100 AS p95_execution_time_ms")
-    return paired.groupBy(*OBJECT).agg(*_summed(_mean_terms(ELAPSED) | terms)).selectExpr(*OBJECT, *measures)
+    return paired.groupBy(*keys).agg(*_summed(_mean_terms(ELAPSED) | terms)).selectExpr(*keys, *measures)
 
 
 def error_rate_sql(failures: str, rows: str) -> str:
@@ -141,12 +179,16 @@ def error_rate_sql(failures: str, rows: str) -> str:
 
 
 def query_metrics(
-    accesses: DataFrame, query_log: DataFrame, list_limit: int | None = None, percentile: bool = True
+    accesses: DataFrame,
+    query_log: DataFrame,
+    list_limit: int | None = None,
+    percentile: bool = True,
+    starts: Starts = (),
 ) -> DataFrame:
     """All usage measures per object. Every object bears the whole cost of each query that read it."""
-    measured = performance(accesses, query_log, percentile)
-    usage = audience(accesses, list_limit).join(measured, OBJECT)
-    return usage.selectExpr(*OBJECT, *(name for name in USAGE_COLUMNS if name in usage.columns))
+    measured = performance(accesses, query_log, percentile, starts)
+    usage = audience(accesses, list_limit, starts).join(measured, _keys(starts))
+    return usage.selectExpr(*_keys(starts), *(name for name in USAGE_COLUMNS if name in usage.columns))
 
 
 def apportioned_costs(accesses: DataFrame, query_log: DataFrame) -> DataFrame:
@@ -176,54 +218,69 @@ def _is_large(query_log: DataFrame) -> bool:
     return estimated_bytes(query_log) >= BANDS_FROM_BYTES
 
 
-def _reads_by_query(accesses: DataFrame) -> DataFrame:
-    """The ``repeats`` of each query and object, counted in the one shuffle that `join_costs` needs anyway."""
-    key, repeats = F.expr(_COST_KEY), F.sum("repeats").alias("repeats")
-    crowded = is_crowded(accesses, key)
-    reads = accesses.select("query_id", *OBJECT, F.lit(1).cast("long").alias("repeats"))
-    combined = reads.where(crowded).groupBy("query_id", *OBJECT).agg(repeats)
-    gathered = reads.where(~crowded).unionByName(combined).repartition(key)
-    return gathered.groupBy(key.alias("cost_key"), "query_id", *OBJECT).agg(repeats)
+def _keys(starts: Starts) -> list[str]:
+    return [*OBJECT, WINDOW] if starts else OBJECT
+
+
+def _weights(starts: Starts) -> dict[str, Column]:
+    """The weight columns of `paired_reads`, each with the condition on which an access counts towards it."""
+    return {f"weight_{n}": in_window(start) for n, start in enumerate(starts)} or {"weight": F.lit(True)}
+
+
+def _per_window(rows: DataFrame, weights: Sequence[Column]) -> DataFrame:
+    """Repeat each row for every `WINDOW` in which its ``weight`` is above 0. Without windows, the rows stay."""
+    if not weights:
+        return rows
+    return rows.select("*", F.posexplode(F.array(*weights)).alias(WINDOW, "weight")).where("weight > 0")
+
+
+def _reads_per_window(paired: DataFrame, starts: Starts) -> DataFrame:
+    return _per_window(paired, [F.col(f"weight_{n}") for n in range(len(starts))])
 
 
-def _subtotals(paired: DataFrame, terms: dict[str, str], crowded: Column) -> DataFrame:
+def _subtotals(paired: DataFrame, terms: dict[str, str], crowded: Column, starts: Starts) -> DataFrame:
     """Rows whose ``terms`` and ``p95_hundredths`` add up to each object's, after one shuffle of the bare costs.
 
     An ordinary object is finished by the task that gets it, and only its totals are stored. A ``crowded`` one is dealt
     over lanes, each of which stores its sums per duration.
     """
-    lane = F.when(crowded, F.pmod(F.xxhash64("query_id"), F.lit(task_count(paired.sparkSession))))
-    group = [*OBJECT, "lane"]
-    placed = _side_by_side(_timed(paired.withColumn("lane", lane)), ELAPSED, group)
+    keys, tasks = _keys(starts), task_count(paired.sparkSession) * (len(starts) or 1)
+    dealt = paired.withColumn("lane", F.when(crowded, F.pmod(F.xxhash64("query_id"), F.lit(tasks))))
+    group = [*keys, "lane"]
+    if starts:
+        # A read travels once for all its windows. It then becomes a row for each, so the tasks multiply too.
+        routed = dealt.withColumn("route", F.xxhash64(*OBJECT, "lane")).repartition(tasks, "route")
+        dealt, group = _reads_per_window(routed, starts), ["route", *group]
+    placed = _side_by_side(_timed(dealt), ELAPSED, group)
     sums = _summed(terms | {"timed": "timed", "p95_hundredths": f"if(lane IS NULL, {_PERCENTILE_PART}, NULL)"})
     duration = F.when(F.isnotnull("lane"), F.col(ELAPSED)).alias("duration")
-    stored = write_and_reread(placed.groupBy(*group, duration).agg(*sums))
-    histogram = stored.where("duration IS NOT NULL").groupBy(*OBJECT, F.col("duration").alias(ELAPSED))
-    parts = _parts_by_bands(histogram.agg(F.sum("timed").alias("timed")))
+    stored = write_and_reread(placed.groupBy(*group, duration).agg(*sums).drop("route"))
+    histogram = stored.where("duration IS NOT NULL").groupBy(*keys, F.col("duration").alias(ELAPSED))
+    parts = _parts_by_bands(histogram.agg(F.sum("timed").alias("timed")), keys)
     return stored.unionByName(parts, allowMissingColumns=True)
 
 
-def _parts_by_bands(histogram: DataFrame) -> DataFrame:
+def _parts_by_bands(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``p95_hundredths`` of the durations that make up each object's percentile.
 
     A hot object of a large log can have millions of distinct durations. So only the totals of coarse bands are
     placed, and then just the one or two bands that the stretch lies in are sorted.
     """
     timed = histogram.withColumn("band", F.shiftright(ELAPSED, BAND_BITS))
-    bands = _side_by_side(timed.groupBy(*OBJECT, "band").agg(F.sum("timed").alias("timed")), "band")
+    bands = _side_by_side(timed.groupBy(*keys, "band").agg(F.sum("timed").alias("timed")), "band", keys)
     edge = "own_end - 100 * timed AS edge"
-    wanted = bands.where(f"{_OVERLAP} > 0").selectExpr(*OBJECT, "band", "stretch_start", edge)
-    within = Window.partitionBy(*OBJECT, "band").orderBy(ELAPSED)
+    wanted = bands.where(f"{_OVERLAP} > 0").selectExpr(*keys, "band", "stretch_start", edge)
+    within = Window.partitionBy(*keys, "band").orderBy(ELAPSED)
     own_end = F.col("edge") + 100 * F.sum("timed").over(within)
-    placed = timed.join(wanted, [*OBJECT, "band"]).withColumn("own_end", own_end)
-    return placed.selectExpr(*OBJECT, f"{_PERCENTILE_PART} AS p95_hundredths")
+    placed = timed.join(wanted, [*keys, "band"]).withColumn("own_end", own_end)
+    return placed.selectExpr(*keys, f"{_PERCENTILE_PART} AS p95_hundredths")
 
 
 def _timed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("timed", F.expr(f"if({ELAPSED} IS NULL, 0, weight)"))
 
 
-def _side_by_side(rows: DataFrame, order: str, group: Sequence[str] = OBJECT) -> DataFrame:
+def _side_by_side(rows: DataFrame, order: str, group: Sequence[str]) -> DataFrame:
     """Add where each row's ``timed`` timings end within its group, and where the percentile's stretch starts.
 
     Lay a group's n timings side by side in order, each 100 wide. The interpolated percentile is the mean over

@@ -31,14 +31,16 @@ def deploy_migration_plan(
     target: Namespace | None = None,
     classifier: Classifier = BY_RULE,
     writer: RationaleWriter = BY_TEMPLATE,
+    *,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
     """Go from the raw logs to stored metrics, a scoring view, a stored plan and named metrics.
 
     Returns a summary. Every step replaces what an earlier run left, so a rerun is always safe.
-    Without a target it is a trial run, which leaves the catalog alone.
+    Without a target it is a trial run, which leaves the catalog alone. For ``measured``, see `model_usage_metrics`.
     """
     target = target or Namespace.scratch(spark)
-    metrics = model_usage_metrics(spark, source, settings, target)
+    metrics = model_usage_metrics(spark, source, settings, target, measured=measured)
     log.info("Stored %s with %d models", target.qualified(METRICS_TABLE), metrics.count())
 
     migration_scoring(spark, source, settings, target, classifier)
@@ -51,10 +53,18 @@ def deploy_migration_plan(
 
 
 def model_usage_metrics(
-    spark: SparkSession, source: str, settings: Settings = PINNED, target: Store | None = None
+    spark: SparkSession,
+    source: str,
+    settings: Settings = PINNED,
+    target: Store | None = None,
+    *,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
-    """Store the usage, performance, dependents and criticality of every model in use."""
-    metrics = checked_metrics(spark, source, settings)
+    """Store the usage, performance, dependents and criticality of every model in use.
+
+    A caller that has already ``measured`` the source under these settings can pass those metrics in.
+    """
+    metrics = checked_metrics(spark, source, settings) if measured is None else measured
     return store_snapshot(target or Namespace.scratch(spark), METRICS_TABLE, metrics, settings)
 
 

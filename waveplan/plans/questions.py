@@ -9,11 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from waveplan.operators import questions
+from waveplan.operators.metrics import of_window
 from waveplan.operators.planning import PLAN_TABLE
 from waveplan.operators.snapshots import lookback_refusal, require_long_lookback, stored_settings
 from waveplan.plans.deployment import deploy_migration_plan
-from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, current_plan, plan_settings, stored_plan
-from waveplan.settings import WAVE_1, Settings
+from waveplan.plans.inputs import LONG_LOOKBACK, PINNED, checked_metrics, current_plan, plan_settings, stored_plan
+from waveplan.session import write_and_reread
+from waveplan.settings import WAVE_1, Settings, SideBySide
 from waveplan.sources.namespace import Namespace
 from waveplan.sources.store import Store
 
@@ -117,11 +119,14 @@ def deployed_plan_answers(
     """Answer all standard questions from a stored plan alone, refusing what its lookback cannot tell.
 
     Without a target, one plan is deployed for each of the ``lookbacks``, side by side, and all are asked.
+    The longest window holds the others, so the logs are measured once for all of them.
     """
     if target is None:
         targets = [Namespace.scratch(spark) for _ in lookbacks]
-        for days, trial in zip(lookbacks, targets):
-            deploy_migration_plan(spark, source, settings.but(lookback_days=days), trial)
+        metrics = write_and_reread(checked_metrics(spark, source, SideBySide.of(settings, lookbacks)))
+        for number, (days, trial) in enumerate(zip(lookbacks, targets)):
+            measured = of_window(metrics, number)
+            deploy_migration_plan(spark, source, settings.but(lookback_days=days), trial, measured=measured)
         return reduce(DataFrame.union, (deployed_plan_answers(spark, source, target=trial) for trial in targets))
     deployed = stored_settings(target, PLAN_TABLE)
     if refusal := lookback_refusal(deployed):

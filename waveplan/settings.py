@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 
@@ -84,6 +84,11 @@ class Settings:
         """The earliest query start that counts, or ``None`` if every start does."""
         return None if self.lookback_days is None else self.run_time - timedelta(days=self.lookback_days)
 
+    @property
+    def shared_starts(self) -> list[datetime | None]:
+        """The starts of the windows that are measured `SideBySide`; none for a run on its own."""
+        return []
+
     @property
     def sees_retirements(self) -> bool:
         """Whether the window is long enough to hold a model that has been idle beyond the limit."""
@@ -112,3 +117,20 @@ class Settings:
     def for_all_accounts(self) -> Settings:
         """A copy that counts every read, whoever made it."""
         return self.but(excluded_users=(), excluded_user_patterns=(), count_unknown_users=True)
+
+
+@dataclass(frozen=True)
+class SideBySide(Settings):
+    """Runs that differ only in their ``lookbacks``, and are measured in one pass over the longest window."""
+
+    lookbacks: tuple[int | None, ...] = ()
+
+    @classmethod
+    def of(cls, settings: Settings, lookbacks: Sequence[int | None]) -> SideBySide:
+        """The given settings with each of the lookbacks."""
+        longest = None if None in lookbacks else max(lookbacks)
+        return cls(**vars(settings) | {"lookback_days": longest, "lookbacks": tuple(lookbacks)})
+
+    @property
+    def shared_starts(self) -> list[datetime | None]:
+        return [self.but(lookback_days=days).window_start for days in self.lookbacks]

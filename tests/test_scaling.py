@@ -12,10 +12,11 @@ from tests.warehouse import NOW, access, frame, messy_tables, query, write_table
 from waveplan.operators import graph, prefilter, skew, usage
 from waveplan.operators.access import with_query_date
 from waveplan.operators.metrics import of_window
-from waveplan.plans import figures, measures, questions, reports, sequencing, steps, streams
+from waveplan.plans import figures, maintenance, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
 from waveplan.plans.inputs import PINNED, fresh_metrics, read_accesses
 from waveplan.settings import SideBySide
+from waveplan.sources.tables import QUERY_HISTORY, read_table
 from waveplan.streaming import log_join
 
 AS_ON_LARGE_DATA = {
@@ -135,6 +136,30 @@ def test_only_keys_with_many_rows_are_crowded(spark, monkeypatch):
     assert rows.where(skew.is_crowded(rows.distinct(), "key")).isEmpty()
 
 
+def test_keys_that_are_counted_in_one_pass_keep_their_own_buckets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = spark.range(1_000).selectExpr("CASE WHEN id < 60 THEN 0 WHEN id >= 200 THEN id END AS key", "id")
+    once, doubled, unique = skew.full_buckets(rows, ("key", 1), ("key", 2), ("id", 1))
+    assert set(rows_of(rows.where(skew.is_crowded(rows, "key", once)).select("key"))) == {(None,)}
+    assert set(rows_of(rows.where(skew.is_crowded(rows, "key", doubled)).select("key"))) == {(0,), (None,)}
+    assert unique == [] and skew.full_buckets(rows.limit(0), ("key", 1), ("id", 1)) == [[], []]
+
+
+def test_one_pass_over_the_accesses_finds_hot_queries_and_hot_objects(spark, messy, monkeypatch):
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    accesses, rows_read = read_accesses(spark, messy, PINNED), spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    rows_of(usage.query_metrics(accesses.where(tally()), read_table(spark, messy, QUERY_HISTORY)))
+    for_hot_keys = for_costs = for_users = accesses.count()
+    assert rows_read.value == for_hot_keys + for_costs + for_users
+
+
+def test_an_upsert_from_a_large_log_with_hot_keys_reports_the_same_changes(spark, messy, monkeypatch):
+    monkeypatch.setattr(usage, "BANDS_FROM_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    assert_matches_sql(maintenance.upsert_query_metrics(spark, messy), messy, definition("upsert_query_metrics"))
+
+
 @pytest.mark.parametrize(("words", "most"), [(1, 20_000), (2**19, 2_020)])
 def test_a_prefilter_keeps_every_match_even_when_it_is_full(spark, conf, words, most):
     conf({"spark.waveplan.filterWords": str(words)})

@@ -34,15 +34,29 @@ def heavy_keys(counts: DataFrame, key: str, row_count: str) -> DataFrame:
     return heaviest.select(key, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("salts"))
 
 
-def is_crowded(rows: DataFrame, key: Column | str, copies: int = 1) -> Column:
+def full_buckets(rows: DataFrame, *keys: tuple[Column | str, int]) -> list[list[int]]:
+    """For each key, its hash buckets with too many rows for one task, all from one pass over the rows.
+
+    A key comes with the number of rows that the task will make of each. The rows are counted at once, in
+    `KEY_BUCKETS` buckets per key, so no value of a key is shuffled or collected.
+    """
+    buckets = (
+        F.struct((place * KEY_BUCKETS + _bucket(key)).alias("number"), F.lit(copies).alias("copies"))
+        for place, (key, copies) in enumerate(keys)
+    )
+    sizes = rows.select(F.inline(F.array(*buckets))).groupBy("number").agg(F.sum("copies").alias("size"))
+    full = [divmod(number, KEY_BUCKETS) for number, _ in sizes.where(F.col("size") > ROWS_PER_SALT).collect()]
+    return [[bucket for owner, bucket in full if owner == place] for place in range(len(keys))]
+
+
+def is_crowded(rows: DataFrame, key: Column | str, full: list[int] | None = None) -> Column:
     """A condition that holds for every key with too many rows for one task, and for the keys that share its bucket.
 
-    The rows are counted at once, in `KEY_BUCKETS` hash buckets, so no key is shuffled or collected.
-    ``copies`` is how many rows the task will make of each.
+    The rows are counted at once, unless the key's `full_buckets` are given.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
-    full = rows.groupBy(bucket).count().where(F.col("count") * copies > ROWS_PER_SALT).collect()
-    return bucket.isin([number for number, _ in full]) if full else F.lit(False)
+    if full is None:
+        [full] = full_buckets(rows, (key, 1))
+    return _bucket(key).isin(full) if full else F.lit(False)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, heavy: DataFrame, how: str = "inner") -> DataFrame:
@@ -134,3 +148,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, rank: str) -> Da
         *keys, score, (1 + F.col("offset") + above([*keys, "band"], score)).alias(rank)
     )
     return rows.join(ranks, [*keys, score]).select(*rows.columns, rank)
+
+
+def _bucket(key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from waveplan.functions.numbers import rounded_ratio_sql, wide_sql
 from waveplan.operators.access import OBJECT, in_window
 from waveplan.operators.lists import list_members
-from waveplan.operators.skew import is_crowded
+from waveplan.operators.skew import full_buckets, is_crowded
 from waveplan.session import estimated_bytes, task_count, write_and_reread
 
 SUCCESS = "SUCCESS"
@@ -74,14 +74,14 @@ def join_costs(reads: DataFrame, costs: DataFrame, key: str = _COST_KEY) -> Data
     return reads.join(costs.withColumnRenamed("query_id", "costed_id"), same_query, "left").drop("costed_id")
 
 
-def gather_by_query(reads: DataFrame, counters: Sequence[str]) -> DataFrame:
+def gather_by_query(reads: DataFrame, counters: Sequence[str], hot_queries: list[int] | None = None) -> DataFrame:
     """Shuffle rows that have a ``query_id`` and an object as `join_costs` needs them, by a new ``cost_key``.
 
     That key holds the id, so ``query_id`` gives way to the flag ``identified``. Rows of a hot query that
-    differ only in their ``counters`` are added up beforehand.
+    differ only in their ``counters`` are added up beforehand. ``hot_queries`` are the key's `full_buckets`, if known.
     """
     key = F.expr(_COST_KEY)
-    crowded = is_crowded(reads, key)
+    crowded = is_crowded(reads, key, hot_queries)
     alike = reads.where(crowded).groupBy(*reads.drop(*counters).columns)
     combined = alike.agg(*(F.sum(name).alias(name) for name in counters))
     gathered = reads.where(~crowded).unionByName(combined).repartition(key)
@@ -93,18 +93,21 @@ def join_gathered(gathered: DataFrame, costs: DataFrame) -> DataFrame:
     return join_costs(gathered.withColumn("query_id", F.expr("if(identified, cost_key, NULL)")), costs, "cost_key")
 
 
-def paired_reads(accesses: DataFrame, query_log: DataFrame, starts: Starts = ()) -> DataFrame:
+def paired_reads(
+    accesses: DataFrame, query_log: DataFrame, starts: Starts = (), hot_queries: list[int] | None = None
+) -> DataFrame:
     """One row per object and query, with the query's costs.
 
     ``weight`` is the number of rows that a plain left join of the two logs would have in its place.
     With ``starts``, each window has a ``weight_<n>`` instead, which is 0 if the read lies outside it.
+    For ``hot_queries``, see `gather_by_query`.
     """
     costs = query_costs(query_log)
     counted = _weights(starts)
     reads = accesses.select("query_id", *OBJECT, *(held.cast("long").alias(name) for name, held in counted.items()))
     repeats = [F.sum(name).alias(name) for name in counted]
     if _is_large(query_log):
-        gathered = gather_by_query(reads, list(counted))
+        gathered = gather_by_query(reads, list(counted), hot_queries)
         paired = join_gathered(gathered.groupBy("cost_key", "identified", *OBJECT).agg(*repeats), costs)
     else:
         paired = join_costs(reads.groupBy("query_id", *OBJECT).agg(*repeats), costs)
@@ -144,7 +147,10 @@ def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = Tr
     shuffle, so the percentile can be left out.
     """
     keys, in_lanes = _keys(starts), percentile and _is_large(query_log)
-    paired = paired_reads(accesses, query_log, starts).withColumn("identified", F.isnotnull("query_id"))
+    hot_queries = hot_objects = None
+    if in_lanes:
+        hot_queries, hot_objects = full_buckets(accesses, (F.expr(_COST_KEY), 1), ("object_path", len(starts) or 1))
+    paired = paired_reads(accesses, query_log, starts, hot_queries).withColumn("identified", F.isnotnull("query_id"))
     terms = {
         "queries": "if(identified, 1, 0)",
         "weight": "weight",
@@ -161,7 +167,7 @@ def performance(accesses: DataFrame, query_log: DataFrame, percentile: bool = Tr
     ]
     if in_lanes:
         terms |= _mean_terms(ELAPSED)
-        paired = _subtotals(paired, terms, is_crowded(accesses, "object_path", copies=len(starts) or 1), starts)
+        paired = _subtotals(paired, terms, is_crowded(accesses, "object_path", hot_objects), starts)
     elif percentile:
         histogram = _timed(_reads_per_window(paired, starts).groupBy(*keys, ELAPSED).agg(*_summed(terms)))
         paired = _side_by_side(histogram, ELAPSED, keys).withColumn("p95_hundredths", F.expr(_PERCENTILE_PART))

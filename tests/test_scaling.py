@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.warehouse import NOW, access, frame, messy_tables, query, write_tables
-from waveplan.operators import graph, prefilter, skew, usage
+from waveplan.operators import graph, history, prefilter, skew, usage
 from waveplan.operators.access import with_query_date
 from waveplan.operators.metrics import of_window
 from waveplan.plans import figures, maintenance, measures, questions, reports, sequencing, steps, streams
 from waveplan.plans.definitions import definition
-from waveplan.plans.inputs import PINNED, fresh_metrics, read_accesses
+from waveplan.plans.inputs import PINNED, PLAN_SOURCES, fresh_metrics, read_accesses
 from waveplan.settings import SideBySide
 from waveplan.sources.tables import QUERY_HISTORY, read_table
 from waveplan.streaming import log_join
@@ -160,6 +160,49 @@ def test_an_upsert_from_a_large_log_with_hot_keys_reports_the_same_changes(spark
     assert_matches_sql(maintenance.upsert_query_metrics(spark, messy), messy, definition("upsert_query_metrics"))
 
 
+def test_past_runs_shuffle_the_reads_once_and_without_a_counter_per_run(spark, messy, plan_of):
+    def widths_by_query(weeks):
+        tables = (read_table(spark, messy, table) for table in PLAN_SOURCES)
+        plan = plan_of(history.scores_at(*tables, PINNED, history.last_weekly_runs(NOW, weeks)))
+        shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan)
+        return [width for width, columns in shuffled if "query_id" in columns and "object_path" in columns]
+
+    [width] = widths_by_query(14)
+    assert widths_by_query(2) == [width]
+
+
+@pytest.mark.parametrize("rows_per_salt", [3, skew.ROWS_PER_SALT])
+def test_a_query_counts_once_in_each_run_that_sees_any_of_its_rows(spark, tmp_path, monkeypatch, store, rows_per_salt):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    # Days from a row's start, and from its landing, until now.
+    ages = {
+        "GAP": [(170, 170), (10, 10)],
+        "NESTED": [(85, 85), (140, 70), (110, 40), (110, 40)],
+        "OVERLAP": [(150, 150), (120, 120), (120, 50), (40, 40)],
+        "UNSEEN": [(170, 10)],
+    }
+    log = [
+        access(query_id, f"D.S.{name}", start=NOW - timedelta(started), loaded_at=NOW - timedelta(landed))
+        for name, rows in ages.items()
+        for started, landed in rows
+        for query_id in ("failed", f"D.S.{name}", None)
+    ]
+    log += [access("unloaded", "D.S.GAP", loaded_at=None), access("untimed", "D.S.GAP", start=None, loaded_at=NOW)]
+    failures = [query("failed", status="FAIL", loaded_at=NOW - timedelta(45))] * 2
+    source = write_tables(tmp_path / "in", access_history=log, query_history=failures)
+    for job in (maintenance.weekly_plan_history, maintenance.wave_changes):
+        assert_matches_sql(job(spark, source, target=store), source, definition(job.__name__))
+
+    runs = history.last_weekly_runs(maintenance.PINNED_WEEKLY_RUN.run_time, 14)
+    tables = (read_table(spark, source, table) for table in PLAN_SOURCES)
+    unordered = history.scores_at(*tables, PINNED, runs[::2] + runs[1::2])
+    assert_matches_sql(unordered, source, definition("weekly_plan_history"))
+
+
+def test_empty_logs_have_no_wave_changes(spark, tmp_path):
+    assert maintenance.wave_changes(spark, write_tables(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize(("words", "most"), [(1, 20_000), (2**19, 2_020)])
 def test_a_prefilter_keeps_every_match_even_when_it_is_full(spark, conf, words, most):
     conf({"spark.waveplan.filterWords": str(words)})

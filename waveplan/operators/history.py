wave_changes: shuffle each read once, with its first and last run

Symptom: The weekly history shuffled every read twice, by query and object and then by query, each time with a counter for every run.
Evidence: On 0.11 GB the job wrote and read 412 MB of shuffle, 3.83 times its input; those two shuffles were 106 and 108 MB, and the first merged almost no rows.
Fix: A read carries only the first and last run that saw it through one shuffle by query, whose sort serves both the distinct count and the join; hot queries are still added up beforehand.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1207 -> 1245 s, shuffle 4.61 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 604 -> 513 MB; at 6 GB of input CPU 5540 -> 4551 s, shuffle 30.23 -> 19.28 GB, spill 5.10 -> 0.03 GB, read 5.61 -> 8.15 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 1376 -> 1019 MB; with hot keys, at 1 GB of input CPU 1280 -> 1230 s, shuffle 4.64 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 513 MB.

@@ -7,7 +7,7 @@ from datetime import datetime, time, timedelta
 from itertools import batched, pairwise, starmap
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveplan.functions.scoring import criticality, earliest_wave, wave_sql
@@ -15,7 +15,7 @@ from waveplan.functions.times import days_since, moment
 from waveplan.operators.access import OBJECT, accesses, in_window, split_path
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
 from waveplan.operators.metrics import MODEL, used_models
-from waveplan.operators.usage import error_rate_sql, join_costs, query_costs
+from waveplan.operators.usage import error_rate_sql, gather_by_query, join_gathered, query_costs
 from waveplan.settings import Settings, as_utc
 from waveplan.sources.store import Store
 
@@ -54,9 +54,10 @@ def scores_at(
 ) -> DataFrame:
     """Each model's score and wave at each run, from the log rows that had landed by then.
 
-    Windows of neighbouring runs overlap almost entirely. So the logs are read and shuffled once,
-    with one set of counters per run, and only the finished objects are unfolded into runs.
+    Windows of neighbouring runs overlap almost entirely. So the runs share every scan and shuffle, each
+    object gets one set of counters per run, and only the finished objects are unfolded into runs.
     """
+    runs = sorted(runs)
     landed = loaded_by(max(runs))
     rows = accesses(access_log.where(landed), settings.but(run_time=min(runs)))
     seen = [loaded_by(run) & in_window(settings.but(run_time=run).window_start) for run in runs]
@@ -123,22 +124,39 @@ def wave_changes(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
 
 def _traffic(rows: DataFrame, query_log: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
     """Per object, as ``traffic_<n>``: its queries, paired rows and failures among the rows that run n saw."""
-    reads = rows.groupBy("query_id", *OBJECT).agg(
-        *(F.count_if(visible).alias(f"repeats_{n}") for n, visible in enumerate(seen))
-    )
+    reads = _reads_by_query(rows, seen)
     # A query that was logged once and succeeded weighs the same as one that is missing.
     notable = query_costs(query_log).where(F.col("failed") | (F.col("copies") > 1))
 
     def totals(n: int, run: datetime) -> Column:
-        repeats = F.col(f"repeats_{n}")
+        repeats = F.expr(f"if({n} BETWEEN first_run AND last_run, repeats, 0)")
         paired_rows = repeats * F.when(loaded_by(run), F.col("copies")).otherwise(1)
         return F.struct(
-            F.count_if(F.isnotnull("query_id") & (repeats > 0)).alias("total_queries_90d"),
+            F.count_if(F.expr(f"identified AND {n} BETWEEN new_from AND last_run")).alias("total_queries_90d"),
             F.sum(paired_rows).alias("paired_rows"),
             F.sum(F.when(loaded_by(run) & F.col("failed"), paired_rows).otherwise(0)).alias("failures"),
         ).alias(f"traffic_{n}")
 
-    return join_costs(reads, notable).groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))
+    return join_gathered(reads, notable).groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))
+
+
+def _reads_by_query(rows: DataFrame, seen: Sequence[Column]) -> DataFrame:
+    """The accesses from `gather_by_query`, with their ``repeats`` and the ``first_run`` and ``last_run`` that saw them.
+
+    An access is seen from its landing until it leaves the window, so every run in between saw it too. A query counts
+    once per object and run: ``new_from`` is the first of a row's runs that no earlier row of the pair covers.
+    """
+    numbers = [F.when(visible, n) for n, visible in enumerate(seen)]
+    spans = rows.select(
+        "query_id",
+        *OBJECT,
+        F.coalesce(*numbers).alias("first_run"),
+        F.coalesce(*reversed(numbers)).alias("last_run"),
+        F.lit(1).cast("long").alias("repeats"),
+    )
+    pair = Window.partitionBy("cost_key", "identified", *OBJECT).orderBy("first_run")
+    covered = F.max("last_run").over(pair.rowsBetween(Window.unboundedPreceding, -1))
+    return gather_by_query(spans, ["repeats"]).withColumn("new_from", F.greatest("first_run", covered + 1))
 
 
 def _audience(rows: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:

@@ -199,6 +199,15 @@ def test_a_query_counts_once_in_each_run_that_sees_any_of_its_rows(spark, tmp_pa
     assert_matches_sql(unordered, source, definition("weekly_plan_history"))
 
 
+def test_past_runs_keep_only_the_day_of_a_users_last_use(spark, messy, plan_of):
+    tables = (read_table(spark, messy, table) for table in PLAN_SOURCES)
+    runs = history.last_weekly_runs(maintenance.PINNED_WEEKLY_RUN.run_time, 14)
+    scores = history.scores_at(*tables, PINNED, runs)
+    plan = plan_of(scores)
+    assert re.search(r"cast\(query_start_time#\d+ as date\)", plan) and "THEN query_start_time" not in plan
+    assert_matches_sql(scores, messy, definition("weekly_plan_history"))
+
+
 def test_empty_logs_have_no_wave_changes(spark, tmp_path):
     assert maintenance.wave_changes(spark, write_tables(tmp_path)).isEmpty()
 

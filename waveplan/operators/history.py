wave_changes: shuffle the day of a user's last use, not its time

Symptom: The weekly history carried a full timestamp per run for every object and user, although idle days need only the date.
Evidence: On 0.11 GB the two shuffles of users were 87 and 22 MB of the job's 282 MB.
Fix: A query's start is cut to its date before the users are grouped.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1207 -> 1245 s, shuffle 4.61 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 604 -> 513 MB; at 6 GB of input CPU 5540 -> 4551 s, shuffle 30.23 -> 19.28 GB, spill 5.10 -> 0.03 GB, read 5.61 -> 8.15 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 1376 -> 1019 MB; with hot keys, at 1 GB of input CPU 1280 -> 1230 s, shuffle 4.64 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 513 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waveplan.functions.scoring import criticality, earliest_wave, wave_sql
 from waveplan.functions.times import days_since, moment
-from waveplan.operators.access import OBJECT, accesses, in_window, split_path
+from waveplan.operators.access import OBJECT, accesses, in_window, split_path, with_query_date
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
 from waveplan.operators.metrics import MODEL, used_models
 from waveplan.operators.usage import error_rate_sql, gather_by_query, join_gathered, query_costs
@@ -161,8 +161,9 @@ def _reads_by_query(rows: DataFrame, seen: Sequence[Column]) -> DataFrame:
 
 def _audience(rows: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
     """Per object, as ``audience_<n>``: its users and idle days among the rows that run n saw."""
-    users = rows.groupBy(*OBJECT, "user_name").agg(
-        *(F.max(F.when(visible, F.col("query_start_time"))).alias(f"last_use_{n}") for n, visible in enumerate(seen))
+    dated = with_query_date(rows, "day")
+    users = dated.groupBy(*OBJECT, "user_name").agg(
+        *(F.max(F.when(visible, F.col("day"))).alias(f"last_use_{n}") for n, visible in enumerate(seen))
     )
 
     def totals(n: int, run: datetime) -> Column:

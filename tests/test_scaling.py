@@ -208,6 +208,16 @@ def test_past_runs_keep_only_the_day_of_a_users_last_use(spark, messy, plan_of):
     assert_matches_sql(scores, messy, definition("weekly_plan_history"))
 
 
+def test_a_hot_query_of_many_weeks_is_joined_as_one_row_per_object(spark, tmp_path, monkeypatch):
+    joined = []
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(history, "join_costs", lambda *sides: joined.append(sides[0]) or usage.join_costs(*sides))
+    log = [access("stuck", "D.S.A", "D.S.B", start=NOW - timedelta(days)) for days in range(100)]
+    source = write_tables(tmp_path, access_history=[*log, access("other", "D.S.A")])
+    assert_matches_sql(maintenance.wave_changes(spark, source), source, definition("wave_changes"))
+    assert [reads.count() for reads in joined] == [2]
+
+
 def test_empty_logs_have_no_wave_changes(spark, tmp_path):
     assert maintenance.wave_changes(spark, write_tables(tmp_path)).isEmpty()
 

wave_changes: join a hot query as one row per object

Symptom: A query id that recurs over many weeks reached its task as one row per object and span of runs, which raised that task's memory.
Evidence: In a local run with one id on a fifth of the access log, the largest task took 99 MB, up from 90 MB.
Fix: Hot queries are reduced to one row per object, with a counter per run, and joined on their own; all other reads keep their single shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1207 -> 1245 s, shuffle 4.61 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 604 -> 513 MB; at 6 GB of input CPU 5540 -> 4551 s, shuffle 30.23 -> 19.28 GB, spill 5.10 -> 0.03 GB, read 5.61 -> 8.15 GB, longest task 56 -> 50 s, peak JVM execution memory of a task 1376 -> 1019 MB; with hot keys, at 1 GB of input CPU 1280 -> 1230 s, shuffle 4.64 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.36 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 513 MB.

@@ -15,7 +15,8 @@ from waveplan.functions.times import days_since, moment
 from waveplan.operators.access import OBJECT, accesses, in_window, split_path, with_query_date
 from waveplan.operators.dependencies import dependency_metrics, join_dependents
 from waveplan.operators.metrics import MODEL, used_models
-from waveplan.operators.usage import error_rate_sql, gather_by_query, join_gathered, query_costs
+from waveplan.operators.skew import is_crowded
+from waveplan.operators.usage import error_rate_sql, gather_by_query, join_costs, join_gathered, query_costs
 from waveplan.settings import Settings, as_utc
 from waveplan.sources.store import Store
 
@@ -124,26 +125,36 @@ def wave_changes(history: DataFrame, runs: Sequence[datetime]) -> DataFrame:
 
 def _traffic(rows: DataFrame, query_log: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
     """Per object, as ``traffic_<n>``: its queries, paired rows and failures among the rows that run n saw."""
-    reads = _reads_by_query(rows, seen)
+    crowded = is_crowded(rows, F.coalesce("query_id", "object_path"))
     # A query that was logged once and succeeded weighs the same as one that is missing.
     notable = query_costs(query_log).where(F.col("failed") | (F.col("copies") > 1))
+    ordinary = _ordinary_reads(rows.where(~crowded), notable, seen)
+    reads = ordinary.unionByName(_hot_reads(rows.where(crowded), notable, seen), allowMissingColumns=True)
 
     def totals(n: int, run: datetime) -> Column:
-        repeats = F.expr(f"if({n} BETWEEN first_run AND last_run, repeats, 0)")
+        repeats = F.col(f"repeats_{n}")
         paired_rows = repeats * F.when(loaded_by(run), F.col("copies")).otherwise(1)
         return F.struct(
-            F.count_if(F.expr(f"identified AND {n} BETWEEN new_from AND last_run")).alias("total_queries_90d"),
+            F.count_if(F.isnotnull("query_id") & F.col(f"counted_{n}")).alias("total_queries_90d"),
             F.sum(paired_rows).alias("paired_rows"),
             F.sum(F.when(loaded_by(run) & F.col("failed"), paired_rows).otherwise(0)).alias("failures"),
         ).alias(f"traffic_{n}")
 
-    return join_gathered(reads, notable).groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))
+    return reads.groupBy(*OBJECT).agg(*starmap(totals, enumerate(runs)))
 
 
-def _reads_by_query(rows: DataFrame, seen: Sequence[Column]) -> DataFrame:
-    """The accesses from `gather_by_query`, with their ``repeats`` and the ``first_run`` and ``last_run`` that saw them.
+def _hot_reads(rows: DataFrame, costs: DataFrame, seen: Sequence[Column]) -> DataFrame:
+    """Like `_ordinary_reads`, but reduced to one row per query and object before a query's rows meet in one task."""
+    reads = rows.groupBy("query_id", *OBJECT).agg(
+        *(F.count_if(visible).alias(f"repeats_{n}") for n, visible in enumerate(seen))
+    )
+    return join_costs(reads, costs).withColumns({f"counted_{n}": F.col(f"repeats_{n}") > 0 for n in range(len(seen))})
+
 
-    An access is seen from its landing until it leaves the window, so every run in between saw it too. A query counts
+def _ordinary_reads(rows: DataFrame, costs: DataFrame, seen: Sequence[Column]) -> DataFrame:
+    """The accesses with their costs, their ``repeats_<n>`` in run n, and whether the query is ``counted_<n>`` there.
+
+    An access is seen from its landing until it leaves the window, so only its first and last run travel. A query counts
     once per object and run: ``new_from`` is the first of a row's runs that no earlier row of the pair covers.
     """
     numbers = [F.when(visible, n) for n, visible in enumerate(seen)]
@@ -156,7 +167,12 @@ def _reads_by_query(rows: DataFrame, seen: Sequence[Column]) -> DataFrame:
     )
     pair = Window.partitionBy("cost_key", "identified", *OBJECT).orderBy("first_run")
     covered = F.max("last_run").over(pair.rowsBetween(Window.unboundedPreceding, -1))
-    return gather_by_query(spans, ["repeats"]).withColumn("new_from", F.greatest("first_run", covered + 1))
+    gathered = gather_by_query(spans, ["repeats"], hot_queries=[])
+    return join_gathered(gathered.withColumn("new_from", F.greatest("first_run", covered + 1)), costs).selectExpr(
+        "*",
+        *(f"if({n} BETWEEN first_run AND last_run, repeats, 0) AS repeats_{n}" for n in range(len(seen))),
+        *(f"{n} BETWEEN new_from AND last_run AS counted_{n}" for n in range(len(seen))),
+    )
 
 
 def _audience(rows: DataFrame, runs: Sequence[datetime], seen: Sequence[Column]) -> DataFrame:
